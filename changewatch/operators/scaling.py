@@ -17,7 +17,7 @@ MAX_SPREAD_KEYS = 10_000
 def join_spread(
     many: DataFrame,
     few: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
@@ -30,22 +30,23 @@ def join_spread(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot be salted on the left side")
+    keys = [on] if isinstance(on, str) else list(on)
     heavy = F.broadcast(
-        many.groupBy(key)
+        many.groupBy(keys)
         .count()
         .where(F.col("count") > rows_per_shard)
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_SPREAD_KEYS)
-        .select(key, F.ceil(F.col("count") / rows_per_shard).alias("n_shards"))
+        .select(*keys, F.ceil(F.col("count") / rows_per_shard).alias("n_shards"))
     )
     n_shards = F.coalesce("n_shards", F.lit(1))
-    dealt = many.join(heavy, key, "left").select(
+    dealt = many.join(heavy, keys, "left").select(
         *many.columns, F.pmod(F.xxhash64(*many.columns), n_shards).alias("shard")
     )
-    copied = few.join(heavy, key, "left").select(
+    copied = few.join(heavy, keys, "left").select(
         *few.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
     )
-    return dealt.join(copied, [key, "shard"], how).drop("shard")
+    return dealt.join(copied, [*keys, "shard"], how).drop("shard")
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

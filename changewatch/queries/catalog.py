@@ -13,6 +13,7 @@ from changewatch.queries import (
     checks,
     fetches,
     history,
+    models,
     monitor,
     pages,
     snapshots,
@@ -34,6 +35,7 @@ TOPICS = (
     snapshots,
     alerts,
     streams,
+    models,
     steps,
 )
 
