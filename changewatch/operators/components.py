@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How much of its partition a task holds in memory at a time.
 CHUNK_BYTES = 128 * 2**20
 
+# Each pass about halves every chain, so no graph needs this many. Reaching it is an error.
+MAX_PASSES = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column table of edges to ``root``, the least node it reaches.
@@ -33,13 +36,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops are ignored, so a node with no other edge has no row.
     """
     edges = edges.toDF("node", "parent")
-    while True:
-        edges = materialize(_to_stars(_to_stars(edges).repartition("node")), "components")
+    for _ in range(MAX_PASSES):
+        edges = materialize(_merge_stars(edges), "components")
         if _is_settled(edges):
-            break
+            roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
+            return edges.union(roots).withColumnRenamed("parent", "root")
         edges = _skip_to_grandparents(edges)
-    roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-    return edges.union(roots).withColumnRenamed("parent", "root")
+    raise RuntimeError(f"the components did not settle in {MAX_PASSES} passes")
+
+
+def _merge_stars(edges: DataFrame) -> DataFrame:
+    """Form stars within each task, then unite the stars that have a leaf in common."""
+    schema = edges.schema.toNullable()
+    return (
+        edges.select("node", F.array("parent").alias("parents"))
+        .mapInArrow(_stars_by_chunk, schema)
+        .groupBy("node")
+        .agg(F.collect_set("parent").alias("parents"))
+        .mapInArrow(_stars_by_chunk, schema)
+    )
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
@@ -55,10 +70,6 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
-    return edges.mapInArrow(_stars_by_chunk, edges.schema.toNullable())
-
-
 def _stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
@@ -73,8 +84,10 @@ def _stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
     """Replace edges by one from each node to the least node that they connect it with."""
-    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
-    left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "parent"))
+    parents = edges["parents"]
+    ends = edges["node"].take(pc.list_parent_indices(parents)), pc.list_flatten(parents)
+    nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+    left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
     root = np.arange(len(nodes))
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]
