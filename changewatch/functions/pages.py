@@ -35,7 +35,7 @@ def first_rule_match(body: Column, date_rules: dict[int, DateRule]) -> Column:
 
 def any_date_text(body: Column) -> Column:
     """The first date-shaped text anywhere on the page, or null."""
-    return _first_capture(body, f"({ISO_DATE})")
+    return empty_to_null(F.regexp_extract(body, ISO_DATE, 0))
 
 
 def has_notice(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -46,7 +46,7 @@ def has_notice(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def monograph_section(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The page from the first mention of the monograph up to the footer; empty without one."""
     start, end = phrase_pattern(rules.section_start), phrase_pattern(rules.section_end)
-    return F.regexp_extract(body, rf"{FLAGS}({start}.*?)(?:{end}|\z)", 1)
+    return F.regexp_extract(body, f"{FLAGS}{start}(?:.*?(?={end})|.*)", 0)
 
 
 def labelled_dates(section: Column, rules: Rules = DEFAULT_RULES) -> Column:

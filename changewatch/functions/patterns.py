@@ -39,4 +39,4 @@ def rule_pattern(rule: DateRule) -> str:
     else:
         up_to_date = ".*?"
     # With the rest optional the match succeeds at the first anchor and is not tried again.
-    return f"{FLAGS}(?>{first})(?:{later_anchors}{up_to_date}({ISO_DATE}))?"
+    return f"{FLAGS}{first}(?:{later_anchors}{up_to_date}({ISO_DATE}))?"

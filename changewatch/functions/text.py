@@ -51,11 +51,12 @@ def csv_fields(line: Column) -> Column:
     ``from_csv`` repairs broken quoting silently; here the line is well formed exactly if joining
     the fields with commas gives it back.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def csv_value(field: Column) -> Column:
     """Undo the quoting of one of the :func:`csv_fields`. An empty field is null."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

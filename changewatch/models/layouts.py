@@ -45,7 +45,8 @@ def _reading(body: Column, date_text: Column, rules: Rules) -> Column:
 def _layouts(responses: DataFrame, rules: Rules) -> DataFrame:
     """Page counts per layout and reading. Tags are only paired once per distinct skeleton."""
     body = F.col("body")
-    read = evaluate_once(responses.where(is_page()), date_text=pages.labelled_date_text(body, rules))
+    delivered = responses.where(is_page())
+    read = evaluate_once(delivered, date_text=pages.labelled_date_text(body, rules))
     return (
         read.select(
             "response_id",

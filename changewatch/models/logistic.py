@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewatch.sources.scratch import materialize
+from changewatch.sources.scratch import temporarily
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -18,17 +18,16 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     examples of both labels the result is a constant, by the rule of succession.
     """
     point = F.array(*[F.round(F.col(name).cast("double"), 1) for name in features])
-    cells = materialize(
-        examples.groupBy(point.alias("point"), F.col(label).alias("label")).count(), "examples"
-    )
-    totals = dict(cells.groupBy("label").sum("count").collect())
-    n_examples = sum(totals.values())
-    if len(totals) < 2:
-        return F.lit((totals.get(1, 0) + 1) / (n_examples + 2))
+    counted = examples.groupBy(point.alias("point"), F.col(label).alias("label")).count()
+    with temporarily(counted, "examples") as cells:
+        totals = dict(cells.groupBy("label").sum("count").collect())
+        n_examples = sum(totals.values())
+        if len(totals) < 2:
+            return F.lit((totals.get(1, 0) + 1) / (n_examples + 2))
+        learner = LogisticRegression(weightCol="count", regParam=1 / n_examples, tol=1e-5)
+        model = learner.fit(cells.withColumn("features", array_to_vector("point")))
 
-    learner = LogisticRegression(weightCol="count", regParam=1 / n_examples, tol=1e-5)
-    model = learner.fit(cells.withColumn("features", array_to_vector("point")))
-    # Rounding hides the order in which tasks were summed, so the same examples give the same scores.
+    # Rounding hides the order in which tasks were summed, so equal examples give equal scores.
     score = F.lit(round(model.intercept, 4))
     for name, weight in zip(features, model.coefficients.toArray().tolist(), strict=True):
         score = score + F.col(name).cast("double") * round(weight, 4)

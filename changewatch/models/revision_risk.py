@@ -10,7 +10,9 @@ from changewatch.sources.scratch import materialize
 FEATURES = ("revisions_so_far", "time_watched", "edition_age")
 
 
-def score_codes(history: DataFrame, horizon_days: int = 180, training_periods: int = 2) -> DataFrame:
+def score_codes(
+    history: DataFrame, horizon_days: int = 180, training_periods: int = 2
+) -> DataFrame:
     """The chance of a revision in the log's last ``horizon_days``, beside what happened.
 
     Time is cut into periods of that length, counted back from the log's last day. An example is

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.functions.dates import change_flag
 from changewatch.functions.statuses import OK
+from changewatch.operators.checks import dedupe_observations
 
 
 def with_previous(checks: DataFrame, previous: DataFrame) -> DataFrame:
@@ -36,6 +37,15 @@ def flag_changes(checks: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_of_run(observations: DataFrame, previous: DataFrame, run: Column | int) -> DataFrame:
+    """One run's rows of :func:`flag_changes`. Of the runs before it, only the dates are read."""
+    is_this_run = F.col("run_seq") == run
+    earlier = dedupe_observations(observations.where(F.col("run_seq") < run), columns=())
+    checks = dedupe_observations(observations.where(is_this_run))
+    flagged = flag_changes(checks.unionByName(earlier, allowMissingColumns=True), previous)
+    return flagged.where(is_this_run)
+
+
 def changed_rows(snapshots: DataFrame) -> DataFrame:
     """The flagged rows."""
     return snapshots.where(F.col("has_changed") == 1)

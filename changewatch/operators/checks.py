@@ -11,31 +11,15 @@ from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.functions.codes import page_url
-from changewatch.functions.dates import date_literal
 from changewatch.functions.statuses import FAILED
 from changewatch.operators.outcomes import resolve_attempts
+from changewatch.operators.runs import each_run, in_runs
 from changewatch.operators.watchlist import clean_codes, watched_codes, with_page_code
 
 # Among observations with the winning date, the least in these columns is kept.
 TIE_BREAKERS = ("fetch_status", "dpd_url", "checked_on")
 
 
-def in_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """The rows of the given runs. Scans skip the partitions and row groups of all others."""
-    return rows.where(F.col("run_seq").isin([run.run_seq for run in runs]))
-
-
-def in_newest_run(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """The rows of the greatest run that occurs in ``source``."""
-    return rows.where(F.col("run_seq") == source.select(F.max("run_seq")).scalar())
-
-
-def each_run(runs: Sequence[Run]) -> Column:
-    """A generator that stamps a row once per run, with ``run_seq`` and ``checked_on``."""
-    stamps = [F.struct(F.lit(run.run_seq), date_literal(run.run_date)) for run in runs]
-    return F.inline(F.array(*stamps).cast("array<struct<run_seq: bigint, checked_on: date>>"))
-
-
 def attach_outcomes(
     watchlist: DataFrame,
     responses: DataFrame,

@@ -8,7 +8,6 @@ per task left when the edges are shuffled.
 """
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changewatch.operators.combining import combine_in_tasks
 from changewatch.operators.scaling import join_spread
 from changewatch.sources.scratch import materialize
 
 # Ship this module's functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How much of its partition a task holds in memory at a time.
-CHUNK_BYTES = 128 * 2**20
-
 # Each pass about halves every chain, so no graph needs this many. Reaching it is an error.
 MAX_PASSES = 100
 
@@ -47,14 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_stars(edges: DataFrame) -> DataFrame:
     """Form stars within each task, then unite the stars that have a leaf in common."""
-    schema = edges.schema.toNullable()
-    return (
-        edges.select("node", F.array("parent").alias("parents"))
-        .mapInArrow(_stars_by_chunk, schema)
-        .groupBy("node")
-        .agg(F.collect_set("parent").alias("parents"))
-        .mapInArrow(_stars_by_chunk, schema)
-    )
+    singly = edges.select("node", F.array("parent").alias("parents"))
+    stars = combine_in_tasks(singly, _stars, edges.schema)
+    by_leaf = stars.groupBy("node").agg(F.collect_set("parent").alias("parents"))
+    return combine_in_tasks(by_leaf, _stars, edges.schema)
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
@@ -70,19 +63,7 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        size += batch.nbytes
-        if size >= CHUNK_BYTES:
-            yield from _stars(pa.Table.from_batches(chunk))
-            chunk, size = [], 0
-    if chunk:
-        yield from _stars(pa.Table.from_batches(chunk))
-
-
-def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
+def _stars(edges: pa.Table) -> pa.Table:
     """Replace edges by one from each node to the least node that they connect it with."""
     parents = edges["parents"]
     ends = edges["node"].take(pc.list_parent_indices(parents)), pc.list_flatten(parents)
@@ -95,5 +76,4 @@ def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
         while not np.array_equal(jumped := root[root], root):
             root = jumped
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    stars = pa.table({"node": nodes.take(children), "parent": nodes.take(root[children])})
-    return stars.to_batches(max_chunksize=50_000)
+    return pa.table({"node": nodes.take(children), "parent": nodes.take(root[children])})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.functions.statuses import is_error
-from changewatch.operators.checks import each_run
+from changewatch.operators.runs import each_run
 from changewatch.operators.watchlist import clean_codes
 
 # Three standard deviations of a normal distribution, in median absolute deviations.

@@ -55,7 +55,8 @@ def _rejection_reason() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed snapshot fields to every line but the headers, and a ``reason`` if invalid."""
-    line = F.regexp_replace("line_text", r"\r\z", "")
+    raw = F.col("line_text")
+    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
     split = evaluate_once(
         lines.where(F.col("line_no") != 1).withColumn("line", line),
         fields=csv_fields(F.col("line")),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.alerts import alert_rows, published_alerts, render_digests
-from changewatch.plans.history import run_numbers
+from changewatch.operators.runs import run_numbers
+from changewatch.plans.concurrency import together
 from changewatch.plans.ingest import quarantine_lines
 from changewatch.plans.monitor import Inputs, run_monitor
 from changewatch.sources.store import Store
@@ -31,9 +32,12 @@ def alert_from_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Alert on the newest run among raw snapshot lines, setting its invalid lines aside."""
     runs = run_numbers(lines)[-1:]
     newest = lines.where(F.col("run_seq").isin(runs))
-    quarantine_lines(store, newest)
     alerts = published_alerts(newest)
-    post_digests(store, alerts, runs)
+    together(
+        store.spark,
+        lambda: quarantine_lines(store, newest, runs),
+        lambda: post_digests(store, alerts, runs),
+    )
     return alerts
 
 

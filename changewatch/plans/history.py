@@ -13,7 +13,9 @@ from changewatch.operators.history import (
     rows_without_code,
     typed_history,
 )
+from changewatch.operators.runs import run_numbers
 from changewatch.operators.watchlist import clean_codes
+from changewatch.plans.concurrency import together
 from changewatch.sources.inputs import read_change_log
 from changewatch.sources.scratch import materialize
 from changewatch.sources.store import Store
@@ -35,8 +37,11 @@ def import_history(store: Store, log_path: str, file_format: str | None = None)
     An import takes the place of the one before, so importing the same files again adds nothing.
     """
     log = read_change_log(store.spark, log_path, file_format)
-    store.rejected_log_rows.replace(rows_without_code(log))
-    seed_history(store, log)
+    together(
+        store.spark,
+        lambda: store.rejected_log_rows.replace(rows_without_code(log)),
+        lambda: seed_history(store, log),
+    )
     return store.imported_history.read()
 
 
@@ -54,11 +59,6 @@ def compact_history(store: Store) -> DataFrame:
     return read_history(store)
 
 
-def run_numbers(rows: DataFrame) -> list[int]:
-    """The runs that occur in a table, in order. Their number does not grow with the data."""
-    return sorted(row.run_seq for row in rows.select("run_seq").distinct().collect())
-
-
 def _replayed_history(store: Store, checks: DataFrame) -> DataFrame:
     previous = last_known(store.imported_history.read())
     return changes.history_delta(changes.detect_changes(checks, previous))

@@ -1,5 +1,6 @@
 """Loading raw deliveries into validated tables stored by run, each with a quarantine."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions.statuses import is_planned_attempt
+from changewatch.operators.runs import run_numbers
 from changewatch.operators.snapshots import rejected_lines, valid_lines
+from changewatch.plans.concurrency import together
 from changewatch.sources.store import Store
 
 
@@ -25,8 +28,14 @@ def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_
     tables now hold of that run.
     """
     judged = responses.withColumn("reason", _rejection_reason(rules))
-    store.responses.add_new(judged.where(F.isnull("reason")), ["response_id"])
-    store.rejected_responses.add_new(judged.where(F.isnotnull("reason")), ["response_id"])
+    runs, key = run_numbers(responses), ["response_id"]
+    valid = judged.where(F.isnull("reason")).dropDuplicates(key)
+    invalid = judged.where(F.isnotnull("reason")).dropDuplicates(key)
+    together(
+        store.spark,
+        lambda: store.responses.add_new(valid, key, runs),
+        lambda: store.rejected_responses.add_new(invalid, key, runs),
+    )
 
     n_rows = F.count("*")
     figures = [
@@ -45,13 +54,17 @@ def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_
     return reduce(lambda left, right: left.join(right, "run_seq", "left"), figures).fillna(0)
 
 
-def quarantine_lines(store: Store, lines: DataFrame) -> None:
-    """Set aside, once each, the snapshot lines that cannot be trusted."""
-    store.rejected_lines.add_new(rejected_lines(lines), ["line_id"])
+def quarantine_lines(store: Store, lines: DataFrame, runs: Sequence[int]) -> None:
+    """Set aside, once each, those of the runs' snapshot lines that cannot be trusted."""
+    store.rejected_lines.add_new(rejected_lines(lines).distinct(), ["line_id"], runs)
 
 
 def import_snapshots(store: Store, lines: DataFrame) -> DataFrame:
     """Put every line but the headers in the archive of typed rows or in the quarantine."""
-    quarantine_lines(store, lines)
-    store.snapshots.add_new(valid_lines(lines), ["line_id"])
+    runs = run_numbers(lines)
+    together(
+        store.spark,
+        lambda: quarantine_lines(store, lines, runs),
+        lambda: store.snapshots.add_new(valid_lines(lines), ["line_id"], runs),
+    )
     return store.snapshots.read()

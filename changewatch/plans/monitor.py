@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.changes import flag_changes, history_delta
-from changewatch.operators.checks import check_pages, in_runs
+from changewatch.operators.checks import check_pages
 from changewatch.operators.history import last_known
 from changewatch.operators.run_reports import error_rows, run_summaries
+from changewatch.operators.runs import captured_runs, in_runs
 from changewatch.operators.snapshots import order_snapshot
+from changewatch.plans.concurrency import together
 from changewatch.plans.history import seed_history
 from changewatch.sources.inputs import read_change_log, read_responses, read_table, read_watchlist
-from changewatch.sources.scratch import materialize
+from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
 
 # Runs are applied together in one pass over their pages. This bounds the work that a stop loses.
@@ -109,18 +111,6 @@ def open_inputs(store: Store, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return watchlist, responses
 
 
-def captured_runs(responses: DataFrame, calendar: DataFrame) -> list[Run]:
-    """The runs of the calendar that have responses, in order."""
-    captured = calendar.join(responses.select("run_seq").distinct(), "run_seq", "left_semi")
-    return sorted(Run(*row) for row in captured.select("run_seq", "run_date").collect())
-
-
-def observed_runs(checks: DataFrame) -> list[Run]:
-    """The runs that occur among checks, in order, each with the day of its first check."""
-    days = checks.groupBy("run_seq").agg(F.min("checked_on"))
-    return sorted(Run(*row) for row in days.collect())
-
-
 def apply_checks(
     store: Store, checks: DataFrame, runs: Sequence[Run], rules: Rules = DEFAULT_RULES
 ) -> RunResult:
@@ -130,11 +120,14 @@ def apply_checks(
     be applied again, against the same history and so with the same flags.
     """
     numbers = [run.run_seq for run in runs]
-    snapshots = materialize(compare_with_history(store, checks, min(numbers)), "snapshots")
-    publish_snapshot(store, snapshots, max(numbers))
-    store.summaries.write_runs(run_summaries(snapshots, runs, rules), numbers)
-    report_errors(store, snapshots, numbers, rules)
-    store.applied_history.write_runs(history_delta(snapshots), numbers)
+    with temporarily(compare_with_history(store, checks, min(numbers)), "snapshots") as snapshots:
+        together(
+            store.spark,
+            lambda: publish_snapshot(store, snapshots, max(numbers)),
+            lambda: store.summaries.write_runs(run_summaries(snapshots, runs, rules), numbers),
+            lambda: report_errors(store, snapshots, numbers, rules),
+        )
+        store.applied_history.write_runs(history_delta(snapshots), numbers)
     return RunResult(store, runs)
 
 

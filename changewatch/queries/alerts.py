@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changewatch.operators import alerts
+from changewatch.operators.runs import run_numbers
 from changewatch.plans.alerting import alert_from_lines, post_digests
-from changewatch.plans.history import run_numbers
 from changewatch.queries.changes import CHANGED_ROWS_SQL, changed_rows
 from changewatch.queries.snapshots import SNAPSHOT_IMPORT_SQL
 from changewatch.queries.sql_terms import CODE

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changewatch.operators import checks, code_reports, run_reports
-from changewatch.plans.history import run_numbers
+from changewatch.operators.runs import run_numbers
 from changewatch.plans.monitor import report_errors
 from changewatch.queries.sql_terms import CODE, IS_ERROR
 from changewatch.queries.watchlist import WATCHLIST_LOAD_SQL

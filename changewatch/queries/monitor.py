@@ -7,10 +7,11 @@ from changewatch.functions.pages import first_document_link
 from changewatch.operators.alerts import with_direct_links
 from changewatch.operators.changes import detect_changes
 from changewatch.operators.checks import check_pages
+from changewatch.operators.runs import captured_runs
 from changewatch.plans import monitor
 from changewatch.plans.alerting import monitor_and_alert
 from changewatch.plans.history import read_history
-from changewatch.plans.monitor import Inputs, captured_runs
+from changewatch.plans.monitor import Inputs
 from changewatch.queries.changes import flagged_sql
 from changewatch.queries.history import HISTORY_SCAN_SQL, last_known
 from changewatch.queries.pages import DECIDING_PAGES_SQL, FETCH_OUTCOMES_SQL

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewatch import schemas
 from changewatch.operators import snapshots
-from changewatch.operators.checks import in_newest_run
+from changewatch.operators.changes import snapshot_of_run
+from changewatch.operators.runs import newest_run, run_numbers
 from changewatch.operators.watchlist import clean_codes
-from changewatch.plans.history import run_numbers
 from changewatch.plans.ingest import import_snapshots
 from changewatch.plans.monitor import publish_snapshot
-from changewatch.queries.changes import REPLAY_RUNS_SQL, replay_runs
-from changewatch.queries.history import HISTORY_SCAN_SQL, history_scan
+from changewatch.queries.changes import REPLAY_RUNS_SQL
+from changewatch.queries.history import HISTORY_SCAN_SQL, history_scan, last_known
 from changewatch.queries.sql_terms import day, trimmed
 from changewatch.sources.inputs import Dataset
 from changewatch.sources.store import Store
@@ -18,9 +18,10 @@ from changewatch.sources.store import Store
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest run of observations as CSV, and read each row back with its place."""
-    store = Store.scratch(spark)
-    if runs := run_numbers(clean_codes(Dataset(spark, data_dir).observations)):
-        publish_snapshot(store, replay_runs(spark, data_dir), runs[-1])
+    observations, store = Dataset(spark, data_dir).observations, Store.scratch(spark)
+    if runs := run_numbers(clean_codes(observations)):
+        snapshot = snapshot_of_run(observations, last_known(spark, data_dir), runs[-1])
+        publish_snapshot(store, snapshot, runs[-1])
     return snapshots.with_place_in_files(store.snapshot.read())
 
 
@@ -64,7 +65,8 @@ WHERE drug_code IS NOT NULL AND v[7] IN ('0', '1') AND checked_on IS NOT NULL
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the newest published snapshot, as typed rows."""
     lines = Dataset(spark, data_dir).snapshot_lines
-    return snapshots.valid_lines(in_newest_run(lines, lines)).select(*schemas.SNAPSHOT.names)
+    newest = lines.where(lines.run_seq == newest_run(lines))
+    return snapshots.valid_lines(newest).select(*schemas.SNAPSHOT.names)
 
 
 SNAPSHOT_SCAN_SQL = f"""

@@ -7,16 +7,12 @@ from changewatch.functions import codes, dates, pages, statuses
 from changewatch.operators import changes, checks, history, outcomes, run_reports, snapshots
 from changewatch.operators.extraction import answered
 from changewatch.operators.fetch_reports import each_once
+from changewatch.operators.runs import captured_runs, newest_run
 from changewatch.operators.watchlist import clean_codes, watched_codes
 from changewatch.plans.history import backfill_history, read_history, seed_history
-from changewatch.plans.monitor import captured_runs, compare_with_history, publish_snapshot
+from changewatch.plans.monitor import compare_with_history, publish_snapshot
 from changewatch.queries import sql_terms as terms
-from changewatch.queries.changes import (
-    HISTORY_DELTA_SQL,
-    REPLAY_RUNS_SQL,
-    history_delta,
-    replay_runs,
-)
+from changewatch.queries.changes import HISTORY_DELTA_SQL, REPLAY_RUNS_SQL, history_delta
 from changewatch.queries.checks import DEDUPE_OBSERVATIONS_SQL, ERROR_REPORT_SQL
 from changewatch.queries.history import HISTORY_SCAN_SQL, LAST_KNOWN_SQL, history_scan, last_known
 from changewatch.queries.monitor import PAGE_CHECKS_SQL, PAGE_SNAPSHOTS_SQL
@@ -251,8 +247,9 @@ SELECT * FROM (WITH change_log AS (SELECT * FROM nothing) {CHANGE_FLAG_SQL})
 
 def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of the newest run of observations, ordered by code as text."""
-    observed = clean_codes(Dataset(spark, data_dir).observations)
-    return snapshots.order_snapshot(checks.in_newest_run(replay_runs(spark, data_dir), observed))
+    feed, previous = Dataset(spark, data_dir).observations, last_known(spark, data_dir)
+    snapshot = changes.snapshot_of_run(feed, previous, newest_run(clean_codes(feed)))
+    return snapshots.order_snapshot(snapshot)
 
 
 ORDER_SNAPSHOT_SQL = f"""

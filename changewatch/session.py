@@ -25,5 +25,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
-    builder = SparkSession.builder.appName("changewatch").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("changewatch").config(map=SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
@@ -20,7 +22,27 @@ REQUIRED_LOG_COLUMNS = ("drug_code", "pm_update_date", "detected_on")
 def _read_hand_kept(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Read a file with whatever columns it has. CSV cells stay text, and short rows are padded."""
     source = reader(spark, file_format)
-    return (source.option("mode", "PERMISSIVE") if file_format == "csv" else source).load(path)
+    if file_format != "csv":
+        return source.load(path)
+    tables = [source.load(paths, mode="PERMISSIVE") for paths in _by_header(spark, path)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Group CSV files by their first line, since Spark reads a set of files under one header."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    groups = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path"))
+        .collect()
+    )
+    return [list(map(unquote, uris)) for _, uris in sorted(groups)] if groups[1:] else [[path]]
 
 
 def select_code(table: DataFrame, column: str = "drug_code") -> DataFrame:
@@ -81,7 +103,7 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
     if missing:
         raise ValueError(f"the change log at {path} lacks the columns {missing}")
 
-    def declared(field: StructField):
+    def declared(field: StructField) -> Column:
         value = F.col(field.name) if field.name in log.columns else F.lit(None)
         return value.try_cast(field.dataType)
 

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changewatch.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -26,9 +30,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
-    This cuts the lineage, and later steps get column pruning, filter pushdown and true sizes.
+    This cuts the lineage, and later steps get column pruning, filter pushdown and true sizes. The
+    files stay, since the caller may read the result at any later time.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but the folder made here is removed when the block ends."""
+    own_folder = scratch_path(rows.sparkSession, purpose)
+    stored = _through(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system, location = files.locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _through(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

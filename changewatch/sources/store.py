@@ -10,9 +10,13 @@ from changewatch.sources.tables import KeyedTable, RunTable, Table
 
 
 class Store:
-    """The tables of one monitor. Each reads as empty until a job first writes it."""
+    """The tables of one monitor. Each reads as empty until a job first writes it.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The snapshot is CSV, for outside readers, unless ``snapshot_format`` says otherwise. CSV cannot
+    tell empty text from null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, snapshot_format: str = "csv") -> None:
         self.spark = spark
         self.path = path
 
@@ -23,7 +27,7 @@ class Store:
 
         # What a run leaves behind. Rows taken over from an older log are kept apart from rows
         # that runs add, so that repeating a run can never touch them.
-        self.snapshot = table(Table, "snapshot", schemas.SNAPSHOT, file_format="csv")
+        self.snapshot = table(Table, "snapshot", schemas.SNAPSHOT, file_format=snapshot_format)
         self.imported_history = table(Table, "history/imported", schemas.HISTORY)
         self.applied_history = table(RunTable, "history/applied", schemas.HISTORY)
         self.summaries = table(RunTable, "reports/summaries", schemas.RUN_SUMMARIES)
@@ -48,7 +52,9 @@ class Store:
 
         # Tables that are kept up to date by merging.
         self.current_state = table(Table, "current/codes", schemas.CURRENT_STATE)
-        self.page_outcomes = table(KeyedTable, "current/pages", schemas.PAGE_OUTCOMES, key="dpd_url")
+        self.page_outcomes = table(
+            KeyedTable, "current/pages", schemas.PAGE_OUTCOMES, key="dpd_url"
+        )
         self.counted_requests = table(
             Table, "health/requests", schemas.COUNTED_REQUESTS, partition_by="fetched_on"
         )
@@ -57,9 +63,9 @@ class Store:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
+    def scratch(cls, spark: SparkSession, snapshot_format: str = "csv") -> Store:
         """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "store"))
+        return cls(spark, scratch_path(spark, "store"), snapshot_format)
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job that feeds this store records its progress."""

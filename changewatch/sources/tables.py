@@ -8,6 +8,7 @@ deleted: ``outdated_folders`` names what a retention policy may expire. A table
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ class Commit:
     folder: str
     schema: StructType
     runs: frozenset[int]
+    replaces_all: bool
+    partitions: frozenset[str]
 
 
 class _Commits:
@@ -50,17 +53,15 @@ class _Commits:
         self.schema = schema
         self.file_format = file_format
         self.partition_by = partition_by
+        self._finished: dict[int, Commit] = {}
 
     def commits(self) -> list[Commit]:
         """The finished writes that make up the table, newest first."""
         found = []
         for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}"))
-                schema = StructType.fromJson(manifest["schema"])
-                found.append(Commit(number, folder, schema, frozenset(manifest["runs"])))
-                if manifest["replaces_all"]:
+            if commit := self._commit(number):
+                found.append(commit)
+                if commit.replaces_all:
                     break
         return found
 
@@ -85,6 +86,21 @@ class _Commits:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_COMMIT}={number:08d}"
 
+    def _commit(self, number: int) -> Commit | None:
+        """A write, if it has finished. It never changes after that, so it is looked at once."""
+        folder = self._folder(number)
+        if number not in self._finished and files.exists(self.spark, f"{folder}/_SUCCESS"):
+            manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}"))
+            self._finished[number] = Commit(
+                number,
+                folder,
+                StructType.fromJson(manifest["schema"]),
+                frozenset(manifest["runs"]),
+                manifest["replaces_all"],
+                frozenset(files.list_names(self.spark, folder) if self.partition_by else ()),
+            )
+        return self._finished.get(number)
+
     def _write(self, rows: DataFrame, runs: Iterable[int] = (), replaces_all: bool = False) -> None:
         folder = self._folder(max(self._numbers(), default=0) + 1)
         manifest = {
@@ -103,36 +119,39 @@ class _Commits:
         stored = commits[0].schema if commits else self.schema
         schema = StructType([*stored, *schemas.columns(**{_COMMIT: schemas.INT})])
         source = reader(self.spark, self.file_format).schema(schema)
-        if commits:
-            source = source.option("basePath", self.path)
-        rows = source.load([commit.folder for commit in commits])
+        if not commits:
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
+            return source.load([]).limit(0)
+        rows = source.option("basePath", self.path).load([commit.folder for commit in commits])
         return rows.to(schema.toNullable())
 
 
 class Table(_Commits):
     """A table that is replaced as a whole or added to."""
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
-        return self._scan(self.commits()).drop(_COMMIT)
+    def read(self, partitions: Sequence[int | dt.date] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Other partitions are not even listed."""
+        if partitions is None:
+            return self._scan(self.commits()).drop(_COMMIT)
+        names = {f"{self.partition_by}={value}" for value in partitions}
+        rows = self._scan([commit for commit in self.commits() if commit.partitions & names])
+        return rows.where(F.col(self.partition_by).isin(list(partitions))).drop(_COMMIT)
 
     def replace(self, rows: DataFrame, runs: Iterable[int] = ()) -> None:
         """Make ``rows``, which may be derived from this table, its only rows."""
         self._write(rows, runs, replaces_all=True)
 
-    def add_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet. Keys must not be null.
+    def add_new(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Sequence[int | dt.date] | None = None,
+    ) -> None:
+        """Of rows with distinct, non-null keys, add those whose key is not stored yet.
 
-        A key must always fall into the same partition, for only the partitions that the rows
-        touch are searched. They are runs or days, so the list of them is short.
+        If ``partitions`` says where these keys belong, no others are searched.
         """
-        new = rows.select(*self.schema.names).dropDuplicates(list(keys))
-        if commits := self.commits():
-            stored = self._scan(commits)
-            if self.partition_by:
-                touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-                stored = stored.where(F.col(self.partition_by).isin(touched))
-            new = new.join(stored.select(*keys), list(keys), "left_anti")
+        new = rows.join(self.read(partitions).select(*keys), list(keys), "left_anti")
         self._write(new.select(*self.schema.names))
 
 

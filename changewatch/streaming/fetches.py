@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewatch.config import DEFAULT_RULES, Rules
@@ -26,9 +25,8 @@ def follow_outcomes(
 def update_health(store: Store, requests: DataFrame) -> None:
     """Record the requests not seen before, and recount the days on which they were made."""
     days = [row.fetched_on for row in requests.select("fetched_on").distinct().collect()]
-    store.counted_requests.add_new(requests, ["response_id"])
-    on_those_days = store.counted_requests.read().where(F.col("fetched_on").isin(days))
-    store.fetch_health.upsert(window_figures(on_those_days))
+    store.counted_requests.add_new(requests.distinct(), ["response_id"], days)
+    store.fetch_health.upsert(window_figures(store.counted_requests.read(days)))
 
 
 def follow_health(

@@ -1,8 +1,12 @@
 """Change detection with each code's last date in Spark's keyed state.
 
-A batch costs only as much as the codes in it, whatever the size of the history. State never
-expires, because a forgotten code would come back as a false first sighting. Dates pass through
-Python as day numbers, which unlike pandas timestamps cover every year.
+State never expires, because a forgotten code would come back as a false first sighting.
+
+Spark spends about a millisecond on each call of a Python state function, far more than the work on
+one code. So codes that differ only in their last three characters share a state row, a *block*.
+Unlike a hash bucket, a block does not grow with the data: it has at most a thousand numeric codes.
+
+Dates pass through Python as day numbers, which unlike pandas timestamps cover every year.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changewatch import schemas
 from changewatch.operators.checks import TIE_BREAKERS
+from changewatch.operators.combining import combine_in_tasks
 from changewatch.operators.watchlist import clean_codes
 from changewatch.schemas import INT, LONG, TEXT
 from changewatch.sources.store import Store
@@ -31,11 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Stands for a missing date. It is above every real day, as a missing date wins within a run.
 _NO_DATE = 2**31 - 1
 
-# How many rows of its partition a task holds in memory at a time.
-_CHUNK_ROWS = 1_000_000
-
-_CHECK = ["run_seq", "day", *TIE_BREAKERS]
-_STATE = schemas.columns(day=INT, run_seq=LONG)
+_CHECK = ["drug_code", "run_seq", "day", *TIE_BREAKERS]
+_STATE = "codes array<string>, days array<int>, runs array<bigint>"
 _CHANGES = schemas.columns(drug_code=TEXT, day=INT, checked_on=INT, dpd_url=TEXT, run_seq=LONG)
 
 
@@ -51,13 +53,14 @@ def change_stream(observations: DataFrame, previous: DataFrame) -> DataFrame:
             "checked_on": F.unix_date("checked_on"),
         }
     )
-    checks = checks.select("drug_code", *_CHECK)
+    checks = checks.select(_CHECK)
     seeds = previous.select("drug_code", F.unix_date("pm_update_date_old").alias("seed"))
     changes = (
-        checks.mapInArrow(_thin_out, checks.schema.toNullable())
+        combine_in_tasks(checks, _one_per_code_and_run, checks.schema)
         .join(seeds, "drug_code", "left")
         .fillna({"seed": _NO_DATE})
-        .groupBy("drug_code")
+        .withColumn("block", F.left("drug_code", F.length("drug_code") - 3))
+        .groupBy("block")
         .applyInPandasWithState(_advance, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
     dates = {
@@ -80,48 +83,37 @@ def read_changes(store: Store) -> DataFrame:
     return store.spark.read.schema(schemas.HISTORY).parquet(store.change_feed)
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one row per code and run within each task.
-
-    Spark combines nothing before it shuffles rows to their state, so without this a code that is
-    checked all day would send all its rows to one task.
-    """
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        size += batch.num_rows
-        if size >= _CHUNK_ROWS:
-            yield from _winners(pa.Table.from_batches(chunk))
-            chunk, size = [], 0
-    if chunk:
-        yield from _winners(pa.Table.from_batches(chunk))
-
-
-def _winners(checks: pa.Table) -> list[pa.RecordBatch]:
-    ranked = checks.sort_by([("day", "descending"), *[(n, "ascending") for n in TIE_BREAKERS]])
-    ranks = ranked.append_column("rank", pa.arange(0, ranked.num_rows))
-    best = ranks.group_by(["drug_code", "run_seq"], use_threads=False).aggregate([("rank", "min")])
-    return ranked.take(best["rank_min"]).to_batches(max_chunksize=50_000)
+def _one_per_code_and_run(checks: pa.Table) -> pa.Table:
+    """Thin out a task's rows, or a code that is checked all day would flood its block."""
+    order = [(name, "descending" if name == "day" else "ascending") for name in _CHECK]
+    ranked = checks.sort_by(order)
+    places = ranked.append_column("place", pa.arange(0, ranked.num_rows))
+    firsts = places.group_by(_CHECK[:2], use_threads=False).aggregate([("place", "min")])
+    return ranked.take(firsts["place_min"])
 
 
 def _advance(
-    key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    _block: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Apply one code's new runs to its remembered date, holding one check per run."""
+    """Apply a block's new runs to its remembered dates, holding one check per code and run."""
     kept = {}
     for frame in frames:
-        for _, run, day, *tie_breakers, seed in frame.to_numpy().tolist():
-            check = (-day, *tie_breakers)
-            kept[run] = min(check, kept.get(run, check))
-
-    remembered, last_run = state.get if state.exists else (seed, None)
-    changes = []
-    for run, (negated_day, _, url, checked_on) in sorted(kept.items()):
+        columns = [frame[name].tolist() for name in (*_CHECK, "seed")]
+        for code, run, day, *others in zip(*columns, strict=True):
+            check = (-day, *others)
+            kept[code, run] = min(check, kept.get((code, run), check))
+
+    stored = zip(*state.get, strict=True) if state.exists else ()
+    memory, changes = {code: (day, run) for code, day, run in stored}, []
+    for (code, run), (negated_day, _, url, checked_on, seed) in sorted(kept.items()):
+        day, last_run = memory.get(code, (seed, None))
         if last_run is None or run > last_run:
-            last_run = run
-            if -negated_day not in (_NO_DATE, remembered):
-                remembered = -negated_day
-                changes.append((key[0], remembered, checked_on, url, run))
-    state.update((remembered, last_run))
+            if -negated_day not in (_NO_DATE, day):
+                day = -negated_day
+                changes.append((code, day, checked_on, url, run))
+            memory[code] = day, run
+
+    days, runs = zip(*memory.values(), strict=True)
+    state.update((list(memory), list(days), list(runs)))
     if changes:
         yield pd.DataFrame(changes, columns=_CHANGES.names)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changewatch import schemas
+from changewatch.operators.runs import run_numbers
 from changewatch.operators.snapshots import flagged_lines
+from changewatch.plans.concurrency import together
 from changewatch.plans.ingest import quarantine_lines
 from changewatch.sources.store import Store
 from changewatch.streaming.sinks import start_batches
@@ -14,9 +16,13 @@ from changewatch.streaming.sinks import start_batches
 
 def post_new_alerts(store: Store, lines: DataFrame) -> None:
     """Append the alerts with a date and a link that the outbox does not hold yet."""
-    alert = schemas.ALERTS.names
-    quarantine_lines(store, lines)
-    store.alerts.add_new(flagged_lines(lines).dropna(subset=alert), alert)
+    runs, columns = run_numbers(lines), schemas.ALERTS.names
+    alerts = flagged_lines(lines).select(*columns).dropna().distinct()
+    together(
+        store.spark,
+        lambda: quarantine_lines(store, lines, runs),
+        lambda: store.alerts.add_new(alerts, columns, runs),
+    )
 
 
 def follow_snapshots(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.operators.checks import check_pages, dedupe_observations
+from changewatch.operators.runs import captured_runs, observed_runs
 from changewatch.operators.watchlist import clean_codes
-from changewatch.plans.monitor import apply_checks, captured_runs, observed_runs
+from changewatch.plans.monitor import apply_checks
 from changewatch.sources.store import Store
 from changewatch.streaming.sinks import start_batches
 

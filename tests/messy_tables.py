@@ -100,9 +100,9 @@ class _Generator(random.Random):
         checked = START + dt.timedelta(days=run + self.choice([0, 0, 0, 1, -20]))
         return {
             "drug_code": self.code(),
-            "dpd_url": self.choice(["u", "U", 'é,"\\', " u "]),
+            "dpd_url": self.choice(["", "u", "U", 'é,"\\', " u "]),
             "pm_update_date": self.or_null(self.day()),
-            "fetch_status": "FAILED" if 20 <= run < 24 else self.choice(STATUSES),
+            "fetch_status": "FAILED" if 20 <= run < 24 else self.choice([*STATUSES, ""]),
             "checked_on": checked.date(),
             "run_seq": run,
             "received_at": checked + dt.timedelta(days=self.choice([0, 0, 0, 0, 1, 2])),

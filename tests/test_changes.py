@@ -63,7 +63,8 @@ def test_kinds_of_change(checks, history):
             return "return"
         return "forward" if new > old else "backward"
 
-    classified = changes.classify_changes(changes.detect_changes(checks, last_known(history)), history)
+    detected = changes.detect_changes(checks, last_known(history))
+    classified = changes.classify_changes(detected, history)
     expected = [(*change[:2], kind(*change)) for change in changes_one_by_one()]
     assert rows(classified, "drug_code", "run_seq", "kind") == sorted(expected)
 
@@ -86,9 +87,8 @@ def test_merging_gives_the_same_state_in_any_batches_even_repeated(checks, histo
 
 @pytest.mark.parametrize("columns", [(), ("fetch_status",), ("checked_on",)])
 def test_within_a_run_a_missing_date_wins_and_otherwise_the_latest(spark, columns):
-    table = observations(
-        spark, observation("1", A), observation(" 1", B), observation("2", C), observation("2", None)
-    )
+    seen = [("1", A), (" 1", B), ("2", C), ("2", None)]
+    table = observations(spark, *[observation(code, date) for code, date in seen])
     kept = dedupe_observations(table, columns)
     assert rows(kept, "drug_code", "pm_update_date", "n_rows") == [("1", B, 2), ("2", None, 2)]
 

@@ -1,4 +1,3 @@
-import datetime as dt
 import random
 import re
 import time
@@ -135,15 +134,14 @@ def test_families_follow_chains_of_shared_documents(spark):
         response("e", 'href="1.pdf?page=2"'),
     )
     expected = [(PREFIX + code, PREFIX + "a", 3) for code in "abc"]
-    assert rows(extraction.monograph_families(table)) == [*expected, (PREFIX + "d", PREFIX + "d", 1)]
+    expected.append((PREFIX + "d", PREFIX + "d", 1))
+    assert rows(extraction.monograph_families(table)) == expected
 
 
 def test_a_changed_link_under_the_same_date_is_a_silent_change(spark):
     states = [(A, "1.pdf"), (A, "none"), (A, "2.pdf"), (A, "1.pdf"), (B, "3.pdf")]
-    table = responses(
-        spark,
-        *[response("1", page(date, f'href="{link}"'), run) for run, (date, link) in enumerate(states)],
-    )
+    bodies = [page(date, f'href="{link}"') for date, link in states]
+    table = responses(spark, *[response("1", body, run) for run, body in enumerate(bodies)])
     assert rows(page_quality.silent_document_changes(table).drop("dpd_url")) == [
         (2, 0, A, "1.pdf", "2.pdf"),
         (3, 2, A, "2.pdf", "1.pdf"),

@@ -15,7 +15,8 @@ def test_loading_accounts_for_every_row_and_loading_again_adds_nothing(spark, st
         response("5", run=2, http_status=None),
     )
     for _ in range(2):
-        assert rows(ingest_responses(store, table)) == [(1, 7, 3, 1, 3, 2, 2), (2, 1, 0, 1, 0, 0, 0)]
+        figures = rows(ingest_responses(store, table))
+        assert figures == [(1, 7, 3, 1, 3, 2, 2), (2, 1, 0, 1, 0, 0, 0)]
     reasons = rows(store.rejected_responses.read(), "reason")
     assert reasons == [("attempt_out_of_range",), ("no_status_or_error",)]
 

@@ -81,7 +81,8 @@ def test_html_is_converted_exactly_once(spark):
 
 
 def test_rules_are_read_from_json_and_checked():
-    rules = Rules.from_json('{"date_rules": [{"anchors": ["a", "b"]}], "retryable_statuses": [504]}')
+    settings = '{"date_rules": [{"anchors": ["a", "b"]}], "retryable_statuses": [504]}'
+    rules = Rules.from_json(settings)
     assert rules == Rules(date_rules=(DateRule(("a", "b")),), retryable_statuses=(504,))
     with pytest.raises(ValueError):
         Rules(url_template="https://registry.example/")

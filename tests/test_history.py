@@ -110,6 +110,15 @@ def test_a_hand_edited_file_is_imported_by_column_name(store, tmp_path):
         assert rows(store.rejected_log_rows.read(), "owner") == [("nobody",)]
 
 
+def test_files_of_one_log_may_order_their_columns_differently(store, tmp_path):
+    folder = tmp_path / "old log+é"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"drug_code,pm_update_date,detected_on\n1,{A},{C}\n")
+    (folder / "b.csv").write_text(f"detected_on,owner,pm_update_date,drug_code\n{C},x,{B},2\n")
+    imported = jobs.import_history(store, str(folder), "csv")
+    assert rows(imported, "drug_code", "pm_update_date", "owner") == [("1", A, None), ("2", B, "x")]
+
+
 def test_the_export_is_plain_csv_without_run_numbers(spark, store):
     jobs.seed_history(store, change_log(spark, logged("007", A, "x", dpd_url="u", remark='"\\\n')))
     jobs.backfill_history(store, observations(spark, observation("007", B, dpd_url="v")))
@@ -132,9 +141,11 @@ def test_compaction_keeps_the_last_known_dates_and_is_final(spark, store, tmp_pa
     jobs.backfill_history(store, data.observations)
 
     def known():
-        return rows(history.last_known(store.imported_history.read()).drop("detected_on", "run_seq"))
+        newest = history.last_known(store.imported_history.read())
+        return rows(newest, "drug_code", "pm_update_date_old")
 
-    dates, applied, size = known(), rows(store.applied_history.read()), jobs.read_history(store).count()
+    dates, applied = known(), rows(store.applied_history.read())
+    size = jobs.read_history(store).count()
     compacted = rows(jobs.compact_history(store))
     assert len(compacted) < size
     assert (known(), rows(store.applied_history.read())) == (dates, applied)
@@ -158,6 +169,9 @@ def test_a_repaired_history_has_the_changes_of_the_whole_feed(spark, store, tmp_
 
     actions = rows(jobs.repair_history(store, feed, feed.where(is_late())), "action")
     assert set(actions) == {("insert",), ("update",), ("delete",)}
-    change = ("run_seq", "drug_code", "pm_update_date")
-    assert rows(store.applied_history.read(), *change) == rows(whole.applied_history.read(), *change)
+    repaired, expected = (
+        rows(target.applied_history.read(), "run_seq", "drug_code", "pm_update_date")
+        for target in (store, whole)
+    )
+    assert repaired == expected
     assert jobs.repair_history(store, feed, feed.where(is_late())).isEmpty()

@@ -26,7 +26,8 @@ from tests.messy_tables import write_messy_tables
 OUTCOMES = {
     models.false_date_classifier: """
         SELECT DISTINCT response_id, label FROM responses LEFT JOIN (
-            SELECT response_id, first(is_genuine ORDER BY reviewed_at DESC, is_genuine DESC) AS label
+            SELECT response_id,
+                   first(is_genuine ORDER BY reviewed_at DESC, is_genuine DESC) AS label
             FROM page_reviews WHERE is_genuine IN (0, 1) GROUP BY response_id) USING (response_id)
         WHERE http_status = 200
           AND run_seq IN (SELECT DISTINCT run_seq FROM responses ORDER BY run_seq DESC LIMIT 2)""",
@@ -149,7 +150,8 @@ def test_a_rule_is_learned_for_redesigned_pages(spark):
         ("full monograph", "issued</b><h3>", True, 5),
         ("product monograph", "date:", False, 5),
     ]
-    assert rows(learned, "rule_id", "holdout_accuracy", "configured_accuracy") == [(8, 1, 0), (9, 1, 0)]
+    accuracies = rows(learned, "rule_id", "holdout_accuracy", "configured_accuracy")
+    assert accuracies == [(8, 1, 0), (9, 1, 0)]
     assert apply_rule_sets(table, learned).count() == len(records)
 
 

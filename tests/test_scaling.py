@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changewatch.operators import components
+from changewatch.operators import combining, components
 from changewatch.operators.scaling import join_spread, number_rows
 from tests.builders import rows
 
@@ -45,7 +45,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(
     spark, as_if_large, configure, monkeypatch, shuffled
 ):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
-    monkeypatch.setattr(components, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(combining, "CHUNK_BYTES", 1000)
     monkeypatch.setattr(components, "MAX_PASSES", 12)
     passes, is_settled = [], components._is_settled
     monkeypatch.setattr(components, "_is_settled", lambda e: passes.append(1) or is_settled(e))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewatch import schemas
-from changewatch.sources import inputs, scratch
+from changewatch.sources import files, inputs, scratch
 from changewatch.sources.formats import writer
 from changewatch.sources.tables import KeyedTable, RunTable, Table
 from tests.builders import NOON, response, responses, rows
@@ -95,9 +95,21 @@ def test_a_table_keeps_its_rows_until_a_replacement_is_complete(spark, tmp_path)
 @pytest.mark.parametrize("partition_by", [None, "run_seq"])
 def test_only_new_keys_are_added(spark, tmp_path, partition_by):
     table = Table(spark, str(tmp_path), PAIRS, partition_by=partition_by)
-    for batch in ([], [(1, "a"), (1, "a")], [(1, "a"), (2, "b")], [(2, "b")]):
-        table.add_new(pairs(spark, *batch), ["code"])
+    for batch in ([], [(1, "a")], [(1, "a"), (2, "b")], [(2, "b")]):
+        runs = [run for run, _ in batch] if partition_by else None
+        table.add_new(pairs(spark, *batch), ["code"], runs)
     assert rows(table.read()) == [(1, "a"), (2, "b")]
+    if partition_by:
+        assert [path.split("/")[-2] for path in table.read([2]).inputFiles()] == ["run_seq=2"]
+
+
+def test_temporary_rows_take_only_their_own_folder_with_them(spark):
+    lasting = scratch.materialize(pairs(spark, (1, "a")), "test")
+    with scratch.temporarily(lasting, "test") as stored:
+        (path, *_) = stored.inputFiles()
+        assert rows(stored) == [(1, "a")]
+    assert not files.exists(spark, path)
+    assert rows(lasting) == [(1, "a")]
 
 
 @pytest.mark.parametrize("partition_by", [None, "run_seq"])
@@ -128,6 +140,7 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
-    assert scratch.scratch_path(session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/c")
+    path = scratch.scratch_path(session("yarn", "hdfs:///shared/"), "x")
+    assert path.startswith("hdfs:///shared/changewatch/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(session("yarn", None), "x")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from changewatch.operators import combining
 from changewatch.operators.fetch_reports import counted_requests, window_figures
 from changewatch.operators.history import last_known, typed_history
 from changewatch.operators.outcomes import newest_outcomes
@@ -13,14 +14,22 @@ from changewatch.operators.snapshots import flagged_lines, rejected_lines
 from changewatch.plans.history import seed_history
 from changewatch.queries.changes import HISTORY_DELTA_SQL
 from changewatch.queries.monitor import MONITOR_SCHEDULED_RUNS_SQL
+from changewatch.queries.snapshots import SNAPSHOT_PUBLISH_SQL
 from changewatch.queries.steps import ORDER_SNAPSHOT_SQL, SNAPSHOT_SINK_SQL
 from changewatch.sources.inputs import Dataset, stream_files
+from changewatch.sources.store import Store
 from changewatch.sources.tables import KeyedTable, RunTable, Table
 from changewatch.streaming import fetches, keyed_changes, outbox, runs
 from tests.builders import A, B, C, change_log, logged, observation, observations, rows
 from tests.comparison import assert_matches_sql
 from tests.messy_tables import write_messy_tables
 
+# The last snapshot as each format gives it back: in CSV, empty text becomes null.
+SNAPSHOT_SQL = {
+    "parquet": ORDER_SNAPSHOT_SQL,
+    "csv": f"SELECT * EXCLUDE (row_no) FROM ({SNAPSHOT_PUBLISH_SQL})",
+}
+
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
@@ -63,7 +72,12 @@ def overlapping_parts(table):
     return [table.where(lot.isin(*lots)) for lots in ((0, 1), (1, 2, 3), (3, 4, 0))]
 
 
-def test_runs_of_observations_are_applied_once(store, data, deliver, deliver_and_fail):
+@pytest.mark.parametrize("snapshot_format", SNAPSHOT_SQL)
+def test_runs_of_observations_are_applied_once(
+    spark, tmp_path, data, deliver, deliver_and_fail, snapshot_format
+):
+    store = Store(spark, str(tmp_path / "store"), snapshot_format)
+
     def start(stream):
         return runs.follow_observations(store, stream)
 
@@ -75,7 +89,7 @@ def test_runs_of_observations_are_applied_once(store, data, deliver, deliver_and
     deliver(start, observations(store.spark, observation(" ", A, run=99)))
     runs.apply_observations(store, feed.where("run_seq < 10"))
     assert_matches_sql(store.applied_history.read(), HISTORY_DELTA_SQL, data.folder)
-    assert_matches_sql(store.snapshot.read(), ORDER_SNAPSHOT_SQL, data.folder)
+    assert_matches_sql(store.snapshot.read(), SNAPSHOT_SQL[snapshot_format], data.folder)
 
 
 def test_runs_of_pages_are_applied_once(store, data, deliver, deliver_and_fail):
@@ -92,7 +106,7 @@ def test_runs_of_pages_are_applied_once(store, data, deliver, deliver_and_fail):
 
 def test_keyed_state_survives_restarts(store, data, deliver, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(keyed_changes, "_CHUNK_ROWS", 20)
+    monkeypatch.setattr(combining, "CHUNK_BYTES", 700)
     previous = last_known(typed_history(data.change_log))
     for condition in ("run_seq < 10", "run_seq = 10", "run_seq > 10"):
         deliver(
