@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.history import last_known
+from changewatch.operators.runs import in_runs
 from changewatch.plans import alerting, history, ingest, monitor
 from changewatch.queries.catalog import all_queries
 from changewatch.session import build_session
@@ -35,7 +36,7 @@ def _inputs(args: argparse.Namespace) -> monitor.Inputs:
     return monitor.Inputs(args.watchlist, args.responses, args.change_log, args.code_column)
 
 
-def _report(result: monitor.RunResult) -> None:
+def _close(result: monitor.RunResult, alert: bool) -> None:
     summaries = result.summaries.orderBy("run_seq").collect()
     for run in summaries:
         print(
@@ -46,24 +47,29 @@ def _report(result: monitor.RunResult) -> None:
         _preview("network errors:", result.errors.orderBy("run_seq", "drug_code"))
     for commit in result.store.snapshot.commits():
         print(f"snapshot: {commit.folder}")
+    if alert:
+        alerts = alerting.alert_on_backlog(result.store, [run.run_seq for run in result.runs])
+        print(f"{alerts.count()} alerts")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out one run: publish its snapshot, extend the history and report."""
     run = Run(args.run_seq, args.run_date)
-    _report(monitor.run_monitor(spark, _inputs(args), args.store, run, args.rules))
-    if args.alert:
-        _alert(spark, args)
+    # A mistyped number would publish a snapshot of failures that outranks all real runs.
+    if in_runs(read_responses(spark, args.responses), [run]).isEmpty():
+        raise ValueError(f"{args.responses} holds no response of run {run.run_seq}")
+    _close(monitor.run_monitor(spark, _inputs(args), args.store, run, args.rules), args.alert)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all captured runs that the store has not finished."""
-    _report(monitor.catch_up(spark, _inputs(args), args.calendar, args.store, args.rules))
+    result = monitor.catch_up(spark, _inputs(args), args.calendar, args.store, args.rules)
+    _close(result, args.alert)
 
 
 def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Put the changes in the published snapshot into the outbox as HTML messages."""
-    print(f"{alerting.alert_from_snapshot(Store(spark, args.store)).count()} alerts")
+    """Put the changes of all runs not alerted on yet into the outbox as HTML messages."""
+    print(f"{alerting.alert_on_backlog(Store(spark, args.store)).count()} alerts")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,8 +128,8 @@ def _follow_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.follow_pages(
         Store(spark, args.store),
         stream_files(spark, args.input, schemas.RESPONSES, args.format or "parquet"),
-        read_watchlist(spark, args.watchlist, args.code_column),
-        read_table(spark, args.calendar, schemas.RUN_CALENDAR),
+        lambda: read_watchlist(spark, args.watchlist, args.code_column),
+        lambda: read_table(spark, args.calendar, schemas.RUN_CALENDAR),
         args.rules,
         args.interval,
     ).awaitTermination()
@@ -151,7 +157,7 @@ _OPTIONS = {
     "--calendar": {"required": True, "help": "the table of runs and their dates"},
     "--run-seq": {"required": True, "type": int, "help": "the run's number"},
     "--run-date": {"required": True, "type": dt.date.fromisoformat, "help": "as YYYY-MM-DD"},
-    "--alert": {"action": "store_true", "help": "also alert from the new snapshot"},
+    "--alert": {"action": "store_true", "help": "also put the changes into the outbox"},
     "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "a JSON file of rules"},
     "--input": {"required": True, "help": "the file or folder to read"},
     "--format": {"choices": ["csv", "json", "parquet"], "help": "if the suffix does not say"},
@@ -166,7 +172,7 @@ _RUN_INPUTS = "--store --watchlist --code-column --responses --change-log --rule
 
 _COMMANDS = {
     "run": (_run, f"{_RUN_INPUTS} --run-seq --run-date --alert"),
-    "catch-up": (_catch_up, f"{_RUN_INPUTS} --calendar"),
+    "catch-up": (_catch_up, f"{_RUN_INPUTS} --calendar --alert"),
     "alert": (_alert, "--store"),
     "ingest": (_ingest, "--store --input --format --rules"),
     "import-history": (_import_history, "--store --input --format"),
@@ -193,4 +199,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    args.carry_out(build_session(), args)
+    try:
+        args.carry_out(build_session(), args)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.exit(2, f"{parser.prog}: {mistake}\n")

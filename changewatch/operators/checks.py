@@ -4,7 +4,7 @@ Every later window by code relies on that grain. However many rows a code has in
 no more checks than there were runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,35 +20,28 @@ from changewatch.operators.watchlist import clean_codes, watched_codes, with_pag
 TIE_BREAKERS = ("fetch_status", "dpd_url", "checked_on")
 
 
-def attach_outcomes(
-    watchlist: DataFrame,
-    responses: DataFrame,
-    runs: Sequence[Run],
-    rules: Rules = DEFAULT_RULES,
-    **details: Column,
+def outcomes_by_code(
+    responses: DataFrame, runs: Sequence[Run], rules: Rules = DEFAULT_RULES, **details: Column
 ) -> DataFrame:
-    """Give every watched code, in each of the runs, the outcome of its page, if it was requested.
-
-    Pages that nobody watches are ignored. Outcomes are keyed by the code in their URL, which is a
-    fraction of its length.
-    """
+    """The outcomes of the runs' product pages, keyed by the code in the URL, which is shorter."""
     # Within one run the code is the whole key, so watchlist, outcomes and history are each
     # shuffled once and meet in the same partitioning.
     keys = ["drug_code"] if len(runs) == 1 else ["drug_code", "run_seq"]
-    pages = with_page_code(in_runs(responses, runs), rules)
+    return resolve_attempts(with_page_code(in_runs(responses, runs), rules), rules, keys, **details)
+
+
+def attach_outcomes(watchlist: DataFrame, outcomes: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Give every watched code, in each of the runs, its outcome if it has one. Ignore the rest."""
     planned = watched_codes(watchlist).select("drug_code", each_run(runs))
-    return planned.join(resolve_attempts(pages, rules, keys, **details), keys, "left")
+    keys = [name for name in ("drug_code", "run_seq") if name in outcomes.columns]
+    return planned.join(outcomes, keys, "left")
 
 
-def check_pages(
-    watchlist: DataFrame,
-    responses: DataFrame,
-    runs: Sequence[Run],
-    rules: Rules = DEFAULT_RULES,
-    **details: Column,
+def as_checks(
+    attached: DataFrame, rules: Rules = DEFAULT_RULES, details: Iterable[str] = ()
 ) -> DataFrame:
-    """Check every watched code in each of the runs. A code without a response is ``FAILED``."""
-    return attach_outcomes(watchlist, responses, runs, rules, **details).select(
+    """Turn the rows of :func:`attach_outcomes` into checks. No outcome means ``FAILED``."""
+    return attached.select(
         "run_seq",
         "drug_code",
         page_url(F.col("drug_code"), rules).alias("dpd_url"),
@@ -59,6 +52,18 @@ def check_pages(
     )
 
 
+def check_pages(
+    watchlist: DataFrame,
+    responses: DataFrame,
+    runs: Sequence[Run],
+    rules: Rules = DEFAULT_RULES,
+    **details: Column,
+) -> DataFrame:
+    """Check every watched code in each of the runs, keeping ``details`` of the deciding page."""
+    outcomes = outcomes_by_code(responses, runs, rules, **details)
+    return as_checks(attach_outcomes(watchlist, outcomes, runs), rules, details)
+
+
 def is_late(grace_days: int = 1) -> Column:
     """Whether an observation arrived more than ``grace_days`` after the day of its run."""
     return F.datediff(F.col("received_at").cast("date"), "checked_on") > grace_days

@@ -1,16 +1,18 @@
-"""From a published snapshot to HTML messages in the outbox. Sending them is a mail relay's job."""
+"""From published changes to HTML messages in the outbox. Sending them is a mail relay's job."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.alerts import alert_rows, published_alerts, render_digests
 from changewatch.operators.runs import run_numbers
 from changewatch.plans.concurrency import together
 from changewatch.plans.ingest import quarantine_lines
 from changewatch.plans.monitor import Inputs, run_monitor
+from changewatch.sources.inputs import read_snapshot
 from changewatch.sources.store import Store
 
 
@@ -19,12 +21,25 @@ def post_digests(store: Store, alerts: DataFrame, runs: Iterable[int]) -> None:
     store.digests.write_runs(render_digests(alerts), runs)
 
 
-def alert_from_snapshot(store: Store) -> DataFrame:
-    """Alert on the flagged rows of the store's published CSV files, and return the alerts."""
-    runs = store.snapshot.runs()
-    run_seq = F.lit(max(runs, default=None)).cast("bigint")
-    alerts = alert_rows(store.snapshot.read().withColumn("run_seq", run_seq))
-    post_digests(store, alerts, runs)
+def alert_from_snapshot(store: Store, snapshot_path: str, run_seq: int) -> DataFrame:
+    """Alert on the flagged rows of a run's published CSV files, and return the alerts."""
+    snapshot = read_snapshot(store.spark, snapshot_path)
+    alerts = alert_rows(snapshot.withColumn("run_seq", F.lit(run_seq).cast("bigint")))
+    post_digests(store, alerts, [run_seq])
+    return alerts
+
+
+def alert_on_backlog(store: Store, again: Iterable[int] = ()) -> DataFrame:
+    """Alert on every finished run not alerted on yet, and ``again`` on the given ones.
+
+    The snapshot shows only the newest run, so after a catch-up or a stream has applied several,
+    their changes are taken from the history.
+    """
+    runs = sorted((store.applied_history.runs() - store.digests.runs()) | set(again))
+    changes = store.applied_history.read().where(F.col("run_seq").isin(runs))
+    alerts = changes.select(*schemas.ALERTS.names)
+    if runs:
+        post_digests(store, alerts, runs)
     return alerts
 
 
@@ -45,4 +60,6 @@ def monitor_and_alert(
     spark: SparkSession, inputs: Inputs, store_path: str, run: Run, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Carry out a run, then alert from nothing but the files that it published."""
-    return alert_from_snapshot(run_monitor(spark, inputs, store_path, run, rules).store)
+    store = run_monitor(spark, inputs, store_path, run, rules).store
+    (published,) = store.snapshot.commits()
+    return alert_from_snapshot(store, published.folder, max(published.runs))

@@ -119,6 +119,25 @@ def approx_codes_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.estimate_codes_dated(Dataset(spark, data_dir).observations)
 
 
+# The exact numbers behind the estimates.
+CODES_DATED_SQL = f"""
+WITH dated AS (
+    SELECT run_seq, {CODE} AS code FROM observations
+    WHERE code IS NOT NULL AND pm_update_date IS NOT NULL
+)
+SELECT run_seq, count(*) AS n_rows, count(DISTINCT code) AS codes_in_run,
+       (SELECT count(DISTINCT code) FROM dated d WHERE d.run_seq <= dated.run_seq) AS codes_so_far
+FROM dated GROUP BY run_seq
+"""
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 checks from each run and status, for people to verify."""
     return run_reports.sample_for_review(_statuses(spark, data_dir))
+
+
+# The codes that each sample is drawn from, in order.
+STRATA_SQL = f"""
+SELECT run_seq, fetch_status, list(drug_code ORDER BY drug_code) AS codes
+FROM ({DEDUPE_OBSERVATIONS_SQL}) GROUP BY run_seq, fetch_status
+"""

@@ -73,6 +73,16 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_reports.latency_quantiles(Dataset(spark, data_dir).responses)
 
 
+# The values whose quantiles are estimated, in order.
+RESPONSE_TIMES_SQL = f"""
+SELECT run_seq, if({IS_RETRYABLE}, 'retryable', if({IS_PAGE}, 'page', 'other')) AS answer_kind,
+       list(elapsed_ms ORDER BY elapsed_ms) AS times
+FROM (SELECT DISTINCT * FROM responses)
+WHERE elapsed_ms IS NOT NULL
+GROUP BY run_seq, answer_kind
+"""
+
+
 def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that take more than 2% of a run's requests and so invite blocking."""
     return fetch_reports.hot_urls(Dataset(spark, data_dir).responses)

@@ -162,7 +162,8 @@ def response_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched code and captured run, the response on which its check rests."""
     data = Dataset(spark, data_dir)
     runs = captured_runs(data.responses, data.run_calendar)
-    attached = checks.attach_outcomes(data.watchlist, data.responses, runs)
+    by_code = checks.outcomes_by_code(data.responses, runs)
+    attached = checks.attach_outcomes(data.watchlist, by_code, runs)
     return attached.select("run_seq", "drug_code", "response_id", "attempt", "fetch_status")
 
 

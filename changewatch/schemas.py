@@ -80,6 +80,8 @@ SNAPSHOT = columns(
 
 HISTORY = columns(drug_code=TEXT, pm_update_date=DATE, detected_on=DATE, dpd_url=TEXT, run_seq=LONG)
 
+PREVIOUS_DATES = columns(drug_code=TEXT, pm_update_date_old=DATE)
+
 RUN_SUMMARIES = columns(
     run_seq=LONG, run_date=DATE, checked=LONG, dated=LONG, changed=LONG, errors=LONG
 )

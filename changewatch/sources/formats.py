@@ -35,7 +35,10 @@ _WRITE_OPTIONS = {
 
 def format_of(path: str) -> str:
     """The format that a path's suffix names. A folder without one is taken as Parquet."""
-    return FORMAT_BY_SUFFIX.get(PurePosixPath(path).suffix.lower(), "parquet")
+    suffix = PurePosixPath(path).suffix.lower()
+    if suffix in (".xls", ".xlsx", ".ods"):
+        raise ValueError(f"{path} is a spreadsheet; save it as CSV")
+    return FORMAT_BY_SUFFIX.get(suffix, "parquet")
 
 
 def read_options(file_format: str) -> dict:

@@ -19,6 +19,11 @@ from changewatch.sources.formats import format_of, read_options, reader
 REQUIRED_LOG_COLUMNS = ("drug_code", "pm_update_date", "detected_on")
 
 
+def _require_columns(table: DataFrame, names: Sequence[str], path: str) -> None:
+    if missing := [name for name in names if name not in table.columns]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+
+
 def _read_hand_kept(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Read a file with whatever columns it has. CSV cells stay text, and short rows are padded."""
     source = reader(spark, file_format)
@@ -85,6 +90,10 @@ def read_table(
 
 def read_responses(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Read captured request attempts from Parquet or JSON lines."""
+    file_format = file_format or format_of(path)
+    if file_format == "parquet":
+        # Under a declared schema a missing column reads as null, and every check would fail.
+        _require_columns(spark.read.parquet(path), schemas.RESPONSES.names, path)
     return read_table(spark, path, schemas.RESPONSES, file_format)
 
 
@@ -99,9 +108,7 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
     Rows without a run number count as run 0.
     """
     log = _read_hand_kept(spark, path, file_format or format_of(path))
-    missing = [name for name in REQUIRED_LOG_COLUMNS if name not in log.columns]
-    if missing:
-        raise ValueError(f"the change log at {path} lacks the columns {missing}")
+    _require_columns(log, REQUIRED_LOG_COLUMNS, path)
 
     def declared(field: StructField) -> Column:
         value = F.col(field.name) if field.name in log.columns else F.lit(None)

@@ -50,7 +50,8 @@ class Store:
         self.rejected_lines = table(Table, "quarantine/lines", schemas.REJECTED_LINES, **by_run)
         self.rejected_log_rows = table(Table, "quarantine/change_log", schemas.CHANGE_LOG)
 
-        # Tables that are kept up to date by merging.
+        # What the incremental jobs remember.
+        self.starting_dates = table(Table, "current/starting_dates", schemas.PREVIOUS_DATES)
         self.current_state = table(Table, "current/codes", schemas.CURRENT_STATE)
         self.page_outcomes = table(
             KeyedTable, "current/pages", schemas.PAGE_OUTCOMES, key="dpd_url"

@@ -27,6 +27,7 @@ from changewatch.operators.checks import TIE_BREAKERS
 from changewatch.operators.combining import combine_in_tasks
 from changewatch.operators.watchlist import clean_codes
 from changewatch.schemas import INT, LONG, TEXT
+from changewatch.sources.inputs import stream_files
 from changewatch.sources.store import Store
 from changewatch.streaming.sinks import resumable
 
@@ -36,6 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Stands for a missing date. It is above every real day, as a missing date wins within a run.
 _NO_DATE = 2**31 - 1
 
+# The run of the rows that bring the last known dates. It is before every real run.
+_SEED_RUN = -(2**63)
+
 _CHECK = ["drug_code", "run_seq", "day", *TIE_BREAKERS]
 _STATE = "codes array<string>, days array<int>, runs array<bigint>"
 _CHANGES = schemas.columns(drug_code=TEXT, day=INT, checked_on=INT, dpd_url=TEXT, run_seq=LONG)
@@ -44,8 +48,8 @@ _CHANGES = schemas.columns(drug_code=TEXT, day=INT, checked_on=INT, dpd_url=TEXT
 def change_stream(observations: DataFrame, previous: DataFrame) -> DataFrame:
     """A stream of history rows, one whenever a code's date differs from the remembered one.
 
-    ``previous`` gives the date to start from for a code without state. A run must arrive whole;
-    rows of a run that is not later than the code's last are ignored.
+    ``previous`` is a stream that brings the last known dates, all in the first batch. A run must
+    arrive whole; rows of a run that is not later than the code's last are ignored.
     """
     checks = clean_codes(observations).withColumns(
         {
@@ -54,11 +58,15 @@ def change_stream(observations: DataFrame, previous: DataFrame) -> DataFrame:
         }
     )
     checks = checks.select(_CHECK)
-    seeds = previous.select("drug_code", F.unix_date("pm_update_date_old").alias("seed"))
+    seeds = previous.where(F.isnotnull("pm_update_date_old")).select(
+        "drug_code",
+        F.lit(_SEED_RUN).alias("run_seq"),
+        F.unix_date("pm_update_date_old").alias("day"),
+        F.lit(_NO_DATE).alias("checked_on"),
+    )
     changes = (
         combine_in_tasks(checks, _one_per_code_and_run, checks.schema)
-        .join(seeds, "drug_code", "left")
-        .fillna({"seed": _NO_DATE})
+        .unionByName(seeds, allowMissingColumns=True)
         .withColumn("block", F.left("drug_code", F.length("drug_code") - 3))
         .groupBy("block")
         .applyInPandasWithState(_advance, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
@@ -73,8 +81,16 @@ def change_stream(observations: DataFrame, previous: DataFrame) -> DataFrame:
 def follow_changes(
     store: Store, observations: DataFrame, previous: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the :func:`change_stream` to the store's change feed, each row exactly once."""
-    output = change_stream(observations, previous).writeStream.format("parquet")
+    """Append the :func:`change_stream` to the store's change feed, each row exactly once.
+
+    The table ``previous`` is stored at the first start and taken in once, so later batches cost
+    only as much as their own codes, whatever the size of the history.
+    """
+    if not store.starting_dates.exists():
+        store.starting_dates.replace(previous.select(*schemas.PREVIOUS_DATES.names))
+    (stored,) = store.starting_dates.commits()
+    seeds = stream_files(store.spark, stored.folder, schemas.PREVIOUS_DATES)
+    output = change_stream(observations, seeds).writeStream.format("parquet")
     return resumable(output, store.stream_checkpoint("changes"), interval).start(store.change_feed)
 
 
@@ -98,20 +114,23 @@ def _advance(
     """Apply a block's new runs to its remembered dates, holding one check per code and run."""
     kept = {}
     for frame in frames:
-        columns = [frame[name].tolist() for name in (*_CHECK, "seed")]
-        for code, run, day, *others in zip(*columns, strict=True):
-            check = (-day, *others)
+        columns = [frame[name].tolist() for name in _CHECK]
+        for code, run, day, *tie_breakers in zip(*columns, strict=True):
+            check = (-day, *tie_breakers)
             kept[code, run] = min(check, kept.get((code, run), check))
 
     stored = zip(*state.get, strict=True) if state.exists else ()
     memory, changes = {code: (day, run) for code, day, run in stored}, []
-    for (code, run), (negated_day, _, url, checked_on, seed) in sorted(kept.items()):
-        day, last_run = memory.get(code, (seed, None))
-        if last_run is None or run > last_run:
-            if -negated_day not in (_NO_DATE, day):
-                day = -negated_day
+    for (code, run), (negated_day, _, url, checked_on) in sorted(kept.items()):
+        day = -negated_day
+        remembered, last_run = memory.get(code, (_NO_DATE, _SEED_RUN))
+        if run == _SEED_RUN:
+            memory.setdefault(code, (day, run))
+        elif run > last_run:
+            if day not in (_NO_DATE, remembered):
+                remembered = day
                 changes.append((code, day, checked_on, url, run))
-            memory[code] = day, run
+            memory[code] = remembered, run
 
     days, runs = zip(*memory.values(), strict=True)
     state.update((list(memory), list(days), list(runs)))

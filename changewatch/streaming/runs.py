@@ -6,14 +6,18 @@ reports as it does, and a repeated batch replaces what its earlier attempt wrote
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changewatch.config import DEFAULT_RULES, Rules
-from changewatch.operators.checks import check_pages, dedupe_observations
+from changewatch.operators.checks import as_checks, attach_outcomes, dedupe_observations
+from changewatch.operators.outcomes import resolve_attempts
 from changewatch.operators.runs import captured_runs, observed_runs
-from changewatch.operators.watchlist import clean_codes
+from changewatch.operators.watchlist import clean_codes, with_page_code
 from changewatch.plans.monitor import apply_checks
+from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
 from changewatch.streaming.sinks import start_batches
 
@@ -37,18 +41,37 @@ def follow_observations(
     )
 
 
-def follow_pages(
+def apply_pages(
     store: Store,
     responses: DataFrame,
     watchlist: DataFrame,
     calendar: DataFrame,
     rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Apply the whole runs in a batch of responses. Runs off the calendar are ignored."""
+    # Every use of a micro-batch reads all its columns, so the bodies are reduced once, up front.
+    with temporarily(resolve_attempts(responses, rules), "outcomes") as outcomes:
+        if runs := captured_runs(outcomes, calendar):
+            attached = attach_outcomes(watchlist, with_page_code(outcomes, rules), runs)
+            apply_checks(store, as_checks(attached, rules), runs, rules)
+
+
+def follow_pages(
+    store: Store,
+    responses: DataFrame,
+    read_watchlist: Callable[[], DataFrame],
+    read_calendar: Callable[[], DataFrame],
+    rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the store current from a stream of captured pages. Runs off the calendar are ignored."""
-
-    def apply_pages(batch: DataFrame) -> None:
-        if runs := captured_runs(batch, calendar):
-            apply_checks(store, check_pages(watchlist, batch, runs, rules), runs, rules)
+    """Keep the store current from a stream of captured pages.
 
-    return start_batches(responses, store, "pages", apply_pages, interval)
+    Watchlist and calendar are read anew for each batch, as both change while the stream runs.
+    """
+    return start_batches(
+        responses,
+        store,
+        "pages",
+        lambda batch: apply_pages(store, batch, read_watchlist(), read_calendar(), rules),
+        interval,
+    )

@@ -30,8 +30,9 @@ def test_from_an_old_log_to_alerts_and_an_export(store, command):
     assert_matches_sql(
         store.summaries.read(), monitor.MONITOR_RUN_REPORT_SQL, sample_folder("sf0.001")
     )
-    n_changed = store.snapshot.read().where("has_changed = 1").count()
-    assert command("alert") == f"{n_changed} alerts\n"
+    assert command("alert") == f"{store.applied_history.read().count()} alerts\n"
+    assert store.digests.runs() == store.applied_history.runs()
+    assert command("alert") == "0 alerts\n"
     assert command("outdated") == ""
     assert "rows kept" in command("compact-history")
     assert len(command("outdated").split()) == 2
@@ -56,6 +57,18 @@ def test_a_run_for_another_registry(spark, store, command, tmp_path):
     assert rows(store.digests.read(), "first_code") == [("007",)]
 
 
+@pytest.mark.parametrize(
+    ("run", "table", "message"),
+    [("7520", "responses", "no response of run 7520"), ("756", "observations", "lacks the")],
+)
+def test_a_mistaken_run_is_refused_before_any_write(store, command, capsys, run, table, message):
+    words = ("run", "--run-seq", run, "--run-date", "2025-10-27")
+    with pytest.raises(SystemExit):
+        command(*words, watchlist="watchlist", responses=table)
+    assert message in capsys.readouterr().err
+    assert not Path(store.path).exists()
+
+
 @pytest.mark.parametrize("job", ["observations", "changes"])
 def test_following_a_folder(store, command, tmp_path, job):
     folder, inbox = sample_folder("sf0.001"), tmp_path / "inbox"

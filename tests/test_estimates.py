@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from changewatch.operators.run_reports import estimate_codes_dated, sample_for_review
 from changewatch.queries import checks, fetches
-from changewatch.queries.sql_terms import CODE, IS_PAGE, IS_RETRYABLE
 from tests.builders import A, rows
 from tests.comparison import run_sql, sample_folder
 from tests.messy_tables import write_messy_tables
@@ -19,29 +18,15 @@ def folder(request, tmp_path):
     return sample_folder("sf0.1") if request.param == "sample" else write_messy_tables(tmp_path, 5)
 
 
-def grouped(statement, folder):
-    """The last column's values, sorted, by the other columns."""
-    groups = defaultdict(list)
-    for record in run_sql(statement, folder).to_pylist():
-        *key, value = record.values()
-        groups[tuple(key)].append(value)
-    return {key: sorted(values) for key, values in groups.items()}
+def exact(statement, folder):
+    return sorted(tuple(record.values()) for record in run_sql(statement, folder).to_pylist())
 
 
 def test_distinct_codes_are_within_five_percent(spark, folder):
-    dated = grouped(
-        f"SELECT run_seq, {CODE} AS code FROM observations"
-        " WHERE code IS NOT NULL AND pm_update_date IS NOT NULL",
-        folder,
-    )
-    so_far = set()
-    for run, n_rows, in_run, up_to_run in rows(checks.approx_codes_checked(spark, folder)):
-        codes = dated.pop((run,))
-        so_far.update(codes)
-        assert n_rows == len(codes)
-        assert in_run == pytest.approx(len(set(codes)), rel=0.05, abs=2)
-        assert up_to_run == pytest.approx(len(so_far), rel=0.05, abs=2)
-    assert not dated
+    estimates = rows(checks.approx_codes_checked(spark, folder))
+    for estimate, truth in zip(estimates, exact(checks.CODES_DATED_SQL, folder), strict=True):
+        assert estimate[:2] == truth[:2]
+        assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
 def test_distinct_codes_stay_accurate_far_beyond_the_size_of_the_sketch(spark):
@@ -55,11 +40,7 @@ def test_distinct_codes_stay_accurate_far_beyond_the_size_of_the_sketch(spark):
 
 
 def test_latency_quantiles_are_values_of_about_the_right_rank(spark, folder):
-    times = grouped(
-        f"SELECT run_seq, if({IS_RETRYABLE}, 'retryable', if({IS_PAGE}, 'page', 'other')),"
-        " elapsed_ms FROM (SELECT DISTINCT * FROM responses) WHERE elapsed_ms IS NOT NULL",
-        folder,
-    )
+    times = {(run, kind): values for run, kind, values in exact(fetches.RESPONSE_TIMES_SQL, folder)}
     for run, kind, n, *estimates in rows(fetches.approx_latency_quantiles(spark, folder)):
         values = times.pop((run, kind))
         assert n == len(values)
@@ -72,9 +53,7 @@ def test_latency_quantiles_are_values_of_about_the_right_rank(spark, folder):
 
 
 def test_the_sample_takes_twenty_of_each_stratum_without_bias(spark, folder):
-    strata = grouped(
-        f"SELECT run_seq, fetch_status, drug_code FROM ({checks.DEDUPE_OBSERVATIONS_SQL})", folder
-    )
+    strata = {(run, status): codes for run, status, codes in exact(checks.STRATA_SQL, folder)}
     picks, places = defaultdict(dict), []
     for run, status, pick_no, code, size in rows(checks.review_sample(spark, folder)):
         assert size == len(strata[run, status])

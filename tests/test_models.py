@@ -14,30 +14,16 @@ from changewatch.operators.extraction import apply_rule_sets
 from changewatch.operators.history import typed_history
 from changewatch.operators.timeline import dated_rows
 from changewatch.queries import models
-from changewatch.queries.checks import DEDUPE_OBSERVATIONS_SQL
-from changewatch.queries.history import TIMELINE_SQL
-from changewatch.queries.sql_terms import IS_ERROR, IS_PAGE
 from changewatch.sources.inputs import Dataset
 from tests.builders import NOON, A, C, frame, page, response, responses, rows, run_day
-from tests.comparison import assert_matches_sql, run_sql, sample_folder
+from tests.comparison import assert_matches_sql, sample_folder
 from tests.messy_tables import write_messy_tables
 
 # The rows that each model scores, with the outcome that it predicts.
 OUTCOMES = {
-    models.false_date_classifier: """
-        SELECT DISTINCT response_id, label FROM responses LEFT JOIN (
-            SELECT response_id,
-                   first(is_genuine ORDER BY reviewed_at DESC, is_genuine DESC) AS label
-            FROM page_reviews WHERE is_genuine IN (0, 1) GROUP BY response_id) USING (response_id)
-        WHERE http_status = 200
-          AND run_seq IN (SELECT DISTINCT run_seq FROM responses ORDER BY run_seq DESC LIMIT 2)""",
-    models.revision_risk_model: f"""
-        SELECT drug_code, CAST(bool_or(is_revision AND detected_on > cutoff) AS INT) AS was_revised
-        FROM (SELECT *, max(detected_on) OVER () - 180 AS cutoff FROM ({TIMELINE_SQL}))
-        GROUP BY drug_code HAVING bool_or(detected_on <= cutoff)""",
-    models.check_failure_model: f"""
-        SELECT run_seq, drug_code, CAST({IS_ERROR} AS INT) AS is_error
-        FROM ({DEDUPE_OBSERVATIONS_SQL}) QUALIFY dense_rank() OVER (ORDER BY run_seq DESC) <= 5""",
+    models.false_date_classifier: models.HELD_OUT_LABELS_SQL,
+    models.revision_risk_model: models.HELD_OUT_REVISIONS_SQL,
+    models.check_failure_model: models.HELD_OUT_ERRORS_SQL,
 }
 
 
@@ -126,8 +112,8 @@ def test_layouts_separate_templates_and_absorb_rare_variants(spark):
 
 def test_layouts_cover_every_sample_page_and_single_out_the_redesign(spark, data):
     clusters = models.page_layout_clusters(spark, data.folder).collect()
-    statement = f"SELECT count(DISTINCT response_id), min(run_seq) FROM responses WHERE {IS_PAGE}"
-    n_pages, first_run = run_sql(statement, data.folder).to_pylist()[0].values()
+    delivered = data.responses.where("http_status = 200 AND error_kind IS NULL")
+    n_pages, first_run = delivered.select(F.count_distinct("response_id"), F.min("run_seq")).first()
     assert sum(cluster.n_pages for cluster in clusters) == n_pages
     newcomers = [cluster for cluster in clusters if cluster.first_run_seq > first_run]
     assert max(newcomers, key=lambda cluster: cluster.n_pages).failure_share > 0.9

@@ -94,7 +94,7 @@ def test_runs_of_observations_are_applied_once(
 
 def test_runs_of_pages_are_applied_once(store, data, deliver, deliver_and_fail):
     def start(stream):
-        return runs.follow_pages(store, stream, data.watchlist, data.run_calendar)
+        return runs.follow_pages(store, stream, lambda: data.watchlist, lambda: data.run_calendar)
 
     seed_history(store, data.change_log)
     deliver_and_fail(start, data.responses.where("run_seq <= 5"), Table, "replace")
