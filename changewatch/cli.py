@@ -8,11 +8,13 @@ import inspect
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
+from changewatch.operators.checks import is_late
 from changewatch.operators.history import last_known
 from changewatch.operators.runs import in_runs
 from changewatch.plans import alerting, history, ingest, monitor
@@ -96,6 +98,33 @@ def _compact_history(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{history.compact_history(Store(spark, args.store)).count()} rows kept")
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add to the history the changes in all observations since the imported log."""
+    observations = read_table(spark, args.input, schemas.OBSERVATIONS, args.format)
+    history.backfill_history(Store(spark, args.store), observations)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the history for the late ones among all observations since the imported log."""
+    feed = read_table(spark, args.input, schemas.OBSERVATIONS, args.format)
+    corrections = history.repair_history(Store(spark, args.store), feed, feed.where(is_late()))
+    _preview("corrections:", corrections)
+
+
+def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge runs of observations into the table of one current row per code."""
+    store = Store(spark, args.store)
+    observations = read_table(spark, args.input, schemas.OBSERVATIONS, args.format)
+    history.start_current_state(store, store.imported_history.read())
+    history.merge_current_state(store, observations)
+
+
+def _import_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load lines of published snapshots into the store's archive and quarantine."""
+    lines = read_table(spark, args.input, schemas.SNAPSHOT_LINES, args.format)
+    print(f"{ingest.import_snapshots(Store(spark, args.store), lines).count()} rows in the archive")
+
+
 def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the store's replaced folders, for a retention policy to expire."""
     for folder in Store(spark, args.store).outdated_folders():
@@ -178,6 +207,10 @@ _COMMANDS = {
     "import-history": (_import_history, "--store --input --format"),
     "export-history": (_export_history, "--store"),
     "compact-history": (_compact_history, "--store"),
+    "backfill": (_backfill, "--store --input --format"),
+    "repair": (_repair, "--store --input --format"),
+    "merge-state": (_merge_state, "--store --input --format"),
+    "import-snapshots": (_import_snapshots, "--store --input --format"),
     "outdated": (_outdated, "--store"),
     "follow": (_follow, "job --store --input --format --interval --rules"),
     "follow-pages": (
@@ -201,5 +234,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.carry_out(build_session(), args)
-    except (FileNotFoundError, ValueError) as mistake:
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
         parser.exit(2, f"{parser.prog}: {mistake}\n")

@@ -1,34 +1,37 @@
-"""What can be read from the raw HTML of a product page."""
+"""What can be read from the raw HTML of a product page.
+
+Functions that ignore case take the page as ``lowered``, so that one conversion serves them all.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, DateRule, Rules
 from changewatch.functions.dates import ISO_DATE, parse_date
-from changewatch.functions.patterns import FLAGS, phrase_pattern, rule_pattern
+from changewatch.functions.patterns import phrase_pattern, rule_pattern
 from changewatch.functions.text import empty_to_null, strip, unescape_html
 
 _DOCUMENT_LINK = r'href="([^"]*\.(?i:pdf))"'
 
 
-def _first_capture(body: Column, pattern: str) -> Column:
-    return empty_to_null(F.regexp_extract(body, pattern, 1))
-
-
-def rule_date_text(body: Column, rule: DateRule) -> Column:
+def rule_date_text(lowered: Column, rule: DateRule) -> Column:
     """The date-shaped text that one rule takes, or null. It need not be a real day."""
-    return _first_capture(body, rule_pattern(rule))
+    return empty_to_null(F.regexp_extract(lowered, rule_pattern(rule), 1))
 
 
-def labelled_date_text(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def labelled_date_text(lowered: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The text taken by the first rule that takes one. Later rules are not evaluated."""
-    return F.coalesce(*[rule_date_text(body, rule) for rule in rules.date_rules])
+    return F.coalesce(*[rule_date_text(lowered, rule) for rule in rules.date_rules])
 
 
-def first_rule_match(body: Column, date_rules: dict[int, DateRule]) -> Column:
+def first_rule_match(lowered: Column, date_rules: dict[int, DateRule]) -> Column:
     """As :func:`labelled_date_text`, but a pair of the rule's key, as text, and what it took."""
+    # Joining key and text gives null for a miss, and so spares a second search to test for one.
     matches = [
-        F.concat(F.lit(f"{key} "), rule_date_text(body, rule)) for key, rule in date_rules.items()
+        F.concat(F.lit(f"{key} "), rule_date_text(lowered, rule))
+        for key, rule in date_rules.items()
     ]
     return F.split(F.coalesce(*matches), " ")
 
@@ -38,21 +41,21 @@ def any_date_text(body: Column) -> Column:
     return empty_to_null(F.regexp_extract(body, ISO_DATE, 0))
 
 
-def has_notice(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def has_notice(lowered: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the page says that there is no electronic monograph. Never null."""
-    return F.coalesce(body.rlike(FLAGS + phrase_pattern(rules.notice)), F.lit(False))
+    return F.coalesce(lowered.rlike(phrase_pattern(rules.notice)), F.lit(False))
 
 
-def monograph_section(body: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def monograph_section(lowered: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The page from the first mention of the monograph up to the footer; empty without one."""
-    start, end = phrase_pattern(rules.section_start), phrase_pattern(rules.section_end)
-    return F.regexp_extract(body, f"{FLAGS}{start}(?:.*?(?={end})|.*)", 0)
+    rest = F.regexp_extract(lowered, f"(?s){phrase_pattern(rules.section_start)}.*", 0)
+    return F.regexp_replace(rest, f"(?s){phrase_pattern(rules.section_end)}.*", "")
 
 
 def labelled_dates(section: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Every labelled real day in a section, in order of position."""
+    """Every labelled real day in a :func:`monograph_section`, in order of position."""
     # The date is optional so that a label without one is passed over instead of being retried.
-    pattern = f"{FLAGS}{phrase_pattern(rules.section_label)}[^0-9]*+({ISO_DATE})?"
+    pattern = f"{phrase_pattern(rules.section_label)}[^0-9]*+({ISO_DATE})?"
     dates = F.transform(F.regexp_extract_all(section, F.lit(pattern)), parse_date)
     return F.array_compact(dates)
 
@@ -64,10 +67,14 @@ def document_links(body: Column) -> Column:
 
 def first_document_link(body: Column) -> Column:
     """The first link to a PDF file, which is the monograph's, or null."""
-    return _first_capture(body, _DOCUMENT_LINK)
+    return empty_to_null(F.regexp_extract(body, _DOCUMENT_LINK, 1))
+
+
+def raw_field(body: Column, name: str) -> Column:
+    """The text of the first ``data-field`` of this name, as written; empty without one."""
+    return F.regexp_extract(body, f'data-field="{re.escape(name)}">(?:([^<]*+)<)?', 1)
 
 
-def field_value(body: Column, name: str) -> Column:
-    """The decoded, trimmed text of the first ``data-field`` of this name; null if blank."""
-    raw = F.regexp_extract(body, f'data-field="{phrase_pattern(name)}">(?:([^<]*+)<)?', 1)
+def field_value(raw: Column) -> Column:
+    """A :func:`raw_field` decoded and trimmed; null if it is blank."""
     return empty_to_null(strip(unescape_html(raw)))

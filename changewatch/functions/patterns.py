@@ -3,6 +3,10 @@
 A chain of lazy wildcards is retried from every anchor and every label, so a page of a few
 kilobytes that repeats the key words without a date can hold a task for minutes. The patterns built
 here commit to each anchor's first occurrence and pass over every stretch of text once.
+
+They ignore case by being applied to lower-cased text. Java tries a case-insensitive pattern at
+every position but skips ahead for a plain literal, so lowering a page once is the faster way even
+for a single rule.
 """
 
 import re
@@ -10,15 +14,22 @@ import re
 from changewatch.config import DateRule
 from changewatch.functions.dates import ISO_DATE
 
-# Ignore case, of accented letters too, and let the wildcard cross lines.
-FLAGS = "(?isu)"
-
 SPACE = r"\p{IsWhite_Space}"
 
+# Lower-case letters that share their capital, and so stand for each other.
+_SAME_CAPITAL = (
+    "i\N{LATIN SMALL LETTER DOTLESS I}",
+    "s\N{LATIN SMALL LETTER LONG S}",
+    "\N{MICRO SIGN}\N{GREEK SMALL LETTER MU}",
+    "\N{GREEK SMALL LETTER SIGMA}\N{GREEK SMALL LETTER FINAL SIGMA}",
+)
+_EITHER_LETTER = {ord(letter): f"[{pair}]" for pair in _SAME_CAPITAL for letter in pair}
+
 
 def phrase_pattern(phrase: str) -> str:
-    """Match plain text, with each run of spaces standing for a run of white space."""
-    words = [re.escape(word) for word in phrase.split(" ") if word]
+    """Match a phrase in lower-cased text, with each run of spaces as a run of white space."""
+    words = [re.escape(word) for word in phrase.lower().split(" ") if word]
+    words = [word.translate(_EITHER_LETTER) for word in words]
     # At either end one character proves the run and leaves the rest to the neighbouring phrase.
     before = SPACE if phrase.startswith(" ") else ""
     after = SPACE if words and phrase.endswith(" ") else ""
@@ -39,4 +50,4 @@ def rule_pattern(rule: DateRule) -> str:
     else:
         up_to_date = ".*?"
     # With the rest optional the match succeeds at the first anchor and is not tried again.
-    return f"{FLAGS}{first}(?:{later_anchors}{up_to_date}({ISO_DATE}))?"
+    return f"(?s){first}(?:{later_anchors}{up_to_date}({ISO_DATE}))?"

@@ -1,7 +1,7 @@
 """Classification of request attempts and of finished checks.
 
-The functions about attempts read the columns of ``schemas.RESPONSES`` by name. No predicate here
-is ever null.
+The functions about attempts read the columns of ``schemas.RESPONSES`` by name, and the page as
+``lowered``. No predicate here is ever null.
 """
 
 from functools import reduce
@@ -61,9 +61,9 @@ def pause_seconds(rules: Rules = DEFAULT_RULES) -> Column:
 
 def attempt_date_text(rules: Rules = DEFAULT_RULES) -> Column:
     """The date text read in the attempt: by the rules, or any date at all in the fallback."""
-    body = F.col("body")
+    page = F.col("lowered")
     is_fallback = F.col("attempt") == rules.fallback_attempt
-    text = F.when(is_fallback, any_date_text(body)).otherwise(labelled_date_text(body, rules))
+    text = F.when(is_fallback, any_date_text(page)).otherwise(labelled_date_text(page, rules))
     return F.when(is_page(), text)
 
 
@@ -74,7 +74,7 @@ def attempt_status(date_text: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return (
         F.when(date_text.isNotNull(), F.when(is_fallback, OK_FALLBACK).otherwise(OK))
         .when(is_fallback | is_retryable(rules), FAILED)
-        .when(is_page(), F.when(has_notice(F.col("body"), rules), NO_E_PM).otherwise(NOT_FOUND))
+        .when(is_page(), F.when(has_notice(F.col("lowered"), rules), NO_E_PM).otherwise(NOT_FOUND))
         .when(error_kind.isNotNull(), F.concat(F.lit(REQUEST_ERROR_PREFIX), error_kind))
         .when(http_status.isNotNull(), F.concat(F.lit(HTTP_PREFIX), http_status.cast("string")))
         .otherwise(FAILED)

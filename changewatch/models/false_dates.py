@@ -9,7 +9,7 @@ from changewatch.functions.dates import parse_date
 from changewatch.functions.statuses import attempt_date_text
 from changewatch.models.logistic import fit_probability
 from changewatch.models.reviews import is_held_out, page_labels
-from changewatch.operators.extraction import answered
+from changewatch.operators.responses import answered
 from changewatch.operators.scaling import evaluate_once, join_spread
 from changewatch.sources.scratch import materialize
 
@@ -26,11 +26,11 @@ FEATURES = (
 
 def page_features(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per response with status 200, with flags on how the monitor came by its date."""
-    body, date = F.col("body"), F.col("date")
+    lowered, date = F.col("lowered"), F.col("date")
     read = evaluate_once(
         answered(responses).withColumn("date_text", attempt_date_text(rules)),
         date=parse_date(F.col("date_text")),
-        section_dates=pages.labelled_dates(pages.monograph_section(body, rules), rules),
+        section_dates=pages.labelled_dates(pages.monograph_section(lowered, rules), rules),
     )
     on_the_page = read.select(
         "response_id",
@@ -41,7 +41,7 @@ def page_features(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         (F.col("attempt") == rules.fallback_attempt).alias("from_fallback"),
         (~F.array_contains("section_dates", date)).alias("outside_section"),
         (F.array_max("section_dates") > date).alias("has_later_edition"),
-        pages.has_notice(body, rules).alias("has_notice"),
+        pages.has_notice(lowered, rules).alias("has_notice"),
         (date > F.col("fetched_at").cast("date")).alias("in_future"),
     )
     facts = materialize(on_the_page.distinct(), "page-facts")

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions import pages
 from changewatch.functions.statuses import is_page
+from changewatch.operators.responses import with_lowered
 from changewatch.operators.scaling import evaluate_once
 from changewatch.sources.scratch import materialize
 
 # An opening tag's name, with its attributes up to its class if it has one.
-_OPENING_TAG = r'<([a-zA-Z][a-zA-Z0-9]*+(?:[^<>]*? class="[^"<>]*+)?)'
+_OPENING_TAG = r'<[a-z][a-z0-9]*+(?:[^<>]*? class="[^"<>]*+)?'
 _UP_TO_CLASS = r'(?<=[<])([^\s<]*+)[^<]*? class="'
 
 
-def _skeleton(body: Column) -> Column:
+def _skeleton(lowered: Column) -> Column:
     """A page's opening tags in order, each preceded by ``<``."""
-    tags = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_OPENING_TAG), 0)
+    tags = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_OPENING_TAG), 0)
     return F.array_join(tags, "")
 
 
@@ -26,33 +27,33 @@ def _tag_pairs(skeleton: Column) -> Column:
     Pairs keep the local structure but not the length of lists and tables.
     """
     selectors = F.translate(F.regexp_replace(skeleton, _UP_TO_CLASS, "$1."), " ", ".")
-    tags = F.split(F.lower(selectors), "<")
+    tags = F.split(selectors, "<")
     following = F.slice(tags, 2, F.size(tags))
     pairs = F.zip_with(tags, following, lambda tag, after: F.concat(tag, F.lit(">"), after))
     return F.array_sort(F.array_distinct(F.array_compact(pairs)))
 
 
-def _reading(body: Column, date_text: Column, rules: Rules) -> Column:
+def _reading(lowered: Column, date_text: Column, rules: Rules) -> Column:
     """How extraction fares: ``read``, ``notice``, a ``stray`` date from elsewhere, or ``none``."""
     return (
-        F.when(pages.monograph_section(body, rules).contains(date_text), "read")
+        F.when(pages.monograph_section(lowered, rules).contains(date_text), "read")
         .when(date_text.isNotNull(), "stray")
-        .when(pages.has_notice(body, rules), "notice")
+        .when(pages.has_notice(lowered, rules), "notice")
         .otherwise("none")
     )
 
 
 def _layouts(responses: DataFrame, rules: Rules) -> DataFrame:
     """Page counts per layout and reading. Tags are only paired once per distinct skeleton."""
-    body = F.col("body")
-    delivered = responses.where(is_page())
-    read = evaluate_once(delivered, date_text=pages.labelled_date_text(body, rules))
+    lowered = F.col("lowered")
+    delivered = with_lowered(responses.where(is_page()))
+    read = evaluate_once(delivered, date_text=pages.labelled_date_text(lowered, rules))
     return (
         read.select(
             "response_id",
             "run_seq",
-            _skeleton(body).alias("skeleton"),
-            _reading(body, F.col("date_text"), rules).alias("reading"),
+            _skeleton(lowered).alias("skeleton"),
+            _reading(lowered, F.col("date_text"), rules).alias("reading"),
         )
         .distinct()
         .groupBy("skeleton", "reading")

@@ -15,6 +15,7 @@ from changewatch.functions.patterns import SPACE
 from changewatch.functions.statuses import attempt_date_text, is_page
 from changewatch.models.reviews import is_held_out, page_labels
 from changewatch.operators.extraction import apply_rule_sets
+from changewatch.operators.responses import with_lowered
 from changewatch.operators.scaling import evaluate_once, join_spread
 from changewatch.sources.scratch import materialize
 
@@ -146,9 +147,7 @@ def propose_rules(
     """
     labels = materialize(page_labels(reviews), "labels")
     reviewed = materialize(
-        responses.where(is_page())
-        .join(labels, "response_id")
-        .select(
+        with_lowered(responses.where(is_page()).join(labels, "response_id")).select(
             *("response_id", "run_seq", "dpd_url", "http_status", "body", "label"),
             attempt_date_text(rules).alias("read_text"),
             is_held_out(responses, held_out_runs).alias("held_out"),

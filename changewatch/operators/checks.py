@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.functions.codes import page_url
-from changewatch.functions.statuses import FAILED
+from changewatch.functions.statuses import FAILED, is_planned_attempt, is_retryable, pause_seconds
 from changewatch.operators.outcomes import resolve_attempts
 from changewatch.operators.runs import each_run, in_runs
 from changewatch.operators.watchlist import clean_codes, watched_codes, with_page_code
@@ -64,6 +64,39 @@ def check_pages(
     return as_checks(attach_outcomes(watchlist, outcomes, runs), rules, details)
 
 
+def pending_requests(
+    watchlist: DataFrame, responses: DataFrame, runs: Sequence[Run], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The attempts that the runs still owe: a fetcher's queue, which is empty once a run is whole.
+
+    A watched page is owed an attempt while all answers so far called for a retry and the fallback
+    is not used up. ``not_before`` is the end of the pause after the last attempt, if there was one.
+    """
+    elapsed = F.coalesce("elapsed_ms", F.lit(0)).cast("bigint") + pause_seconds(rules) * 1000
+    paused_until = F.col("fetched_at") + F.expr("INTERVAL 1 MILLISECOND") * elapsed
+    progress = (
+        with_page_code(in_runs(responses, runs).where(is_planned_attempt(rules)), rules)
+        .groupBy("drug_code", "run_seq")
+        .agg(
+            F.bool_and(is_retryable(rules)).alias("undecided"),
+            F.max("attempt").alias("tried"),
+            F.max(paused_until).alias("not_before"),
+        )
+    )
+    tried = F.col("tried")
+    return (
+        attach_outcomes(watchlist, progress, runs)
+        .where(tried.isNull() | (F.col("undecided") & (tried < rules.fallback_attempt)))
+        .select(
+            "run_seq",
+            "drug_code",
+            page_url(F.col("drug_code"), rules).alias("dpd_url"),
+            F.coalesce(tried + 1, F.lit(1)).alias("attempt"),
+            "not_before",
+        )
+    )
+
+
 def is_late(grace_days: int = 1) -> Column:
     """Whether an observation arrived more than ``grace_days`` after the day of its run."""
     return F.datediff(F.col("received_at").cast("date"), "checked_on") > grace_days

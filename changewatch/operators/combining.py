@@ -18,7 +18,7 @@ CHUNK_BYTES = 128 * 2**20
 def combine_in_tasks(
     rows: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
-    """Apply ``combine`` to chunks of each partition. Which rows share a chunk is arbitrary."""
+    """Apply ``combine`` to chunks of each partition. A chunk is a stretch of adjacent rows."""
 
     def combine_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):

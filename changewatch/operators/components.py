@@ -44,7 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_stars(edges: DataFrame) -> DataFrame:
     """Form stars within each task, then unite the stars that have a leaf in common."""
-    singly = edges.select("node", F.array("parent").alias("parents"))
+    # A task that is repeated after the loss of its executor must cut the same chunks, as part of
+    # its first output may have been consumed already. Hence the sort.
+    ordered = edges.sortWithinPartitions("parent", "node")
+    singly = ordered.select("node", F.array("parent").alias("parents"))
     stars = combine_in_tasks(singly, _stars, edges.schema)
     by_leaf = stars.groupBy("node").agg(F.collect_set("parent").alias("parents"))
     return combine_in_tasks(by_leaf, _stars, edges.schema)

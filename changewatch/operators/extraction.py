@@ -13,7 +13,9 @@ from changewatch.config import DEFAULT_RULES, DateRule, Rules
 from changewatch.functions import pages
 from changewatch.functions.dates import parse_date
 from changewatch.functions.statuses import is_page
+from changewatch.functions.text import strip
 from changewatch.operators.components import connected_components
+from changewatch.operators.responses import answered
 from changewatch.operators.scaling import evaluate_once, join_spread
 
 # Rules become constants of the plan, so that each is compiled once per task. A longer table of
@@ -23,15 +25,10 @@ RULES_PER_PASS = 200
 PRODUCT_FIELDS = ("brand", "holder", "substance", "market_status")
 
 
-def answered(responses: DataFrame) -> DataFrame:
-    """The responses with status 200."""
-    return responses.where(F.col("http_status") == 200)
-
-
 def page_dates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per page: which rule took which date, whether it has the notice, and its first date."""
-    body = F.col("body")
-    match = pages.first_rule_match(body, dict(enumerate(rules.date_rules, start=1)))
+    lowered = F.col("lowered")
+    match = pages.first_rule_match(lowered, dict(enumerate(rules.date_rules, start=1)))
     date_text = F.get("match", 1)
     return (
         answered(responses)
@@ -41,8 +38,8 @@ def page_dates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.get("match", 0).cast("int").alias("rule_no"),
             date_text.alias("date_text"),
             parse_date(date_text).alias("pm_update_date"),
-            pages.has_notice(body, rules).alias("has_notice"),
-            pages.any_date_text(body).alias("first_date_text"),
+            pages.has_notice(lowered, rules).alias("has_notice"),
+            pages.any_date_text(lowered).alias("first_date_text"),
         )
         .distinct()
     )
@@ -50,7 +47,7 @@ def page_dates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def latest_page_dates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first and the latest labelled date in each page's monograph section, if it has any."""
-    dates = pages.labelled_dates(pages.monograph_section(F.col("body"), rules), rules)
+    dates = pages.labelled_dates(pages.monograph_section(F.col("lowered"), rules), rules)
     return (
         evaluate_once(answered(responses), dates=dates)
         .where(F.size("dates") > 0)
@@ -81,7 +78,7 @@ def _rule_set_matches(rule_rows: list[Row]) -> Column:
         anchors = tuple(a for a in (row.first_anchor, row.second_anchor) if a is not None)
         rule_sets[row.rule_set][row.rule_id] = DateRule(anchors, row.date_label)
     matches = [
-        F.struct(F.lit(name), pages.first_rule_match(F.col("body"), rules))
+        F.struct(F.lit(name), pages.first_rule_match(F.col("lowered"), rules))
         for name, rules in rule_sets.items()
     ]
     return F.array(*matches).cast("array<struct<rule_set: string, match: array<string>>>")
@@ -122,13 +119,14 @@ def apply_rule_sets(
 
 def product_register(responses: DataFrame, fields: tuple[str, ...] = PRODUCT_FIELDS) -> DataFrame:
     """Each URL's product, with all ``fields`` from its newest page that names a brand."""
-    values = {name: pages.field_value(F.col("body"), name) for name in ("brand", *fields)}
+    raw = {name: pages.raw_field(F.col("body"), name) for name in ("brand", *fields)}
+    values = [pages.field_value(F.col("newest")[name]).alias(name) for name in fields]
     return (
-        evaluate_once(responses.where(is_page()), **values)
-        .where(F.isnotnull("brand"))
+        evaluate_once(responses.where(is_page()), **raw)
+        .where(strip(F.col("brand")) != "")
         .groupBy("dpd_url")
         .agg(F.max(F.struct("run_seq", "response_id", *fields)).alias("newest"))
-        .select("dpd_url", *[f"newest.{name}" for name in ("run_seq", *fields)])
+        .select("dpd_url", "newest.run_seq", *values)
     )
 
 

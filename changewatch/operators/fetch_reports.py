@@ -1,17 +1,12 @@
 """The health of the registry and the cost of the retry policy, from the request attempts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions.dates import slot_start
 from changewatch.functions.statuses import answer_kind, is_page, is_retryable, pause_seconds
-
-
-def each_once(responses: DataFrame, *columns: str, **derived: Column) -> DataFrame:
-    """One row per response, with only these columns. Rows that share an id are exact copies."""
-    aliased = [value.alias(name) for name, value in derived.items()]
-    return responses.select("response_id", *columns, *aliased).distinct()
+from changewatch.operators.responses import each_once
 
 
 def retry_yield(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,7 @@ from changewatch.functions.statuses import (
     is_planned_attempt,
     is_retryable,
 )
+from changewatch.operators.responses import with_lowered
 
 
 def _with_decision(responses: DataFrame, rules: Rules, **details: Column) -> DataFrame:
@@ -35,8 +36,11 @@ def _with_decision(responses: DataFrame, rules: Rules, **details: Column) -> Dat
         parse_date(date_text).alias("pm_update_date"),
         *[value.alias(name) for name, value in details.items()],
     )
-    read = responses.withColumn("date_text", F.when(decides, attempt_date_text(rules)))
-    return read.withColumn("decision", F.when(decides, decision))
+    return (
+        with_lowered(responses)
+        .withColumn("date_text", F.when(decides, attempt_date_text(rules)))
+        .withColumn("decision", F.when(decides, decision))
+    )
 
 
 def resolve_attempts(
@@ -48,8 +52,8 @@ def resolve_attempts(
     """One outcome per request: that of its lowest attempt that did not call for a retry.
 
     Returns the keys, ``response_id``, ``attempt``, ``fetch_status`` and ``pm_update_date``, and
-    each of ``details`` evaluated on the deciding response. A request that no attempt decides is
-    ``FAILED``.
+    each of ``details`` evaluated on the deciding response, where it may also use ``lowered``. A
+    request that no attempt decides is ``FAILED``.
     """
     decided = _with_decision(responses, rules, **details).groupBy(*keys)
     fields = ["response_id", "attempt", "fetch_status", "pm_update_date", *details]

@@ -21,7 +21,7 @@ def suspect_dates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     outcomes = resolve_attempts(
         responses,
         rules,
-        has_notice=has_notice(F.col("body"), rules),
+        has_notice=has_notice(F.col("lowered"), rules),
         fetched_on=F.col("fetched_at").cast("date"),
     )
     status, date = F.col("fetch_status"), F.col("pm_update_date")

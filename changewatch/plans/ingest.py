@@ -42,8 +42,8 @@ def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_
         responses.groupBy("run_seq").agg(
             n_rows.alias("n_read"), (n_rows - F.count_distinct("response_id")).alias("n_repeated")
         ),
-        store.rejected_responses.read().groupBy("run_seq").agg(n_rows.alias("n_rejected")),
-        store.responses.read()
+        store.rejected_responses.read(runs).groupBy("run_seq").agg(n_rows.alias("n_rejected")),
+        store.responses.read(runs)
         .groupBy("run_seq")
         .agg(
             n_rows.alias("n_stored"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch.functions.pages import first_document_link
+from changewatch.operators import checks
 from changewatch.operators.alerts import with_direct_links
 from changewatch.operators.changes import detect_changes
-from changewatch.operators.checks import check_pages
 from changewatch.operators.runs import captured_runs
 from changewatch.plans import monitor
 from changewatch.plans.alerting import monitor_and_alert
@@ -15,7 +15,7 @@ from changewatch.plans.monitor import Inputs
 from changewatch.queries.changes import flagged_sql
 from changewatch.queries.history import HISTORY_SCAN_SQL, last_known
 from changewatch.queries.pages import DECIDING_PAGES_SQL, FETCH_OUTCOMES_SQL
-from changewatch.queries.sql_terms import DOCUMENT_LINKS, IS_ERROR
+from changewatch.queries.sql_terms import DOCUMENT_LINKS, IS_ERROR, IS_RETRYABLE, IS_TIMEOUT
 from changewatch.queries.watchlist import WATCHLIST_LOAD_SQL
 from changewatch.sources.inputs import Dataset
 from changewatch.sources.store import Store
@@ -83,8 +83,8 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     watchlist, responses = monitor.open_inputs(store, inputs)
     if runs := captured_runs(responses, data.run_calendar):
         run = runs[-1]
-        checks = check_pages(watchlist, responses, [run])
-        snapshot = monitor.compare_with_history(store, checks, run.run_seq)
+        checked = checks.check_pages(watchlist, responses, [run])
+        snapshot = monitor.compare_with_history(store, checked, run.run_seq)
         monitor.publish_snapshot(store, snapshot, run.run_seq)
         for _attempt in ("restart", "repeat"):
             monitor.run_monitor(spark, inputs, store.path, run)
@@ -143,8 +143,8 @@ def alert_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     runs = captured_runs(data.responses, data.run_calendar)
     link = first_document_link(F.col("body"))
-    checks = check_pages(data.watchlist, data.responses, runs, document_link=link)
-    return with_direct_links(detect_changes(checks, last_known(spark, data_dir)))
+    checked = checks.check_pages(data.watchlist, data.responses, runs, document_link=link)
+    return with_direct_links(detect_changes(checked, last_known(spark, data_dir)))
 
 
 ALERT_DOCUMENT_LINKS_SQL = f"""
@@ -152,3 +152,25 @@ SELECT run_seq, drug_code, alerts.pm_update_date, coalesce({DOCUMENT_LINKS}[1],
        len({DOCUMENT_LINKS}) > 0 AS is_direct
 FROM ({MONITOR_SCHEDULED_RUNS_SQL}) alerts JOIN ({DECIDING_PAGES_SQL}) USING (run_seq, dpd_url)
 """
+
+
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first tries, retries and fallbacks that each captured run still owes, and from when."""
+    data = Dataset(spark, data_dir)
+    runs = captured_runs(data.responses, data.run_calendar)
+    return checks.pending_requests(data.watchlist, data.responses, runs)
+
+
+PENDING_REQUESTS_SQL = f"""
+WITH tries AS (
+    SELECT run_seq, dpd_url, attempt AS tried, {IS_RETRYABLE} AS retryable,
+           fetched_at + to_milliseconds(coalesce(elapsed_ms, 0))
+                      + to_seconds(attempt * if({IS_TIMEOUT}, 5, 4)) AS paused_until
+    FROM responses WHERE attempt BETWEEN 1 AND 6
+)
+SELECT run_seq, drug_code, dpd_url, coalesce(max(tried), 0) + 1 AS attempt,
+       max(paused_until) AS not_before
+FROM ({PAGE_CHECKS_SQL}) LEFT JOIN tries USING (run_seq, dpd_url)
+GROUP BY run_seq, drug_code, dpd_url
+HAVING count(*) FILTER (NOT retryable OR tried = 6) = 0
+"""

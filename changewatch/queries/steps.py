@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from changewatch.functions import codes, dates, pages, statuses
 from changewatch.operators import changes, checks, history, outcomes, run_reports, snapshots
-from changewatch.operators.extraction import answered
-from changewatch.operators.fetch_reports import each_once
+from changewatch.operators.responses import answered, each_once
 from changewatch.operators.runs import captured_runs, newest_run
 from changewatch.operators.watchlist import clean_codes, watched_codes
 from changewatch.plans.history import backfill_history, read_history, seed_history
@@ -115,7 +114,7 @@ FROM responses
 
 def extract_labelled_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the date rules take from each page."""
-    text = pages.labelled_date_text(F.col("body"))
+    text = pages.labelled_date_text(F.col("lowered"))
     return each_once(answered(response_scan(spark, data_dir)), date_text=text)
 
 
@@ -124,7 +123,7 @@ EXTRACT_LABELLED_DATE_SQL = f"SELECT response_id, date_text FROM ({PAGE_DATES_SQ
 
 def detect_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page says that it has no electronic monograph."""
-    notice = pages.has_notice(F.col("body"))
+    notice = pages.has_notice(F.col("lowered"))
     return each_once(answered(response_scan(spark, data_dir)), has_notice=notice)
 
 

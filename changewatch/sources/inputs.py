@@ -119,16 +119,10 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the files that arrive anywhere below a folder as a stream."""
+    """Stream the files that arrive anywhere below a folder. Folder names give no columns."""
     source = spark.readStream.format(file_format).options(**read_options(file_format))
-    if files_per_batch:
-        source = source.option("maxFilesPerTrigger", files_per_batch)
     return source.schema(schema).option("recursiveFileLookup", True).load(path)
 
 

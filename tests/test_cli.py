@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from changewatch.cli import main
-from changewatch.queries import changes, history, monitor
+from changewatch.queries import changes, history, monitor, snapshots
 from changewatch.streaming.keyed_changes import read_changes
 from tests.builders import A, response, responses, rows
 from tests.comparison import assert_matches_sql, sample_folder
@@ -40,6 +40,18 @@ def test_from_an_old_log_to_alerts_and_an_export(store, command):
     assert "n_stored" in command("ingest", input="responses")
 
 
+def test_the_maintenance_commands(store, command):
+    folder = sample_folder("sf0.001")
+    command("import-history", input="change_log")
+    for name in ("backfill", "repair", "merge-state", "merge-state"):
+        command(name, input="observations")
+    command("import-snapshots", input="snapshot_lines")
+    assert_matches_sql(store.applied_history.read(), changes.HISTORY_DELTA_SQL, folder)
+    state = store.current_state.read().drop("last_run_seq")
+    assert_matches_sql(state, changes.LAST_KNOWN_UPSERT_SQL, folder)
+    assert_matches_sql(store.snapshots.read(), snapshots.SNAPSHOT_IMPORT_SQL, folder)
+
+
 def test_a_run_for_another_registry(spark, store, command, tmp_path):
     (tmp_path / "list.csv").write_text("Code\n007\n")
     (tmp_path / "rules.json").write_text(
@@ -80,10 +92,11 @@ def test_following_a_folder(store, command, tmp_path, job):
     assert_matches_sql(emitted, changes.HISTORY_DELTA_SQL, folder)
 
 
-def test_a_query_is_written_to_a_new_folder_only(spark, tmp_path):
+def test_a_query_is_written_to_a_new_folder_only(spark, tmp_path, capsys):
     folder, output = sample_folder("sf0.001"), str(tmp_path / "out")
     arguments = ["query", "last_known", "--data", folder, "--output", output]
     main(arguments)
     assert_matches_sql(spark.read.parquet(output), history.LAST_KNOWN_SQL, folder)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit):
         main(arguments)
+    assert "PATH_ALREADY_EXISTS" in capsys.readouterr().err

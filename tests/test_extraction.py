@@ -65,7 +65,7 @@ def test_rules_agree_with_scanning_on_random_text(spark):
     generator = random.Random(0)
     bodies = ["".join(generator.choices(parts, k=generator.randrange(25))) for _ in range(5000)]
     table = spark.createDataFrame([(body,) for body in bodies], "body string")
-    taken = [pages.rule_date_text(F.col("body"), rule) for rule in rules]
+    taken = [pages.rule_date_text(F.lower("body"), rule) for rule in rules]
     for body, *found in table.select("body", *taken).collect():
         assert found == [take_by_scanning(body, rule) for rule in rules], body
 
@@ -112,6 +112,12 @@ def test_rule_sets_are_independent_however_many_passes_they_take(spark):
         assert rows(extraction.apply_rule_sets(table, rules, rules_per_pass)) == expected
 
 
+def test_case_is_ignored_beyond_ascii(spark):
+    rules = rule_table(spark, (1, "greek", 1, "ΟΔΟΣ", "10 µg", "Révision"))
+    table = responses(spark, response("1", f"İ οδοσα {'10 µg révision'.upper()} {A}"))
+    assert rows(extraction.apply_rule_sets(table, rules), "pm_update_date") == [(A,)]
+
+
 def test_the_register_takes_all_fields_from_the_newest_page_with_a_brand(spark):
     table = responses(
         spark,

@@ -38,7 +38,7 @@ def test_no_python_no_cross_join_and_no_page_body_in_a_shuffle(plan_of, name):
     steps = plan_of(name)
     assert steps
     assert not [step for step, _ in steps if re.search("Python|Pandas|Cartesian|NestedLoop", step)]
-    assert not [text for text in details(steps, "Exchange") if re.search(r"\bbody#", text)]
+    assert not re.search(r"\b(body|lowered)#", "".join(details(steps, "Exchange")))
 
 
 @pytest.mark.parametrize(
@@ -89,8 +89,11 @@ def test_a_sample_is_limited_before_its_shuffle(plan_of):
 @pytest.mark.parametrize(
     ("name", "pattern"),
     [
-        ("fetch_outcomes", "Veterinary"),
-        ("page_dates", "Veterinary"),
+        ("fetch_outcomes", "veter"),
+        ("fetch_outcomes", "lower(body"),
+        ("page_dates", "veter"),
+        ("page_dates", "lower(body"),
+        ("rule_set_extraction", "lower(body"),
         ("latest_page_date", "<footer"),
         ("product_register", 'data-field="brand"'),
         ("missed_alerts", r"\G"),

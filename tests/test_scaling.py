@@ -31,6 +31,18 @@ def test_rows_are_numbered_as_by_a_window(spark, as_if_large):
     assert rows(number_rows(table, ["group"], ["code"])) == rows(table.withColumn("row_no", row_no))
 
 
+def test_a_pass_over_the_edges_does_not_depend_on_their_order(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(combining, "CHUNK_BYTES", 1)
+    generator = random.Random(0)
+    edges = [(generator.randrange(300), generator.randrange(300)) for _ in range(500)]
+    forward, backward = (
+        components._merge_stars(spark.createDataFrame(order, "node int, parent int").coalesce(1))
+        for order in (edges, edges[::-1])
+    )
+    assert rows(forward) == rows(backward)
+
+
 def components_by_merging_sets(edges):
     groups = {}
     for left, right in edges:
