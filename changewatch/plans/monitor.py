@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,14 +93,23 @@ def catch_up(
     store = Store(spark, store_path)
     calendar = read_table(spark, calendar_path, schemas.RUN_CALENDAR)
     watchlist, responses = open_inputs(store, inputs)
-    runs, finished = captured_runs(responses, calendar), store.applied_history.runs()
-    pending = list(dropwhile(lambda run: run.run_seq in finished, runs))
+    pending = _pending_runs(store, captured_runs(responses, calendar))
     for start in range(0, len(pending), runs_per_pass):
         batch = pending[start : start + runs_per_pass]
         apply_checks(store, check_pages(watchlist, responses, batch, rules), batch, rules)
     return RunResult(store, pending)
 
 
+def _pending_runs(store: Store, runs: list[Run]) -> list[Run]:
+    """The runs from the first that was never applied, or was applied before an earlier one."""
+    last_writes, newest = store.applied_history.last_writes(), 1
+    for position, run in enumerate(runs):
+        if last_writes.get(run.run_seq, 0) < newest:
+            return runs[position:]
+        newest = last_writes[run.run_seq]
+    return []
+
+
 def open_inputs(store: Store, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Return watchlist and responses, and start the store's history. Bad inputs fail first."""
     watchlist = read_watchlist(store.spark, inputs.watchlist, inputs.code_column)

@@ -130,7 +130,7 @@ class Table(_Commits):
     """A table that is replaced as a whole or added to."""
 
     def read(self, partitions: Sequence[int | dt.date] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Other partitions are not even listed."""
+        """The current rows, or those of some partitions, for which other writes are skipped."""
         if partitions is None:
             return self._scan(self.commits()).drop(_COMMIT)
         names = {f"{self.partition_by}={value}" for value in partitions}
@@ -178,6 +178,10 @@ class RunTable(_Commits):
             later_runs |= commit.runs
         return rows.drop(_COMMIT)
 
+    def last_writes(self) -> dict[int, int]:
+        """For each run, the number of the write that its rows come from."""
+        return {run: commit.number for commit in reversed(self.commits()) for run in commit.runs}
+
     def write_runs(self, rows: DataFrame, runs: Iterable[int]) -> None:
         """Store the rows of the given runs, all or none of them."""
         if runs := sorted(runs):
