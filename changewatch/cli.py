@@ -56,7 +56,7 @@ def _close(result: monitor.RunResult, alert: bool) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out one run: publish its snapshot, extend the history and report."""
-    run = Run(args.run_seq, args.run_date)
+    run = Run(args.run_seq, args.run_date or dt.date.today())
     # A mistyped number would publish a snapshot of failures that outranks all real runs.
     if in_runs(read_responses(spark, args.responses), [run]).isEmpty():
         raise ValueError(f"{args.responses} holds no response of run {run.run_seq}")
@@ -185,7 +185,7 @@ _OPTIONS = {
     "--change-log": {"help": "an older log to start from if the store has no history"},
     "--calendar": {"required": True, "help": "the table of runs and their dates"},
     "--run-seq": {"required": True, "type": int, "help": "the run's number"},
-    "--run-date": {"required": True, "type": dt.date.fromisoformat, "help": "as YYYY-MM-DD"},
+    "--run-date": {"type": dt.date.fromisoformat, "help": "as YYYY-MM-DD; today if left out"},
     "--alert": {"action": "store_true", "help": "also put the changes into the outbox"},
     "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "a JSON file of rules"},
     "--input": {"required": True, "help": "the file or folder to read"},

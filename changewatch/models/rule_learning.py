@@ -28,13 +28,34 @@ MAX_PHRASE_LENGTH = 80
 _TEXT_RUN = r"[^<]*+(?:<[^<>]*+>\s*+)*+"
 
 
+def _reviewed_pages(
+    responses: DataFrame, labels: DataFrame, held_out: Column, rules: Rules
+) -> DataFrame:
+    """Each labelled page once, with the date that the monitor read there.
+
+    If the labels are few enough to broadcast, Spark moves the semi-join ahead of the merging of
+    copies, and only reviewed pages are shuffled.
+    """
+    reviewed = (
+        responses.where(is_page())
+        .dropDuplicates(["response_id"])
+        .join(labels, "response_id", "left_semi")
+        .join(labels, "response_id")
+    )
+    return with_lowered(reviewed).select(
+        *("response_id", "run_seq", "dpd_url", "http_status", "body", "label"),
+        attempt_date_text(rules).alias("read_text"),
+        held_out.alias("held_out"),
+    )
+
+
 def _right_dates(reviewed: DataFrame) -> DataFrame:
     """The monograph's true date for each reviewed page for which it is known.
 
     A verdict of genuine confirms the date read. For a page on which another date was read, the
     date last confirmed for the same URL stands in. That is what teaches rules for redesigned pages.
     """
-    verdicts = reviewed.drop("body", "http_status").distinct()
+    verdicts = reviewed.drop("body", "http_status")
     is_genuine, read = F.col("label") == 1, F.col("read_text")
     confirmed = (
         verdicts.where(is_genuine & ~F.col("held_out") & read.isNotNull())
@@ -146,14 +167,8 @@ def propose_rules(
     the whole set takes the right date; ``configured_accuracy`` is that of the best configured set.
     """
     labels = materialize(page_labels(reviews), "labels")
-    reviewed = materialize(
-        with_lowered(responses.where(is_page()).join(labels, "response_id")).select(
-            *("response_id", "run_seq", "dpd_url", "http_status", "body", "label"),
-            attempt_date_text(rules).alias("read_text"),
-            is_held_out(responses, held_out_runs).alias("held_out"),
-        ),
-        "reviewed-pages",
-    )
+    held_out = is_held_out(responses, held_out_runs)
+    reviewed = materialize(_reviewed_pages(responses, labels, held_out, rules), "reviewed-pages")
     testing, training = F.col("held_out"), ~F.col("held_out")
     truth = materialize(_right_dates(reviewed), "right-dates")
     candidates = materialize(

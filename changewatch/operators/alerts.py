@@ -7,7 +7,7 @@ from changewatch import schemas
 from changewatch.functions.text import escape_html
 from changewatch.operators.changes import changed_rows
 from changewatch.operators.scaling import join_spread, number_rows
-from changewatch.operators.snapshots import first_lines, flagged_lines
+from changewatch.operators.snapshots import flagged_lines
 from changewatch.operators.watchlist import clean_codes
 
 ALERTS_PER_DIGEST = 50
@@ -26,7 +26,8 @@ def alert_rows(snapshots: DataFrame) -> DataFrame:
 
 def published_alerts(lines: DataFrame) -> DataFrame:
     """One alert per run and code that has a valid flagged line, from the first such line."""
-    return first_lines(flagged_lines(lines), "pm_update_date", "dpd_url")
+    firsts = [F.min_by(name, "line_id").alias(name) for name in ("pm_update_date", "dpd_url")]
+    return flagged_lines(lines).groupBy("run_seq", "drug_code").agg(*firsts)
 
 
 def with_direct_links(changes: DataFrame) -> DataFrame:

@@ -89,52 +89,51 @@ def flagged_lines(lines: DataFrame) -> DataFrame:
     return changed_rows(valid_lines(lines.where(F.right("line_text", F.lit(3)).contains("1"))))
 
 
-def first_lines(valid: DataFrame, *columns: str) -> DataFrame:
-    """One row per run and code, with the ``columns`` of its line with the least id."""
-    first = valid.groupBy("run_seq", "drug_code")
-    return first.agg(*[F.min_by(name, "line_id").alias(name) for name in columns])
+def _comparisons_by_run(valid: DataFrame) -> Column:
+    """A map from each run to the one or two pairs of successive runs that it is part of."""
+    pair = F.struct("run_seq", "previous_run_seq")
+    return (
+        valid.select("run_seq")
+        .distinct()
+        .withColumn("previous_run_seq", F.lag("run_seq").over(Window.orderBy("run_seq")))
+        .where(F.isnotnull("previous_run_seq"))
+        .withColumn("member", F.explode(F.array("run_seq", "previous_run_seq")))
+        .groupBy("member")
+        .agg(F.collect_list(pair).alias("pairs"))
+        .select(F.map_from_entries(F.collect_list(F.struct("member", "pairs"))))
+        .scalar()
+    )
 
 
 def diff_snapshots(valid: DataFrame) -> DataFrame:
-    """What differs between each published run and the one before, also where no flag shows it."""
-    rows = first_lines(valid, "pm_update_date")
-    run, date = F.col("run_seq"), F.col("pm_update_date")
-
-    # One row per run.
-    in_sequence = Window.orderBy(run)
-    neighbours = (
-        valid.select(run)
-        .distinct()
-        .withColumn("run_before", F.lag(run).over(in_sequence))
-        .withColumn("run_after", F.lead(run).over(in_sequence))
-    )
-    by_run = F.collect_list(F.struct(run, F.struct("run_before", "run_after")))
-    around = neighbours.select(F.map_from_entries(by_run)).scalar()[run]
-
-    # Each row answers for its own run, and for the next run if the code is missing from that.
-    of_code = Window.partitionBy("drug_code").orderBy(run)
-    placed = rows.withColumn("around", around).select(
-        "*",
-        "around.*",
-        F.lag(run).over(of_code).alias("seen_before"),
-        F.lead(run).over(of_code).alias("seen_after"),
-        F.lag(date).over(of_code).alias("old"),
+    """What differs between each published run and the one before, also where no flag shows it.
+
+    Each line is sent to the comparisons that its run is part of, so one shuffle serves them all.
+    """
+    sent = valid.withColumnRenamed("run_seq", "own_run")
+    sent = sent.withColumn("pairs", _comparisons_by_run(valid)[F.col("own_run")])
+    is_after = F.col("own_run") == F.col("run_seq")
+    before, after = F.col("date_before"), F.col("date_after")
+    difference = (
+        F.when(F.col("only_after"), "added")
+        .when(F.col("only_before"), "removed")
+        .when(before.isNull() & after.isNotNull(), "date_found")
+        .when(before.isNotNull() & after.isNull(), "date_lost")
+        .when(before != after, "date_changed")
     )
-    stayed, old = F.col("seen_before").eqNullSafe(F.col("run_before")), F.col("old")
-    arrival = (
-        F.when(F.isnull("run_before"), None)
-        .when(~stayed, "added")
-        .when(old.isNull() & date.isNotNull(), "date_found")
-        .when(old.isNotNull() & date.isNull(), "date_lost")
-        .when(old != date, "date_changed")
+    keys = ["run_seq", "previous_run_seq", "drug_code"]
+    return (
+        sent.select("*", F.inline("pairs"))
+        .groupBy(keys)
+        .agg(
+            F.bool_and(is_after).alias("only_after"),
+            F.bool_and(~is_after).alias("only_before"),
+            F.min_by("pm_update_date", F.when(~is_after, F.col("line_id"))).alias("date_before"),
+            F.min_by("pm_update_date", F.when(is_after, F.col("line_id"))).alias("date_after"),
+        )
+        .select(*keys, difference.alias("difference"), before, after)
+        .where(F.isnotnull("difference"))
     )
-    departure = F.when(~F.col("seen_after").eqNullSafe(F.col("run_after")), "removed")
-    differences = F.stack(
-        F.lit(2),
-        *(run, "run_before", "drug_code", arrival, F.when(stayed, old), date),
-        *("run_after", run, "drug_code", departure, date, F.lit(None)),
-    ).alias("run_seq", "previous_run_seq", "drug_code", "difference", "date_before", "date_after")
-    return placed.select(differences).where(F.isnotnull("difference"))
 
 
 def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:

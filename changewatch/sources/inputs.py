@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from changewatch import schemas
 from changewatch.functions.codes import number_as_code
@@ -19,6 +19,11 @@ from changewatch.sources.formats import format_of, read_options, reader
 REQUIRED_LOG_COLUMNS = ("drug_code", "pm_update_date", "detected_on")
 
 
+def _column(name: str) -> Column:
+    """A column whose name people chose, so that it may hold dots and other signs."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _require_columns(table: DataFrame, names: Sequence[str], path: str) -> None:
     if missing := [name for name in names if name not in table.columns]:
         raise ValueError(f"{path} lacks the columns {missing}")
@@ -54,7 +59,7 @@ def select_code(table: DataFrame, column: str = "drug_code") -> DataFrame:
     """Take the column of exactly this name, case included, as the text column ``drug_code``."""
     if column not in table.columns:
         raise ValueError(f"the watchlist needs a column {column!r}, but has {table.columns}")
-    code = F.col("`" + column.replace("`", "``") + "`")
+    code = _column(column)
     is_numeric = isinstance(table.schema[column].dataType, NumericType)
     text = number_as_code(code) if is_numeric else code.cast("string")
     return table.select(text.alias("drug_code"))
@@ -109,13 +114,12 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
     """
     log = _read_hand_kept(spark, path, file_format or format_of(path))
     _require_columns(log, REQUIRED_LOG_COLUMNS, path)
-
-    def declared(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in log.columns else F.lit(None)
-        return value.try_cast(field.dataType)
-
-    typed = log.withColumns({field.name: declared(field) for field in schemas.CHANGE_LOG})
-    return typed.withColumn("run_seq", F.coalesce("run_seq", F.lit(0)))
+    absent = {name: F.lit(None) for name in schemas.HISTORY.names if name not in log.columns}
+    return log.withColumns(absent).select(
+        *[F.col(name).cast("string") for name in (*REQUIRED_LOG_COLUMNS, "dpd_url")],
+        F.coalesce(F.col("run_seq").try_cast("bigint"), F.lit(0)).alias("run_seq"),
+        *[_column(name) for name in log.columns if name not in schemas.HISTORY.names],
+    )
 
 
 def stream_files(

@@ -135,6 +135,15 @@ def test_the_export_is_plain_csv_without_run_numbers(spark, store):
     ]
 
 
+def test_a_clean_log_of_four_columns_is_exported_as_it_came(store, tmp_path):
+    text = f"drug_code,pm_update_date,detected_on,dpd_url\n007,{A},{C},u?a=1&b=2\n"
+    (tmp_path / "log.csv").write_text(text)
+    jobs.import_history(store, str(tmp_path / "log.csv"))
+    jobs.export_history(store)
+    (path,) = Path(store.history_export.commits()[0].folder).glob("*.csv")
+    assert path.read_text() == text
+
+
 def test_compaction_keeps_the_last_known_dates_and_is_final(spark, store, tmp_path):
     data = Dataset(spark, write_messy_tables(tmp_path, seed=2))
     jobs.seed_history(store, data.change_log)
