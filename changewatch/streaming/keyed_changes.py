@@ -29,7 +29,7 @@ from changewatch.operators.watchlist import clean_codes
 from changewatch.schemas import INT, LONG, TEXT
 from changewatch.sources.inputs import stream_files
 from changewatch.sources.store import Store
-from changewatch.streaming.sinks import resumable
+from changewatch.streaming.sinks import start_stream
 
 # Ship this module's functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,7 +91,7 @@ def follow_changes(
     (stored,) = store.starting_dates.commits()
     seeds = stream_files(store.spark, stored.folder, schemas.PREVIOUS_DATES)
     output = change_stream(observations, seeds).writeStream.format("parquet")
-    return resumable(output, store.stream_checkpoint("changes"), interval).start(store.change_feed)
+    return start_stream(output.option("path", store.change_feed), store, "changes", interval)
 
 
 def read_changes(store: Store) -> DataFrame:

@@ -4,22 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changewatch.sources.store import Store
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def resumable(
-    output: DataStreamWriter, checkpoint_path: str, interval: str | None = None
-) -> DataStreamWriter:
-    """Make a stream go on from its checkpoint.
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for keyed state, as far as the session has not chosen its own."""
+    # State grows with the codes and never expires, so it must not live on the heap. Changelog
+    # checkpointing stays off: with it, Spark 4.1.2 can fail to reload a retried task's state.
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        # Streams do not merge small partitions, and one machine is slow to keep 200 state stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def start_stream(
+    output: DataStreamWriter, store: Store, job: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start a stream that goes on from the job's checkpoint in the store.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it ends once it has
     taken in what has arrived.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return output.option("checkpointLocation", checkpoint_path).trigger(**trigger)
+    output = output.option("checkpointLocation", store.stream_checkpoint(job)).trigger(**trigger)
+    # A stream copies the session's settings when it starts, so the session can have its own back.
+    added = _missing_settings(store.spark)
+    try:
+        for name, value in added.items():
+            store.spark.conf.set(name, value)
+        return output.start()
+    finally:
+        for name in added:
+            store.spark.conf.unset(name)
 
 
 def start_batches(
@@ -30,11 +52,11 @@ def start_batches(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply_batch``, with the job's checkpoint kept in the store.
+    """Start a stream that hands each micro-batch to ``apply_batch``.
 
     Spark repeats a batch that was cut short, so applying a batch twice must leave the same result
     as applying it once.
     """
     output = rows.writeStream.outputMode(output_mode)
     output = output.foreachBatch(lambda batch, _batch_id: apply_batch(batch))
-    return resumable(output, store.stream_checkpoint(job), interval).start()
+    return start_stream(output, store, job, interval)

@@ -132,6 +132,14 @@ def test_keyed_state_ignores_old_runs_and_forgets_no_code(spark, store, deliver)
     assert emitted == [("1", 1, B), ("1", 9001, A), ("2", 3, C)]
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, store, data):
+    query = fetches.follow_outcomes(store, data.stream("responses", data.responses.schema))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_outcomes_do_not_depend_on_the_order_of_arrival(store, data, deliver, deliver_and_fail):
     def start(stream):
         return fetches.follow_outcomes(store, stream)
