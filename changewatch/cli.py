@@ -17,11 +17,18 @@ from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.checks import is_late
 from changewatch.operators.history import last_known
 from changewatch.operators.runs import in_runs
+from changewatch.operators.snapshots import number_lines
 from changewatch.plans import alerting, history, ingest, monitor
 from changewatch.queries.catalog import all_queries
 from changewatch.session import build_session
 from changewatch.sources.formats import format_of, writer
-from changewatch.sources.inputs import read_responses, read_table, read_watchlist, stream_files
+from changewatch.sources.inputs import (
+    read_lines,
+    read_responses,
+    read_table,
+    read_watchlist,
+    stream_files,
+)
 from changewatch.sources.store import Store
 from changewatch.streaming import fetches, keyed_changes, outbox, runs
 
@@ -119,10 +126,13 @@ def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
     history.merge_current_state(store, observations)
 
 
-def _import_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load lines of published snapshots into the store's archive and quarantine."""
-    lines = read_table(spark, args.input, schemas.SNAPSHOT_LINES, args.format)
-    print(f"{ingest.import_snapshots(Store(spark, args.store), lines).count()} rows in the archive")
+def _import_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the CSV files that a run published elsewhere into the archive and the quarantine."""
+    store = Store(spark, args.store)
+    lines = number_lines(read_lines(spark, args.input), args.run_seq)
+    print(f"{ingest.import_snapshots(store, lines).count()} rows in the archive")
+    if args.alert:
+        print(f"{alerting.alert_from_lines(store, lines).count()} alerts")
 
 
 def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,7 +220,7 @@ _COMMANDS = {
     "backfill": (_backfill, "--store --input --format"),
     "repair": (_repair, "--store --input --format"),
     "merge-state": (_merge_state, "--store --input --format"),
-    "import-snapshots": (_import_snapshots, "--store --input --format"),
+    "import-snapshot": (_import_snapshot, "--store --input --run-seq --alert"),
     "outdated": (_outdated, "--store"),
     "follow": (_follow, "job --store --input --format --interval --rules"),
     "follow-pages": (

@@ -8,10 +8,11 @@ from changewatch.functions.codes import normalize_code
 from changewatch.functions.dates import parse_date
 from changewatch.functions.text import csv_fields, csv_value
 from changewatch.operators.changes import changed_rows
-from changewatch.operators.scaling import evaluate_once
+from changewatch.operators.scaling import evaluate_once, number_rows
 
 _FIELDS = schemas.SNAPSHOT.names
 _DATE_FIELDS = ("pm_update_date", "checked_on", "pm_update_date_old")
+_IDS_PER_RUN = 2**40
 
 
 def order_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -38,6 +39,21 @@ def with_place_in_files(published: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(text: DataFrame, run_seq: int) -> DataFrame:
+    """Turn the ``read_lines`` of one run's CSV files into a table of snapshot lines.
+
+    Ids follow the order of files and lines, and differ from those of any other run.
+    """
+    of_run = text.withColumn("run_seq", F.lit(run_seq))
+    numbered = number_rows(of_run, ["run_seq"], ["file_name", "split_start", "place"])
+    starts = numbered.groupBy("file_name").agg(F.min("row_no").alias("first_row_no"))
+    ids = {
+        "line_id": F.col("row_no") + run_seq * _IDS_PER_RUN,
+        "line_no": F.col("row_no") - F.col("first_row_no") + 1,
+    }
+    return numbered.join(starts, "file_name").withColumns(ids).to(schemas.SNAPSHOT_LINES)
+
+
 def _rejection_reason() -> Column:
     """The first thing that is wrong with a line in :func:`parse_lines`, or null."""
     reason = (

@@ -38,18 +38,27 @@ def _read_hand_kept(spark: SparkSession, path: str, file_format: str) -> DataFra
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files. Within a file they are ordered by ``split_start`` and ``place``."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Group CSV files by their first line, since Spark reads a set of files under one header."""
-    lines = spark.read.text(path)
+    lines = read_lines(spark, path)
     if len(lines.inputFiles()) < 2:
         return [[path]]
     groups = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
+        lines.where(F.col("split_start") == 0)
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "place").alias("header"))
         .groupBy("header")
-        .agg(F.collect_list("file_path"))
+        .agg(F.collect_list("file_name"))
         .collect()
     )
     return [list(map(unquote, uris)) for _, uris in sorted(groups)] if groups[1:] else [[path]]

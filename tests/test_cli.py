@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from changewatch.cli import main
-from changewatch.queries import changes, history, monitor, snapshots
+from changewatch.queries import changes, history, monitor
 from changewatch.streaming.keyed_changes import read_changes
 from tests.builders import A, response, responses, rows
 from tests.comparison import assert_matches_sql, sample_folder
@@ -45,11 +45,18 @@ def test_the_maintenance_commands(store, command):
     command("import-history", input="change_log")
     for name in ("backfill", "repair", "merge-state", "merge-state"):
         command(name, input="observations")
-    command("import-snapshots", input="snapshot_lines")
     assert_matches_sql(store.applied_history.read(), changes.HISTORY_DELTA_SQL, folder)
     state = store.current_state.read().drop("last_run_seq")
     assert_matches_sql(state, changes.LAST_KNOWN_UPSERT_SQL, folder)
-    assert_matches_sql(store.snapshots.read(), snapshots.SNAPSHOT_IMPORT_SQL, folder)
+
+
+def test_alerting_from_a_snapshot_published_elsewhere(store, command, tmp_path):
+    path = tmp_path / "published.csv"
+    path.write_text(f"header\n007,u,{A},OK,{A},,1\nmade-up damage\n8,u,{A},OK,{A},{A},0\n")
+    printed = command("import-snapshot", "--input", str(path), "--run-seq", "5", "--alert")
+    assert printed == "2 rows in the archive\n1 alerts\n"
+    assert rows(store.rejected_lines.read(), "run_seq", "line_no") == [(5, 3)]
+    assert rows(store.digests.read(), "run_seq", "first_code") == [(5, "007")]
 
 
 def test_a_run_for_another_registry(spark, store, command, tmp_path):

@@ -1,6 +1,6 @@
 from changewatch.operators import snapshots
 from changewatch.plans.ingest import import_snapshots
-from changewatch.sources.inputs import Dataset
+from changewatch.sources.inputs import Dataset, read_lines
 from tests.builders import A, B, line, lines, published, rows
 from tests.comparison import sample_folder
 
@@ -32,6 +32,16 @@ def test_each_kind_of_damage_has_its_reason(spark):
     ]
 
 
+def test_lines_are_numbered_across_splits_and_files(spark, as_if_large, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    expected = [(number, f"{name}{number}\r") for name in "ab" for number in range(1, 201)]
+    for name in "ab":
+        text = "".join(f"{text}\n" for _, text in expected if text.startswith(name))
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    numbered = snapshots.number_lines(read_lines(spark, str(tmp_path)), run_seq=3)
+    assert [row[1:] for row in rows(numbered, "line_id", "line_no", "line_text")] == expected
+
+
 def test_a_very_long_quoted_field_is_parsed_whole(spark):
     quoted = 'a""' * 200_000
     table = lines(spark, line(f'1,"{quoted}",,OK,{B},,1'))
