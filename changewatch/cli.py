@@ -17,18 +17,11 @@ from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.operators.checks import is_late
 from changewatch.operators.history import last_known
 from changewatch.operators.runs import in_runs
-from changewatch.operators.snapshots import number_lines
 from changewatch.plans import alerting, history, ingest, monitor
 from changewatch.queries.catalog import all_queries
 from changewatch.session import build_session
 from changewatch.sources.formats import format_of, writer
-from changewatch.sources.inputs import (
-    read_lines,
-    read_responses,
-    read_table,
-    read_watchlist,
-    stream_files,
-)
+from changewatch.sources.inputs import read_responses, read_table, read_watchlist, stream_files
 from changewatch.sources.store import Store
 from changewatch.streaming import fetches, keyed_changes, outbox, runs
 
@@ -127,9 +120,9 @@ def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the CSV files that a run published elsewhere into the archive and the quarantine."""
+    """Archive all CSV files that a run published elsewhere, in place of any earlier import."""
     store = Store(spark, args.store)
-    lines = number_lines(read_lines(spark, args.input), args.run_seq)
+    lines = ingest.open_snapshot_files(spark, args.input, args.run_seq)
     print(f"{ingest.import_snapshots(store, lines).count()} rows in the archive")
     if args.alert:
         print(f"{alerting.alert_from_lines(store, lines).count()} alerts")

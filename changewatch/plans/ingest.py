@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions.statuses import is_planned_attempt
 from changewatch.operators.runs import run_numbers
-from changewatch.operators.snapshots import rejected_lines, valid_lines
+from changewatch.operators.snapshots import number_lines, rejected_lines, valid_lines
 from changewatch.plans.concurrency import together
+from changewatch.sources.inputs import read_lines
 from changewatch.sources.store import Store
 
 
@@ -56,15 +58,30 @@ def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_
 
 def quarantine_lines(store: Store, lines: DataFrame, runs: Sequence[int]) -> None:
     """Set aside, once each, those of the runs' snapshot lines that cannot be trusted."""
-    store.rejected_lines.add_new(rejected_lines(lines).distinct(), ["line_id"], runs)
+    # A corrected file brings other text under the same ids.
+    key = ["line_id", "line_text"]
+    store.rejected_lines.add_new(rejected_lines(lines).dropDuplicates(key), key, runs)
+
+
+def open_snapshot_files(spark: SparkSession, path: str, run_seq: int) -> DataFrame:
+    """The lines of all CSV files that one run published. Fails unless each has the right header."""
+    lines = number_lines(read_lines(spark, path), run_seq)
+    header = F.translate("line_text", '\N{BYTE ORDER MARK}"\r', "")
+    is_right = header == ",".join(schemas.SNAPSHOT.names)
+    if not lines.where(F.col("line_no") == 1).select(F.bool_and(is_right)).first()[0]:
+        raise ValueError(f"each file at {path} must start with the header {schemas.SNAPSHOT.names}")
+    return lines
 
 
 def import_snapshots(store: Store, lines: DataFrame) -> DataFrame:
-    """Put every line but the headers in the archive of typed rows or in the quarantine."""
+    """Put every line but the headers in the archive of typed rows or in the quarantine.
+
+    The lines must be all of their runs' lines: they replace what the archive had of those runs.
+    """
     runs = run_numbers(lines)
     together(
         store.spark,
         lambda: quarantine_lines(store, lines, runs),
-        lambda: store.snapshots.add_new(valid_lines(lines), ["line_id"], runs),
+        lambda: store.snapshots.write_runs(valid_lines(lines), runs),
     )
     return store.snapshots.read()

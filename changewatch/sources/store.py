@@ -43,7 +43,7 @@ class Store:
 
         # Validated copies of the inputs, and the rows that did not pass.
         self.responses = table(Table, "archive/responses", schemas.RESPONSES, **by_run)
-        self.snapshots = table(Table, "archive/snapshots", schemas.SNAPSHOT_ARCHIVE, **by_run)
+        self.snapshots = table(RunTable, "archive/snapshots", schemas.SNAPSHOT_ARCHIVE, **by_run)
         self.rejected_responses = table(
             Table, "quarantine/responses", schemas.REJECTED_RESPONSES, **by_run
         )

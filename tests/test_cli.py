@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from changewatch import schemas
 from changewatch.cli import main
 from changewatch.queries import changes, history, monitor
 from changewatch.streaming.keyed_changes import read_changes
 from tests.builders import A, response, responses, rows
 from tests.comparison import assert_matches_sql, sample_folder
 
+HEADER = ",".join(schemas.SNAPSHOT.names)
+
 
 @pytest.fixture
 def command(spark, store, capsys):
@@ -50,14 +53,38 @@ def test_the_maintenance_commands(store, command):
     assert_matches_sql(state, changes.LAST_KNOWN_UPSERT_SQL, folder)
 
 
-def test_alerting_from_a_snapshot_published_elsewhere(store, command, tmp_path):
-    path = tmp_path / "published.csv"
-    path.write_text(f"header\n007,u,{A},OK,{A},,1\nmade-up damage\n8,u,{A},OK,{A},{A},0\n")
-    printed = command("import-snapshot", "--input", str(path), "--run-seq", "5", "--alert")
+@pytest.fixture
+def import_snapshot(command, tmp_path):
+    def import_lines(*lines):
+        path = tmp_path / "published.csv"
+        path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+        return command("import-snapshot", "--input", str(path), "--run-seq", "5", "--alert")
+
+    return import_lines
+
+
+def test_a_snapshot_published_elsewhere_is_replaced_by_its_correction(store, import_snapshot):
+    printed = import_snapshot(HEADER, f"007,u,{A},OK,{A},,1", "made-up damage", f"8,u,,OK,{A},,0")
     assert printed == "2 rows in the archive\n1 alerts\n"
-    assert rows(store.rejected_lines.read(), "run_seq", "line_no") == [(5, 3)]
     assert rows(store.digests.read(), "run_seq", "first_code") == [(5, "007")]
 
+    import_snapshot(f"\N{BYTE ORDER MARK}{HEADER}\r", f"9,u,{A},OK,{A},,1", "other damage")
+    assert rows(store.snapshots.read(), "drug_code") == [("9",)]
+    assert rows(store.digests.read(), "first_code") == [("9",)]
+    rejected = rows(store.rejected_lines.read(), "line_no", "line_text")
+    assert rejected == [(3, "made-up damage"), (3, "other damage")]
+
+
+def test_a_file_that_is_no_snapshot_leaves_the_alerts_alone(store, import_snapshot):
+    flagged = f"007,u,{A},OK,{A},,1"
+    import_snapshot(HEADER, flagged)
+    swapped = ",".join(reversed(schemas.SNAPSHOT.names))
+    for mistaken in ([], ["drug_code", "007"], [flagged], [swapped, flagged]):
+        with pytest.raises(SystemExit):
+            import_snapshot(*mistaken)
+    assert rows(store.digests.read(), "first_code") == [("007",)]
+    assert rows(store.snapshots.read(), "drug_code") == [("007",)]
+
 
 def test_a_run_for_another_registry(spark, store, command, tmp_path):
     (tmp_path / "list.csv").write_text("Code\n007\n")
