@@ -50,8 +50,7 @@ def _close(result: monitor.RunResult, alert: bool) -> None:
     for commit in result.store.snapshot.commits():
         print(f"snapshot: {commit.folder}")
     if alert:
-        alerts = alerting.alert_on_backlog(result.store, [run.run_seq for run in result.runs])
-        print(f"{alerts.count()} alerts")
+        print(f"{alerting.alert_on_backlog(result.store).count()} alerts")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +69,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Put the changes of all runs not alerted on yet into the outbox as HTML messages."""
+    """Put all changes that have not been announced yet into the outbox as HTML messages."""
     print(f"{alerting.alert_on_backlog(Store(spark, args.store)).count()} alerts")
 
 

@@ -42,7 +42,7 @@ def is_retryable(rules: Rules = DEFAULT_RULES) -> Column:
 
 def is_planned_attempt(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the attempt's number is one that the retry policy provides for."""
-    return F.col("attempt").between(1, rules.fallback_attempt)
+    return F.isnotnull("attempt") & F.col("attempt").between(1, rules.fallback_attempt)
 
 
 def answer_kind(rules: Rules = DEFAULT_RULES) -> Column:

@@ -17,6 +17,11 @@ HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
+def named_column(name: str) -> Column:
+    """A column whose name people chose, so that it may hold dots and other signs."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

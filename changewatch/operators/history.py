@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.codes import normalize_code
 from changewatch.functions.dates import parse_date
+from changewatch.functions.text import named_column
 from changewatch.operators.watchlist import clean_codes
 
 _DATES = ("pm_update_date", "detected_on")
@@ -73,7 +74,7 @@ def compact(history: DataFrame) -> DataFrame:
     posting = ["drug_code", "detected_on", "run_seq"]
     keys = [*posting, "pm_update_date"]
     others = ["dpd_url", *[name for name in history.columns if name not in [*keys, "dpd_url"]]]
-    entries = history.groupBy(keys).agg(F.min(F.struct(*others)).alias("others"))
+    entries = history.groupBy(keys).agg(F.min(F.struct(*map(named_column, others))).alias("others"))
 
     # Wrapped in a struct, a null date takes part in the aggregates and sorts first.
     date = F.struct("pm_update_date")
@@ -88,7 +89,7 @@ def compact(history: DataFrame) -> DataFrame:
     )
     same_entry = [F.col(name).eqNullSafe(F.col(f"restated_{name}")) for name in keys]
     kept = entries.join(restated, same_entry, "left_anti")
-    return kept.select(*keys, "others.*").select(*history.columns)
+    return kept.select(*keys, "others.*").select(*map(named_column, history.columns))
 
 
 def audit(log: DataFrame, code_marker: str = "code=") -> DataFrame:

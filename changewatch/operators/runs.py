@@ -21,7 +21,7 @@ def run_numbers(rows: DataFrame) -> list[int]:
 def captured_runs(responses: DataFrame, calendar: DataFrame) -> list[Run]:
     """The runs of the calendar that have responses, in order."""
     captured = calendar.join(responses.select("run_seq").distinct(), "run_seq", "left_semi")
-    return sorted(Run(*row) for row in captured.select("run_seq", "run_date").collect())
+    return sorted({Run(*row) for row in captured.select("run_seq", "run_date").collect()})
 
 
 def observed_runs(checks: DataFrame) -> list[Run]:

@@ -29,18 +29,19 @@ def alert_from_snapshot(store: Store, snapshot_path: str, run_seq: int) -> DataF
     return alerts
 
 
-def alert_on_backlog(store: Store, again: Iterable[int] = ()) -> DataFrame:
-    """Alert on every finished run not alerted on yet, and ``again`` on the given ones.
+def alert_on_backlog(store: Store) -> DataFrame:
+    """Announce, and return, the changes in the history that have not been announced yet.
 
-    The snapshot shows only the newest run, so after a catch-up or a stream has applied several,
-    their changes are taken from the history.
+    The snapshot shows only the newest run, so this is the way to alert after a catch-up, a stream
+    or a repair. A run with such a change gets all its digests anew, and no other run is touched.
     """
-    runs = sorted((store.applied_history.runs() - store.digests.runs()) | set(again))
-    changes = store.applied_history.read().where(F.col("run_seq").isin(runs))
-    alerts = changes.select(*schemas.ALERTS.names)
-    if runs:
-        post_digests(store, alerts, runs)
-    return alerts
+    key = ["run_seq", "drug_code", "pm_update_date"]
+    changes = store.applied_history.read().select(*schemas.ALERTS.names)
+    unannounced = changes.join(store.alerts.read(), key, "left_anti")
+    if runs := run_numbers(unannounced):
+        post_digests(store, changes.where(F.col("run_seq").isin(runs)), runs)
+        store.alerts.add_new(unannounced, key, runs)
+    return unannounced
 
 
 def alert_from_lines(store: Store, lines: DataFrame) -> DataFrame:

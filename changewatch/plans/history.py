@@ -52,10 +52,13 @@ def export_history(store: Store) -> DataFrame:
 
 
 def compact_history(store: Store) -> DataFrame:
-    """Rid the imported log of rows that say nothing new, and put all runs' rows in one write."""
+    """Rid the imported log of rows that say nothing new, and put the runs' rows in one write.
+
+    Runs that are waiting to be applied again stay apart, so that they can still be told.
+    """
     applied = store.applied_history
     store.imported_history.replace(compact(store.imported_history.read()))
-    applied.write_runs(applied.read(), applied.runs())
+    applied.write_runs(applied.read(), applied.settled(applied.runs()))
     return read_history(store)
 
 
@@ -74,7 +77,7 @@ def repair_history(store: Store, observations: DataFrame, late: DataFrame) -> Da
     """Correct a backfilled history for observations that came late, and return the corrections.
 
     ``observations`` is the whole feed, the ``late`` rows included. Only codes with a late row are
-    replayed, and only runs with a correction are written. Repairing again finds nothing to do.
+    replayed, and runs are written from the first corrected one on. Repairing again does nothing.
     """
     affected = clean_codes(late.select("drug_code")).distinct()
     checks = dedupe_observations(observations).join(affected, "drug_code", "left_semi")
@@ -84,8 +87,10 @@ def repair_history(store: Store, observations: DataFrame, late: DataFrame) -> Da
         changes.history_corrections(stored.join(affected, "drug_code", "left_semi"), correct),
         "corrections",
     )
-    repaired = changes.apply_corrections(stored, corrections)
-    store.applied_history.write_runs(repaired, run_numbers(corrections))
+    if corrected := run_numbers(corrections):
+        later = {run for run in store.applied_history.runs() if run > corrected[0]}
+        repaired = changes.apply_corrections(stored, corrections)
+        store.applied_history.write_runs(repaired, later.union(corrected))
     return corrections.drop("detected_on", "dpd_url")
 
 

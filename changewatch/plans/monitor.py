@@ -87,29 +87,20 @@ def catch_up(
 ) -> RunResult:
     """Apply, in order, the captured runs from the first unfinished one on.
 
-    If that run's pages came late, finished runs after it are applied again, since it alters what
-    they compare against.
+    A late or repeated run alters what the runs after it compare against, so those are applied
+    again, to the watchlist as it is now.
     """
     store = Store(spark, store_path)
     calendar = read_table(spark, calendar_path, schemas.RUN_CALENDAR)
     watchlist, responses = open_inputs(store, inputs)
-    pending = _pending_runs(store, captured_runs(responses, calendar))
+    runs = captured_runs(responses, calendar)
+    pending = runs[len(store.applied_history.settled(run.run_seq for run in runs)) :]
     for start in range(0, len(pending), runs_per_pass):
         batch = pending[start : start + runs_per_pass]
         apply_checks(store, check_pages(watchlist, responses, batch, rules), batch, rules)
     return RunResult(store, pending)
 
 
-def _pending_runs(store: Store, runs: list[Run]) -> list[Run]:
-    """The runs from the first that was never applied, or was applied before an earlier one."""
-    last_writes, newest = store.applied_history.last_writes(), 1
-    for position, run in enumerate(runs):
-        if last_writes.get(run.run_seq, 0) < newest:
-            return runs[position:]
-        newest = last_writes[run.run_seq]
-    return []
-
-
 def open_inputs(store: Store, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Return watchlist and responses, and start the store's history. Bad inputs fail first."""
     watchlist = read_watchlist(store.spark, inputs.watchlist, inputs.code_column)

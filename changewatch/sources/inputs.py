@@ -9,19 +9,25 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from changewatch import schemas
 from changewatch.functions.codes import number_as_code
+from changewatch.functions.text import named_column
 from changewatch.sources import files
 from changewatch.sources.formats import format_of, read_options, reader
 
 REQUIRED_LOG_COLUMNS = ("drug_code", "pm_update_date", "detected_on")
 
 
-def _column(name: str) -> Column:
-    """A column whose name people chose, so that it may hold dots and other signs."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def _as_text(table: DataFrame, name: str) -> Column:
+    """A code or a date as it would be written, whatever type a program has stored it in."""
+    value, data_type = named_column(name), table.schema[name].dataType
+    if isinstance(data_type, NumericType):
+        return number_as_code(value)
+    if isinstance(data_type, TimestampType | TimestampNTZType):
+        value = value.cast("date")
+    return value.cast("string")
 
 
 def _require_columns(table: DataFrame, names: Sequence[str], path: str) -> None:
@@ -68,10 +74,7 @@ def select_code(table: DataFrame, column: str = "drug_code") -> DataFrame:
     """Take the column of exactly this name, case included, as the text column ``drug_code``."""
     if column not in table.columns:
         raise ValueError(f"the watchlist needs a column {column!r}, but has {table.columns}")
-    code = _column(column)
-    is_numeric = isinstance(table.schema[column].dataType, NumericType)
-    text = number_as_code(code) if is_numeric else code.cast("string")
-    return table.select(text.alias("drug_code"))
+    return table.select(_as_text(table, column).alias("drug_code"))
 
 
 def read_first_existing(
@@ -98,16 +101,16 @@ def read_watchlist(
 def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str | None = None
 ) -> DataFrame:
-    """Read files under a declared schema."""
-    return reader(spark, file_format or format_of(path)).schema(schema).load(path)
+    """Read files under a declared schema. Parquet files must have all its columns."""
+    file_format = file_format or format_of(path)
+    if file_format == "parquet":
+        # A missing column would read as null, and a job would store results made of nothing.
+        _require_columns(spark.read.parquet(path), schema.names, path)
+    return reader(spark, file_format).schema(schema).load(path)
 
 
 def read_responses(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Read captured request attempts from Parquet or JSON lines."""
-    file_format = file_format or format_of(path)
-    if file_format == "parquet":
-        # Under a declared schema a missing column reads as null, and every check would fail.
-        _require_columns(spark.read.parquet(path), schemas.RESPONSES.names, path)
     return read_table(spark, path, schemas.RESPONSES, file_format)
 
 
@@ -125,9 +128,10 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
     _require_columns(log, REQUIRED_LOG_COLUMNS, path)
     absent = {name: F.lit(None) for name in schemas.HISTORY.names if name not in log.columns}
     return log.withColumns(absent).select(
-        *[F.col(name).cast("string") for name in (*REQUIRED_LOG_COLUMNS, "dpd_url")],
+        *[_as_text(log, name).alias(name) for name in REQUIRED_LOG_COLUMNS],
+        F.col("dpd_url").cast("string"),
         F.coalesce(F.col("run_seq").try_cast("bigint"), F.lit(0)).alias("run_seq"),
-        *[_column(name) for name in log.columns if name not in schemas.HISTORY.names],
+        *[named_column(name) for name in log.columns if name not in schemas.HISTORY.names],
     )
 
 
@@ -140,7 +144,7 @@ def stream_files(
 
 
 def _table(name: str, schema: StructType) -> property:
-    return property(lambda self: read_table(self.spark, self.path(name), schema))
+    return property(lambda self: self.spark.read.schema(schema).parquet(self.path(name)))
 
 
 @dataclass(frozen=True)

@@ -178,9 +178,16 @@ class RunTable(_Commits):
             later_runs |= commit.runs
         return rows.drop(_COMMIT)
 
-    def last_writes(self) -> dict[int, int]:
-        """For each run, the number of the write that its rows come from."""
-        return {run: commit.number for commit in reversed(self.commits()) for run in commit.runs}
+    def settled(self, runs: Iterable[int]) -> list[int]:
+        """The runs in order, up to the first that is unwritten or older than one before it."""
+        writes = {run: commit.number for commit in reversed(self.commits()) for run in commit.runs}
+        settled, newest = [], 1
+        for run in sorted(runs):
+            if writes.get(run, 0) < newest:
+                break
+            settled.append(run)
+            newest = writes[run]
+        return settled
 
     def write_runs(self, rows: DataFrame, runs: Iterable[int]) -> None:
         """Store the rows of the given runs, all or none of them."""

@@ -3,7 +3,8 @@ from xml.etree import ElementTree
 
 from changewatch import schemas
 from changewatch.operators import alerts
-from changewatch.plans.alerting import alert_from_lines
+from changewatch.plans.alerting import alert_from_lines, alert_on_backlog
+from changewatch.plans.history import backfill_history
 from tests.builders import (
     A,
     B,
@@ -56,6 +57,17 @@ def test_a_message_is_written_only_if_the_newest_run_has_a_change(spark, store):
     assert rows(store.digests.read(), "run_seq", "n_alerts") == [(3, 1)]
 
 
+def test_a_change_added_to_an_announced_run_is_announced_too(spark, store):
+    feed = [observation("1", A, run=1), observation("1", B, run=2)]
+    backfill_history(store, observations(spark, *feed))
+    assert alert_on_backlog(store).count() == 2
+    backfill_history(store, observations(spark, *feed, observation("2", A, run=1)))
+    assert rows(alert_on_backlog(store), "run_seq", "drug_code") == [(1, "2")]
+    assert rows(store.digests.read(), "run_seq", "n_alerts") == [(1, 2), (2, 1)]
+    assert store.digests.commits()[0].runs == {1}
+    assert alert_on_backlog(store).isEmpty()
+
+
 def test_teams_get_changes_from_the_day_they_listed_the_code(spark):
     listings = [(1, run_day(1)), (1, run_day(9)), (2, run_day(2)), (3, run_day(2)), (3, None)]
     entries = [{"drug_code": " 7", "team_id": team, "added_on": day} for team, day in listings]

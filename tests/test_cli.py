@@ -48,6 +48,8 @@ def test_the_maintenance_commands(store, command):
     command("import-history", input="change_log")
     for name in ("backfill", "repair", "merge-state", "merge-state"):
         command(name, input="observations")
+        with pytest.raises(SystemExit):
+            command(name, input="responses")
     assert_matches_sql(store.applied_history.read(), changes.HISTORY_DELTA_SQL, folder)
     state = store.current_state.read().drop("last_run_seq")
     assert_matches_sql(state, changes.LAST_KNOWN_UPSERT_SQL, folder)

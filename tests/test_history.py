@@ -119,6 +119,14 @@ def test_files_of_one_log_may_order_their_columns_differently(store, tmp_path):
     assert rows(imported, "drug_code", "pm_update_date", "owner") == [("1", A, None), ("2", B, "x")]
 
 
+def test_a_log_with_typed_and_oddly_named_columns_goes_all_the_way(spark, store, tmp_path):
+    columns = "drug_code double, pm_update_date date, detected_on timestamp_ntz, `Ref. no` int"
+    spark.createDataFrame([(123.0, A, NOON, 5)] * 2, columns).write.parquet(str(tmp_path / "log"))
+    jobs.import_history(store, str(tmp_path / "log"))
+    jobs.compact_history(store)
+    assert rows(jobs.export_history(store)) == [("123", A, NOON.date(), None, 5)]
+
+
 def test_the_export_is_plain_csv_without_run_numbers(spark, store):
     jobs.seed_history(store, change_log(spark, logged("007", A, "x", dpd_url="u", remark='"\\\n')))
     jobs.backfill_history(store, observations(spark, observation("007", B, dpd_url="v")))

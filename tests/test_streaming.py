@@ -87,6 +87,7 @@ def test_runs_of_observations_are_applied_once(
     deliver_and_fail(start, feed.where("run_seq = 10"), RunTable, "write_runs")
     deliver(start, feed.where("run_seq > 10"))
     deliver(start, observations(store.spark, observation(" ", A, run=99)))
+    deliver(start, feed.where("drug_code = '7'"))
     runs.apply_observations(store, feed.where("run_seq < 10"))
     assert_matches_sql(store.applied_history.read(), HISTORY_DELTA_SQL, data.folder)
     assert_matches_sql(store.snapshot.read(), SNAPSHOT_SQL[snapshot_format], data.folder)
@@ -99,7 +100,7 @@ def test_runs_of_pages_are_applied_once(store, data, deliver, deliver_and_fail):
     seed_history(store, data.change_log)
     deliver_and_fail(start, data.responses.where("run_seq <= 5"), Table, "replace")
     deliver(start, data.responses.where("run_seq BETWEEN 6 AND 11"))
-    deliver(start, data.responses.where("run_seq > 11"))
+    deliver(start, data.responses.where("run_seq > 11 OR attempt = 2"))
     assert_matches_sql(store.applied_history.read(), MONITOR_SCHEDULED_RUNS_SQL, data.folder)
     assert_matches_sql(store.snapshot.read(), SNAPSHOT_SINK_SQL, data.folder)
 
