@@ -25,11 +25,15 @@ _SAME_CAPITAL = (
 )
 _EITHER_LETTER = {ord(letter): f"[{pair}]" for pair in _SAME_CAPITAL for letter in pair}
 
+# A capital I with a dot is the one letter that is lowered to two characters: i and this.
+_DOT = "\N{COMBINING DOT ABOVE}"
+_EITHER_LETTER |= {ord(letter): f"[{_SAME_CAPITAL[0]}]{_DOT}?+" for letter in _SAME_CAPITAL[0]}
+
 
 def phrase_pattern(phrase: str) -> str:
     """Match a phrase in lower-cased text, with each run of spaces as a run of white space."""
-    words = [re.escape(word) for word in phrase.lower().split(" ") if word]
-    words = [word.translate(_EITHER_LETTER) for word in words]
+    lowered = phrase.lower().replace(f"i{_DOT}", "i")
+    words = [re.escape(word).translate(_EITHER_LETTER) for word in lowered.split(" ") if word]
     # At either end one character proves the run and leaves the rest to the neighbouring phrase.
     before = SPACE if phrase.startswith(" ") else ""
     after = SPACE if words and phrase.endswith(" ") else ""

@@ -81,9 +81,9 @@ def route_to_teams(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
         .groupBy("drug_code", "team_id")
         .agg(F.when(F.bool_and(F.isnotnull("added_on")), F.min("added_on")).alias("since"))
     )
-    routed = join_spread(
-        subscriptions, changes.select(*schemas.ALERTS.names, "checked_on"), "drug_code"
-    )
+    # Each subscription is multiplied by its code's changes, up to one per run, so shards are small.
+    dated_alerts = changes.select(*schemas.ALERTS.names, "checked_on")
+    routed = join_spread(subscriptions, dated_alerts, "drug_code", rows_per_shard=5_000)
     was_watching = F.isnull("since") | (F.col("since") <= F.col("checked_on"))
     return routed.where(was_watching).select("team_id", *schemas.ALERTS.names)
 

@@ -1,5 +1,7 @@
 """The health of the registry and the cost of the retry policy, from the request attempts."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,10 +91,15 @@ def hot_urls(responses: DataFrame, min_share: float = 0.02) -> DataFrame:
     little more than a sketch would, so the estimates have no error.
     """
     totals = each_once(responses, "run_seq").groupBy("run_seq").count()
+    # Fewer than 1 / min_share URLs can exceed that share, so each task sends on only its busiest.
+    place = F.row_number().over(Window.partitionBy("run_seq").orderBy(F.desc("est_requests")))
     return (
         each_once(responses, "run_seq", "dpd_url")
         .groupBy("run_seq", "dpd_url")
         .agg(F.count("*").alias("est_requests"))
+        .withColumn("place", place)
+        .where(F.col("place") <= math.ceil(1 / min_share))
+        .drop("place")
         .join(totals.withColumnRenamed("count", "run_requests"), "run_seq")
         .where(F.col("est_requests") > min_share * F.col("run_requests"))
     )

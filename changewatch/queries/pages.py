@@ -6,6 +6,7 @@ from changewatch.operators import extraction, page_quality
 from changewatch.operators.outcomes import resolve_attempts
 from changewatch.queries.sql_terms import (
     ANY_DATE_TEXT,
+    ANY_I,
     DOCUMENT_LINKS,
     HAS_NOTICE,
     IS_PAGE,
@@ -77,7 +78,8 @@ def rule_set_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _phrase(column: str) -> str:
-    return rf"replace(regexp_replace(regexp_escape({column}), '(\\ )+', ' ', 'g'), ' ', '{SPACE}+')"
+    escaped = f"regexp_replace(regexp_escape({column}), '(?i){ANY_I}', '{ANY_I}', 'g')"
+    return rf"replace(regexp_replace({escaped}, '(\\ )+', ' ', 'g'), ' ', '{SPACE}+')"
 
 
 RULE_SET_EXTRACTION_SQL = f"""

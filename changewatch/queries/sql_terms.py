@@ -2,6 +2,7 @@
 
 URL_PREFIX = "https://registry.example/info?lang=en&code="
 SPACE = r"[\t-\r\x85\p{Z}]"
+ANY_I = "[iıİ]"
 ISO_DATE = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 IS_PAGE = "coalesce(http_status = 200 AND error_kind IS NULL, false)"
@@ -12,12 +13,13 @@ HAS_CHANGED = (
     "CAST(pm_update_date IS NOT NULL AND pm_update_date IS DISTINCT FROM pm_update_date_old AS INT)"
 )
 
-_NOTICE = "Electronic product monograph is not available".replace(" ", f"{SPACE}+")
+_NOTICE = "Electronic product monograph is not available"
+_NOTICE = _NOTICE.replace("i", ANY_I).replace(" ", f"{SPACE}+")
 HAS_NOTICE = f"coalesce(regexp_matches(body, '(?i){_NOTICE}'), false)"
 ANY_DATE_TEXT = f"nullif(regexp_extract(body, '{ISO_DATE}', 1), '')"
 RULE_DATE_TEXTS = [
     f"nullif(regexp_extract(body, '(?is){anchors}.*?Date[^0-9]*{ISO_DATE}', 1), '')"
-    for anchors in (f"Product{SPACE}+Monograph", "Veterinary.*?Monograph", "Monograph")
+    for anchors in (f"Product{SPACE}+Monograph", f"Veter{ANY_I}nary.*?Monograph", "Monograph")
 ]
 LABELLED_DATE_TEXT = f"coalesce({', '.join(RULE_DATE_TEXTS)})"
 DOCUMENT_LINKS = r"""regexp_extract_all(body, 'href="([^"]*\.[pP][dD][fF])"', 1)"""

@@ -27,6 +27,7 @@ START = dt.datetime(2024, 12, 27, 23, 50)
 PAGE_PARTS = [
     *["Product Monograph", "PRODUCT\N{NO-BREAK SPACE}\nmonograph", "veterinary", "Monograph"],
     *["Date: ", "updated ", "DATE", "<h2>", "</h2>", "<footer>", "<FOOTER", "<p>", NOTICE, "\n"],
+    *["VETERİNARY", "Veterınary", "RÉVİSİON (A) "],
     *["RÉVISION (a) ", "12", "\N{ARABIC-INDIC DIGIT THREE}", 'href="', 'HREF="z.pdf"'],
     *['data-field="brand"> B&amp;lt;&quot; <', 'data-field="brand"> <', 'data-field="brand">C'],
     *['data-field="holder">(unknown)<', 'data-field="holder">H&gt;<', 'data-field="substance">s<'],

@@ -113,9 +113,17 @@ def test_rule_sets_are_independent_however_many_passes_they_take(spark):
 
 
 def test_case_is_ignored_beyond_ascii(spark):
-    rules = rule_table(spark, (1, "greek", 1, "ΟΔΟΣ", "10 µg", "Révision"))
-    table = responses(spark, response("1", f"İ οδοσα {'10 µg révision'.upper()} {A}"))
-    assert rows(extraction.apply_rule_sets(table, rules), "pm_update_date") == [(A,)]
+    rules = rule_table(
+        spark,
+        (1, "greek", 1, "ΟΔΟΣ", "10 µg", "Révision"),
+        (2, "turkish", 1, "Kısa Ürün Bilgisi", None, "TARİH"),
+    )
+    table = responses(
+        spark,
+        response("1", f"οδοσα {'10 µg révision'.upper()} {A}"),
+        response("2", f"KISA ÜRÜN BİLGİSİ tarih {B}"),
+    )
+    assert rows(extraction.apply_rule_sets(table, rules), "pm_update_date") == [(A,), (B,)]
 
 
 def test_the_register_takes_all_fields_from_the_newest_page_with_a_brand(spark):

@@ -82,8 +82,9 @@ def test_unused_columns_are_not_read(plan_of, name, unread):
     assert not [text for text in details(plan_of(name), "Scan") if f"{unread}:" in text]
 
 
-def test_a_sample_is_limited_before_its_shuffle(plan_of):
-    assert any("Partial" in text for text in details(plan_of("review_sample"), "WindowGroupLimit"))
+@pytest.mark.parametrize("name", ["review_sample", "approx_hot_urls"])
+def test_the_first_rows_of_a_group_are_picked_before_its_shuffle(plan_of, name):
+    assert any("Partial" in text for text in details(plan_of(name), "WindowGroupLimit"))
 
 
 @pytest.mark.parametrize(
