@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changewatch.sources.scratch import materialize
+
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 # The setting that limits what is broadcast, in bytes of rows, and its default.
@@ -30,6 +32,18 @@ def document_order(*then: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY, *then)
 
 
+def first_of_groups(members: DataFrame, member: str) -> DataFrame:
+    """Give each member the least ``first`` among those with its ``root``; null is a group of one.
+
+    Every step is stored, since Spark splits a large group over several tasks only if neither side
+    of the join comes straight from an aggregation.
+    """
+    root = F.coalesce("root", member).alias("root")
+    members = materialize(members.select(member, "first", root), "group-members")
+    firsts = materialize(members.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
+    return materialize(members.drop("first").join(firsts, "root").drop("root"), "group-labels")
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it is within the limit.
 

@@ -7,8 +7,13 @@ are reported by their checksums, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch.llm.decontamination import flag_contaminated
+from changewatch.llm.identifiers import KINDS
+from changewatch.llm.language_id import identify, train_identifier
 from changewatch.llm.language_model import score_texts, train_language_model
+from changewatch.llm.line_dedup import dedup_lines
 from changewatch.llm.packing import Packing, pack_documents, pieces_of
+from changewatch.llm.pii import find_personal_data
 from changewatch.llm.sharding import assign_shards, record_size
 from changewatch.llm.simhash import SimHash, near_duplicate_groups
 from changewatch.llm.tokens import tokenizer_file
@@ -60,6 +65,12 @@ def piece_listing(sequences: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a passage of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), SIMHASH)
@@ -81,6 +92,42 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a quarter of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(4))
+    model = train_identifier(docs.where(~F.col("held_out")))
+    predicted = docs.select("doc_id", "held_out", identify(F.col("text"), model).alias("best"))
+    return predicted.select("doc_id", "held_out", "best.*").withColumnsRenamed(
+        {"lang": "lang_pred", "confidence": "score"}
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and how many those were."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs, count_as="lines_removed")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers: counts and a digest of those known by form, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count_of(kind: str) -> Column:
+        count = F.size(F.filter(seeds, lambda span: span.kind == kind))
+        return count.cast("long").alias(f"n_{kind}")
+
+    seeds = F.filter("spans", lambda span: span.is_seed)
+    return find_personal_data(read_table(spark, data_dir, "documents")).spans.select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the 5 others with the greatest inner product in 256ths."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))

@@ -22,6 +22,7 @@ from changewatch.llm.frames import (
     attach,
     broadcast_if_small,
     document_order,
+    first_of_groups,
     keyed_texts,
 )
 from changewatch.llm.words import Words, hash_texts, lowered_words, majority_bits
@@ -115,18 +116,13 @@ def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:
     value = fingerprint(F.col("text"), method.shingle_words).alias("fingerprint")
     prints = materialize(keyed_texts(docs).select(*DOCUMENT_KEY, value), "fingerprints")
     roots = connected_components(close_pairs(prints, method)).toDF("fingerprint", "root")
-    classes = materialize(
+    shared = (
         prints.groupBy("fingerprint")
         .agg(F.min(document_order()).alias("first"), F.count("*").alias("n_rows"))
         .join(roots, "fingerprint", "left")
         .where("n_rows > 1 OR root IS NOT NULL")
-        .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")),
-        "fingerprint-classes",
     )
-    firsts = classes.groupBy("root").agg(F.min("first").alias("first"))
-    # Spark splits a large group over several tasks only if both sides of a join are stored.
-    labels = classes.drop("first").join(materialize(firsts, "group-firsts"), "root").drop("root")
-    labelled = prints.join(materialize(labels, "group-labels"), "fingerprint", "left")
+    labelled = prints.join(first_of_groups(shared, "fingerprint"), "fingerprint", "left")
     return labelled.withColumn("first", F.coalesce("first", document_order()))
 
 

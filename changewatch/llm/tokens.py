@@ -20,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 700_000
 
 _SENTENCE_END = "[.!?。！？][\"')\\]]*"
+_DIVIDER = "~"
+_WORDS_PER_CALL = 100
 _PROBE = "One,  two's\tTHREE.\n\n4 5 é ́ ΑΣ Σ\x0b!\x0c?\r\n<b> 字 "
 
 
@@ -50,7 +52,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
-        self._by_word = self._packed([_PROBE]) == [b"".join(self._packed(_PROBE.split()))]
+        one_by_one = [token for word in _PROBE.split() for token in self._ids(word)]
+        self._by_word = self._ids(_PROBE).tolist() == one_by_one
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode a column of texts; null counts as empty. The end of a line ends a sentence."""
@@ -100,11 +103,19 @@ class Encoder:
         self._remembered.update(islice(zip(new_words, new_ids), room))
         return packed
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
+    def _packed(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. One call takes many words, told apart by the ids of a divider."""
+        divider = self._ids(_DIVIDER).tobytes()
         packed = []
-        for first in range(0, len(texts), 1000):
-            encodings = self._tokenizer.encode_batch_fast(
-                texts[first : first + 1000], add_special_tokens=False
-            )
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            together = self._ids(f" {_DIVIDER} ".join(group)).tobytes()
+            parts = together.split(divider) if len(divider) == ID_TYPE.itemsize else []
+            if len(parts) != len(group) or any(len(part) % ID_TYPE.itemsize for part in parts):
+                parts = [self._ids(word).tobytes() for word in group]
+            packed += parts
         return packed
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
