@@ -8,17 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "watchlist",
-    "responses",
-    "observations",
-    "change_log",
-    "snapshot_lines",
-    "page_reviews",
-    "run_calendar",
-    "extraction_rules",
-)
-
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
@@ -28,10 +17,9 @@ def sample_folder(scale: str) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with each table of the folder as a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(statement))
 
 
