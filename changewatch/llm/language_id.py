@@ -1,6 +1,6 @@
 """Identifying the language of texts from hashed subwords.
 
-A text is the average of the embeddings of its words' byte n-grams, which are hashed into a table of
+A text is the average of the embeddings of its words' character n-grams, hashed into a table of
 fixed size. A linear layer and a softmax turn that into probabilities, as in Joulin et al., "Bag of
 Tricks for Efficient Text Classification" (2016). Both are learned by stochastic gradient descent on
 a bounded sample. A fifth of the sample is kept back to calibrate the probabilities, which sharpen
@@ -22,6 +22,7 @@ from changewatch.llm.batches import (
     as_lists,
     bytes_of,
     map_texts,
+    offsets_of,
     row_numbers,
     row_sums,
     struct_of,
@@ -82,7 +83,7 @@ def train_identifier(labelled: DataFrame, fitting: Fitting = Fitting()) -> Langu
     sample is drawn by the texts' hashes, so it does not depend on order or partitioning. Without
     any usable row the model knows no language.
     """
-    sample = _sample(labelled, fitting)
+    sample = training_sample(labelled, fitting)
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     random = np.random.default_rng(fitting.seed)
     # Embeddings start at zero, so subwords that were never seen speak for no language.
@@ -129,7 +130,8 @@ def drop_unidentified(
     return docs.where(identify(F.col("text"), model, min_confidence).accepted)
 
 
-def _sample(labelled: DataFrame, fitting: Fitting) -> pa.Table:
+def training_sample(labelled: DataFrame, fitting: Fitting) -> pa.Table:
+    """The bounded sample of whole texts that a model learns from, sorted by language."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.select("lang", F.xxhash64("text").alias("text_hash"), "text")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -151,18 +153,26 @@ def _sample(labelled: DataFrame, fitting: Fitting) -> pa.Table:
 
 
 def _subwords(words: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the byte n-grams of each word, spaces around it, as a ragged array."""
+    """The buckets of each word's character n-grams, as a ragged array.
+
+    Spaces mark a word's ends. A space alone is no subword, or it would speak for some language in
+    any script.
+    """
     space = pa.scalar(" ", words.type)
-    data, offsets = bytes_of(pc.binary_join_element_wise(space, space, words))
-    padded = np.append(data, np.zeros(LONGEST_SUBWORD, np.uint8))
-    hashes = np.ones(len(data), np.uint32)
-    buckets = np.empty((len(data), LONGEST_SUBWORD), np.int32)
+    marked = pc.binary_join_element_wise(space, space, words)
+    offsets = offsets_of(pc.utf8_length(marked).to_numpy())
+    text = bytes_of(marked)[0].tobytes().decode() + " " * LONGEST_SUBWORD
+    characters, size = np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets[-1]
+    hashes = np.ones(size, np.uint32)
+    buckets = np.empty((size, LONGEST_SUBWORD), np.int32)
     for last in range(LONGEST_SUBWORD):
-        hashes = (hashes + padded[last : last + len(data)]) * _MULTIPLIER
+        hashes = (hashes + characters[last : last + size]) * _MULTIPLIER
         buckets[:, last] = hashes >> (32 - bucket_bits)
-    room = offsets[1:][row_numbers(offsets)] - np.arange(len(data))
-    n_fitting = np.append(0, np.cumsum(np.minimum(room, LONGEST_SUBWORD)))
-    return buckets[np.arange(LONGEST_SUBWORD) < room[:, None]], n_fitting[offsets]
+    room = offsets[1:][row_numbers(offsets)] - np.arange(size)
+    is_subword = np.arange(LONGEST_SUBWORD) < room[:, None]
+    is_subword[:, 0] = is_letter = characters[:size] != ord(" ")
+    counts = np.minimum(room, LONGEST_SUBWORD) - 1 + is_letter
+    return buckets[is_subword], offsets_of(counts)[offsets]
 
 
 def _passage(words: pa.Array, bucket_bits: int, random: np.random.Generator) -> np.ndarray:

@@ -8,7 +8,7 @@ must move. All work on records is done by built-in functions; only one row per s
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def assign_shards(
     stored = load_map(spark, map_folder)
     slot_map = rebalance(stored, slot_bytes, n_shards, tolerance)
     if slot_map != stored:
-        save_map(spark, map_folder, slot_map)
+        slot_map = save_map(spark, map_folder, slot_map)
 
     # A shard is its slots in order, so only the rows of one slot need to meet in a task.
     first_position = F.get(long_array(_first_positions(slot_map, slot_rows)), slot)
@@ -121,21 +121,26 @@ def rebalance(
     return SlotMap(previous.version + 1 if previous else 1, n_shards, tuple(owners))
 
 
-def save_map(spark: SparkSession, folder: str, slot_map: SlotMap) -> None:
-    """Store a map as the Parquet table ``version=N``. Fails if that version exists."""
+def save_map(spark: SparkSession, folder: str, slot_map: SlotMap) -> SlotMap:
+    """Store a map as the Parquet table ``version=N``, and return it with that number.
+
+    The number of a write that was cut short is not used again.
+    """
+    version = max(_versions(spark, folder), default=0) + 1
     entries = F.posexplode(long_array(slot_map.shard_of_slot)).alias("virtual_slot", "shard")
     table = spark.range(1, numPartitions=1).select(entries)
     table = table.withColumn("n_shards", F.lit(slot_map.n_shards))
-    table.write.parquet(f"{folder}/version={slot_map.version}")
+    table.write.parquet(f"{folder}/version={version}")
+    return replace(slot_map, version=version)
 
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
     """The given version of a stored map, or the newest finished one; None if there is none."""
     if version is None:
         finished = [
-            int(name.removeprefix("version="))
-            for name in files.list_names(spark, folder)
-            if name.startswith("version=") and files.exists(spark, f"{folder}/{name}/_SUCCESS")
+            number
+            for number in _versions(spark, folder)
+            if files.exists(spark, f"{folder}/version={number}/_SUCCESS")
         ]
         if not finished:
             return None
@@ -144,6 +149,11 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
     return SlotMap(version, entries[0].n_shards, tuple(entry.shard for entry in entries))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = (name.partition("=") for name in files.list_names(spark, folder))
+    return [int(number) for prefix, _, number in names if prefix == "version"]
+
+
 def _measure(
     rows: DataFrame, slot: Column, size: Column, n_slots: int
 ) -> tuple[list[int], list[int]]:
