@@ -186,7 +186,8 @@ def _class_totals(word_counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The tokens and the different words that begin like each class."""
     word_class = F.pmod(F.xxhash64(F.substring("word", 1, CLASS_LETTERS)), F.lit(N_CLASSES))
     totals = np.zeros((2, N_CLASSES), np.int64)
-    for number, *sums in word_counts.groupBy(word_class).agg(F.sum("count"), F.count("*")).collect():
+    by_class = word_counts.groupBy(word_class).agg(F.sum("count"), F.count("*"))
+    for number, *sums in by_class.collect():
         totals[:, number] = sums
     return totals[0], totals[1]
 

@@ -62,7 +62,7 @@ def test_any_roles_and_texts_are_read_back(spark, template):
         [(generator.choice(["user", "assistant", noise()]), noise()) for _ in range(1 + n % 11)]
         for n in range(200)
     ]
-    records = [(n, at, *turn) for n, said in enumerate(conversations) for at, turn in enumerate(said)]
+    records = [(n, at, *turn) for n in range(200) for at, turn in enumerate(conversations[n])]
     generator.shuffle(records)
     parts = format_conversations(turns(spark, records), template, turns_per_part=4)
     assert audited(parts, template) == [digests(*each) for each in enumerate(conversations)]
@@ -81,7 +81,9 @@ def test_the_first_problem_is_found_across_parts(spark, turns_per_part):
         "u?": "unexpected role '' in state asked",
     }
     records = [
-        (n, 2 * at - 3, ROLES[letter], "") for n, order in enumerate(problems) for at, letter in enumerate(order)
+        (n, 2 * at - 3, ROLES[letter], "")
+        for n, order in enumerate(problems)
+        for at, letter in enumerate(order)
     ]
     verdicts = validate_conversations(turns(spark, records), turns_per_part=turns_per_part)
     assert rows(verdicts) == list(enumerate(problems.values()))
@@ -98,7 +100,8 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
 def test_odd_rows_all_stay(spark):
     long_text = prose(1, 100_000)
     records = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "assistant", "twice")] * 2]
-    records += [(1, 1, "assistant", "tied"), (None, 0, "user", ""), (None, 1, "assistant", long_text)]
+    records += [(1, 1, "assistant", "tied"), (None, 0, "user", "")]
+    records += [(None, 1, "assistant", long_text)]
     answers = [("assistant", text) for text in ("tied", "twice", "twice")]
     assert audited(format_conversations(turns(spark, records))) == [
         digests(None, [("user", ""), ("assistant", long_text)]),

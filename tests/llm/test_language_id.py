@@ -39,7 +39,8 @@ def test_held_out_sample_texts_are_identified(spark):
 def test_confidence_in_single_words_matches_how_often_they_are_right(spark):
     docs = queries.read_table(spark, sample_folder("sf0.01"), "documents")
     model = train_identifier(docs.where("doc_id % 2 = 0"), Fitting(max_steps=4000))
-    words = docs.where("doc_id % 2 = 1").selectExpr("lang", "explode(slice(split(text, ' '), 20, 9))")
+    unseen = docs.where("doc_id % 2 = 1")
+    words = unseen.selectExpr("lang", "explode(slice(split(text, ' '), 20, 9))")
     found = words.select("lang", identify(F.col("col"), model).alias("best"))
     table = found.selectExpr("lang = best.lang AS right", "best.*").toPandas()
     for _, part in table.groupby("accepted"):

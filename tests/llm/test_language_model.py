@@ -21,8 +21,8 @@ RAGGED = np.concatenate(SEQUENCES), offsets_of(list(map(len, SEQUENCES)))
 @pytest.fixture
 def model():
     random = np.random.default_rng(0)
-    rows_of = lambda count, width: random.dirichlet(np.ones(width), count)
-    return hmm.Tables(rows_of(1, 3)[0], rows_of(3, 3), rows_of(3, 4).T)
+    initial, *transition = random.dirichlet(np.ones(3), 4)
+    return hmm.Tables(initial, np.array(transition), random.dirichlet(np.ones(4), 3).T)
 
 
 def paths(model, sequence):
@@ -68,7 +68,8 @@ def test_the_sample_has_exact_counts_and_beats_them_on_held_out_texts(spark):
         expected = np.log10((np.array(own) + 1) / (total + len(counts) + 1)).sum()
         assert row.base_score == pytest.approx(expected, rel=1e-10)
     unseen = [row for row in scores if row.held_out]
-    assert sum(row.score - row.base_score for row in unseen) > 0.25 * sum(r.n_tokens for r in unseen)
+    gain = sum(row.score - row.base_score for row in unseen)
+    assert gain > 0.25 * sum(row.n_tokens for row in unseen)
 
 
 def test_scores_depend_neither_on_the_lexicon_nor_on_partitioning(spark, as_if_large):

@@ -49,7 +49,8 @@ def mistyped(line, generator, n_typos):
 
 
 def test_case_and_punctuation_do_not_hide_a_repeat(spark):
-    docs = documents(spark, [(2, "ALL rights  reserved!\n\nown\n---\nown"), (1, "All rights reserved.\n---")])
+    texts = {2: "ALL rights  reserved!\n\nown\n---\nown", 1: "All rights reserved.\n---"}
+    docs = documents(spark, texts.items())
     assert rows(dedup_lines(docs, count_as="n"), "doc_id", "text", "n") == [
         (1, "All rights reserved.\n---", 0),
         (2, "\nown\n---", 2),
@@ -65,6 +66,12 @@ def test_most_lines_with_a_typo_share_a_block_and_unrelated_ones_none():
     assert not any(blocks[a] & blocks[b] for a, b in combinations(lines, 2))
 
 
+def test_a_counter_leaves_the_fingerprint_alone_but_a_row_of_figures_does_not():
+    lines = [f"Posted by the editors on day {day}" for day in (17, 23)] + ["10 20 30", "47 58 69"]
+    first, second, figures, other_figures = blocks_of(lines, LineRule()).values()
+    assert first == second and figures.isdisjoint(other_figures)
+
+
 @pytest.mark.parametrize("max_outsiders", [0, 1000])
 def test_groups_match_comparing_all_pairs(spark, without_broadcasts, monkeypatch, max_outsiders):
     monkeypatch.setattr(line_dedup, "MAX_OUTSIDERS", max_outsiders)
@@ -86,7 +93,7 @@ def test_many_variants_of_a_line_take_few_comparisons(spark, monkeypatch):
         return similar(pairs, *arguments)
 
     monkeypatch.setattr(line_dedup, "_similar", counting)
-    docs = documents(spark, [(n, f"{prose(0, 300)} {n}") for n in range(1500)])
+    docs = documents(spark, [(n, f"{prose(0, 300)} {n} {prose(n, 1)}") for n in range(1500)])
     assert dedup_lines(docs).where("text != ''").count() < 15
     assert sum(compared) < 20 * 1500
 

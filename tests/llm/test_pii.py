@@ -53,7 +53,8 @@ def discovered(spark, texts, settings=Bootstrapping()):
 
 def test_seeds_are_those_of_the_plain_expressions():
     generator, kinds = random.Random(0), Counter()
-    bits = [*"a_@@..- \n+(é😀٣0", "b.c", "255.", "256", "1.2.", "+1 202", "5550100", "4111111111111111"]
+    bits = [*"a_@@..- \n+(é😀٣0", "b.c", "255.", "256", "1.2."]
+    bits += ["+1 202", "5550100", "4111111111111111"]
     for _ in range(20_000):
         text = "".join(generator.choices(bits, k=generator.randrange(16)))
         expected = plain_spans(text)
@@ -97,9 +98,8 @@ def test_the_sample_has_the_spans_of_the_plain_expressions(spark):
 def test_odd_rows_give_a_row_each(spark):
     records = [(doc_id, text and f"{text} 1.2.3.4@example.org") for doc_id, text in odd_records()]
     found = find_personal_data(documents(spark, records)).spans.collect()
-    assert Counter((row.doc_id, *[(s.kind, s.start, s.end) for s in row.spans]) for row in found) == (
-        Counter((doc_id, *plain_spans(text or "")) for doc_id, text in records)
-    )
+    spans = Counter((row.doc_id, *[(s.kind, s.start, s.end) for s in row.spans]) for row in found)
+    assert spans == Counter((doc_id, *plain_spans(text or "")) for doc_id, text in records)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -27,7 +27,7 @@ def test_the_sample_is_spread_evenly_without_python(spark):
     folder = sample_folder("sf0.01")
     shards = queries.document_shards(spark, folder)
     texts = rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
-    expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts]
+    expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts]
     assert rows(shards, "doc_id", "size", "text_crc32") == expected
     assert_gapless(rows(shards, "shard", "slot"))
     sizes = dict(rows(shards.groupBy("shard").sum("size")))
@@ -73,8 +73,9 @@ def test_a_version_left_unfinished_is_passed_over(spark, tmp_path):
 
 @pytest.mark.parametrize(("n_shards", "most_moved"), [(10, 0.09), (11, 0.15), (7, 0.35)])
 def test_rebalancing_evens_out_and_moves_little(n_shards, most_moved):
-    first = rebalance(None, [100 + slot % 50 for slot in range(2000)], 10, 0.02)
-    grown = [(100 + slot % 50) * (1 + (shard == 0)) for slot, shard in enumerate(first.shard_of_slot)]
+    sizes = [100 + slot % 50 for slot in range(2000)]
+    first = rebalance(None, sizes, 10, 0.02)
+    grown = [size if shard else 2 * size for size, shard in zip(sizes, first.shard_of_slot)]
     second = rebalance(first, grown, n_shards, 0.02)
     assert max(loads(second, grown).values()) < 1.02 * sum(grown) / n_shards
     pairs = zip(grown, first.shard_of_slot, second.shard_of_slot)

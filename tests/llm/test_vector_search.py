@@ -50,7 +50,8 @@ def test_bounds_rule_out_most_candidates_and_none_of_the_best():
 
 def test_odd_vectors(spark):
     unusable = [(None, [9.0]), (5, None), (6, [None, 9.0]), (7, [math.nan]), (8, [math.inf])]
-    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.5]), (2, [7.0]), (3, []), (4, [1.0, 1.0, 5.0])]
+    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.5]), (2, [7.0])]
+    usable += [(3, []), (4, [1.0, 1.0, 5.0])]
     table = vectors(spark, unusable + usable, "float")
     asked = table.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)")
     found = top_k_inner_products(asked, table, k=5, candidates_per_block=2)
