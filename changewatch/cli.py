@@ -14,10 +14,8 @@ from pyspark.sql.types import StructType
 
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
-from changewatch.operators.checks import is_late
-from changewatch.operators.history import last_known
 from changewatch.operators.runs import in_runs
-from changewatch.plans import alerting, history, ingest, monitor
+from changewatch.plans import alerting, current, history, ingest, monitor
 from changewatch.queries.catalog import all_queries
 from changewatch.session import build_session
 from changewatch.sources.formats import format_of, writer
@@ -47,8 +45,8 @@ def _close(result: monitor.RunResult, alert: bool) -> None:
         )
     if any(run.errors for run in summaries):
         _preview("network errors:", result.errors.orderBy("run_seq", "drug_code"))
-    for commit in result.store.snapshot.commits():
-        print(f"snapshot: {commit.folder}")
+    if result.store.snapshot.exists():
+        print(f"snapshot: {result.store.snapshot.address}")
     if alert:
         print(f"{alerting.alert_on_backlog(result.store).count()} alerts")
 
@@ -59,12 +57,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     # A mistyped number would publish a snapshot of failures that outranks all real runs.
     if in_runs(read_responses(spark, args.responses), [run]).isEmpty():
         raise ValueError(f"{args.responses} holds no response of run {run.run_seq}")
-    _close(monitor.run_monitor(spark, _inputs(args), args.store, run, args.rules), args.alert)
+    result = monitor.run_monitor(spark, _inputs(args), args.store, run, args.rules, args.export)
+    _close(result, args.alert)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply all captured runs that the store has not finished."""
-    result = monitor.catch_up(spark, _inputs(args), args.calendar, args.store, args.rules)
+    result = monitor.catch_up(
+        spark, _inputs(args), args.calendar, args.store, args.rules, export=args.export
+    )
     _close(result, args.alert)
 
 
@@ -86,10 +87,10 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the whole history as CSV and print its folder."""
+    """Publish the whole history as CSV and print its address."""
     store = Store(spark, args.store)
     history.export_history(store)
-    print(store.history_export.commits()[0].folder)
+    print(store.history_export.address)
 
 
 def _compact_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,18 +105,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Correct the history for the late ones among all observations since the imported log."""
+    """Correct the history for whatever it lacks of all observations since the imported log."""
     feed = read_table(spark, args.input, schemas.OBSERVATIONS, args.format)
-    corrections = history.repair_history(Store(spark, args.store), feed, feed.where(is_late()))
-    _preview("corrections:", corrections)
+    _preview("corrections:", history.repair_history(Store(spark, args.store), feed))
 
 
 def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge runs of observations into the table of one current row per code."""
-    store = Store(spark, args.store)
     observations = read_table(spark, args.input, schemas.OBSERVATIONS, args.format)
-    history.start_current_state(store, store.imported_history.read())
-    history.merge_current_state(store, observations)
+    skipped = current.merge_current_state(Store(spark, args.store), observations)
+    if n_skipped := skipped.count():
+        _preview(f"{n_skipped} checks skipped, as their run or a later one is merged:", skipped)
 
 
 def _import_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,8 +143,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job == "observations":
         query = runs.follow_observations(store, arriving(schemas.OBSERVATIONS), rules, interval)
     elif args.job == "changes":
-        known = last_known(store.imported_history.read())
-        query = keyed_changes.follow_changes(store, arriving(schemas.OBSERVATIONS), known, interval)
+        checks = arriving(schemas.OBSERVATIONS)
+        query = keyed_changes.follow_changes(store, checks, interval=interval)
     elif args.job == "outcomes":
         query = fetches.follow_outcomes(store, arriving(schemas.RESPONSES), rules, interval)
     elif args.job == "health":
@@ -189,6 +189,7 @@ _OPTIONS = {
     "--run-seq": {"required": True, "type": int, "help": "the run's number"},
     "--run-date": {"type": dt.date.fromisoformat, "help": "as YYYY-MM-DD; today if left out"},
     "--alert": {"action": "store_true", "help": "also put the changes into the outbox"},
+    "--export": {"action": "store_true", "help": "also publish the whole history as CSV"},
     "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "a JSON file of rules"},
     "--input": {"required": True, "help": "the file or folder to read"},
     "--format": {"choices": ["csv", "json", "parquet"], "help": "if the suffix does not say"},
@@ -202,8 +203,8 @@ _OPTIONS = {
 _RUN_INPUTS = "--store --watchlist --code-column --responses --change-log --rules"
 
 _COMMANDS = {
-    "run": (_run, f"{_RUN_INPUTS} --run-seq --run-date --alert"),
-    "catch-up": (_catch_up, f"{_RUN_INPUTS} --calendar --alert"),
+    "run": (_run, f"{_RUN_INPUTS} --run-seq --run-date --alert --export"),
+    "catch-up": (_catch_up, f"{_RUN_INPUTS} --calendar --alert --export"),
     "alert": (_alert, "--store"),
     "ingest": (_ingest, "--store --input --format --rules"),
     "import-history": (_import_history, "--store --input --format"),

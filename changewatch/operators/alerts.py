@@ -42,7 +42,7 @@ def with_direct_links(changes: DataFrame) -> DataFrame:
 
 
 def _table_row() -> Column:
-    url = escape_html(F.col("dpd_url"))
+    url = escape_html(F.col("link"))
     cells = [
         escape_html(F.col("drug_code")),
         F.col("pm_update_date").cast("string"),
@@ -52,24 +52,44 @@ def _table_row() -> Column:
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *filled), F.lit("</td></tr>"))
 
 
-def render_digests(alerts: DataFrame, size: int = ALERTS_PER_DIGEST) -> DataFrame:
-    """Cut each run's alerts, in order of code, into HTML tables of at most ``size`` rows.
+def not_yet_announced(alerts: DataFrame, announced: DataFrame) -> DataFrame:
+    """The alerts, of which there is one per run and code, that would be news.
 
-    A run without alerts has no digest. A first run flags every code, so a run's alerts are
-    numbered across tasks, and the only group ever collected is one digest.
+    Late rows can move a change to an earlier run. So an alert is known if its code and date were
+    announced for its own run, or for a later one before the code's next alert.
     """
-    digest_no = F.floor((F.col("row_no") - 1) / size).cast("int") + 1
-    table_rows = F.sort_array(F.collect_list(F.struct("row_no", _table_row().alias("html"))))
+    next_run = F.lead("run_seq").over(Window.partitionBy("drug_code").orderBy("run_seq"))
+    told = announced.select("run_seq", "drug_code", "pm_update_date").toDF("run", "code", "date")
+    is_same = [
+        F.col("drug_code") == F.col("code"),
+        F.col("pm_update_date").eqNullSafe(F.col("date")),
+        F.col("run") >= F.col("run_seq"),
+        F.isnull("next_run") | (F.col("run") < F.col("next_run")),
+    ]
+    return alerts.withColumn("next_run", next_run).join(told, is_same, "left_anti").drop("next_run")
+
+
+def with_digest_numbers(
+    alerts: DataFrame, after: Column | int = 0, size: int = ALERTS_PER_DIGEST
+) -> DataFrame:
+    """Cut each run's alerts, in order of code, into digests that are numbered on from ``after``.
+
+    A first run flags every code, so a run's alerts are numbered across tasks.
+    """
+    digest_no = F.floor((F.col("row_no") - 1) / size).cast("int") + 1 + after
+    numbered = number_rows(alerts, ["run_seq"], ["drug_code"])
+    return numbered.select(*alerts.columns, digest_no.alias("digest_no"))
+
+
+def render_digests(alerts: DataFrame) -> DataFrame:
+    """One HTML table of code, date and ``link`` per run and ``digest_no``, in order of code."""
+    table_rows = F.sort_array(F.collect_list(F.struct("drug_code", _table_row().alias("html"))))
     html = F.concat(F.lit(TABLE_START), F.array_join(table_rows["html"], ""), F.lit(TABLE_END))
-    return (
-        number_rows(alerts, ["run_seq"], ["drug_code"])
-        .groupBy("run_seq", digest_no.alias("digest_no"))
-        .agg(
-            F.count("*").alias("n_alerts"),
-            F.min("drug_code").alias("first_code"),
-            F.max("drug_code").alias("last_code"),
-            html.alias("html"),
-        )
+    return alerts.groupBy("run_seq", "digest_no").agg(
+        F.count("*").alias("n_alerts"),
+        F.min("drug_code").alias("first_code"),
+        F.max("drug_code").alias("last_code"),
+        html.alias("html"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,15 @@ def with_previous(checks: DataFrame, previous: DataFrame) -> DataFrame:
     return checks.join(previous.select("drug_code", "pm_update_date_old"), "drug_code", "left")
 
 
-def flag_changes(checks: DataFrame, previous: DataFrame) -> DataFrame:
+def flag_changes(checks: DataFrame, previous: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     """Add ``pm_update_date_old`` and ``has_changed`` to the checks of one run or of many.
 
     The result is what applying the runs one after another would give: a check is compared with
     the code's last dated check, or with its ``pm_update_date_old`` in ``previous`` if it has had
-    none. So a failed check erases nothing.
+    none. So a failed check erases nothing. Checks that differ in ``apart_by`` don't see each other.
     """
     earlier = (
-        Window.partitionBy("drug_code")
+        Window.partitionBy("drug_code", *apart_by)
         .orderBy("run_seq")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -37,13 +39,13 @@ def flag_changes(checks: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_of_run(observations: DataFrame, previous: DataFrame, run: Column | int) -> DataFrame:
-    """One run's rows of :func:`flag_changes`. Of the runs before it, only the dates are read."""
-    is_this_run = F.col("run_seq") == run
-    earlier = dedupe_observations(observations.where(F.col("run_seq") < run), columns=())
-    checks = dedupe_observations(observations.where(is_this_run))
+def snapshots_since(observations: DataFrame, previous: DataFrame, run: Column | int) -> DataFrame:
+    """The rows of :func:`flag_changes` from one run on. Of earlier runs, only dates are read."""
+    is_wanted = F.col("run_seq") >= run
+    earlier = dedupe_observations(observations.where(~is_wanted), columns=())
+    checks = dedupe_observations(observations.where(is_wanted))
     flagged = flag_changes(checks.unionByName(earlier, allowMissingColumns=True), previous)
-    return flagged.where(is_this_run)
+    return flagged.where(is_wanted)
 
 
 def changed_rows(snapshots: DataFrame) -> DataFrame:
@@ -51,9 +53,12 @@ def changed_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("has_changed") == 1)
 
 
-def detect_changes(checks: DataFrame, previous: DataFrame) -> DataFrame:
+def detect_changes(
+    checks: DataFrame, previous: DataFrame, apart_by: Sequence[str] = ()
+) -> DataFrame:
     """Only the flagged rows of :func:`flag_changes`. Undated checks are not even shuffled."""
-    return changed_rows(flag_changes(checks.where(F.col("pm_update_date").isNotNull()), previous))
+    dated = checks.where(F.col("pm_update_date").isNotNull())
+    return changed_rows(flag_changes(dated, previous, apart_by))
 
 
 def history_delta(snapshots: DataFrame) -> DataFrame:
@@ -94,9 +99,11 @@ def classify_changes(changes: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def history_corrections(stored: DataFrame, correct: DataFrame) -> DataFrame:
+def history_corrections(
+    stored: DataFrame, correct: DataFrame, apart_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows to insert, update or delete so that ``stored`` has the changes of ``correct``."""
-    keys = ["run_seq", "drug_code"]
+    keys = [*apart_by, "run_seq", "drug_code"]
     before, after = F.col("date_before"), F.col("date_after")
     action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
@@ -130,7 +137,7 @@ def merge_into_state(state: DataFrame, checks: DataFrame) -> DataFrame:
 
     Each row remembers its last run, and checks up to that run are skipped, so merging a run twice
     changes nothing. The stored row goes in front of its code's checks; both inputs are thus read
-    and shuffled once.
+    and shuffled once. ``changes`` lists the history rows, without the code, that the checks add.
     """
     arriving = checks.select(
         "drug_code",
@@ -139,8 +146,10 @@ def merge_into_state(state: DataFrame, checks: DataFrame) -> DataFrame:
         F.col("fetch_status").alias("last_status"),
         F.col("checked_on").alias("last_checked_on"),
         F.col("run_seq").alias("last_run_seq"),
+        "dpd_url",
     )
-    rows = state.unionByName(arriving, allowMissingColumns=True)
+    stored = state.select(*schemas.CURRENT_STATE.names)
+    rows = stored.unionByName(arriving, allowMissingColumns=True)
 
     is_check, run, date = F.isnull("n_changes"), F.col("last_run_seq"), F.col("pm_update_date")
     place = F.struct(is_check.alias("is_check"), run)
@@ -156,6 +165,7 @@ def merge_into_state(state: DataFrame, checks: DataFrame) -> DataFrame:
         .withColumn("flag", change_flag(date, F.last(date, ignorenulls=True).over(earlier)))
     )
     sets_date = F.when(~is_check | (F.col("flag") == 1), F.col("place"))
+    change = F.struct(date, "detected_on", "dpd_url", run.alias("run_seq"))
     return flagged.groupBy("drug_code").agg(
         F.max_by(date, sets_date).alias("pm_update_date"),
         F.max_by("detected_on", sets_date).alias("detected_on"),
@@ -163,4 +173,5 @@ def merge_into_state(state: DataFrame, checks: DataFrame) -> DataFrame:
         F.max_by("last_checked_on", "place").alias("last_checked_on"),
         F.sum(F.coalesce("n_changes", "flag")).alias("n_changes"),
         F.max(run).alias("last_run_seq"),
+        F.collect_list(F.when(is_check & (F.col("flag") == 1), change)).alias("changes"),
     )

@@ -13,7 +13,7 @@ from changewatch.config import DEFAULT_RULES, Rules, Run
 from changewatch.functions.codes import page_url
 from changewatch.functions.statuses import FAILED, is_planned_attempt, is_retryable, pause_seconds
 from changewatch.operators.outcomes import resolve_attempts
-from changewatch.operators.runs import each_run, in_runs
+from changewatch.operators.runs import date_of_run, each_run, in_runs
 from changewatch.operators.watchlist import clean_codes, watched_codes, with_page_code
 
 # Among observations with the winning date, the least in these columns is kept.
@@ -64,6 +64,24 @@ def check_pages(
     return as_checks(attach_outcomes(watchlist, outcomes, runs), rules, details)
 
 
+def requested_checks(
+    watchlist: DataFrame,
+    responses: DataFrame,
+    runs: Sequence[Run],
+    rules: Rules = DEFAULT_RULES,
+    **details: Column,
+) -> DataFrame:
+    """The checks of :func:`check_pages` whose page was requested, with their ``response_id``.
+
+    Only these can bring a change, and finding them does not multiply the watchlist by the runs.
+    """
+    requested = with_page_code(in_runs(responses, runs), rules)
+    outcomes = resolve_attempts(requested, rules, ["drug_code", "run_seq"], **details)
+    watched = outcomes.join(watched_codes(watchlist), "drug_code", "left_semi")
+    stamped = watched.withColumn("checked_on", date_of_run(runs))
+    return as_checks(stamped, rules, ["response_id", *details])
+
+
 def pending_requests(
     watchlist: DataFrame, responses: DataFrame, runs: Sequence[Run], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -64,6 +64,15 @@ def resolve_attempts(
     )
 
 
+def merge_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome per run and URL, from those that several portions of its attempts gave."""
+    keys, order = ["run_seq", "dpd_url"], ["attempt", "response_id"]
+    others = [name for name in outcomes.columns if name not in keys + order]
+    candidate = F.struct(F.isnull("attempt").alias("undecided"), *order, *others)
+    best = outcomes.groupBy(keys).agg(F.min(candidate).alias("best"))
+    return best.select(*keys, "best.*").select(outcomes.columns)
+
+
 def newest_outcomes(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each URL's outcome in the newest run that requested it.
 

@@ -44,3 +44,9 @@ def each_run(runs: Sequence[Run]) -> Column:
     """A generator that stamps a row once per run, with ``run_seq`` and ``checked_on``."""
     stamps = [F.struct(F.lit(run.run_seq), date_literal(run.run_date)) for run in runs]
     return F.inline(F.array(*stamps).cast("array<struct<run_seq: bigint, checked_on: date>>"))
+
+
+def date_of_run(runs: Sequence[Run]) -> Column:
+    """The date of a row's run, which must be one of ``runs``."""
+    pairs = [value for run in runs for value in (F.lit(run.run_seq), date_literal(run.run_date))]
+    return F.create_map(*pairs).cast("map<bigint, date>")[F.col("run_seq")]

@@ -13,6 +13,23 @@ ROWS_PER_SHARD = 500_000
 # a ten-thousandth of the rows, and is joined in one piece.
 MAX_SPREAD_KEYS = 10_000
 
+# The size of the filter of with_filter_hit: at most a million rows of 64 bits are broadcast.
+FILTER_BITS = 2**26
+
+
+def with_filter_hit(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is in the one-column table ``keys``.
+
+    The rows are not shuffled. The keys are hashed into a bitmap of fixed size, so some other rows
+    are flagged too: under 2% with a million keys.
+    """
+    bit = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_BITS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    bitmap = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    is_hit = F.coalesce(F.col("filter_bits").bitwiseAND(mask) != 0, F.lit(False))
+    probed = rows.withColumn("filter_word", word).join(F.broadcast(bitmap), "filter_word", "left")
+    return probed.select(*rows.columns, is_hit.alias(name))
+
 
 def join_spread(
     many: DataFrame,

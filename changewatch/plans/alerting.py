@@ -1,13 +1,25 @@
-"""From published changes to HTML messages in the outbox. Sending them is a mail relay's job."""
+"""From changes to HTML messages in the outbox. Sending them is a mail relay's job.
 
-from collections.abc import Iterable
+Every way of alerting ends in :func:`announce`, and so shares one record of what was announced.
+Messages are only ever added to the outbox, each under a new pair of run and number.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
-from changewatch.operators.alerts import alert_rows, published_alerts, render_digests
+from changewatch.operators.alerts import (
+    ALERTS_PER_DIGEST,
+    alert_rows,
+    not_yet_announced,
+    published_alerts,
+    render_digests,
+    with_digest_numbers,
+)
 from changewatch.operators.runs import run_numbers
 from changewatch.plans.concurrency import together
 from changewatch.plans.ingest import quarantine_lines
@@ -16,32 +28,51 @@ from changewatch.sources.inputs import read_snapshot
 from changewatch.sources.store import Store
 
 
-def post_digests(store: Store, alerts: DataFrame, runs: Iterable[int]) -> None:
-    """Put the runs' digests in the outbox, in place of any that an earlier attempt left."""
-    store.digests.write_runs(render_digests(alerts), runs)
+def announce(store: Store, alerts: DataFrame, delivery_no: int | None = None) -> DataFrame:
+    """Put the alerts that were not announced before into new messages, and return those alerts.
+
+    A message links to the monograph's file if the run found one, or else to the product page. The
+    record is written first, with ``delivery_no`` as a label, and messages are made from it. So
+    after a stop between the two, the next call adds exactly the missing messages.
+    """
+    recorded = store.alerts.note()
+    new = not_yet_announced(alerts, store.alerts.read())
+    linked = new.join(store.document_links.read(), ["run_seq", "drug_code"], "left").select(
+        *schemas.ALERTS.names,
+        F.coalesce("document_link", "dpd_url").alias("link"),
+        F.lit(delivery_no).cast("int").alias("delivery_no"),
+    )
+    numbered = with_digest_numbers(linked, after=_last_digest(recorded))
+    last_digests = recorded | {
+        str(run): recorded.get(str(run), 0) + math.ceil(n_alerts / ALERTS_PER_DIGEST)
+        for run, n_alerts in numbered.groupBy("run_seq").count().collect()
+    }
+    if last_digests != recorded:
+        store.alerts.add(numbered, note=last_digests)
+
+    posted = store.digests.note()
+    if runs := [int(run) for run, last in last_digests.items() if last > posted.get(run, 0)]:
+        unposted = store.alerts.read(runs).where(F.col("digest_no") > _last_digest(posted))
+        store.digests.add(render_digests(unposted), runs, last_digests)
+    return numbered
 
 
 def alert_from_snapshot(store: Store, snapshot_path: str, run_seq: int) -> DataFrame:
-    """Alert on the flagged rows of a run's published CSV files, and return the alerts."""
+    """Alert on the flagged rows of a run's published CSV files, and return all those alerts."""
     snapshot = read_snapshot(store.spark, snapshot_path)
     alerts = alert_rows(snapshot.withColumn("run_seq", F.lit(run_seq).cast("bigint")))
-    post_digests(store, alerts, [run_seq])
+    announce(store, alerts)
     return alerts
 
 
-def alert_on_backlog(store: Store) -> DataFrame:
+def alert_on_backlog(store: Store, delivery_no: int | None = None) -> DataFrame:
     """Announce, and return, the changes in the history that have not been announced yet.
 
     The snapshot shows only the newest run, so this is the way to alert after a catch-up, a stream
-    or a repair. A run with such a change gets all its digests anew, and no other run is touched.
+    or a repair.
     """
-    key = ["run_seq", "drug_code", "pm_update_date"]
     changes = store.applied_history.read().select(*schemas.ALERTS.names)
-    unannounced = changes.join(store.alerts.read(), key, "left_anti")
-    if runs := run_numbers(unannounced):
-        post_digests(store, changes.where(F.col("run_seq").isin(runs)), runs)
-        store.alerts.add_new(unannounced, key, runs)
-    return unannounced
+    return announce(store, changes, delivery_no)
 
 
 def alert_from_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -50,9 +81,7 @@ def alert_from_lines(store: Store, lines: DataFrame) -> DataFrame:
     newest = lines.where(F.col("run_seq").isin(runs))
     alerts = published_alerts(newest)
     together(
-        store.spark,
-        lambda: quarantine_lines(store, newest, runs),
-        lambda: post_digests(store, alerts, runs),
+        store.spark, lambda: quarantine_lines(store, newest, runs), lambda: announce(store, alerts)
     )
     return alerts
 
@@ -62,5 +91,10 @@ def monitor_and_alert(
 ) -> DataFrame:
     """Carry out a run, then alert from nothing but the files that it published."""
     store = run_monitor(spark, inputs, store_path, run, rules).store
-    (published,) = store.snapshot.commits()
-    return alert_from_snapshot(store, published.folder, max(published.runs))
+    return alert_from_snapshot(store, store.snapshot.address, max(store.snapshot.runs()))
+
+
+def _last_digest(by_run: dict[str, int]) -> Column:
+    """The number of the last digest of a row's run, from a table's note; 0 if it has none."""
+    numbers = F.from_json(F.lit(json.dumps(by_run)), "map<string, int>")
+    return F.coalesce(F.try_element_at(numbers, F.col("run_seq").cast("string")), F.lit(0))

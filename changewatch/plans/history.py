@@ -16,6 +16,7 @@ from changewatch.operators.history import (
 from changewatch.operators.runs import run_numbers
 from changewatch.operators.watchlist import clean_codes
 from changewatch.plans.concurrency import together
+from changewatch.plans.current import history_note
 from changewatch.sources.inputs import read_change_log
 from changewatch.sources.scratch import materialize
 from changewatch.sources.store import Store
@@ -35,6 +36,7 @@ def import_history(store: Store, log_path: str, file_format: str | None = None)
     """Take over a change log from files, set its rows without a code aside, and return the rest.
 
     An import takes the place of the one before, so importing the same files again adds nothing.
+    CSV files with broken rows are refused before anything is written.
     """
     log = read_change_log(store.spark, log_path, file_format)
     together(
@@ -46,8 +48,15 @@ def import_history(store: Store, log_path: str, file_format: str | None = None)
 
 
 def export_history(store: Store) -> DataFrame:
-    """Publish the whole history as CSV, without run numbers, and return it as read back."""
-    store.history_export.replace(read_history(store).drop("run_seq"))
+    """Publish the whole history as CSV, without run numbers, and return it as read back.
+
+    If the last export is still up to date, it is not written again.
+    """
+    state = history_note(store, sorted(store.applied_history.runs()))
+    if store.history_export.note() == state:
+        store.history_export.point_to_newest()
+    else:
+        store.history_export.replace(read_history(store).drop("run_seq"), note=state)
     return store.history_export.read()
 
 
@@ -58,7 +67,7 @@ def compact_history(store: Store) -> DataFrame:
     """
     applied = store.applied_history
     store.imported_history.replace(compact(store.imported_history.read()))
-    applied.write_runs(applied.read(), applied.settled(applied.runs()))
+    applied.write_runs(applied.read(), applied.settled(applied.runs()), applied.input_sizes())
     return read_history(store)
 
 
@@ -73,13 +82,15 @@ def backfill_history(store: Store, observations: DataFrame) -> None:
     store.applied_history.write_runs(delta, run_numbers(observations))
 
 
-def repair_history(store: Store, observations: DataFrame, late: DataFrame) -> DataFrame:
+def repair_history(
+    store: Store, observations: DataFrame, late: DataFrame | None = None
+) -> DataFrame:
     """Correct a backfilled history for observations that came late, and return the corrections.
 
-    ``observations`` is the whole feed, the ``late`` rows included. Only codes with a late row are
-    replayed, and runs are written from the first corrected one on. Repairing again does nothing.
+    ``observations`` is the whole feed. If it is known which of them are ``late``, only their codes
+    are replayed. Runs are written from the first corrected one on. Repairing again does nothing.
     """
-    affected = clean_codes(late.select("drug_code")).distinct()
+    affected = clean_codes((observations if late is None else late).select("drug_code")).distinct()
     checks = dedupe_observations(observations).join(affected, "drug_code", "left_semi")
     correct = _replayed_history(store, checks)
     stored = store.applied_history.read()
@@ -92,15 +103,3 @@ def repair_history(store: Store, observations: DataFrame, late: DataFrame) -> Da
         repaired = changes.apply_corrections(stored, corrections)
         store.applied_history.write_runs(repaired, later.union(corrected))
     return corrections.drop("detected_on", "dpd_url")
-
-
-def start_current_state(store: Store, history: DataFrame) -> None:
-    """Write the table of one current row per code from a typed history, unless it is there."""
-    if not store.current_state.exists():
-        store.current_state.replace(changes.initial_state(last_known(history)))
-
-
-def merge_current_state(store: Store, observations: DataFrame) -> None:
-    """Merge whole runs of observations into that table. Runs merged before are skipped."""
-    merged = changes.merge_into_state(store.current_state.read(), dedupe_observations(observations))
-    store.current_state.replace(merged)

@@ -10,9 +10,11 @@ from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions.statuses import is_planned_attempt
 from changewatch.operators.runs import run_numbers
+from changewatch.operators.scaling import with_filter_hit
 from changewatch.operators.snapshots import number_lines, rejected_lines, valid_lines
 from changewatch.plans.concurrency import together
-from changewatch.sources.inputs import read_lines
+from changewatch.sources.hand_kept import read_lines
+from changewatch.sources.scratch import materialize
 from changewatch.sources.store import Store
 
 
@@ -23,26 +25,48 @@ def _rejection_reason(rules: Rules) -> Column:
     )
 
 
+def _new_responses(responses: DataFrame, deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Each response that is not stored yet, once.
+
+    The ids alone tell which are repeated or stored. Only pages that may be among those, and may yet
+    be new, are shuffled for an exact comparison. All others stay in the task that read them.
+    """
+    ids = deliveries.select("response_id")
+    repeated = deliveries.where(F.col("count") > 1).select("response_id")
+    known = repeated.union(ids.join(stored_ids, "response_id", "left_semi"))
+    flagged = with_filter_hit(responses, known, "doubtful")
+    unstored = ids.join(stored_ids, "response_id", "left_anti")
+    compared = (
+        with_filter_hit(flagged.where("doubtful"), unstored, "may_be_new")
+        .where("may_be_new")
+        .select(responses.columns)
+        .dropDuplicates(["response_id"])
+        .join(stored_ids, "response_id", "left_anti")
+    )
+    return flagged.where("NOT doubtful").drop("doubtful").unionByName(compared)
+
+
 def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store each new valid response once, and each new invalid one in the quarantine.
 
     Returns, for each run in the delivery, its numbers of rows and of repeats, and what the two
     tables now hold of that run.
     """
+    deliveries = materialize(responses.groupBy("run_seq", "response_id").count(), "response-ids")
+    runs = run_numbers(deliveries)
     judged = responses.withColumn("reason", _rejection_reason(rules))
-    runs, key = run_numbers(responses), ["response_id"]
-    valid = judged.where(F.isnull("reason")).dropDuplicates(key)
-    invalid = judged.where(F.isnotnull("reason")).dropDuplicates(key)
+    stored = store.responses.read(runs).union(store.rejected_responses.read(runs).drop("reason"))
+    new = _new_responses(judged, deliveries, stored.select("response_id"))
     together(
         store.spark,
-        lambda: store.responses.add_new(valid, key, runs),
-        lambda: store.rejected_responses.add_new(invalid, key, runs),
+        lambda: store.responses.add(new.where(F.isnull("reason"))),
+        lambda: store.rejected_responses.add(new.where(F.isnotnull("reason"))),
     )
 
-    n_rows = F.count("*")
+    n_rows, n_read = F.count("*"), F.sum("count")
     figures = [
-        responses.groupBy("run_seq").agg(
-            n_rows.alias("n_read"), (n_rows - F.count_distinct("response_id")).alias("n_repeated")
+        deliveries.groupBy("run_seq").agg(
+            n_read.alias("n_read"), (n_read - n_rows).alias("n_repeated")
         ),
         store.rejected_responses.read(runs).groupBy("run_seq").agg(n_rows.alias("n_rejected")),
         store.responses.read(runs)

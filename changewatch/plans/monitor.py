@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.config import DEFAULT_RULES, Rules, Run
-from changewatch.operators.changes import flag_changes, history_delta
+from changewatch.functions.pages import first_document_link
+from changewatch.operators.changes import changed_rows, flag_changes, history_delta
 from changewatch.operators.checks import check_pages
-from changewatch.operators.history import last_known
 from changewatch.operators.run_reports import error_rows, run_summaries
-from changewatch.operators.runs import captured_runs, in_runs
+from changewatch.operators.runs import in_runs
 from changewatch.operators.snapshots import order_snapshot
 from changewatch.plans.concurrency import together
-from changewatch.plans.history import seed_history
+from changewatch.plans.current import previous_dates
+from changewatch.plans.history import export_history, seed_history
 from changewatch.sources.inputs import read_change_log, read_responses, read_table, read_watchlist
 from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
@@ -25,13 +29,16 @@ from changewatch.sources.store import Store
 # Runs are applied together in one pass over their pages. This bounds the work that a stop loses.
 RUNS_PER_PASS = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Inputs:
     """Where a monitor's inputs lie.
 
     ``watchlist`` may list several paths, of which the first that exists is read. ``change_log`` is
-    an older log for a store that has no history yet; without one the history starts empty.
+    an older log for a store that has no history yet; without one, or if nothing is at that path
+    yet, the history starts empty.
     """
 
     watchlist: str | Sequence[str]
@@ -69,12 +76,23 @@ class RunResult:
 
 
 def run_monitor(
-    spark: SparkSession, inputs: Inputs, store_path: str, run: Run, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    inputs: Inputs,
+    store_path: str,
+    run: Run,
+    rules: Rules = DEFAULT_RULES,
+    export: bool = False,
 ) -> RunResult:
-    """Carry out one run. Repeating it, after a stop or after success, gives the same result."""
+    """Carry out one run. Repeating it, after a stop or after success, gives the same result.
+
+    With ``export``, the whole history is then published as CSV.
+    """
     store = Store(spark, store_path)
     watchlist, responses = open_inputs(store, inputs)
-    return apply_checks(store, check_pages(watchlist, responses, [run], rules), [run], rules)
+    result = apply_checks(store, _linked_checks(watchlist, responses, [run], rules), [run], rules)
+    if export:
+        export_history(store)
+    return result
 
 
 def catch_up(
@@ -84,20 +102,34 @@ def catch_up(
     store_path: str,
     rules: Rules = DEFAULT_RULES,
     runs_per_pass: int = RUNS_PER_PASS,
+    before: int | None = None,
+    export: bool = False,
 ) -> RunResult:
     """Apply, in order, the captured runs from the first unfinished one on.
 
-    A late or repeated run alters what the runs after it compare against, so those are applied
-    again, to the watchlist as it is now.
+    A run that has gained responses since it was caught up counts as unfinished. A late or repeated
+    run alters what the runs after it compare against, so those are applied again, to the watchlist
+    as it is now. Runs from ``before`` on are left for later. With ``export``, the whole history is
+    then published as CSV.
     """
     store = Store(spark, store_path)
     calendar = read_table(spark, calendar_path, schemas.RUN_CALENDAR)
+    if before is not None:
+        calendar = calendar.where(F.col("run_seq") < before)
     watchlist, responses = open_inputs(store, inputs)
-    runs = captured_runs(responses, calendar)
-    pending = runs[len(store.applied_history.settled(run.run_seq for run in runs)) :]
+    captured = calendar.join(responses.groupBy("run_seq").count(), "run_seq").collect()
+    sizes = {row.run_seq: row["count"] for row in captured}
+    seen = store.applied_history.input_sizes()
+    settled = store.applied_history.settled(sizes)
+    n_finished = len(list(takewhile(lambda run: sizes[run] <= seen.get(run, sizes[run]), settled)))
+    pending = sorted({Run(row.run_seq, row.run_date) for row in captured})[n_finished:]
     for start in range(0, len(pending), runs_per_pass):
         batch = pending[start : start + runs_per_pass]
-        apply_checks(store, check_pages(watchlist, responses, batch, rules), batch, rules)
+        checks = _linked_checks(watchlist, responses, batch, rules)
+        batch_sizes = {run.run_seq: sizes[run.run_seq] for run in batch}
+        apply_checks(store, checks, batch, rules, input_sizes=batch_sizes)
+    if export:
+        export_history(store)
     return RunResult(store, pending)
 
 
@@ -105,35 +137,52 @@ def open_inputs(store: Store, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Return watchlist and responses, and start the store's history. Bad inputs fail first."""
     watchlist = read_watchlist(store.spark, inputs.watchlist, inputs.code_column)
     responses = read_responses(store.spark, inputs.responses)
-    if inputs.change_log and not store.imported_history.exists():
-        seed_history(store, read_change_log(store.spark, inputs.change_log))
+    has_history = store.imported_history.exists() or store.applied_history.exists()
+    if inputs.change_log and not has_history:
+        try:
+            log = read_change_log(store.spark, inputs.change_log)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            _log.warning("there is no log at %s; the history starts empty", inputs.change_log)
+        else:
+            seed_history(store, log)
     return watchlist, responses
 
 
 def apply_checks(
-    store: Store, checks: DataFrame, runs: Sequence[Run], rules: Rules = DEFAULT_RULES
+    store: Store,
+    checks: DataFrame,
+    runs: Sequence[Run],
+    rules: Rules = DEFAULT_RULES,
+    codes: DataFrame | None = None,
+    input_sizes: dict[int, int] | None = None,
 ) -> RunResult:
-    """Compare the checks of whole runs with the store's history, and write all results.
+    """Compare the checks of whole runs with what is on record, and write all results.
 
     The history is written last and marks the runs as finished. A stop before then leaves them to
-    be applied again, against the same history and so with the same flags.
+    be applied again, against the same history and so with the same flags. If the checked ``codes``
+    are cheap to list, only their current rows are fetched.
     """
     numbers = [run.run_seq for run in runs]
-    with temporarily(compare_with_history(store, checks, min(numbers)), "snapshots") as snapshots:
+    compared = compare_with_history(store, checks, min(numbers), codes)
+    with temporarily(compared, "snapshots") as snapshots:
         together(
             store.spark,
             lambda: publish_snapshot(store, snapshots, max(numbers)),
+            lambda: publish_links(store, snapshots, numbers),
             lambda: store.summaries.write_runs(run_summaries(snapshots, runs, rules), numbers),
             lambda: report_errors(store, snapshots, numbers, rules),
         )
-        store.applied_history.write_runs(history_delta(snapshots), numbers)
+        store.applied_history.write_runs(history_delta(snapshots), numbers, input_sizes)
     return RunResult(store, runs)
 
 
-def compare_with_history(store: Store, checks: DataFrame, first_run: int) -> DataFrame:
-    """Flag checks against the history as it stood before ``first_run``."""
-    earlier = store.applied_history.read().where(F.col("run_seq") < first_run)
-    return flag_changes(checks, last_known(store.imported_history.read(), earlier))
+def compare_with_history(
+    store: Store, checks: DataFrame, first_run: int, codes: DataFrame | None = None
+) -> DataFrame:
+    """Flag checks against the last known dates as they stood before ``first_run``."""
+    return flag_changes(checks, previous_dates(store, first_run, codes))
 
 
 def publish_snapshot(store: Store, snapshots: DataFrame, run_seq: int) -> None:
@@ -143,8 +192,22 @@ def publish_snapshot(store: Store, snapshots: DataFrame, run_seq: int) -> None:
         store.snapshot.replace(order_snapshot(snapshot), [run_seq])
 
 
+def publish_links(store: Store, snapshots: DataFrame, runs: Sequence[int]) -> None:
+    """List the monograph file behind each change, if the checks were made from pages."""
+    if "document_link" in snapshots.columns:
+        linked = changed_rows(snapshots).where(F.isnotnull("document_link"))
+        store.document_links.write_runs(linked, runs)
+
+
 def report_errors(
     store: Store, checks: DataFrame, runs: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> None:
     """Write a CSV list of network errors for each of the runs that has any."""
     store.errors.write_runs(error_rows(checks, rules).hint("rebalance", "run_seq"), runs)
+
+
+def _linked_checks(
+    watchlist: DataFrame, responses: DataFrame, runs: Sequence[Run], rules: Rules
+) -> DataFrame:
+    link = first_document_link(F.col("body"))
+    return check_pages(watchlist, responses, runs, rules, document_link=link)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changewatch.operators import alerts
-from changewatch.operators.runs import run_numbers
-from changewatch.plans.alerting import alert_from_lines, post_digests
+from changewatch.plans.alerting import alert_from_lines, announce
 from changewatch.queries.changes import CHANGED_ROWS_SQL, changed_rows
 from changewatch.queries.snapshots import SNAPSHOT_IMPORT_SQL
 from changewatch.queries.sql_terms import CODE
@@ -42,7 +41,7 @@ WHERE run_seq = (SELECT max(run_seq) FROM snapshot_lines)
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each published run's changes in the outbox as HTML messages of 50, and read them back."""
     lines, store = Dataset(spark, data_dir).snapshot_lines, Store.scratch(spark)
-    post_digests(store, alerts.published_alerts(lines), run_numbers(lines))
+    announce(store, alerts.published_alerts(lines))
     return store.digests.read()
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.operators import changes, run_reports
 from changewatch.operators.checks import dedupe_observations, is_late, merge_feeds
+from changewatch.operators.runs import run_numbers
 from changewatch.plans import history as history_jobs
+from changewatch.plans.current import merge_current_state, refresh_current_state
 from changewatch.queries.checks import DEDUPE_OBSERVATIONS_SQL
 from changewatch.queries.history import HISTORY_SCAN_SQL, LAST_KNOWN_SQL, history_scan, last_known
 from changewatch.queries.pages import FETCH_OUTCOMES_SQL
@@ -18,7 +20,7 @@ from changewatch.sources.store import Store
 
 _CHANGE = ["run_seq", "drug_code", "pm_update_date", "pm_update_date_old"]
 
-# Each merge rewrites the table of current rows, so a backlog of runs is merged in few batches.
+# A merge takes any number of runs in one pass, so a backlog is merged in few batches.
 _MERGE_BATCHES = 3
 
 
@@ -159,13 +161,15 @@ FROM (({HISTORY_SCAN_SQL}) UNION ALL BY NAME ({HISTORY_DELTA_SQL}))
 
 def last_known_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per code by merging the runs, in batches, into a stored table."""
-    observations, store = Dataset(spark, data_dir).observations, Store.scratch(spark)
-    history_jobs.start_current_state(store, history_scan(spark, data_dir))
-    runs = history_jobs.run_numbers(observations)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    history_jobs.seed_history(store, data.change_log)
+    refresh_current_state(store)
+    observations = data.observations
+    runs = run_numbers(observations)
     size = max(1, math.ceil(len(runs) / _MERGE_BATCHES))
     for start in range(0, len(runs), size):
         batch = observations.where(F.col("run_seq").isin(runs[start : start + size]))
-        history_jobs.merge_current_state(store, batch)
+        merge_current_state(store, batch)
     return store.current_state.read().drop("last_run_seq")
 
 

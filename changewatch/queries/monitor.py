@@ -7,17 +7,24 @@ from changewatch.functions.pages import first_document_link
 from changewatch.operators import checks
 from changewatch.operators.alerts import with_direct_links
 from changewatch.operators.changes import detect_changes
+from changewatch.operators.history import typed_history
 from changewatch.operators.runs import captured_runs
 from changewatch.plans import monitor
-from changewatch.plans.alerting import monitor_and_alert
-from changewatch.plans.history import read_history
+from changewatch.plans.alerting import alert_on_backlog, monitor_and_alert
+from changewatch.plans.deliveries import apply_pages
+from changewatch.plans.history import read_history, seed_history
 from changewatch.plans.monitor import Inputs
+from changewatch.plans.rule_trials import try_rule_sets
 from changewatch.queries.changes import flagged_sql
-from changewatch.queries.history import HISTORY_SCAN_SQL, last_known
-from changewatch.queries.pages import DECIDING_PAGES_SQL, FETCH_OUTCOMES_SQL
+from changewatch.queries.history import HISTORY_SCAN_SQL, LAST_KNOWN_SQL, last_known
+from changewatch.queries.pages import (
+    DECIDING_PAGES_SQL,
+    FETCH_OUTCOMES_SQL,
+    RULE_SET_EXTRACTION_SQL,
+)
 from changewatch.queries.sql_terms import DOCUMENT_LINKS, IS_ERROR, IS_RETRYABLE, IS_TIMEOUT
 from changewatch.queries.watchlist import WATCHLIST_LOAD_SQL
-from changewatch.sources.inputs import Dataset
+from changewatch.sources.inputs import Dataset, read_change_log, read_snapshot
 from changewatch.sources.store import Store
 
 CAPTURED_RUNS_SQL = """
@@ -143,7 +150,7 @@ def alert_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     runs = captured_runs(data.responses, data.run_calendar)
     link = first_document_link(F.col("body"))
-    checked = checks.check_pages(data.watchlist, data.responses, runs, document_link=link)
+    checked = checks.requested_checks(data.watchlist, data.responses, runs, document_link=link)
     return with_direct_links(detect_changes(checked, last_known(spark, data_dir)))
 
 
@@ -154,6 +161,119 @@ FROM ({MONITOR_SCHEDULED_RUNS_SQL}) alerts JOIN ({DECIDING_PAGES_SQL}) USING (ru
 """
 
 
+def announce_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert three hours into each run, and again once all its pages are in; return the record.
+
+    The late pages correct the history, but only what is news is announced the second time.
+    """
+    data, store_path = Dataset(spark, data_dir), Store.scratch(spark).path
+    responses = data.responses.join(data.run_calendar.select("run_seq", "started_at"), "run_seq")
+    is_timely = F.col("received_at") <= F.col("started_at") + F.expr("INTERVAL 3 HOURS")
+    for delivery_no, arrives in enumerate((is_timely, ~is_timely), start=1):
+        store = Store(spark, store_path)
+        if not store.imported_history.exists():
+            seed_history(store, data.change_log)
+        apply_pages(store, responses.where(arrives), data.watchlist, data.run_calendar)
+        alert_on_backlog(store, delivery_no)
+    return store.alerts.read().drop("dpd_url")
+
+
+ANNOUNCE_ALERTS_ONCE_SQL = f"""
+WITH timely AS (
+    SELECT responses.* FROM responses JOIN run_calendar USING (run_seq)
+    WHERE received_at <= started_at + INTERVAL 3 HOUR
+), early AS (
+    WITH responses AS (SELECT * FROM timely) {ALERT_DOCUMENT_LINKS_SQL}
+), complete AS (
+    SELECT *, lead(run_seq) OVER (PARTITION BY drug_code ORDER BY run_seq) AS next_run
+    FROM ({ALERT_DOCUMENT_LINKS_SQL})
+), told AS (
+    SELECT run_seq, drug_code, pm_update_date, link, 1 AS delivery_no FROM early
+    UNION ALL
+    SELECT run_seq, drug_code, pm_update_date, link, 2 FROM complete c WHERE NOT EXISTS (
+        SELECT 1 FROM early e
+        WHERE e.drug_code = c.drug_code AND e.pm_update_date = c.pm_update_date
+          AND e.run_seq >= c.run_seq AND (c.next_run IS NULL OR e.run_seq < c.next_run))
+), cut AS (
+    SELECT *, (row_number() OVER delivery - 1) // 50 AS lot
+    FROM told WINDOW delivery AS (PARTITION BY run_seq, delivery_no ORDER BY drug_code)
+)
+SELECT * EXCLUDE (lot),
+       CAST(dense_rank() OVER (PARTITION BY run_seq ORDER BY delivery_no, lot) AS INT) AS digest_no
+FROM cut
+"""
+
+
+def monitor_public_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds at the two fixed addresses of a monitor that began with no log.
+
+    The monitor is started for all runs but the newest, and then for that. Each row of the snapshot
+    comes with the number of its code's rows in the published log, and their first and last day.
+    """
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    snapshot, log = store.snapshot.read(), store.history_export.read()
+    if runs := captured_runs(data.responses, data.run_calendar):
+        log_address, calendar = store.history_export.address, data.path("run_calendar")
+        inputs = Inputs(data.watchlist_paths, data.path("responses"), log_address)
+        for before in (runs[-1].run_seq, None):
+            monitor.catch_up(spark, inputs, calendar, store.path, before=before, export=True)
+        snapshot = read_snapshot(spark, store.snapshot.address)
+        log = typed_history(read_change_log(spark, log_address))
+    logged = log.groupBy("drug_code").agg(
+        F.count("*").alias("n_logged"),
+        F.min("detected_on").alias("first_detected_on"),
+        F.max("detected_on").alias("last_detected_on"),
+    )
+    return snapshot.join(logged, "drug_code", "left").fillna({"n_logged": 0})
+
+
+MONITOR_PUBLIC_FILES_SQL = f"""
+WITH no_log AS (SELECT * FROM change_log LIMIT 0),
+snapshots AS (WITH change_log AS (SELECT * FROM no_log) SELECT * FROM ({PAGE_SNAPSHOTS_SQL}))
+SELECT * EXCLUDE (run_seq), count(*) FILTER (has_changed = 1) OVER code AS n_logged,
+       min(checked_on) FILTER (has_changed = 1) OVER code AS first_detected_on,
+       max(checked_on) FILTER (has_changed = 1) OVER code AS last_detected_on
+FROM snapshots WINDOW code AS (PARTITION BY drug_code) QUALIFY run_seq = max(run_seq) OVER ()
+"""
+
+
+def rule_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows that each configured rule set would add, alter or drop once adopted."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    seed_history(store, data.change_log)
+    runs = captured_runs(data.responses, data.run_calendar)
+    return try_rule_sets(store, data.watchlist, data.responses, runs, data.extraction_rules)
+
+
+RULE_CHANGE_BACKFILL_SQL = f"""
+WITH names AS (SELECT list(DISTINCT rule_set) FROM extraction_rules), reread AS (
+    SELECT rule_set, run_seq, drug_code, taken.pm_update_date AS date_after
+    FROM ({PAGE_CHECKS_SQL}) checks
+    JOIN ({DECIDING_PAGES_SQL}) USING (run_seq, dpd_url)
+    JOIN ({RULE_SET_EXTRACTION_SQL}) taken USING (response_id)
+    WHERE checks.fetch_status IN ('OK', 'NO_E_PM', 'NOT_FOUND')
+    UNION ALL
+    SELECT unnest((FROM names)), run_seq, drug_code, pm_update_date
+    FROM ({PAGE_CHECKS_SQL}) WHERE fetch_status = 'OK_FALLBACK'
+), trial AS (
+    SELECT rule_set, reread.run_seq, drug_code, date_after
+    FROM reread LEFT JOIN ({LAST_KNOWN_SQL}) USING (drug_code) WHERE date_after IS NOT NULL
+    QUALIFY date_after IS DISTINCT FROM coalesce(
+        lag(date_after) OVER (PARTITION BY rule_set, drug_code ORDER BY reread.run_seq),
+        pm_update_date_old)
+), present AS (
+    SELECT unnest((FROM names)) AS rule_set, run_seq, drug_code, pm_update_date AS date_before
+    FROM ({MONITOR_SCHEDULED_RUNS_SQL})
+)
+SELECT rule_set, run_seq, drug_code,
+       CASE WHEN date_before IS NULL THEN 'insert'
+            WHEN date_after IS NULL THEN 'delete' ELSE 'update' END AS action,
+       date_before, date_after
+FROM present FULL JOIN trial USING (rule_set, run_seq, drug_code)
+WHERE date_before IS DISTINCT FROM date_after
+"""
+
+
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tries, retries and fallbacks that each captured run still owes, and from when."""
     data = Dataset(spark, data_dir)

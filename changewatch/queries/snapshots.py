@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewatch import schemas
 from changewatch.operators import snapshots
-from changewatch.operators.changes import snapshot_of_run
+from changewatch.operators.changes import snapshots_since
 from changewatch.operators.runs import newest_run, run_numbers
 from changewatch.operators.watchlist import clean_codes
 from changewatch.plans.ingest import import_snapshots
@@ -12,17 +12,24 @@ from changewatch.plans.monitor import publish_snapshot
 from changewatch.queries.changes import REPLAY_RUNS_SQL
 from changewatch.queries.history import HISTORY_SCAN_SQL, history_scan, last_known
 from changewatch.queries.sql_terms import day, trimmed
-from changewatch.sources.inputs import Dataset
+from changewatch.sources.inputs import Dataset, read_snapshot
+from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest run of observations as CSV, and read each row back with its place."""
+    """Publish the two newest runs of observations in turn as CSV, the second in place of the first.
+
+    Returns each row that a reader then finds at the snapshot's address, with its place.
+    """
     observations, store = Dataset(spark, data_dir).observations, Store.scratch(spark)
-    if runs := run_numbers(clean_codes(observations)):
-        snapshot = snapshot_of_run(observations, last_known(spark, data_dir), runs[-1])
-        publish_snapshot(store, snapshot, runs[-1])
-    return snapshots.with_place_in_files(store.snapshot.read())
+    if not (runs := run_numbers(clean_codes(observations))[-2:]):
+        return snapshots.with_place_in_files(store.snapshot.read())
+    newest = snapshots_since(observations, last_known(spark, data_dir), runs[0])
+    with temporarily(newest, "snapshots") as stored:
+        for run in runs:
+            publish_snapshot(store, stored, run)
+    return snapshots.with_place_in_files(read_snapshot(spark, store.snapshot.address))
 
 
 SNAPSHOT_PUBLISH_SQL = f"""

@@ -17,7 +17,13 @@ from changewatch.queries.history import HISTORY_SCAN_SQL, LAST_KNOWN_SQL, histor
 from changewatch.queries.monitor import PAGE_CHECKS_SQL, PAGE_SNAPSHOTS_SQL
 from changewatch.queries.pages import FETCH_OUTCOMES_SQL, PAGE_DATES_SQL
 from changewatch.queries.watchlist import WATCHLIST_LOAD_SQL
-from changewatch.sources.inputs import Dataset, read_first_existing, read_responses, select_code
+from changewatch.sources.inputs import (
+    Dataset,
+    read_first_existing,
+    read_responses,
+    read_snapshot,
+    select_code,
+)
 from changewatch.sources.store import Store
 
 # From the watchlist to the pages to request
@@ -248,7 +254,7 @@ SELECT * FROM (WITH change_log AS (SELECT * FROM nothing) {CHANGE_FLAG_SQL})
 def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of the newest run of observations, ordered by code as text."""
     feed, previous = Dataset(spark, data_dir).observations, last_known(spark, data_dir)
-    snapshot = changes.snapshot_of_run(feed, previous, newest_run(clean_codes(feed)))
+    snapshot = changes.snapshots_since(feed, previous, newest_run(clean_codes(feed)))
     return snapshots.order_snapshot(snapshot)
 
 
@@ -259,12 +265,16 @@ QUALIFY run_seq = max(run_seq) OVER () ORDER BY drug_code
 
 
 def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the snapshot with which the captured runs end, and read the CSV files back."""
+    """Publish the snapshot with which the captured runs end, and read it at its address."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     if runs := captured_runs(data.responses, data.run_calendar):
-        checked = checks.check_pages(data.watchlist, data.responses, runs)
+        earlier = checks.requested_checks(data.watchlist, data.responses, runs[:-1])
+        dates = earlier.select("run_seq", "drug_code", "pm_update_date")
+        newest = checks.check_pages(data.watchlist, data.responses, runs[-1:])
+        checked = newest.unionByName(dates, allowMissingColumns=True)
         flagged = changes.flag_changes(checked, last_known(spark, data_dir))
         publish_snapshot(store, flagged, runs[-1].run_seq)
+        return read_snapshot(spark, store.snapshot.address)
     return store.snapshot.read()
 
 

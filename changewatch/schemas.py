@@ -55,6 +55,8 @@ SNAPSHOT_LINES = columns(line_id=LONG, run_seq=LONG, file_name=TEXT, line_no=INT
 
 PAGE_REVIEWS = columns(response_id=LONG, is_genuine=INT, reviewed_at=TIME)
 
+REVIEW_CORRECTIONS = columns(response_id=LONG, corrected_date=DATE, corrected_at=TIME)
+
 RUN_CALENDAR = columns(run_seq=LONG, run_date=DATE, started_at=TIME, launched_by=TEXT)
 
 EXTRACTION_RULES = columns(
@@ -80,7 +82,21 @@ SNAPSHOT = columns(
 
 HISTORY = columns(drug_code=TEXT, pm_update_date=DATE, detected_on=DATE, dpd_url=TEXT, run_seq=LONG)
 
-PREVIOUS_DATES = columns(drug_code=TEXT, pm_update_date_old=DATE)
+TRIAL_HISTORY = StructType([*columns(rule_set=TEXT), *HISTORY])
+
+DOCUMENT_LINKS = columns(run_seq=LONG, drug_code=TEXT, document_link=TEXT)
+
+CHECKS = StructType([field for field in OBSERVATIONS if field.name != "received_at"])
+
+OUTCOMES = columns(
+    run_seq=LONG,
+    dpd_url=TEXT,
+    response_id=LONG,
+    attempt=INT,
+    fetch_status=TEXT,
+    pm_update_date=DATE,
+    document_link=TEXT,
+)
 
 RUN_SUMMARIES = columns(
     run_seq=LONG, run_date=DATE, checked=LONG, dated=LONG, changed=LONG, errors=LONG
@@ -90,6 +106,8 @@ ERRORS = columns(run_seq=LONG, drug_code=TEXT, fetch_status=TEXT)
 
 ALERTS = columns(run_seq=LONG, drug_code=TEXT, pm_update_date=DATE, dpd_url=TEXT)
 
+ANNOUNCEMENTS = StructType([*ALERTS, *columns(link=TEXT, delivery_no=INT, digest_no=INT)])
+
 DIGESTS = columns(
     run_seq=LONG, digest_no=INT, n_alerts=LONG, first_code=TEXT, last_code=TEXT, html=TEXT
 )

@@ -1,5 +1,7 @@
 """Small-file operations on any file system that the cluster's Hadoop settings can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -41,3 +49,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def switch_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content in one step, so that no reader finds it half written."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    create_text(spark, draft, text)
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, locate(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(draft), location, options)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,8 @@ from changewatch.functions.codes import number_as_code
 from changewatch.functions.text import named_column
 from changewatch.sources import files
 from changewatch.sources.formats import format_of, read_options, reader
+from changewatch.sources.hand_kept import read_csv_strictly
+from changewatch.sources.tables import current_paths
 
 REQUIRED_LOG_COLUMNS = ("drug_code", "pm_update_date", "detected_on")
 
@@ -35,39 +35,13 @@ def _require_columns(table: DataFrame, names: Sequence[str], path: str) -> None:
         raise ValueError(f"{path} lacks the columns {missing}")
 
 
-def _read_hand_kept(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Read a file with whatever columns it has. CSV cells stay text, and short rows are padded."""
-    source = reader(spark, file_format)
-    if file_format != "csv":
-        return source.load(path)
-    tables = [source.load(paths, mode="PERMISSIVE") for paths in _by_header(spark, path)]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files. Within a file they are ordered by ``split_start`` and ``place``."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group CSV files by their first line, since Spark reads a set of files under one header."""
-    lines = read_lines(spark, path)
-    if len(lines.inputFiles()) < 2:
-        return [[path]]
-    groups = (
-        lines.where(F.col("split_start") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "place").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_name"))
-        .collect()
-    )
-    return [list(map(unquote, uris)) for _, uris in sorted(groups)] if groups[1:] else [[path]]
+def _read_hand_kept(spark: SparkSession, path: str, file_format: str | None) -> DataFrame:
+    """Read a file with whatever columns it has. A CSV file with broken rows is refused."""
+    paths = current_paths(spark, path)
+    file_format = file_format or format_of(paths[0])
+    if file_format == "csv":
+        return read_csv_strictly(spark, paths)
+    return reader(spark, file_format).load(paths)
 
 
 def select_code(table: DataFrame, column: str = "drug_code") -> DataFrame:
@@ -84,7 +58,7 @@ def read_first_existing(
     paths = [candidates] if isinstance(candidates, str) else list(candidates)
     for path in paths:
         if files.exists(spark, path):
-            return _read_hand_kept(spark, path, file_format or format_of(path))
+            return _read_hand_kept(spark, path, file_format)
     raise FileNotFoundError(f"none of these paths exists: {paths}")
 
 
@@ -115,8 +89,11 @@ def read_responses(spark: SparkSession, path: str, file_format: str | None = Non
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read published CSV files as typed rows. Reading fails on a wrong header or a bad value."""
-    return read_table(spark, path, schemas.SNAPSHOT, "csv")
+    """Read the snapshot at a fixed address, or any CSV files of one, as typed rows.
+
+    Reading fails on a wrong header or a bad value.
+    """
+    return reader(spark, "csv").schema(schemas.SNAPSHOT).load(current_paths(spark, path))
 
 
 def read_change_log(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -124,7 +101,7 @@ def read_change_log(spark: SparkSession, path: str, file_format: str | None = No
 
     Rows without a run number count as run 0.
     """
-    log = _read_hand_kept(spark, path, file_format or format_of(path))
+    log = _read_hand_kept(spark, path, file_format)
     _require_columns(log, REQUIRED_LOG_COLUMNS, path)
     absent = {name: F.lit(None) for name in schemas.HISTORY.names if name not in log.columns}
     return log.withColumns(absent).select(
@@ -160,6 +137,7 @@ class Dataset:
     change_log = _table("change_log", schemas.CHANGE_LOG)
     snapshot_lines = _table("snapshot_lines", schemas.SNAPSHOT_LINES)
     page_reviews = _table("page_reviews", schemas.PAGE_REVIEWS)
+    review_corrections = _table("review_corrections", schemas.REVIEW_CORRECTIONS)
     run_calendar = _table("run_calendar", schemas.RUN_CALENDAR)
     extraction_rules = _table("extraction_rules", schemas.EXTRACTION_RULES)
 
@@ -167,6 +145,10 @@ class Dataset:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        return files.exists(self.spark, self.path(name))
+
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """The table as a stream. Its name is given as a glob, which may match a single file."""
         return stream_files(self.spark, f"{self.folder}/{{{name}}}.parquet", schema)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from changewatch import schemas
 from changewatch.sources.scratch import scratch_path
-from changewatch.sources.tables import KeyedTable, RunTable, Table
+from changewatch.sources.tables import KeyedTable, PublishedTable, RunTable, Table
 
 
 class Store:
@@ -23,36 +23,46 @@ class Store:
         def table(kind, name, schema, **layout):
             return kind(spark, f"{path}/{name}", schema, **layout)
 
-        by_run = {"partition_by": "run_seq"}
+        by_run, by_code = {"partition_by": "run_seq"}, {"key": "drug_code"}
+        csv = {"file_format": "csv"}
 
         # What a run leaves behind. Rows taken over from an older log are kept apart from rows
         # that runs add, so that repeating a run can never touch them.
-        self.snapshot = table(Table, "snapshot", schemas.SNAPSHOT, file_format=snapshot_format)
         self.imported_history = table(Table, "history/imported", schemas.HISTORY)
         self.applied_history = table(RunTable, "history/applied", schemas.HISTORY)
+        self.trial_history = table(Table, "history/trials", schemas.TRIAL_HISTORY)
         self.summaries = table(RunTable, "reports/summaries", schemas.RUN_SUMMARIES)
-        self.errors = table(RunTable, "reports/errors", schemas.ERRORS, file_format="csv", **by_run)
+        self.errors = table(RunTable, "reports/errors", schemas.ERRORS, **csv, **by_run)
 
         # For consumers outside the monitor.
-        self.digests = table(
-            RunTable, "outbox/digests", schemas.DIGESTS, file_format="json", **by_run
+        self.snapshot = table(
+            PublishedTable, "snapshot", schemas.SNAPSHOT, file_format=snapshot_format
+        )
+        self.history_export = table(PublishedTable, "history/export", schemas.HISTORY, **csv)
+        self.document_links = table(RunTable, "links", schemas.DOCUMENT_LINKS, **csv)
+        self.digests = table(Table, "outbox/digests", schemas.DIGESTS, file_format="json", **by_run)
+        self.alerts = table(Table, "outbox/alerts", schemas.ANNOUNCEMENTS, **by_run)
+        self.change_feed = table(Table, "outbox/change_feed", schemas.HISTORY)
+
+        # Validated copies of the inputs, and the rows that did not pass. Pages are too bulky to be
+        # copied again for the sake of fewer folders.
+        self.responses = table(
+            Table, "archive/responses", schemas.RESPONSES, fold_every=None, **by_run
         )
-        self.alerts = table(Table, "outbox/alerts", schemas.ALERTS, **by_run)
-        self.history_export = table(Table, "history/export", schemas.HISTORY, file_format="csv")
-        self.change_feed = f"{path}/outbox/changes"
-
-        # Validated copies of the inputs, and the rows that did not pass.
-        self.responses = table(Table, "archive/responses", schemas.RESPONSES, **by_run)
         self.snapshots = table(RunTable, "archive/snapshots", schemas.SNAPSHOT_ARCHIVE, **by_run)
         self.rejected_responses = table(
             Table, "quarantine/responses", schemas.REJECTED_RESPONSES, **by_run
         )
         self.rejected_lines = table(Table, "quarantine/lines", schemas.REJECTED_LINES, **by_run)
         self.rejected_log_rows = table(Table, "quarantine/change_log", schemas.CHANGE_LOG)
+        self.late_checks = table(Table, "quarantine/checks", schemas.CHECKS)
+        self.late_outcomes = table(Table, "quarantine/outcomes", schemas.OUTCOMES)
 
         # What the incremental jobs remember.
-        self.starting_dates = table(Table, "current/starting_dates", schemas.PREVIOUS_DATES)
-        self.current_state = table(Table, "current/codes", schemas.CURRENT_STATE)
+        self.received_checks = table(Table, "received/checks", schemas.CHECKS)
+        self.received_outcomes = table(Table, "received/outcomes", schemas.OUTCOMES)
+        self.current_state = table(KeyedTable, "current/codes", schemas.CURRENT_STATE, **by_code)
+        self.followed_state = table(KeyedTable, "current/feed", schemas.CURRENT_STATE, **by_code)
         self.page_outcomes = table(
             KeyedTable, "current/pages", schemas.PAGE_OUTCOMES, key="dpd_url"
         )

@@ -2,7 +2,7 @@
 
 Spark's ``overwrite`` deletes a folder before it has the new rows, so a failure loses both, and a
 job cannot overwrite what it reads. Here each write goes to a new folder ``commit=N`` and counts
-once Spark has put ``_SUCCESS`` there. Readers see the state before a write or after it. Nothing is
+once ``_SUCCESS`` is there. Readers see the state before a write or after it. No finished write is
 deleted: ``outdated_folders`` names what a retention policy may expire. A table has one writer.
 """
 
@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +26,22 @@ from changewatch.sources.formats import reader, writer
 
 _COMMIT = "commit"
 _MANIFEST = "_commit.json"
+_FOLDED = "_folded"
+_VERSIONS = "_versions"
+_POINTER = "_current"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write. It takes the place of all earlier ones from number ``covers`` on."""
 
     number: int
     folder: str
     schema: StructType
     runs: frozenset[int]
-    replaces_all: bool
+    covers: int
+    n_folds: int
+    note: dict
     partitions: frozenset[str]
 
 
@@ -47,28 +55,37 @@ class _Commits:
         schema: StructType,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        fold_every: int | None = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.file_format = file_format
         self.partition_by = partition_by
+        self.fold_every = fold_every
         self._finished: dict[int, Commit] = {}
 
     def commits(self) -> list[Commit]:
         """The finished writes that make up the table, newest first."""
-        found = []
-        for number in sorted(self._numbers(), reverse=True):
-            if commit := self._commit(number):
+        found, covered = [], math.inf
+        for number, folder in sorted(self._folders().items(), reverse=True):
+            if number < covered and (commit := self._commit(number, folder)):
                 found.append(commit)
-                if commit.replaces_all:
-                    break
+                covered = commit.covers
         return found
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.commits())
 
+    def version(self) -> int:
+        """A number that rises with every write; 0 before the first."""
+        return next((commit.number for commit in self.commits()), 0)
+
+    def note(self) -> dict:
+        """What the last write recorded about itself, such as the input it was made from."""
+        return next((commit.note for commit in self.commits()), {})
+
     def runs(self) -> set[int]:
         """The runs that were written, also those that had no rows."""
         return {run for commit in self.commits() for run in commit.runs}
@@ -76,19 +93,21 @@ class _Commits:
     def outdated_folders(self) -> list[str]:
         """Replaced and abandoned writes, which no new reader will open."""
         live = {commit.number for commit in self.commits()}
-        newest = max(live, default=0)
-        return [self._folder(n) for n in sorted(self._numbers()) if n < newest and n not in live]
-
-    def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return [int(number) for prefix, _, number in names if prefix == _COMMIT]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_COMMIT}={number:08d}"
-
-    def _commit(self, number: int) -> Commit | None:
+        newest, folders = max(live, default=0), sorted(self._folders().items())
+        return [folder for number, folder in folders if number < newest and number not in live]
+
+    def _folders(self, parent: str | None = None) -> dict[int, str]:
+        parent, folders = parent or self.path, {}
+        for name in files.list_names(self.spark, parent):
+            prefix, _, number = name.partition("=")
+            if prefix == _COMMIT:
+                folders[int(number)] = f"{parent}/{name}"
+            elif name == _FOLDED:
+                folders |= self._folders(f"{parent}/{name}")
+        return folders
+
+    def _commit(self, number: int, folder: str) -> Commit | None:
         """A write, if it has finished. It never changes after that, so it is looked at once."""
-        folder = self._folder(number)
         if number not in self._finished and files.exists(self.spark, f"{folder}/_SUCCESS"):
             manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}"))
             self._finished[number] = Commit(
@@ -96,23 +115,35 @@ class _Commits:
                 folder,
                 StructType.fromJson(manifest["schema"]),
                 frozenset(manifest["runs"]),
-                manifest["replaces_all"],
+                0 if manifest.get("replaces_all") else manifest.get("covers", number),
+                manifest.get("n_folds", 0),
+                manifest.get("note") or {},
                 frozenset(files.list_names(self.spark, folder) if self.partition_by else ()),
             )
         return self._finished.get(number)
 
-    def _write(self, rows: DataFrame, runs: Iterable[int] = (), replaces_all: bool = False) -> None:
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        manifest = {
-            "replaces_all": replaces_all,
-            "runs": sorted(runs),
-            "schema": rows.schema.jsonValue(),
-        }
-        files.create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+    def _write(
+        self, rows: DataFrame, runs: Iterable[int], if_any: bool = False, **manifest: object
+    ) -> None:
+        """Make a commit. With ``if_any``, one that gets no rows is taken back before it counts."""
+        parent = f"{self.path}/{_FOLDED}" if manifest.get("n_folds") else self.path
+        own_folder = f"{parent}/{_COMMIT}={max(self._folders(), default=0) + 1:08d}"
+        manifest |= {"runs": sorted(runs), "schema": rows.schema.jsonValue()}
+        files.create_text(self.spark, f"{own_folder}/{_MANIFEST}", json.dumps(manifest))
         output = writer(rows, self.file_format).mode("append")
         if self.partition_by:
             output = output.partitionBy(self.partition_by)
-        output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(own_folder)
+        if if_any and not self._has_rows(own_folder):
+            file_system, location = files.locate(self.spark, own_folder)
+            file_system.delete(location, True)
+        else:
+            files.create_text(self.spark, f"{own_folder}/_SUCCESS", "")
+
+    def _has_rows(self, folder: str) -> bool:
+        if self.partition_by:
+            return any("=" in name for name in files.list_names(self.spark, folder))
+        return not reader(self.spark, self.file_format).schema(self.schema).load(folder).isEmpty()
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some writes, each with the number of its write."""
@@ -122,12 +153,20 @@ class _Commits:
         if not commits:
             # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return source.load([]).limit(0)
-        rows = source.option("basePath", self.path).load([commit.folder for commit in commits])
-        return rows.to(schema.toNullable())
+        by_parent: dict[str, list[str]] = {}
+        for commit in commits:
+            by_parent.setdefault(posixpath.dirname(commit.folder), []).append(commit.folder)
+        scans = [source.load(folders, basePath=parent) for parent, folders in by_parent.items()]
+        return reduce(DataFrame.unionByName, scans).to(schema.toNullable())
 
 
 class Table(_Commits):
-    """A table that is replaced as a whole or added to."""
+    """A table that is replaced as a whole or added to.
+
+    Every ``fold_every`` additions are copied into one, and so are that many copies in turn. So the
+    writes to be read grow with the logarithm of all that were made. Copies lie in a hidden folder,
+    and a consumer that follows the ``commit=N`` folders sees each row once.
+    """
 
     def read(self, partitions: Sequence[int | dt.date] | None = None) -> DataFrame:
         """The current rows, or those of some partitions, for which other writes are skipped."""
@@ -137,9 +176,26 @@ class Table(_Commits):
         rows = self._scan([commit for commit in self.commits() if commit.partitions & names])
         return rows.where(F.col(self.partition_by).isin(list(partitions))).drop(_COMMIT)
 
-    def replace(self, rows: DataFrame, runs: Iterable[int] = ()) -> None:
+    def read_since(self, first_run: int) -> DataFrame:
+        """The rows of a run and of all later ones, from the writes that named such a run."""
+        commits = [c for c in self.commits() if any(run >= first_run for run in c.runs)]
+        return self._scan(commits).where(F.col("run_seq") >= first_run).drop(_COMMIT)
+
+    def replace(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its only rows."""
-        self._write(rows, runs, replaces_all=True)
+        self._write(rows, runs, note=note, replaces_all=True)
+
+    def add(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
+        """Append rows, if there are any. Without a new ``note`` the last one stays."""
+        self._write(rows.to(self.schema), runs, if_any=True, note=note or self.note())
+        while peers := self._ready_to_fold():
+            self._write(
+                self._scan(peers).drop(_COMMIT),
+                {run for commit in peers for run in commit.runs},
+                note=peers[0].note,
+                covers=peers[-1].covers,
+                n_folds=peers[0].n_folds + 1,
+            )
 
     def add_new(
         self,
@@ -151,8 +207,50 @@ class Table(_Commits):
 
         If ``partitions`` says where these keys belong, no others are searched.
         """
-        new = rows.join(self.read(partitions).select(*keys), list(keys), "left_anti")
-        self._write(new.select(*self.schema.names))
+        self.add(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
+
+    def _ready_to_fold(self) -> list[Commit]:
+        newest = self.commits()[: self.fold_every]
+        alike = len({commit.n_folds for commit in newest}) == 1
+        return newest if alike and len(newest) == self.fold_every else []
+
+
+class PublishedTable(Table):
+    """A table for outside readers, who know only its ``address``.
+
+    The file ``_current`` there names the files of the newest version in order, one per line and
+    relative to the address. It is switched in one step, after those files are complete.
+    """
+
+    def __init__(self, spark: SparkSession, address: str, schema: StructType, file_format: str):
+        super().__init__(spark, f"{address}/{_VERSIONS}", schema, file_format)
+        self.address = address
+
+    def replace(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
+        """Write a new version, and point readers to it."""
+        super().replace(rows, runs, note)
+        self.point_to_newest()
+
+    def point_to_newest(self) -> None:
+        """Switch readers to the newest version. This finishes a publication that was cut short."""
+        folder = self.commits()[0].folder
+        relative = folder.removeprefix(f"{self.address}/")
+        names = files.list_names(self.spark, folder)
+        lines = [f"{relative}/{name}\n" for name in sorted(names) if name.startswith("part-")]
+        files.switch_text(self.spark, f"{self.address}/{_POINTER}", "".join(lines))
+
+    def outdated_folders(self) -> list[str]:
+        """As for any table, but never the version to which readers are still pointed."""
+        in_use = set(map(posixpath.dirname, current_paths(self.spark, self.address)))
+        return [folder for folder in super().outdated_folders() if folder not in in_use]
+
+
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files now published at the address of a :class:`PublishedTable`; else just ``path``."""
+    pointer = f"{path}/{_POINTER}"
+    if not (files.is_folder(spark, path) and files.exists(spark, pointer)):
+        return [path]
+    return [f"{path}/{name}" for name in files.read_text(spark, pointer).splitlines()]
 
 
 class RunTable(_Commits):
@@ -167,32 +265,43 @@ class RunTable(_Commits):
                 later_runs |= commit.runs
         return live
 
-    def read(self) -> DataFrame:
-        """Each run's rows, from the last write of that run."""
-        commits = self.commits()
+    def last_writes(self) -> dict[int, Commit]:
+        """For each run, the write that holds its rows."""
+        return {run: commit for commit in reversed(self.commits()) for run in commit.runs}
+
+    def read(self, runs: Sequence[int] | None = None) -> DataFrame:
+        """Each run's rows, from its last write. With ``runs``, other writes are skipped."""
+        commits = [c for c in self.commits() if runs is None or not c.runs.isdisjoint(runs)]
         rows, later_runs = self._scan(commits), set()
         for commit in commits:
             if rewritten := sorted(commit.runs & later_runs):
                 is_outdated = (F.col(_COMMIT) == commit.number) & F.col("run_seq").isin(rewritten)
                 rows = rows.where(~is_outdated)
             later_runs |= commit.runs
-        return rows.drop(_COMMIT)
+        return (rows if runs is None else rows.where(F.col("run_seq").isin(runs))).drop(_COMMIT)
 
     def settled(self, runs: Iterable[int]) -> list[int]:
         """The runs in order, up to the first that is unwritten or older than one before it."""
-        writes = {run: commit.number for commit in reversed(self.commits()) for run in commit.runs}
-        settled, newest = [], 1
+        writes, settled, newest = self.last_writes(), [], 0
         for run in sorted(runs):
-            if writes.get(run, 0) < newest:
+            if run not in writes or writes[run].number < newest:
                 break
             settled.append(run)
-            newest = writes[run]
+            newest = writes[run].number
         return settled
 
-    def write_runs(self, rows: DataFrame, runs: Iterable[int]) -> None:
+    def input_sizes(self) -> dict[int, int]:
+        """How many input rows each run was made from, as far as its last write has said."""
+        notes = {run: commit.note for run, commit in self.last_writes().items()}
+        return {run: note[str(run)] for run, note in notes.items() if str(run) in note}
+
+    def write_runs(
+        self, rows: DataFrame, runs: Iterable[int], input_sizes: dict[int, int] | None = None
+    ) -> None:
         """Store the rows of the given runs, all or none of them."""
         if runs := sorted(runs):
-            self._write(rows.where(F.col("run_seq").isin(runs)).select(*self.schema.names), runs)
+            own_rows = rows.where(F.col("run_seq").isin(runs)).select(*self.schema.names)
+            self._write(own_rows, runs, note=input_sizes)
 
 
 class KeyedTable(_Commits):
@@ -201,26 +310,32 @@ class KeyedTable(_Commits):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: str, fold_every: int = 16
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, fold_every=fold_every)
         self.key = key
-        self.fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        """The row last written for each key."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The row last written for each key, or only for those that occur in ``keys``."""
         commits = self.commits()
         rows = self._scan(commits)
+        if keys is not None:
+            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
         if len(commits) > 1:
             values = F.struct(*[name for name in self.schema.names if name != self.key])
             newest = rows.groupBy(self.key).agg(F.max_by(values, _COMMIT).alias("newest"))
             rows = newest.select(self.key, "newest.*")
         return rows.select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update rows, one per key.
+    def replace(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
+        """Make ``rows``, one per key, the table's only rows."""
+        self._write(rows.select(*self.schema.names), runs, note=note, replaces_all=True)
+
+    def upsert(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
+        """Insert or update rows, one per key. With neither rows nor a new note, nothing is written.
 
         Only these rows are written. Once in ``fold_every`` writes the table is rewritten, which
         bounds the work of reading it.
         """
-        self._write(rows.select(*self.schema.names))
+        rows = rows.select(*self.schema.names)
+        self._write(rows, runs, if_any=not note, note=note or self.note())
         if len(self.commits()) >= self.fold_every:
-            self._write(self.read(), replaces_all=True)
+            self.replace(self.read(), self.runs(), self.note())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewatch.config import DEFAULT_RULES, Rules
@@ -23,10 +24,22 @@ def follow_outcomes(
 
 
 def update_health(store: Store, requests: DataFrame) -> None:
-    """Record the requests not seen before, and recount the days on which they were made."""
-    days = [row.fetched_on for row in requests.select("fetched_on").distinct().collect()]
-    store.counted_requests.add_new(requests.distinct(), ["response_id"], days)
-    store.fetch_health.upsert(window_figures(store.counted_requests.read(days)))
+    """Record the requests not seen before, and recount the windows in which they were made."""
+    start = F.col("window_start")
+    ends = F.min(start).cast("string"), F.max(start).cast("string")
+    days, *span = requests.select(F.collect_set("fetched_on"), *ends).first()
+    if not days:
+        return
+
+    def counted_in_windows() -> DataFrame:
+        # The span lets the scan skip the files of the same days' other batches.
+        in_span = start.between(*[F.lit(end).cast("timestamp_ntz") for end in span])
+        counted = store.counted_requests.read(days).where(in_span)
+        return counted.join(requests.select(start).distinct(), "window_start", "left_semi")
+
+    new = requests.distinct().join(counted_in_windows(), "response_id", "left_anti")
+    store.counted_requests.add(new.sortWithinPartitions("fetched_on", start))
+    store.fetch_health.upsert(window_figures(counted_in_windows()))
 
 
 def follow_health(
@@ -36,7 +49,7 @@ def follow_health(
 
     A copy must be recognised however late it is, so no watermark could ever release its id from
     streaming state. The ids are kept in a table stored by day instead, and a batch reads only the
-    days that it touches.
+    windows that it touches.
     """
     requests = counted_requests(responses, rules)
     return start_batches(

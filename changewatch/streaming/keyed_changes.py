@@ -1,138 +1,61 @@
-"""Change detection with each code's last date in Spark's keyed state.
+"""A feed of changes from a stream of observations, with each code's last date kept in a table.
 
-State never expires, because a forgotten code would come back as a false first sighting.
-
-Spark spends about a millisecond on each call of a Python state function, far more than the work on
-one code. So codes that differ only in their last three characters share a state row, a *block*.
-Unlike a hash bucket, a block does not grow with the data: it has at most a thousand numeric codes.
-
-Dates pass through Python as day numbers, which unlike pandas timestamps cover every year.
+A code is never forgotten, or it would come back as a false first sighting. Such state is better off
+in a table than in the stream: a micro-batch is compared with the rows of its own codes by built-in
+operators, writes only those rows, and is not tied to the partitioning of the stream's first start.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from changewatch import schemas
-from changewatch.operators.checks import TIE_BREAKERS
-from changewatch.operators.combining import combine_in_tasks
-from changewatch.operators.watchlist import clean_codes
-from changewatch.schemas import INT, LONG, TEXT
-from changewatch.sources.inputs import stream_files
+from changewatch.operators.changes import initial_state
+from changewatch.plans.current import merged_rows, start_from_history
+from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
-from changewatch.streaming.sinks import start_stream
-
-# Ship this module's functions with the job, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Stands for a missing date. It is above every real day, as a missing date wins within a run.
-_NO_DATE = 2**31 - 1
+from changewatch.streaming.sinks import start_batches
 
-# The run of the rows that bring the last known dates. It is before every real run.
-_SEED_RUN = -(2**63)
 
-_CHECK = ["drug_code", "run_seq", "day", *TIE_BREAKERS]
-_STATE = "codes array<string>, days array<int>, runs array<bigint>"
-_CHANGES = schemas.columns(drug_code=TEXT, day=INT, checked_on=INT, dpd_url=TEXT, run_seq=LONG)
+def emit_changes(store: Store, observations: DataFrame) -> None:
+    """Append a batch's changes to the feed, and then remember its dates.
 
-
-def change_stream(observations: DataFrame, previous: DataFrame) -> DataFrame:
-    """A stream of history rows, one whenever a code's date differs from the remembered one.
-
-    ``previous`` is a stream that brings the last known dates, all in the first batch. A run must
-    arrive whole; rows of a run that is not later than the code's last are ignored.
+    Rows of a run that is not later than their code's last are ignored, so a finished batch can be
+    repeated. The feed notes the state that its last rows were found against, so a batch that
+    stopped between the two writes does not append them again.
     """
-    checks = clean_codes(observations).withColumns(
-        {
-            "day": F.coalesce(F.unix_date("pm_update_date"), F.lit(_NO_DATE)),
-            "checked_on": F.unix_date("checked_on"),
-        }
-    )
-    checks = checks.select(_CHECK)
-    seeds = previous.where(F.isnotnull("pm_update_date_old")).select(
-        "drug_code",
-        F.lit(_SEED_RUN).alias("run_seq"),
-        F.unix_date("pm_update_date_old").alias("day"),
-        F.lit(_NO_DATE).alias("checked_on"),
-    )
-    changes = (
-        combine_in_tasks(checks, _one_per_code_and_run, checks.schema)
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumn("block", F.left("drug_code", F.length("drug_code") - 3))
-        .groupBy("block")
-        .applyInPandasWithState(_advance, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    dates = {
-        "pm_update_date": F.date_from_unix_date("day"),
-        "detected_on": F.date_from_unix_date("checked_on"),
-    }
-    return changes.withColumns(dates).select(*schemas.HISTORY.names)
+    state = store.followed_state
+    found_against = {"state": state.version()}
+    with temporarily(merged_rows(state, observations), "followed-codes") as merged:
+        if store.change_feed.note() != found_against:
+            changes = merged.select("drug_code", F.inline("changes"))
+            store.change_feed.add(changes, note=found_against)
+        state.upsert(merged)
 
 
 def follow_changes(
-    store: Store, observations: DataFrame, previous: DataFrame, interval: str | None = None
+    store: Store,
+    observations: DataFrame,
+    previous: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the :func:`change_stream` to the store's change feed, each row exactly once.
+    """Append a history row to the store's change feed, exactly once, whenever a date changes.
 
-    The table ``previous`` is stored at the first start and taken in once, so later batches cost
-    only as much as their own codes, whatever the size of the history.
+    The first start takes its dates from the store's whole history and goes on after the last
+    applied run, unless ``previous`` gives other last known dates.
     """
-    if not store.starting_dates.exists():
-        store.starting_dates.replace(previous.select(*schemas.PREVIOUS_DATES.names))
-    (stored,) = store.starting_dates.commits()
-    seeds = stream_files(store.spark, stored.folder, schemas.PREVIOUS_DATES)
-    output = change_stream(observations, seeds).writeStream.format("parquet")
-    return start_stream(output.option("path", store.change_feed), store, "changes", interval)
+    state = store.followed_state
+    if not state.exists():
+        if previous is None:
+            start_from_history(store, state, sorted(store.applied_history.runs()))
+        else:
+            state.replace(initial_state(previous))
+    return start_batches(
+        observations, store, "change-feed", lambda batch: emit_changes(store, batch), interval
+    )
 
 
 def read_changes(store: Store) -> DataFrame:
     """The rows of the finished batches of :func:`follow_changes`."""
-    return store.spark.read.schema(schemas.HISTORY).parquet(store.change_feed)
-
-
-def _one_per_code_and_run(checks: pa.Table) -> pa.Table:
-    """Thin out a task's rows, or a code that is checked all day would flood its block."""
-    order = [(name, "descending" if name == "day" else "ascending") for name in _CHECK]
-    ranked = checks.sort_by(order)
-    places = ranked.append_column("place", pa.arange(0, ranked.num_rows))
-    firsts = places.group_by(_CHECK[:2], use_threads=False).aggregate([("place", "min")])
-    return ranked.take(firsts["place_min"])
-
-
-def _advance(
-    _block: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply a block's new runs to its remembered dates, holding one check per code and run."""
-    kept = {}
-    for frame in frames:
-        columns = [frame[name].tolist() for name in _CHECK]
-        for code, run, day, *tie_breakers in zip(*columns, strict=True):
-            check = (-day, *tie_breakers)
-            kept[code, run] = min(check, kept.get((code, run), check))
-
-    stored = zip(*state.get, strict=True) if state.exists else ()
-    memory, changes = {code: (day, run) for code, day, run in stored}, []
-    for (code, run), (negated_day, _, url, checked_on) in sorted(kept.items()):
-        day = -negated_day
-        remembered, last_run = memory.get(code, (_NO_DATE, _SEED_RUN))
-        if run == _SEED_RUN:
-            memory.setdefault(code, (day, run))
-        elif run > last_run:
-            if day not in (_NO_DATE, remembered):
-                remembered = day
-                changes.append((code, day, checked_on, url, run))
-            memory[code] = remembered, run
-
-    days, runs = zip(*memory.values(), strict=True)
-    state.update((list(memory), list(days), list(runs)))
-    if changes:
-        yield pd.DataFrame(changes, columns=_CHANGES.names)
+    return store.change_feed.read()

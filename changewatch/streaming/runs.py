@@ -1,45 +1,22 @@
-"""The monitor as a stream. Runs must arrive in order, each whole within one micro-batch.
+"""The monitor as a stream. A run may arrive in any number of files and micro-batches.
 
-Both jobs end in the batch monitor's own last step, so they leave the same snapshot, history and
-reports as it does. A batch that was cut short is applied again. Rows of a run that is not later
-than the last finished one are passed over with a warning, or a straggler would stand for its whole
-run; the batch jobs take those in.
+Each micro-batch is a delivery in the sense of :mod:`changewatch.plans.deliveries`, so both jobs
+leave the same snapshot, history and reports as the batch monitor. While a run is still arriving,
+its snapshot shows the checks received so far.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from changewatch.config import DEFAULT_RULES, Rules, Run
-from changewatch.operators.checks import as_checks, attach_outcomes, dedupe_observations
-from changewatch.operators.outcomes import resolve_attempts
-from changewatch.operators.runs import captured_runs, in_runs, observed_runs
-from changewatch.operators.watchlist import clean_codes, with_page_code
-from changewatch.plans.monitor import apply_checks
-from changewatch.sources.scratch import temporarily
+from changewatch.config import DEFAULT_RULES, Rules
+from changewatch.plans.deliveries import apply_observations, apply_pages
 from changewatch.sources.store import Store
 from changewatch.streaming.sinks import start_batches
 
-_log = logging.getLogger(__name__)
-
-
-def _new_runs(store: Store, runs: list[Run]) -> list[Run]:
-    finished = max(store.applied_history.runs(), default=-math.inf)
-    if late := [run.run_seq for run in runs if run.run_seq <= finished]:
-        _log.warning("passing over rows of runs %s, as run %s is finished", late, finished)
-    return [run for run in runs if run.run_seq > finished]
-
-
-def apply_observations(store: Store, observations: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Apply the whole runs in a batch of observations."""
-    if runs := _new_runs(store, observed_runs(clean_codes(observations))):
-        apply_checks(store, dedupe_observations(in_runs(observations, runs)), runs, rules)
-
 
 def follow_observations(
     store: Store, observations: DataFrame, rules: Rules = DEFAULT_RULES, interval: str | None = None
@@ -54,21 +31,6 @@ def follow_observations(
     )
 
 
-def apply_pages(
-    store: Store,
-    responses: DataFrame,
-    watchlist: DataFrame,
-    calendar: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Apply the whole runs in a batch of responses. Runs off the calendar are ignored."""
-    # Every use of a micro-batch reads all its columns, so the bodies are reduced once, up front.
-    with temporarily(resolve_attempts(responses, rules), "outcomes") as outcomes:
-        if runs := _new_runs(store, captured_runs(outcomes, calendar)):
-            attached = attach_outcomes(watchlist, with_page_code(outcomes, rules), runs)
-            apply_checks(store, as_checks(attached, rules), runs, rules)
-
-
 def follow_pages(
     store: Store,
     responses: DataFrame,

@@ -1,6 +1,8 @@
 from pathlib import Path
 from xml.etree import ElementTree
 
+import pytest
+
 from changewatch import schemas
 from changewatch.operators import alerts
 from changewatch.plans.alerting import alert_from_lines, alert_on_backlog
@@ -25,10 +27,15 @@ def table_rows(html):
     return ElementTree.fromstring(html).findall("tbody/tr")
 
 
+def digests_of(table):
+    linked = table.withColumnRenamed("dpd_url", "link")
+    return alerts.render_digests(alerts.with_digest_numbers(linked)).collect()
+
+
 def test_values_are_escaped_and_nulls_are_empty_cells(spark):
     code, url = '<b>&"', 'https://registry.example/?a=1&b="<2>"'
     table = spark.createDataFrame([(1, code, A, url), (1, "z", None, None)], schemas.ALERTS)
-    (digest,) = alerts.render_digests(table).collect()
+    (digest,) = digests_of(table)
     assert (digest.first_code, digest.last_code) == (code, "z")
     first, second = table_rows(digest.html)
     assert [first[0].text, first[1].text, first[2][0].get("href")] == [code, str(A), url]
@@ -38,7 +45,7 @@ def test_values_are_escaped_and_nulls_are_empty_cells(spark):
 def test_every_alert_is_in_one_digest_in_order(spark, as_if_large):
     codes = {run: sorted(str(n) for n in range(size)) for run, size in ((1, 1001), (2, 50), (3, 1))}
     records = [(run, code, A, "u") for run in codes for code in reversed(codes[run])]
-    digests = alerts.render_digests(spark.createDataFrame(records, schemas.ALERTS)).collect()
+    digests = digests_of(spark.createDataFrame(records, schemas.ALERTS))
     assert len(digests) == 21 + 1 + 1
     for digest in digests:
         expected = codes[digest.run_seq][(digest.digest_no - 1) * 50 :][:50]
@@ -63,9 +70,33 @@ def test_a_change_added_to_an_announced_run_is_announced_too(spark, store):
     assert alert_on_backlog(store).count() == 2
     backfill_history(store, observations(spark, *feed, observation("2", A, run=1)))
     assert rows(alert_on_backlog(store), "run_seq", "drug_code") == [(1, "2")]
-    assert rows(store.digests.read(), "run_seq", "n_alerts") == [(1, 2), (2, 1)]
+    posted = rows(store.digests.read(), "run_seq", "digest_no", "n_alerts", "first_code")
+    assert posted == [(1, 1, 1, "1"), (1, 2, 1, "2"), (2, 1, 1, "1")]
     assert store.digests.commits()[0].runs == {1}
     assert alert_on_backlog(store).isEmpty()
+    assert store.digests.version() == store.alerts.version() == 2
+
+
+def test_a_change_that_is_merely_found_earlier_is_not_repeated(spark, store):
+    feed = [observation("1", A, run=4), observation("2", A, run=4)]
+    backfill_history(store, observations(spark, *feed))
+    alert_on_backlog(store)
+    late = [observation("1", A, run=1), observation("2", A, run=1), observation("2", B, run=2)]
+    backfill_history(store, observations(spark, *feed, *late))
+    assert rows(alert_on_backlog(store), "run_seq", "drug_code") == [(1, "2"), (2, "2")]
+
+
+def test_messages_that_a_stop_held_back_are_posted_next_time(spark, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    backfill_history(store, observations(spark, observation("1", A)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.digests, "add", stop)
+        alert_on_backlog(store)
+    alert_on_backlog(store)
+    assert rows(store.digests.read(), "digest_no", "first_code") == [(1, "1")]
+    assert store.alerts.read().count() == 1
 
 
 def test_teams_get_changes_from_the_day_they_listed_the_code(spark):

@@ -5,9 +5,11 @@ import pytest
 
 from changewatch import schemas
 from changewatch.cli import main
+from changewatch.plans.history import read_history
 from changewatch.queries import changes, history, monitor
+from changewatch.sources.inputs import read_change_log
 from changewatch.streaming.keyed_changes import read_changes
-from tests.builders import A, response, responses, rows
+from tests.builders import A, B, observation, observations, response, responses, rows
 from tests.comparison import assert_matches_sql, sample_folder
 
 HEADER = ",".join(schemas.SNAPSHOT.names)
@@ -39,15 +41,17 @@ def test_from_an_old_log_to_alerts_and_an_export(store, command):
     assert command("outdated") == ""
     assert "rows kept" in command("compact-history")
     assert len(command("outdated").split()) == 2
-    assert list(Path(command("export-history").strip()).glob("*.csv"))
+    exported = read_change_log(store.spark, command("export-history").strip())
+    assert exported.count() == read_history(store).count()
     assert "n_stored" in command("ingest", input="responses")
 
 
 def test_the_maintenance_commands(store, command):
     folder = sample_folder("sf0.001")
     command("import-history", input="change_log")
-    for name in ("backfill", "repair", "merge-state", "merge-state"):
-        command(name, input="observations")
+    assert command("merge-state", input="observations") == ""
+    for name in ("merge-state", "backfill", "repair"):
+        assert ("checks skipped" in command(name, input="observations")) == (name == "merge-state")
         with pytest.raises(SystemExit):
             command(name, input="responses")
     assert_matches_sql(store.applied_history.read(), changes.HISTORY_DELTA_SQL, folder)
@@ -55,6 +59,33 @@ def test_the_maintenance_commands(store, command):
     assert_matches_sql(state, changes.LAST_KNOWN_UPSERT_SQL, folder)
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Write observations to a new folder, and return the arguments that name it."""
+
+    def written(name, *records):
+        observations(spark, *records).write.parquet(str(tmp_path / name))
+        return "--input", str(tmp_path / name)
+
+    return written
+
+
+def test_incremental_jobs_go_on_from_the_applied_runs(store, command, feed):
+    command("backfill", *feed("first", observation("1", A, run=2), observation("2", A, run=2)))
+    later = feed("later", observation("1", B, 1), observation("1", A, 3), observation("2", B, 3))
+    command("follow", "changes", *later)
+    assert rows(read_changes(store), "drug_code", "pm_update_date") == [("2", B)]
+    assert "1 checks skipped" in command("merge-state", *later)
+    state = rows(store.current_state.read(), "drug_code", "pm_update_date", "n_changes")
+    assert state == [("1", A, 0), ("2", B, 1)]
+
+
+def test_a_straggler_of_the_same_day_is_repaired(store, command, feed):
+    command("backfill", *feed("part", observation("1", A)))
+    command("repair", *feed("whole", observation("1", A), observation("2", B)))
+    assert rows(store.applied_history.read(), "drug_code") == [("1",), ("2",)]
+
+
 @pytest.fixture
 def import_snapshot(command, tmp_path):
     def import_lines(*lines):
@@ -72,7 +103,7 @@ def test_a_snapshot_published_elsewhere_is_replaced_by_its_correction(store, imp
 
     import_snapshot(f"\N{BYTE ORDER MARK}{HEADER}\r", f"9,u,{A},OK,{A},,1", "other damage")
     assert rows(store.snapshots.read(), "drug_code") == [("9",)]
-    assert rows(store.digests.read(), "first_code") == [("9",)]
+    assert rows(store.digests.read(), "digest_no", "first_code") == [(1, "007"), (2, "9")]
     rejected = rows(store.rejected_lines.read(), "line_no", "line_text")
     assert rejected == [(3, "made-up damage"), (3, "other damage")]
 

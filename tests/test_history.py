@@ -110,6 +110,14 @@ def test_a_hand_edited_file_is_imported_by_column_name(store, tmp_path):
         assert rows(store.rejected_log_rows.read(), "owner") == [("nobody",)]
 
 
+def test_a_log_with_a_stray_quote_is_refused_before_any_write(store, tmp_path):
+    text = f'drug_code,pm_update_date,detected_on,remark\n1,{A},{C},"made-up slip\n2,{A},{C},\n'
+    (tmp_path / "log.csv").write_text(text)
+    with pytest.raises(ValueError, match="broken quoting"):
+        jobs.import_history(store, str(tmp_path / "log.csv"))
+    assert not Path(store.path).exists()
+
+
 def test_files_of_one_log_may_order_their_columns_differently(store, tmp_path):
     folder = tmp_path / "old log+é"
     folder.mkdir()

@@ -1,44 +1,43 @@
 """Properties of the physical plans that decide whether a query holds up on large tables."""
 
-import re
-
 import pytest
 
 from changewatch import Run
 from changewatch.operators.changes import flag_changes
 from changewatch.operators.checks import check_pages
-from changewatch.queries import streams
 from changewatch.queries.catalog import all_queries
 from changewatch.sources.inputs import Dataset
 from tests.builders import A
 from tests.comparison import sample_folder
+from tests.plans import details, steps_of
 
-QUERIES = {n: query for n, query in all_queries().items() if query.__module__ != streams.__name__}
+QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, as_if_large, configure, capsys):
-    """The steps of the plan of a DataFrame or of a named query, each as its name and details."""
+def plan_of(spark, as_if_large, configure):
+    """The steps of the plan of a DataFrame or of a named query."""
     configure({"spark.sql.maxMetadataStringLength": "10000"})
 
     def steps(query):
         table = QUERIES[query](spark, sample_folder("sf0.001")) if isinstance(query, str) else query
-        table.explain("formatted")
-        return re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", capsys.readouterr().out, re.M | re.S)
+        return steps_of(table)
 
     return steps
 
 
-def details(steps, name):
-    return [text for step, text in steps if step == name]
-
+@pytest.mark.parametrize(("name", "share"), [("response_ingest", 0.1), ("fetch_outcomes", 0.05)])
+def test_shuffled_bytes_are_a_small_share_of_the_pages(spark, as_if_large, name, share):
+    def shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_python_no_cross_join_and_no_page_body_in_a_shuffle(plan_of, name):
-    steps = plan_of(name)
-    assert steps
-    assert not [step for step, _ in steps if re.search("Python|Pandas|Cartesian|NestedLoop", step)]
-    assert not re.search(r"\b(body|lowered)#", "".join(details(steps, "Exchange")))
+    data, before = Dataset(spark, sample_folder("sf0.1")), shuffled()
+    data.responses.repartition("response_id").write.format("noop").mode("append").save()
+    all_pages = shuffled() - before
+    QUERIES[name](spark, data.folder).collect()
+    assert shuffled() - before - all_pages < share * all_pages
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,21 @@
 """Every query against the plain SQL beside it, on sample, messy and empty tables."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changewatch.queries.catalog import all_queries, sql_of
 from tests.comparison import assert_matches_sql, sample_folder
 from tests.messy_tables import write_messy_tables
+from tests.plans import details, steps_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
+# These store pages, and shuffle the few that pass a filter of ids.
+SHUFFLE_SOME_PAGES = ("response_ingest", "extraction_rule_learning")
+
 
 @pytest.fixture(scope="module")
 def messy_folder(tmp_path_factory):
@@ -26,11 +33,32 @@ def test_on_the_sample_tables(spark, name):
     assert assert_matches_sql(query(spark, folder), sql_of(query), folder) > 0
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables_with_large_scale_plans(spark, as_if_large, configure, messy_folder, name):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, table):
+        plans.append(steps_of(table))
+        make_writer(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_messy_tables_with_large_scale_plans(
+    spark, as_if_large, configure, messy_folder, written_plans, name
+):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     query = QUERIES[name]
-    assert_matches_sql(query(spark, messy_folder), sql_of(query), messy_folder)
+    result = query(spark, messy_folder)
+    for steps in [*written_plans, steps_of(result)]:
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(dict(steps)))
+        if re.search(r"\b(body|lowered)#", "".join(details(steps, "Exchange"))):
+            assert name in SHUFFLE_SOME_PAGES and "filter_bits" in "".join(details(steps, "Filter"))
+    if name in WITH_SQL:
+        assert_matches_sql(result, sql_of(query), messy_folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)

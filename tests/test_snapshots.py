@@ -1,6 +1,7 @@
 from changewatch.operators import snapshots
 from changewatch.plans.ingest import import_snapshots
-from changewatch.sources.inputs import Dataset, read_lines
+from changewatch.sources.hand_kept import read_lines
+from changewatch.sources.inputs import Dataset
 from tests.builders import A, B, line, lines, published, rows
 from tests.comparison import sample_folder
 

@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import json
 import random
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.sources import files, inputs, scratch
 from changewatch.sources.formats import writer
+from changewatch.sources.hand_kept import read_lines
 from changewatch.sources.tables import KeyedTable, RunTable, Table
 from tests.builders import NOON, response, responses, rows
 
@@ -56,6 +58,40 @@ def test_a_log_without_its_dates_is_refused(spark, tmp_path):
         inputs.read_change_log(spark, str(tmp_path / "log.csv"))
 
 
+@pytest.mark.parametrize(
+    ("remarks", "complaint"),
+    [
+        ({0: '"unclosed'}, "broken quoting.*unclosed"),
+        ({3: '"unclosed', 700: '"again'}, "broken quoting"),
+        ({3: '5" tall', 9: '7" wide'}, "broken quoting.*tall"),
+        ({5: "old\rline end"}, "broken quoting"),
+        ({999: "one, two"}, "more fields than its header.*one, two"),
+        ({4: '"two\nlines",surplus'}, "more fields than its header"),
+    ],
+)
+def test_a_hand_kept_file_with_a_broken_row_is_refused(spark, tmp_path, remarks, complaint):
+    # The remarks are made-up typing mistakes.
+    lines = [f"{code},{remarks.get(code, 'fine')}\n" for code in range(1000)]
+    (tmp_path / "list.csv").write_text("".join(["drug_code,remark\n", *lines]), newline="")
+    with pytest.raises(ValueError, match=complaint):
+        inputs.read_watchlist(spark, str(tmp_path / "list.csv"))
+
+
+@pytest.mark.parametrize("characters", ['a é",', 'a é",\n\r\\'])
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, configure, characters):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    generator, path = random.Random(0), tmp_path / "list.csv"
+    records = [
+        (str(code), *["".join(generator.choices(characters, k=size)) or None for size in sizes])
+        for code, sizes in enumerate(generator.choices([(0, 3), (9, 0), (2, 200)], k=500))
+    ]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([(), ("drug_code", "", "remark"), *records])
+    assert read_lines(spark, str(path)).select("split_start").distinct().count() > 5
+    table = inputs.read_first_existing(spark, str(path))
+    assert (table.columns, rows(table)) == (["drug_code", "_c1", "remark"], sorted(records))
+
+
 def test_a_snapshot_with_swapped_columns_is_refused(spark, tmp_path):
     header = ["dpd_url", "drug_code", *schemas.SNAPSHOT.names[2:]]
     (tmp_path / "snapshot.csv").write_text(",".join(header) + "\nu,1,,OK,2020-01-02,,0\n")
@@ -103,6 +139,21 @@ def test_only_new_keys_are_added(spark, tmp_path, partition_by):
         assert [path.split("/")[-2] for path in table.read([2]).inputFiles()] == ["run_seq=2"]
 
 
+@pytest.mark.parametrize("partition_by", [None, "run_seq"])
+def test_additions_are_folded_and_an_empty_one_leaves_no_trace(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path), PAIRS, partition_by=partition_by, fold_every=2)
+    added = [(number % 2, str(number)) for number in range(5)]
+    for count, record in enumerate(added, start=1):
+        table.add(pairs(spark, record), [count], {"count": count})
+        assert len(table.commits()) == count.bit_count()
+    folders = sorted(tmp_path.rglob("commit=*"))
+    table.add(pairs(spark))
+    assert sorted(tmp_path.rglob("commit=*")) == folders
+    assert (table.runs(), table.note()) == ({1, 2, 3, 4, 5}, {"count": 5})
+    assert rows(table.read()) == sorted(added)
+    assert rows(spark.read.parquet(str(tmp_path)), "run_seq", "code") == sorted(added)
+
+
 def test_temporary_rows_take_only_their_own_folder_with_them(spark):
     lasting = scratch.materialize(pairs(spark, (1, "a")), "test")
     with scratch.temporarily(lasting, "test") as stored:

@@ -1,17 +1,14 @@
 """Streams against their batch counterparts, across restarts, failures and repeated batches."""
 
+import datetime as dt
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from changewatch.operators import combining
-from changewatch.operators.fetch_reports import counted_requests, window_figures
 from changewatch.operators.history import last_known, typed_history
-from changewatch.operators.outcomes import newest_outcomes
-from changewatch.operators.snapshots import flagged_lines, rejected_lines
-from changewatch.plans.history import seed_history
+from changewatch.plans.history import backfill_history, seed_history
 from changewatch.queries.changes import HISTORY_DELTA_SQL
 from changewatch.queries.monitor import MONITOR_SCHEDULED_RUNS_SQL
 from changewatch.queries.snapshots import SNAPSHOT_PUBLISH_SQL
@@ -20,7 +17,24 @@ from changewatch.sources.inputs import Dataset, stream_files
 from changewatch.sources.store import Store
 from changewatch.sources.tables import KeyedTable, RunTable, Table
 from changewatch.streaming import fetches, keyed_changes, outbox, runs
-from tests.builders import A, B, C, change_log, logged, observation, observations, rows
+from tests.builders import (
+    NOON,
+    PREFIX,
+    A,
+    B,
+    C,
+    change_log,
+    line,
+    lines,
+    logged,
+    observation,
+    observations,
+    page,
+    published,
+    response,
+    responses,
+    rows,
+)
 from tests.comparison import assert_matches_sql
 from tests.messy_tables import write_messy_tables
 
@@ -55,8 +69,8 @@ def deliver_and_fail(deliver, monkeypatch):
     def deliver_to(start, records, table_class, method):
         write = getattr(table_class, method)
 
-        def write_then_fail(*arguments):
-            write(*arguments)
+        def write_then_fail(*arguments, **options):
+            write(*arguments, **options)
             raise OSError("made-up failure")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -105,15 +119,42 @@ def test_runs_of_pages_are_applied_once(store, data, deliver, deliver_and_fail):
     assert_matches_sql(store.snapshot.read(), SNAPSHOT_SINK_SQL, data.folder)
 
 
-def test_keyed_state_survives_restarts(store, data, deliver, configure, monkeypatch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(combining, "CHUNK_BYTES", 700)
-    previous = last_known(typed_history(data.change_log))
-    for condition in ("run_seq < 10", "run_seq = 10", "run_seq > 10"):
-        deliver(
-            lambda stream: keyed_changes.follow_changes(store, stream, previous),
-            data.observations.where(condition),
-        )
+def test_observations_spread_over_batches_give_the_result_of_one_delivery(store, data, deliver):
+    seed_history(store, data.change_log)
+    for part in overlapping_parts(data.observations):
+        deliver(lambda stream: runs.follow_observations(store, stream), part)
+    assert_matches_sql(store.applied_history.read(), HISTORY_DELTA_SQL, data.folder)
+    assert_matches_sql(store.snapshot.read(), SNAPSHOT_SQL["csv"], data.folder)
+
+
+def test_pages_spread_over_batches_give_the_result_of_one_delivery(store, data, deliver):
+    def start(stream):
+        return runs.follow_pages(store, stream, lambda: data.watchlist, lambda: data.run_calendar)
+
+    seed_history(store, data.change_log)
+    for part in overlapping_parts(data.responses):
+        deliver(start, part)
+    assert_matches_sql(store.applied_history.read(), MONITOR_SCHEDULED_RUNS_SQL, data.folder)
+    assert_matches_sql(store.snapshot.read(), SNAPSHOT_SINK_SQL, data.folder)
+
+
+def test_a_straggler_does_not_stand_for_a_run_that_another_job_applied(spark, store):
+    backfill_history(store, observations(spark, observation("1", A, run=1)))
+    runs.apply_observations(store, observations(spark, observation("2", B), observation("1", C, 2)))
+    assert rows(store.applied_history.read(), "run_seq", "drug_code") == [(1, "1"), (2, "1")]
+    assert rows(store.late_checks.read(), "run_seq", "drug_code") == [(1, "2")]
+
+
+def test_keyed_state_survives_restarts_and_failures(store, data, deliver, deliver_and_fail):
+    def start(stream):
+        return keyed_changes.follow_changes(store, stream)
+
+    feed = data.observations
+    seed_history(store, data.change_log)
+    deliver_and_fail(start, feed.where("run_seq < 6"), Table, "add")
+    deliver(start, feed.where("run_seq BETWEEN 6 AND 9"))
+    deliver_and_fail(start, feed.where("run_seq = 10"), KeyedTable, "upsert")
+    deliver(start, feed.where("run_seq > 10"))
     assert_matches_sql(keyed_changes.read_changes(store), HISTORY_DELTA_SQL, data.folder)
 
 
@@ -141,38 +182,57 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, store, d
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_outcomes_do_not_depend_on_the_order_of_arrival(store, data, deliver, deliver_and_fail):
+def test_outcomes_do_not_depend_on_the_order_of_arrival(spark, store, deliver, deliver_and_fail):
     def start(stream):
         return fetches.follow_outcomes(store, stream)
 
-    first, second, third = overlapping_parts(data.responses)
-    deliver(start, first)
-    deliver_and_fail(start, second, KeyedTable, "upsert")
-    deliver(start, third)
-    assert rows(store.page_outcomes.read()) == rows(newest_outcomes(data.responses))
+    retry = response("1", page(B), run=2, attempt=2, response_id=11)
+    refused = response("2", run=2, http_status=503, response_id=12)
+    lower_attempt = response("1", page(A), run=2, response_id=13)
+    older_run = response("2", page(C), run=1, response_id=14)
+    deliver(start, responses(spark, retry, refused))
+    deliver_and_fail(start, responses(spark, lower_attempt, older_run), KeyedTable, "upsert")
+    deliver(start, responses(spark, retry))
+    assert rows(store.page_outcomes.read()) == [
+        (f"{PREFIX}1", 2, 1, "OK", A),
+        (f"{PREFIX}2", 2, None, "FAILED", None),
+    ]
 
 
-def test_health_counts_each_response_once(store, data, deliver, deliver_and_fail):
+def test_health_counts_each_response_once(spark, store, deliver, deliver_and_fail):
     def start(stream):
         return fetches.follow_health(store, stream)
 
-    first, second, third = overlapping_parts(data.responses)
-    deliver(start, first)
-    deliver_and_fail(start, second, Table, "add_new")
-    deliver(start, third)
-    expected = window_figures(counted_requests(data.responses.distinct()))
-    assert rows(store.fetch_health.read()) == rows(expected)
+    def request(minute, **fields):
+        fetched_at = NOON + dt.timedelta(minutes=minute)
+        return response("1", response_id=minute, fetched_at=fetched_at, **fields)
+
+    first = [request(0, elapsed_ms=7), request(15, http_status=503), request(40)]
+    late = [request(0, elapsed_ms=7), request(14, http_status=404, elapsed_ms=9), request(44)]
+    deliver(start, responses(spark, *first))
+    deliver_and_fail(start, responses(spark, *late), Table, "add")
+    deliver(start, responses(spark))
+    quarter = dt.timedelta(minutes=15)
+    assert rows(store.fetch_health.read()) == [
+        (NOON, 2, 1, 0, 1, 9),
+        (NOON + quarter, 1, 0, 1, 0, None),
+        (NOON + 2 * quarter, 2, 2, 0, 0, None),
+    ]
+    recounted = spark.read.parquet(store.fetch_health.commits()[0].folder)
+    assert rows(recounted, "window_start") == [(NOON,), (NOON + 2 * quarter,)]
+    assert store.counted_requests.version() == store.fetch_health.version() == 2
 
 
-def test_each_alert_reaches_the_outbox_once(store, data, deliver, deliver_and_fail):
+def test_each_alert_reaches_the_outbox_once(spark, store, deliver, deliver_and_fail):
     def start(stream):
         return outbox.follow_snapshots(store, stream)
 
-    first, second, third = overlapping_parts(data.snapshot_lines)
-    deliver(start, first)
-    deliver_and_fail(start, second, Table, "add_new")
-    deliver(start, third)
-    posted = store.alerts.read()
-    expected = flagged_lines(data.snapshot_lines).select(posted.columns).dropna().distinct()
-    assert rows(posted) == rows(expected)
-    assert rows(store.rejected_lines.read()) == rows(rejected_lines(data.snapshot_lines))
+    flagged, damaged = published("1", A, flag=1, run=2), line("made-up damage", line_id=9)
+    deliver(start, lines(spark, flagged, published("2", A), published("3", None, flag=1)))
+    again = lines(spark, flagged, published("1", A, flag=1, run=1), damaged)
+    deliver_and_fail(start, again, Table, "add_new")
+    deliver(start, again)
+    posted = rows(store.alerts.read(), "run_seq", "drug_code", "pm_update_date", "dpd_url")
+    assert posted == [(1, "1", A, f"{PREFIX}1"), (2, "1", A, f"{PREFIX}1")]
+    assert rows(store.rejected_lines.read(), "line_id", "reason") == [(9, "wrong_field_count")]
+    assert store.alerts.version() == 2
