@@ -1,6 +1,8 @@
 """Grouping pages by the template they were made from, to see on which ones extraction fails."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changewatch.config import DEFAULT_RULES, Rules
@@ -14,6 +16,13 @@ from changewatch.sources.scratch import materialize
 _OPENING_TAG = r'<[a-z][a-z0-9]*+(?:[^<>]*? class="[^"<>]*+)?'
 _UP_TO_CLASS = r'(?<=[<])([^\s<]*+)[^<]*? class="'
 
+# An optional tag takes the place of one pair of tags by two.
+_PAIRS_PER_TAG = 3
+_FOUNDERS = "array<struct<layout: array<string>, fails: boolean>>"
+
+# How many layouts are collected at a time. It decides the number of passes, not the clusters.
+LAYOUTS_PER_PASS = 1000
+
 
 def _skeleton(lowered: Column) -> Column:
     """A page's opening tags in order, each preceded by ``<``."""
@@ -68,54 +77,78 @@ def _layouts(responses: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _are_alike(n_shared: Column | int, n_either: Column | int, similarity: float) -> Column | bool:
+    """Whether two layouts have that Jaccard similarity, or half of it and one tag's difference."""
+    needed, one_tag_apart = similarity * n_either, n_either - n_shared <= _PAIRS_PER_TAG
+    return (n_shared >= needed) | (one_tag_apart & (2 * n_shared >= needed))
+
+
+def _founders(commonest: list[Row], similarity: float) -> list[dict]:
+    """Those of the layouts that are like no founder before them."""
+    founders: list[tuple[set, bool]] = []
+    for row in commonest:
+        pairs = set(row.layout)
+        rivals = (other for other, fails in founders if fails == row.fails)
+        overlaps = ((len(pairs & other), len(pairs | other)) for other in rivals)
+        if not any(_are_alike(*overlap, similarity) for overlap in overlaps):
+            founders.append((pairs, row.fails))
+    return [{"layout": sorted(pairs), "fails": fails} for pairs, fails in founders]
+
+
+def _templates(layouts: DataFrame, similarity: float) -> DataFrame:
+    """Each layout with its ``template``: the commonest founder that it is like and fares like.
+
+    Each pass takes its founders from the commonest layouts still open, until none is open.
+    """
+    n, layout = F.col("n"), F.col("layout")
+    fails = 2 * _pages_that("stray", "none") > F.sum(n)
+    still_open = layouts.groupBy(layout).agg(F.sum(n).alias("n"), fails.alias("fails"))
+
+    def fits(founder: Column) -> Column:
+        n_shared = F.size(F.array_intersect(layout, founder.layout))
+        n_either = F.size(layout) + F.size(founder.layout) - n_shared
+        return (founder.fails == F.col("fails")) & _are_alike(n_shared, n_either, similarity)
+
+    placed = still_open.withColumn("template", layout).limit(0)
+    while commonest := still_open.orderBy(F.desc("n"), layout).take(LAYOUTS_PER_PASS):
+        founders = F.from_json(F.lit(json.dumps(_founders(commonest, similarity))), _FOUNDERS)
+        template = F.get(F.filter(founders, fits), 0).layout
+        tried = materialize(still_open.withColumn("template", template), "templates")
+        placed = placed.union(tried.where(F.isnotnull("template")))
+        still_open = tried.where(F.isnull("template"))
+    return placed.select(layout, "template")
+
+
+def _pages_that(*readings: str) -> Column:
+    return F.sum(F.when(F.col("reading").isin(*readings), F.col("n")).otherwise(0))
+
+
 def cluster_layouts(
-    responses: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    template_share: float = 0.002,
-    min_similarity: float = 0.7,
+    responses: DataFrame, rules: Rules = DEFAULT_RULES, min_similarity: float = 0.7
 ) -> DataFrame:
     """One row per template, with the share of its pages that give no date or a stray one.
 
-    A layout that at least ``template_share`` of the pages have is a template, so there are at most
-    ``1 / template_share`` of those and every task can hold them. A rarer layout joins the template
-    it is most like by Jaccard similarity, or stays a cluster of its own if none is like it.
-    ``extra_tags`` and ``missing_tags`` say how a template differs from the commonest one.
+    From the commonest layout down, each joins the first template that it is like, or founds one.
+    Layouts on which extraction mostly fails never mix with those on which it works, so a redesign
+    stays apart however small its change. ``extra_tags`` and ``missing_tags`` say how a template
+    differs from the commonest layout.
     """
     layouts = materialize(_layouts(responses, rules), "layouts")
     layout, n = F.col("layout"), F.col("n")
-    by_size = F.sort_array(F.collect_list(F.struct(n, layout)), asc=False)["layout"]
-    templates = (
-        layouts.groupBy(layout)
-        .agg(F.sum(n).alias("n"))
-        .where(n >= template_share * layouts.select(F.sum(n)).scalar())
-        .select(by_size)
-        .scalar()
-    )
-
-    def likeness(template: Column) -> Column:
-        shared, either = F.array_intersect(layout, template), F.array_union(layout, template)
-        jaccard = F.try_divide(F.size(shared), F.size(either))
-        return F.struct(jaccard.alias("similarity"), template.alias("template"))
-
-    def pages_that(*readings: str) -> Column:
-        return F.sum(F.when(F.col("reading").isin(*readings), n).otherwise(0))
-
-    is_alike = F.col("nearest.similarity") >= min_similarity
-    template = F.when(is_alike, F.col("nearest.template")).otherwise(layout)
-    commonest = F.coalesce(F.get(templates, 0), F.array())
+    sizes = layouts.groupBy(layout).agg(F.sum(n).alias("n"))
+    commonest = sizes.select(F.min(F.struct(-n, layout)).layout).scalar()
     failing_first = F.struct(F.col("reading").isin("read", "notice"), "example")
     return (
-        layouts.withColumn("templates", templates)
-        .withColumn("nearest", F.array_max(F.transform("templates", likeness)))
-        .groupBy(template.alias("template"))
+        layouts.join(_templates(layouts, min_similarity), "layout")
+        .groupBy("template")
         .agg(
             F.sum(n).alias("n_pages"),
             F.count_distinct(layout).alias("n_layouts"),
-            pages_that("read").alias("n_read"),
-            pages_that("notice").alias("n_notice"),
-            pages_that("stray").alias("n_stray_date"),
-            pages_that("none").alias("n_no_date"),
-            (pages_that("stray", "none") / F.sum(n)).alias("failure_share"),
+            _pages_that("read").alias("n_read"),
+            _pages_that("notice").alias("n_notice"),
+            _pages_that("stray").alias("n_stray_date"),
+            _pages_that("none").alias("n_no_date"),
+            (_pages_that("stray", "none") / F.sum(n)).alias("failure_share"),
             F.min("first_run_seq").alias("first_run_seq"),
             F.max("last_run_seq").alias("last_run_seq"),
             F.min(failing_first)["example"].alias("example_response_id"),

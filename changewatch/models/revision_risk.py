@@ -10,16 +10,18 @@ from changewatch.sources.scratch import materialize
 FEATURES = ("revisions_so_far", "time_watched", "edition_age")
 
 
-def score_codes(
-    history: DataFrame, horizon_days: int = 180, training_periods: int = 2
-) -> DataFrame:
+def score_codes(history: DataFrame, horizon_days: int = 180) -> DataFrame:
     """The chance of a revision in the log's last ``horizon_days``, beside what happened.
 
     Time is cut into periods of that length, counted back from the log's last day. An example is
     what was known of a code when a period began, and whether the period brought a revision. The
-    model learns from the periods before the last, so it sees nothing of the one it predicts.
+    model learns from all periods before the last, so it sees nothing of the one it predicts. A
+    period without any row in the log is one in which no monitor ran, and gives no examples.
     """
-    last_day = timeline.dated_rows(history).select(F.max("detected_on")).scalar()
+    logged = timeline.dated_rows(history)
+    last_day = logged.select(F.max("detected_on")).scalar()
+    age = F.floor(F.datediff(last_day, "detected_on") / horizon_days)
+    periods = sorted(number for (number,) in logged.select(age).distinct().collect())
     period, cutoff, day = F.col("period"), F.col("cutoff"), F.col("detected_on")
     known, is_revision = day <= cutoff, F.col("is_revision")
 
@@ -28,7 +30,7 @@ def score_codes(
 
     examples = materialize(
         timeline.editions(history)
-        .withColumn("period", F.explode(F.lit(list(range(training_periods + 1)))))
+        .withColumn("period", F.explode(F.lit(periods or [0])))
         .withColumn("cutoff", F.date_sub(last_day, (period + 1) * horizon_days))
         .where(day <= F.date_add(cutoff, horizon_days))
         .groupBy("drug_code", period, cutoff)

@@ -1,8 +1,9 @@
 """Learning date rules from reviewed pages.
 
-The phrases in front of dates known to be right become candidate rules. The candidates are tried on
-the pages exactly as configured rules would be, and the reliable ones are put in order. The result
-is then measured on the newest runs, which took no part in it.
+The label of a date known to be right, with any text further up the page as its anchor, is a
+possible rule. Each page nominates those of its own that most other products share. The nominees are
+tried on the pages exactly as configured rules would be, and the reliable ones are put in order. The
+result is then measured on the newest runs, which took no part in it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +17,11 @@ from changewatch.functions.statuses import attempt_date_text, is_page
 from changewatch.models.reviews import is_held_out, page_labels
 from changewatch.operators.extraction import apply_rule_sets
 from changewatch.operators.responses import with_lowered
-from changewatch.operators.scaling import evaluate_once, join_spread
+from changewatch.operators.scaling import evaluate_once, join_spread, with_filter_hit
 from changewatch.sources.scratch import materialize
 
 RULE_SET = "learned"
 
-# Anything longer is running text rather than a heading or a label.
-MAX_PHRASE_LENGTH = 80
-
 # A run of text with the markup that follows it.
 _TEXT_RUN = r"[^<]*+(?:<[^<>]*+>\s*+)*+"
 
@@ -33,13 +31,12 @@ def _reviewed_pages(
 ) -> DataFrame:
     """Each labelled page once, with the date that the monitor read there.
 
-    If the labels are few enough to broadcast, Spark moves the semi-join ahead of the merging of
-    copies, and only reviewed pages are shuffled.
+    Pages first pass a filter of the labelled ids, so hardly any others are shuffled.
     """
     reviewed = (
-        responses.where(is_page())
+        with_filter_hit(responses.where(is_page()), labels.select("response_id"), "may_have_label")
+        .where("may_have_label")
         .dropDuplicates(["response_id"])
-        .join(labels, "response_id", "left_semi")
         .join(labels, "response_id")
     )
     return with_lowered(reviewed).select(
@@ -49,20 +46,22 @@ def _reviewed_pages(
     )
 
 
-def _right_dates(reviewed: DataFrame) -> DataFrame:
+def _right_dates(reviewed: DataFrame, corrections: DataFrame | None) -> DataFrame:
     """The monograph's true date for each reviewed page for which it is known.
 
-    A verdict of genuine confirms the date read. For a page on which another date was read, the
-    date last confirmed for the same URL stands in. That is what teaches rules for redesigned pages.
+    A verdict of genuine confirms the date read. Otherwise the date last typed in for the page is
+    right, if the page has it. Where none was typed in, the date last confirmed for the same URL
+    stands in. That is what teaches rules for redesigned pages.
     """
-    verdicts = reviewed.drop("body", "http_status")
+    verdicts = _with_corrections(reviewed, corrections).drop("body", "http_status")
     is_genuine, read = F.col("label") == 1, F.col("read_text")
     confirmed = (
-        verdicts.where(is_genuine & ~F.col("held_out") & read.isNotNull())
+        reviewed.where(is_genuine & ~F.col("held_out") & read.isNotNull())
         .groupBy("dpd_url")
         .agg(F.max_by(read, F.struct("run_seq", "response_id")).alias("confirmed"))
     )
-    right = F.when(is_genuine, read).otherwise(F.nullif(F.col("confirmed"), read))
+    other = F.when(F.col("is_corrected"), F.col("typed_text")).otherwise(F.col("confirmed"))
+    right = F.when(is_genuine, read).otherwise(F.nullif(other, read))
     return (
         join_spread(verdicts, confirmed, "dpd_url", "left")
         .select("response_id", "dpd_url", "held_out", right.alias("right_text"))
@@ -70,54 +69,101 @@ def _right_dates(reviewed: DataFrame) -> DataFrame:
     )
 
 
+def _with_corrections(reviewed: DataFrame, corrections: DataFrame | None) -> DataFrame:
+    """Add whether a page ``is_corrected``, and as ``typed_text`` the date if it is on the page."""
+    if corrections is None:
+        corrections = reviewed.select("response_id").limit(0).to(schemas.REVIEW_CORRECTIONS)
+    newest = F.max(F.struct("corrected_at", "corrected_date")).alias("newest")
+    typed = F.col("newest.corrected_date").cast("string")
+    dates = F.regexp_extract_all("body", F.lit(ISO_DATE), 0)
+    return (
+        reviewed.withColumn("dates", dates)
+        .join(corrections.groupBy("response_id").agg(newest), "response_id", "left")
+        .select(
+            *reviewed.columns,
+            F.isnotnull("newest").alias("is_corrected"),
+            F.when(F.array_contains("dates", typed), typed).alias("typed_text"),
+        )
+    )
+
+
 def _phrase(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")))
 
 
-def _phrases_before_dates(pages: DataFrame) -> DataFrame:
-    """For every date on a page, its label, with each of the two runs of text before that.
+def _possible_rules(pages: DataFrame, truth: DataFrame) -> DataFrame:
+    """Every anchor and label that lead to a page's right date, and the ``place`` of the anchor.
 
     The label keeps the markup between it and the date, since a digit in there would block a rule.
-    Text with a digit or a final full stop is a value or a sentence, and makes no anchor.
+    An anchor must first occur after the last wrong date with that label. Text with a digit or a
+    final full stop is a value or a sentence, and makes no anchor.
     """
     pieces = F.arrays_zip(
         F.split("body", ISO_DATE).alias("lead_in"),
         F.regexp_extract_all("body", F.lit(ISO_DATE), 0).alias("date_text"),
     )
-    dates = pages.select("response_id", F.inline_outer(pieces)).where(F.isnotnull("date_text"))
     text_runs = F.filter(
-        F.regexp_extract_all("lead_in", F.lit(_TEXT_RUN), 0),
+        F.regexp_extract_all("piece.lead_in", F.lit(_TEXT_RUN), 0),
         lambda run: run.rlike(r"\A[^<\p{L}]*+\p{L}"),
     )
-    return (
-        evaluate_once(dates, nearest_first=F.reverse(text_runs))
-        .withColumn("anchor", F.explode(F.slice("nearest_first", 2, 2)))
-        .select(
-            "response_id",
-            "date_text",
-            _phrase(F.substring_index("anchor", "<", 1)).alias("first_anchor"),
-            _phrase(F.get("nearest_first", 0)).alias("date_label"),
-        )
-        .where(F.greatest(F.length("first_anchor"), F.length("date_label")) <= MAX_PHRASE_LENGTH)
+    dates = pages.select("response_id", F.posexplode(pieces).alias("piece_no", "piece"))
+    dates = evaluate_once(dates.where(F.isnotnull("piece.date_text")), text_runs=text_runs)
+    anchors = (
+        dates.select("response_id", "piece_no", F.posexplode("text_runs").alias("run_no", "run"))
+        .withColumn("first_anchor", _phrase(F.substring_index("run", "<", 1)))
+        .groupBy("response_id", "first_anchor")
+        .agg(F.min(_place(F.col("piece_no"), F.col("run_no"))).alias("place"))
         .where(~F.col("first_anchor").rlike(r"[0-9]|\.\z"))
     )
+    labels = dates.where(F.size("text_runs") > 0).select(
+        "response_id",
+        "piece.date_text",
+        _phrase(F.element_at("text_runs", -1)).alias("date_label"),
+        _place(F.col("piece_no"), F.size("text_runs") - 1).alias("label_place"),
+    )
+    is_right, place = F.col("date_text") == F.col("right_text"), F.col("place")
+    same_label = Window.partitionBy("response_id", "date_label").orderBy("label_place")
+    last_wrong = F.max(F.when(is_right, -1).otherwise(F.col("label_place"))).over(same_label)
+    return (
+        labels.join(truth, "response_id")
+        .withColumn("last_wrong", last_wrong)
+        .where(is_right)
+        .groupBy("response_id", "dpd_url", "date_label", "last_wrong")
+        .agg(F.max("label_place").alias("label_place"))
+        .join(anchors, "response_id")
+        .where((F.col("last_wrong") < place) & (place < F.col("label_place")))
+        .select("response_id", "dpd_url", "first_anchor", "date_label", place)
+    )
 
 
-def _candidates(pages: DataFrame, truth: DataFrame, min_share: float) -> DataFrame:
-    """As one-rule sets, the phrases that lead to the right date on a share of the products.
+def _place(piece_no: Column, run_no: Column) -> Column:
+    """A number that orders a page's runs of text."""
+    return F.shiftleft(piece_no.cast("long"), 32) + run_no
 
-    A product has a handful of such phrases, so that share bounds the number of candidates.
+
+def _candidates(pages: DataFrame, truth: DataFrame) -> DataFrame:
+    """As one-rule sets, the rules that some page nominates. A rule needs two products.
+
+    A page nominates its possible rule that most products share, and the one with the nearest anchor
+    among those that at least half as many share. So each layout is heard, however rare it is, and
+    the candidates grow with the layouts instead of with the phrases.
     """
-    n_products = F.count_distinct("dpd_url")
-    needed = F.greatest(min_share * truth.select(n_products).scalar(), F.lit(2))
-    rule_id = F.row_number().over(Window.orderBy("first_anchor", "date_label"))
+    rule, shared = ["first_anchor", "date_label"], F.col("n_products")
+    possible = materialize(_possible_rules(pages, truth), "possible-rules")
+    support = possible.groupBy(rule).agg(F.count_distinct("dpd_url").alias("n_products"))
+    nominees = F.array(
+        F.max_by(F.struct(*rule), F.struct(shared, "place", *rule)),
+        F.max_by(F.struct(*rule), F.struct("place", shared, *rule)),
+    )
+    rule_id = F.row_number().over(Window.orderBy(rule))
     return (
-        _phrases_before_dates(pages)
-        .join(truth, "response_id")
-        .where(F.col("date_text") == F.col("right_text"))
-        .groupBy("first_anchor", "date_label")
-        .agg(n_products.alias("n_products"))
-        .where(F.col("n_products") >= needed)
+        possible.join(materialize(support.where(shared > 1), "rule-support"), rule)
+        .withColumn("most", F.max(shared).over(Window.partitionBy("response_id")))
+        .where(2 * shared >= F.col("most"))
+        .groupBy("response_id")
+        .agg(nominees.alias("nominees"))
+        .select(F.inline("nominees"))
+        .distinct()
         .withColumns({"rule_id": rule_id, "rule_set": rule_id, "priority": F.lit(1)})
         .to(schemas.EXTRACTION_RULES)
     )
@@ -158,7 +204,7 @@ def propose_rules(
     configured: DataFrame,
     rules: Rules = DEFAULT_RULES,
     held_out_runs: int = 2,
-    min_share: float = 0.001,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
     """A rule set in the form of the configured ones, with ids that follow theirs.
 
@@ -170,9 +216,9 @@ def propose_rules(
     held_out = is_held_out(responses, held_out_runs)
     reviewed = materialize(_reviewed_pages(responses, labels, held_out, rules), "reviewed-pages")
     testing, training = F.col("held_out"), ~F.col("held_out")
-    truth = materialize(_right_dates(reviewed), "right-dates")
+    truth = materialize(_right_dates(reviewed, corrections), "right-dates")
     candidates = materialize(
-        _candidates(reviewed.where(training), truth.where(training), min_share), "candidates"
+        _candidates(reviewed.where(training), truth.where(training)), "candidates"
     )
     trials = materialize(_trials(reviewed, candidates, truth), "trials")
     chosen = materialize(_decision_list(trials.where(training)), "chosen-rules")

@@ -64,4 +64,7 @@ def page_layout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_rule_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rule set learned from reviewed pages, with its accuracy beside that of the present ones."""
     data = Dataset(spark, data_dir)
-    return propose_rules(data.responses, data.page_reviews, data.extraction_rules)
+    typed_in = data.review_corrections if data.has("review_corrections") else None
+    return propose_rules(
+        data.responses, data.page_reviews, data.extraction_rules, corrections=typed_in
+    )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewatch import schemas
+from changewatch.models import layouts
 from changewatch.models.check_failures import score_checks
 from changewatch.models.false_dates import score_pages
 from changewatch.models.layouts import cluster_layouts
@@ -15,7 +16,20 @@ from changewatch.operators.history import typed_history
 from changewatch.operators.timeline import dated_rows
 from changewatch.queries import models
 from changewatch.sources.inputs import Dataset
-from tests.builders import NOON, A, C, frame, page, response, responses, rows, run_day
+from tests.builders import (
+    NOON,
+    A,
+    B,
+    C,
+    change_log,
+    frame,
+    logged,
+    page,
+    response,
+    responses,
+    rows,
+    run_day,
+)
 from tests.comparison import assert_matches_sql, sample_folder
 from tests.messy_tables import write_messy_tables
 
@@ -103,13 +117,34 @@ def test_layouts_separate_templates_and_absorb_rare_variants(spark):
     variant = response("1", head + "<li><li>" + page(A, "<hr>"))
     new = [response("1", f"<table><td>Monograph Date<h3>{A}<footer>updated {C}", run=2)] * 20
     table = responses(spark, *old, variant, *new, response("1", None))
-    clusters = cluster_layouts(table.union(table), template_share=0.1)
+    clusters = cluster_layouts(table.union(table))
     figures = ("n_pages", "n_layouts", "n_stray_date", "failure_share", "first_run_seq")
     assert rows(clusters, *figures) == [(1, 1, 0, 1, 1), (20, 1, 20, 1, 2), (31, 2, 0, 0, 1)]
     assert "td>h3" in clusters.where("n_pages = 20").first().extra_tags
     assert "main.a.b>h1" in clusters.where("n_pages = 20").first().missing_tags
 
 
+@pytest.mark.parametrize("layouts_per_pass", [1, 1000])
+def test_common_layouts_merge_but_a_failing_one_stays_apart(spark, monkeypatch, layouts_per_pass):
+    monkeypatch.setattr(layouts, "LAYOUTS_PER_PASS", layouts_per_pass)
+    plain = f"<html><body><nav><main><h1>{page(A)}<footer>"
+    bodies = [plain] * 12 + [plain.replace("<h1>", "<aside><h1>")] * 10
+    bodies += [plain.replace("Date: ", "Date: <h3>")] * 9
+    clusters = cluster_layouts(responses(spark, *[response("1", body) for body in bodies]))
+    assert rows(clusters, "n_pages", "n_layouts", "failure_share") == [(9, 1, 1), (22, 2, 0)]
+
+
+def test_the_risk_model_learns_from_the_oldest_periods_too(spark):
+    quiet = [logged(str(code), A, run_day(day)) for code in range(20) for day in range(0, 1300, 90)]
+    early_revisions = [logged(str(code), B, run_day(200)) for code in range(1, 15)]
+    chances = [
+        rows(score_codes(typed_history(change_log(spark, *log))))[0][-1]
+        for log in (quiet, quiet + early_revisions)
+    ]
+    assert chances[0] == pytest.approx(1 / (6 * 20 + 2))
+    assert chances[1] != chances[0]
+
+
 def test_layouts_cover_every_sample_page_and_single_out_the_redesign(spark, data):
     clusters = models.page_layout_clusters(spark, data.folder).collect()
     delivered = data.responses.where("http_status = 200 AND error_kind IS NULL")
@@ -141,6 +176,29 @@ def test_a_rule_is_learned_for_redesigned_pages(spark):
     assert apply_rule_sets(table, learned).count() == len(records)
 
 
+def test_a_rare_redesign_is_learned_behind_long_markup_and_a_distant_heading(spark):
+    def redesigned(product):
+        notes = "".join(f"<p>Item {product}.{line}</p>" for line in range(5))
+        label = f'<b>Issued</b><h3 class="{"x" * 200}">'
+        return f"{label}{A}</h3><h2>Full Monograph</h2>{notes}{label}{C}</h3><footer>updated {A}"
+
+    records = [response(code, redesigned(code), run) for run in (1, 2) for code in "01"]
+    typed_in = [{"corrected_date": C, "corrected_at": NOON}] * len(records)
+    verdicts = [{"is_genuine": int(n >= len(records)), "reviewed_at": NOON} for n in range(2504)]
+    records += [response(str(product), page(B)) for product in range(2, 2502)]
+    learned = propose_rules(
+        responses(spark, *records),
+        frame(spark, schemas.PAGE_REVIEWS, verdicts),
+        frame(spark, schemas.EXTRACTION_RULES, []),
+        held_out_runs=1,
+        corrections=frame(spark, schemas.REVIEW_CORRECTIONS, typed_in),
+    )
+    assert rows(learned, "first_anchor", "n_right", "holdout_accuracy") == [
+        ("full monograph", 2, 1),
+        ("product monograph", 2500, 1),
+    ]
+
+
 def test_learned_rules_beat_the_configured_ones_on_held_out_sample_pages(spark):
     rule = models.extraction_rule_learning(spark, sample_folder("sf0.1")).first()
     assert rule.holdout_accuracy > max(rule.configured_accuracy, 0.9)
