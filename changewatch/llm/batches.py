@@ -9,12 +9,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The text that a task works on at a time. Its working arrays take about 20 times as much.
 CHUNK_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python two chunks at a time, unless the session has set a size.
+
+    By default a batch is 10,000 documents, of which the JVM and Python each hold several copies
+    outside the heap. The setting is read when a job runs, so it stays in the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
@@ -50,6 +62,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """A ragged array as an Arrow column with the bytes of each row, without a copy."""
+    buffers = map(pa.py_buffer, [(offsets * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A column of texts or binary values without nulls, as a ragged array of bytes."""
     _, offsets, data = (values := values.cast(pa.large_binary())).buffers()
@@ -75,6 +93,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, result_typ
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_chunks, result_type)(text)
 
 

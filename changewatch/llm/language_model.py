@@ -31,6 +31,7 @@ from changewatch.llm.batches import (
     struct_of,
     subdivide,
     text_chunks,
+    use_small_batches,
 )
 from changewatch.llm.words import hash_texts, lowered_words
 from changewatch.sources.scratch import materialize, temporarily
@@ -107,6 +108,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     A null text counts as empty, and repeated rows count each time. Without rows, the model gives
     all symbols the same probability.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewatch.llm.batches import as_lists, struct_of, subdivide
+from changewatch.llm.batches import as_binary, as_lists, struct_of, subdivide, use_small_batches
 from changewatch.llm.frames import keyed_texts, long_array
 from changewatch.llm.sharding import record_size
 from changewatch.llm.tokens import ID_TYPE, Encoder, Tokens
@@ -35,6 +35,8 @@ SEQUENCES = """
 MAX_RUNS = 2**18
 RUNS_PER_TASK = 8
 
+_TOKENS_PER_BATCH = 2**19
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -70,6 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     n_runs = len(starts) + 1
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_runs, max(cores, n_runs // RUNS_PER_TASK))
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     return (
         texts.withColumn("run", _count_at_most(starts, F.col("doc_id")))
@@ -142,7 +145,7 @@ def _pack_runs(
             tokens = _with_end_ids(encoder.encode(block["text"]), packing.end_id)
             sequences = _sequences(block["doc_id"], tokens, next_id, packing)
             next_id += len(sequences)
-            yield sequences
+            yield from pa.table(sequences).to_batches(_TOKENS_PER_BATCH // packing.length + 1)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -199,7 +202,7 @@ def _sequences(
         {
             "sequence_id": first_id + np.arange(len(n_tokens)),
             "n_tokens": n_tokens,
-            "token_ids": [row.tobytes() for row in padded],
+            "token_ids": as_binary(padded, np.arange(len(cuts)) * packing.length),
             "pieces": as_lists(pieces, np.searchsorted(edges, cuts)),
         }
     )

@@ -2,7 +2,6 @@
 
 import os
 import re
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +15,8 @@ from changewatch.llm.words import split_lines, split_words
 # Ids are stored as unsigned little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids a task remembers, at about 150 bytes each.
-MAX_REMEMBERED_WORDS = 700_000
+# What a task spends on remembering words and their ids; enough for about a million words.
+MEMORY_BYTES = 32 * 2**20
 
 _SENTENCE_END = "[.!?。！？][\"')\\]]*"
 _DIVIDER = "~"
@@ -51,7 +50,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         one_by_one = [token for word in _PROBE.split() for token in self._ids(word)]
         self._by_word = self._ids(_PROBE).tolist() == one_by_one
 
@@ -70,8 +69,7 @@ class Encoder:
         lines, line_offsets = split_lines(texts)
         words = split_words(lines)
         vocabulary, codes = words.distinct()
-        packed = self._recall(vocabulary.to_numpy(zero_copy_only=False).tolist())
-        data, byte_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(codes))
+        data, byte_offsets = bytes_of(self._recall(vocabulary).take(codes))
         starts = byte_offsets // ID_TYPE.itemsize
         closes = pc.match_substring_regex(vocabulary, f"{_SENTENCE_END}$")
         after_stops = starts[1:][closes.to_numpy(zero_copy_only=False)[codes]]
@@ -91,17 +89,19 @@ class Encoder:
             lengths.append(len(encoding))
         return Tokens(np.array(ids, ID_TYPE), offsets_of(lengths), np.array(ends, np.int64))
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        new_words = [words[index] for index in missing]
-        new_ids = self._packed(new_words)
-        for index, ids in zip(missing, new_ids):
-            packed[index] = ids
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of these different words, from memory where possible."""
+        words = words.cast(self._known_words.type)
+        places = pc.index_in(self._known_words, words)
+        ids, places = self._known_ids.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new_words = words.take(missing)
+        new_ids = pa.array(self._packed(new_words.to_pylist()), ids.type)
         # Frequent words come early, so a full memory is simply left as it is.
-        room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(islice(zip(new_words, new_ids), room))
-        return packed
+        if self._known_words.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([ids, new_ids]).take(np.argsort(np.append(places, missing)))
 
     def _packed(self, words: list[str]) -> list[bytes]:
         """The ids of each word. One call takes many words, told apart by the ids of a divider."""
