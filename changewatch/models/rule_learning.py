@@ -1,11 +1,13 @@
 """Learning date rules from reviewed pages.
 
 The label of a date known to be right, with any text further up the page as its anchor, is a
-possible rule. Each page nominates those of its own that most other products share. The nominees are
+possible rule. Each page nominates a few of its own that other products share too. The nominees are
 tried on the pages exactly as configured rules would be, and the reliable ones are put in order. The
 result is then measured on the newest runs, which took no part in it.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,18 +52,26 @@ def _right_dates(reviewed: DataFrame, corrections: DataFrame | None) -> DataFram
     """The monograph's true date for each reviewed page for which it is known.
 
     A verdict of genuine confirms the date read. Otherwise the date last typed in for the page is
-    right, if the page has it. Where none was typed in, the date last confirmed for the same URL
-    stands in. That is what teaches rules for redesigned pages.
+    right, and where none was typed in, the date last confirmed for the same URL stands in. Either
+    must be on the page. That is what teaches rules for redesigned pages.
     """
-    verdicts = _with_corrections(reviewed, corrections).drop("body", "http_status")
+    if corrections is None:
+        corrections = reviewed.select("response_id").limit(0).to(schemas.REVIEW_CORRECTIONS)
+    newest = F.max(F.struct("corrected_at", "corrected_date")).alias("typed")
+    verdicts = (
+        reviewed.withColumn("dates", F.regexp_extract_all("body", F.lit(ISO_DATE), 0))
+        .drop("body", "http_status")
+        .join(corrections.groupBy("response_id").agg(newest), "response_id", "left")
+    )
     is_genuine, read = F.col("label") == 1, F.col("read_text")
     confirmed = (
         reviewed.where(is_genuine & ~F.col("held_out") & read.isNotNull())
         .groupBy("dpd_url")
         .agg(F.max_by(read, F.struct("run_seq", "response_id")).alias("confirmed"))
     )
-    other = F.when(F.col("is_corrected"), F.col("typed_text")).otherwise(F.col("confirmed"))
-    right = F.when(is_genuine, read).otherwise(F.nullif(other, read))
+    typed = F.col("typed.corrected_date").cast("string")
+    other = F.nullif(F.when(F.isnull("typed"), F.col("confirmed")).otherwise(typed), read)
+    right = F.when(is_genuine, read).when(F.array_contains("dates", other), other)
     return (
         join_spread(verdicts, confirmed, "dpd_url", "left")
         .select("response_id", "dpd_url", "held_out", right.alias("right_text"))
@@ -69,24 +79,6 @@ def _right_dates(reviewed: DataFrame, corrections: DataFrame | None) -> DataFram
     )
 
 
-def _with_corrections(reviewed: DataFrame, corrections: DataFrame | None) -> DataFrame:
-    """Add whether a page ``is_corrected``, and as ``typed_text`` the date if it is on the page."""
-    if corrections is None:
-        corrections = reviewed.select("response_id").limit(0).to(schemas.REVIEW_CORRECTIONS)
-    newest = F.max(F.struct("corrected_at", "corrected_date")).alias("newest")
-    typed = F.col("newest.corrected_date").cast("string")
-    dates = F.regexp_extract_all("body", F.lit(ISO_DATE), 0)
-    return (
-        reviewed.withColumn("dates", dates)
-        .join(corrections.groupBy("response_id").agg(newest), "response_id", "left")
-        .select(
-            *reviewed.columns,
-            F.isnotnull("newest").alias("is_corrected"),
-            F.when(F.array_contains("dates", typed), typed).alias("typed_text"),
-        )
-    )
-
-
 def _phrase(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")))
 
@@ -144,25 +136,21 @@ def _place(piece_no: Column, run_no: Column) -> Column:
 def _candidates(pages: DataFrame, truth: DataFrame) -> DataFrame:
     """As one-rule sets, the rules that some page nominates. A rule needs two products.
 
-    A page nominates its possible rule that most products share, and the one with the nearest anchor
-    among those that at least half as many share. So each layout is heard, however rare it is, and
-    the candidates grow with the layouts instead of with the phrases.
+    Going up from its date, a page nominates each anchor that more products share than any nearer
+    one. So each layout is heard, however rare it is, with its own heading and with more general
+    ones, while the names and notes of single products that stand further up are passed over.
     """
     rule, shared = ["first_anchor", "date_label"], F.col("n_products")
     possible = materialize(_possible_rules(pages, truth), "possible-rules")
     support = possible.groupBy(rule).agg(F.count_distinct("dpd_url").alias("n_products"))
-    nominees = F.array(
-        F.max_by(F.struct(*rule), F.struct(shared, "place", *rule)),
-        F.max_by(F.struct(*rule), F.struct("place", shared, *rule)),
-    )
+    upwards = Window.partitionBy("response_id", "date_label").orderBy(F.desc("place"))
+    most_nearer = F.max(shared).over(upwards.rowsBetween(Window.unboundedPreceding, -1))
     rule_id = F.row_number().over(Window.orderBy(rule))
     return (
         possible.join(materialize(support.where(shared > 1), "rule-support"), rule)
-        .withColumn("most", F.max(shared).over(Window.partitionBy("response_id")))
-        .where(2 * shared >= F.col("most"))
-        .groupBy("response_id")
-        .agg(nominees.alias("nominees"))
-        .select(F.inline("nominees"))
+        .withColumn("most_nearer", F.coalesce(most_nearer, F.lit(0)))
+        .where(shared > F.col("most_nearer"))
+        .select(rule)
         .distinct()
         .withColumns({"rule_id": rule_id, "rule_set": rule_id, "priority": F.lit(1)})
         .to(schemas.EXTRACTION_RULES)
@@ -179,22 +167,40 @@ def _trials(pages: DataFrame, rule_table: DataFrame, truth: DataFrame) -> DataFr
     )
 
 
-def _decisions(trials: DataFrame, ranking: DataFrame) -> DataFrame:
-    """For each page, the trial of the most reliable of the ranked rules that takes a date."""
-    first = F.max(F.struct("reliability", "rule_id", "is_right")).alias("first")
-    return trials.join(ranking, "rule_id").groupBy("response_id").agg(first).select("first.*")
+def _decisions(trials: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each page, the trial of the first of the chosen rules that takes a date."""
+    first = F.min(F.struct("priority", "is_right")).alias("first")
+    return trials.join(chosen, "rule_id").groupBy("response_id").agg(first).select("first.*")
 
 
 def _decision_list(trials: DataFrame) -> DataFrame:
-    """Rank rules by smoothed precision; keep those that in their turn do more good than harm."""
-    n_right, n_wrong = F.count_if("is_right"), F.count_if(~F.col("is_right"))
-    reliability = (n_right + 1) / (n_right + n_wrong + 2)
-    ranking = trials.groupBy("rule_id").agg(reliability.alias("reliability"))
-    return (
-        _decisions(trials, ranking)
-        .groupBy("rule_id", "reliability")
-        .agg(n_right.alias("n_right"), n_wrong.alias("n_wrong"))
-        .where(F.col("n_right") > F.col("n_wrong"))
+    """Take in turn the rule that is most precise on the pages still open, while one does good.
+
+    A rule that beats it where both take a date is an exception to it, and goes first. Pages on
+    which all rules fare alike are counted together, which leaves about a row per layout.
+    """
+    outcomes = F.sort_array(F.collect_list(F.struct("rule_id", "is_right"))).alias("outcomes")
+    kinds = trials.groupBy("response_id").agg(outcomes).groupBy("outcomes").count().collect()
+    still_open, chosen = [(dict(kind), n_pages) for kind, n_pages in kinds], []
+
+    def lead(rule: int, rival: int) -> int:
+        shared = ((kind, n) for kind, n in still_open if rule in kind and rival in kind)
+        return sum(n * (kind[rule] - kind[rival]) for kind, n in shared)
+
+    while True:
+        right, wrong = Counter(), Counter()
+        for kind, n_pages in still_open:
+            for rule, is_right in kind.items():
+                (right if is_right else wrong)[rule] += n_pages
+        useful = sorted(rule for rule in right if right[rule] > wrong[rule])
+        useful.sort(key=lambda rule: (wrong[rule] + 1) / (right[rule] + 1))
+        if not useful:
+            break
+        best = next((rule for rule in useful if lead(rule, useful[0]) > 0), useful[0])
+        chosen.append((best, len(chosen) + 1, right[best], wrong[best]))
+        still_open = [(kind, n_pages) for kind, n_pages in still_open if best not in kind]
+    return trials.sparkSession.createDataFrame(
+        chosen, "rule_id long, priority int, n_right long, n_wrong long"
     )
 
 
@@ -236,11 +242,9 @@ def propose_rules(
         F.lit(False).alias("is_new"),
     )
     last_id = configured.select(F.coalesce(F.max("rule_id"), F.lit(0))).scalar()
-    priority = F.row_number().over(Window.orderBy(F.desc("reliability"), F.desc("rule_id")))
     return (
-        chosen.join(candidates, "rule_id")
+        chosen.join(candidates.drop("priority"), "rule_id")
         .join(known.distinct(), ["first_anchor", "date_label"], "left")
-        .withColumn("priority", priority)
         .withColumns({"rule_id": last_id + F.col("priority"), "rule_set": F.lit(RULE_SET)})
         .select(
             *schemas.EXTRACTION_RULES.names,

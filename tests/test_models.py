@@ -200,5 +200,12 @@ def test_a_rare_redesign_is_learned_behind_long_markup_and_a_distant_heading(spa
 
 
 def test_learned_rules_beat_the_configured_ones_on_held_out_sample_pages(spark):
-    rule = models.extraction_rule_learning(spark, sample_folder("sf0.1")).first()
+    data = Dataset(spark, sample_folder("sf0.1"))
+    rule = propose_rules(data.responses, data.page_reviews, data.extraction_rules).first()
     assert rule.holdout_accuracy > max(rule.configured_accuracy, 0.9)
+
+
+def test_they_also_do_on_the_harder_pages_whose_dates_were_typed_in(spark):
+    # On a tenth of these pages the right date is the last of a list, which no rule can take.
+    rule = models.extraction_rule_learning(spark, sample_folder("sf0.1")).first()
+    assert rule.holdout_accuracy > max(rule.configured_accuracy + 0.1, 0.85)
