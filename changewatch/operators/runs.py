@@ -50,3 +50,11 @@ def date_of_run(runs: Sequence[Run]) -> Column:
     """The date of a row's run, which must be one of ``runs``."""
     pairs = [value for run in runs for value in (F.lit(run.run_seq), date_literal(run.run_date))]
     return F.create_map(*pairs).cast("map<bigint, date>")[F.col("run_seq")]
+
+
+def arrived_within(calendar: DataFrame, hours: int) -> Column:
+    """Whether a row was received so soon after its run began; null for a run off the calendar."""
+    starts = calendar.groupBy("run_seq").agg(F.min("started_at"))
+    start_of = starts.select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    started_at = F.try_element_at(start_of, F.col("run_seq"))
+    return F.col("received_at") <= started_at + F.make_dt_interval(hours=F.lit(hours))

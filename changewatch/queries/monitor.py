@@ -8,7 +8,7 @@ from changewatch.operators import checks
 from changewatch.operators.alerts import with_direct_links
 from changewatch.operators.changes import detect_changes
 from changewatch.operators.history import typed_history
-from changewatch.operators.runs import captured_runs
+from changewatch.operators.runs import arrived_within, captured_runs
 from changewatch.plans import monitor
 from changewatch.plans.alerting import alert_on_backlog, monitor_and_alert
 from changewatch.plans.deliveries import apply_pages
@@ -167,13 +167,12 @@ def announce_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     The late pages correct the history, but only what is news is announced the second time.
     """
     data, store_path = Dataset(spark, data_dir), Store.scratch(spark).path
-    responses = data.responses.join(data.run_calendar.select("run_seq", "started_at"), "run_seq")
-    is_timely = F.col("received_at") <= F.col("started_at") + F.expr("INTERVAL 3 HOURS")
+    is_timely = arrived_within(data.run_calendar, hours=3)
     for delivery_no, arrives in enumerate((is_timely, ~is_timely), start=1):
         store = Store(spark, store_path)
         if not store.imported_history.exists():
             seed_history(store, data.change_log)
-        apply_pages(store, responses.where(arrives), data.watchlist, data.run_calendar)
+        apply_pages(store, data.responses.where(arrives), data.watchlist, data.run_calendar)
         alert_on_backlog(store, delivery_no)
     return store.alerts.read().drop("dpd_url")
 

@@ -26,18 +26,20 @@ def plan_of(spark, as_if_large, configure):
     return steps
 
 
-@pytest.mark.parametrize(("name", "share"), [("response_ingest", 0.1), ("fetch_outcomes", 0.05)])
-def test_shuffled_bytes_are_a_small_share_of_the_pages(spark, as_if_large, name, share):
+@pytest.mark.parametrize("name", ["response_ingest", "fetch_outcomes"])
+def test_shuffled_bytes_are_a_small_share_of_the_pages(spark, as_if_large, name):
     def shuffled():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().executorList(True).head().totalShuffleWrite()
 
     data, before = Dataset(spark, sample_folder("sf0.1")), shuffled()
-    data.responses.repartition("response_id").write.format("noop").mode("append").save()
-    all_pages = shuffled() - before
+    (page_bytes,) = data.responses.selectExpr("sum(octet_length(body))").first()
     QUERIES[name](spark, data.folder).collect()
-    assert shuffled() - before - all_pages < share * all_pages
+    by_query = shuffled() - before
+    data.responses.repartition("response_id").write.format("noop").mode("append").save()
+    by_all_pages = shuffled() - before - by_query
+    assert by_query < 0.05 * page_bytes < by_all_pages
 
 
 @pytest.mark.parametrize(
