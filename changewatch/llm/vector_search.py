@@ -39,8 +39,8 @@ def top_k_inner_products(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are left out. If both hold
-    integers, scores are exact longs, and vectors so large that a score could overflow are an
-    error. Otherwise scores are doubles. Ties go to the smaller ``vec_id``.
+    integers, scores are exact longs, and a leading score that does not fit one is an error.
+    Otherwise scores are doubles. Ties go to the smaller ``vec_id``.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Of rows that
     share an id, only the one with the least vector does. Short and empty vectors are padded with
@@ -76,7 +76,7 @@ class Columns:
     """A block of vectors in vertical layout, with the dimensions of most mass first."""
 
     def __init__(self, vectors: np.ndarray, step: int):
-        self.order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
+        self.order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0), kind="stable")
         self.values = np.ascontiguousarray(vectors.T[self.order])
         self.steps = [slice(first, first + step) for first in range(0, len(self.order), step)]
         self.norms = _remaining_norms(self.values, self.steps)
@@ -108,7 +108,7 @@ class Columns:
 
 def _remaining_norms(values: np.ndarray, steps: list[slice]) -> np.ndarray:
     """The norm of the dimensions from each step on, and zero after the last."""
-    masses = [np.square(values[dimensions], dtype=float).sum(axis=0) for dimensions in steps]
+    masses = [np.square(values[dimensions].astype(float)).sum(axis=0) for dimensions in steps]
     masses.append(np.zeros(values.shape[1:]))
     return np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1])
 
@@ -159,10 +159,8 @@ def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _arithmetic(asked: np.ndarray, offered: np.ndarray) -> type:
-    """Doubles, which are fast, unless they would round a score of integers."""
-    norms = [np.linalg.norm(side, axis=1).max(initial=0) for side in (asked, offered)]
-    if asked.dtype.kind == "f" or math.prod(norms) < 2**52:
+    """The fastest type in which no score of integers is rounded or wraps around."""
+    largest = math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in (asked, offered))
+    if asked.dtype.kind == "f" or largest < 2**52:
         return np.float64
-    if math.prod(norms) >= 2**63:
-        raise OverflowError("inner products of these vectors may not fit a long")
-    return np.int64
+    return np.int64 if largest < 2**62 else object

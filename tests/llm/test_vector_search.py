@@ -59,10 +59,13 @@ def test_odd_vectors(spark):
     assert rows(top_k_inner_products(asked, table, k=1, skip_own_id=False)) == [(1, 1, 1, 5.0)]
 
 
-def test_scores_that_could_overflow_are_an_error(spark):
-    table = vectors(spark, [(1, [2**40]), (2, [2**40])])
-    with pytest.raises(Exception, match="may not fit"):
-        top_k_inner_products(table, table, k=1).collect()
+def test_huge_vectors_are_exact_until_a_score_does_not_fit(spark):
+    offered = [(1, [2**40, 1]), *((n, [2**20, n]) for n in range(2, 9))]
+    table = vectors(spark, offered)
+    found = top_k_inner_products(table, table, k=2, dimensions_per_step=1)
+    assert rows(found) == brute_force(offered, offered, 2)
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k_inner_products(table, table, k=1, skip_own_id=False).collect()
 
 
 def test_an_empty_side_gives_no_rows(spark):
