@@ -26,10 +26,9 @@ def previous_dates(store: Store, first_run: int, codes: DataFrame | None = None)
     If ``codes`` are given, the rows of other codes may be left out.
     """
     applied = store.applied_history.runs()
-    earlier = [run for run in applied if run < first_run]
-    # A first run has to read the log anyway. Runs that were merged but never applied don't count.
-    if not earlier or store.current_state.runs() - applied:
-        return _last_known(store, earlier)
+    # Runs that were merged into the table, but never applied to the history, must not count.
+    if store.current_state.runs() - applied:
+        return _last_known(store, [run for run in applied if run < first_run])
     refresh_current_state(store, before=first_run)
     current = store.current_state.read(codes)
     return current.select("drug_code", F.col("pm_update_date").alias("pm_update_date_old"))
