@@ -28,6 +28,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
 
 
+def release_freed_memory() -> None:
+    """Return freed pages to the system. Arrow and NumPy would otherwise each hoard their own."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -82,9 +88,9 @@ def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[s
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """A column of texts in chunks, with null as the empty text."""
-    return (texts[rows].fill_null("") for rows in chunk_slices(texts))
+    return (texts[rows].fill_null("") for rows in chunk_slices(texts, chunk_bytes))
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:

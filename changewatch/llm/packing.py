@@ -142,10 +142,19 @@ def _pack_runs(
     for run, blocks_of_run in groupby(blocks, lambda block: block["run"][0].as_py()):
         next_id = run << 32
         for block in blocks_of_run:
-            tokens = _with_end_ids(encoder.encode(block["text"]), packing.end_id)
-            sequences = _sequences(block["doc_id"], tokens, next_id, packing)
-            next_id += len(sequences)
-            yield from pa.table(sequences).to_batches(_TOKENS_PER_BATCH // packing.length + 1)
+            for sequences in _pack_block(block, encoder, next_id, packing):
+                next_id += len(sequences)
+                yield sequences
+
+
+def _pack_block(
+    block: pa.RecordBatch, encoder: Encoder, first_id: int, packing: Packing
+) -> Iterator[pa.RecordBatch]:
+    tokens = _with_end_ids(encoder.encode(block["text"]), packing.end_id)
+    cuts, per_batch = _cuts(tokens, packing), _TOKENS_PER_BATCH // packing.length + 1
+    for first in range(0, len(cuts) - 1, per_batch):
+        own_cuts = cuts[first : first + per_batch + 1]
+        yield _sequences(block["doc_id"], tokens, own_cuts, first_id + first, packing)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -155,8 +164,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         first = 0
         for row, (run, size) in enumerate(zip(batch["run"].to_pylist(), batch["size"].to_pylist())):
             if held_bytes and (run != held_run or held_bytes >= block_bytes):
-                yield pa.concat_batches([*held, batch[first:row]])
+                block = pa.concat_batches([*held, batch[first:row]])
                 held, held_bytes, first = [], 0, row
+                yield block
             held_bytes, held_run = held_bytes + size, run
         held.append(batch[first:])
     if held_bytes:
@@ -182,10 +192,9 @@ def _cuts(tokens: Tokens, packing: Packing) -> np.ndarray:
 
 
 def _sequences(
-    doc_ids: pa.Array, tokens: Tokens, first_id: int, packing: Packing
+    doc_ids: pa.Array, tokens: Tokens, cuts: np.ndarray, first_id: int, packing: Packing
 ) -> pa.RecordBatch:
-    cuts = _cuts(tokens, packing)
-    edges = np.union1d(cuts, tokens.offsets)
+    edges = np.union1d(cuts, tokens.offsets.clip(cuts[0], cuts[-1]))
     begins = edges[:-1]
     document = np.searchsorted(tokens.offsets, begins, "right") - 1
     pieces = struct_of(
@@ -197,7 +206,7 @@ def _sequences(
     )
     n_tokens = np.diff(cuts)
     padded = np.full((len(n_tokens), packing.length), packing.pad_id, ID_TYPE)
-    padded[np.arange(packing.length) < n_tokens[:, None]] = tokens.ids
+    padded[np.arange(packing.length) < n_tokens[:, None]] = tokens.ids[cuts[0] : cuts[-1]]
     return pa.RecordBatch.from_pydict(
         {
             "sequence_id": first_id + np.arange(len(n_tokens)),

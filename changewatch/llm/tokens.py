@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from changewatch.llm.batches import bytes_of, offsets_of, text_chunks
+from changewatch.llm.batches import bytes_of, offsets_of, release_freed_memory, text_chunks
 from changewatch.llm.words import split_lines, split_words
 
 # Ids are stored as unsigned little-endian 32-bit numbers.
@@ -18,6 +18,7 @@ ID_TYPE = np.dtype("<u4")
 # What a task spends on remembering words and their ids; enough for about a million words.
 MEMORY_BYTES = 32 * 2**20
 
+_CHUNK_BYTES = 2**20
 _SENTENCE_END = "[.!?。！？][\"')\\]]*"
 _DIVIDER = "~"
 _WORDS_PER_CALL = 100
@@ -50,14 +51,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         one_by_one = [token for word in _PROBE.split() for token in self._ids(word)]
         self._by_word = self._ids(_PROBE).tolist() == one_by_one
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode a column of texts; null counts as empty. The end of a line ends a sentence."""
         encode = self._encode_words if self._by_word else self._encode_whole
-        chunks = [encode(chunk) for chunk in text_chunks(texts)]
+        chunks = []
+        for chunk in text_chunks(texts, _CHUNK_BYTES):
+            chunks.append(encode(chunk))
+            release_freed_memory()
         shifts = offsets_of([len(chunk.ids) for chunk in chunks])
         return Tokens(
             np.concatenate([chunk.ids for chunk in chunks]),
@@ -91,17 +95,18 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of these different words, from memory where possible."""
-        words = words.cast(self._known_words.type)
-        places = pc.index_in(self._known_words, words)
-        ids, places = self._known_ids.filter(places.is_valid()), places.drop_null().to_numpy()
+        words = words.cast(pa.string())
+        places = pc.index_in(self._known["word"], words)
+        ids, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), places)
         new_words = words.take(missing)
         new_ids = pa.array(self._packed(new_words.to_pylist()), ids.type)
         # Frequent words come early, so a full memory is simply left as it is.
-        if self._known_words.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return pa.concat_arrays([ids, new_ids]).take(np.argsort(np.append(places, missing)))
+        if len(missing) and self._known.nbytes < MEMORY_BYTES:
+            learned = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        in_order = np.argsort(np.append(places, missing))
+        return pa.concat_arrays([*ids.chunks, new_ids]).take(in_order)
 
     def _packed(self, words: list[str]) -> list[bytes]:
         """The ids of each word. One call takes many words, told apart by the ids of a divider."""
