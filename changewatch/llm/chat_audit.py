@@ -3,10 +3,11 @@
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from changewatch.llm.chat_template import CHATML, ChatTemplate, unescape
@@ -31,7 +32,11 @@ def audit_formatted(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFr
     ``loss_chars`` and ``loss_sha256`` cover the unescaped segments that count towards the loss.
     A digest needs a conversation's parts in order, so they stream through one task, one at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    mask = F.transform(
+        "segments", lambda part: F.struct(F.length(part.text).alias("n"), part.loss.alias("loss"))
+    )
+    masked = parts.select("conv_id", "part", "problem", "formatted", mask.alias("mask"))
+    ordered = masked.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(partial(_audit, template=template), from_arrow_schema(_AUDIT))
 
 
@@ -54,9 +59,10 @@ def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:
         for role, text in template.read_turns(part["formatted"]):
             counts["n_turns"] += 1
             turns.update(f"{role}\n{text}\n".encode())
-        for segment in part["segments"]:
+        ends = accumulate(segment["n"] for segment in part["mask"])
+        for segment, end in zip(part["mask"], ends):
             if segment["loss"]:
-                text = unescape(segment["text"])
+                text = unescape(part["formatted"][end - segment["n"] : end])
                 counts["loss_chars"] += len(text)
                 loss.update(text.encode())
     return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
