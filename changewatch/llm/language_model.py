@@ -177,10 +177,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon(word_counts: DataFrame, training: Training) -> Lexicon:
+    """The most frequent words, found by a threshold. Words of one count are in or out together."""
     # Words seen once are left to their classes, which learn from them what new words are like.
-    repeated = word_counts.where(F.col("count") > 1)
-    top = repeated.orderBy(F.desc("count"), "word").limit(training.lexicon_words).toArrow()
-    n_own = min(len(top), training.symbol_words)
+    by_count = word_counts.where(F.col("count") > 1).groupBy("count").agg(F.count("*").alias("n"))
+    # N tokens have fewer than sqrt(2 N) different counts.
+    histogram = by_count.toArrow().sort_by([("count", "descending")])
+    sizes = offsets_of(histogram["n"].to_numpy())
+    n_counts = np.count_nonzero(sizes[1:] <= training.lexicon_words)
+    least = histogram["count"][n_counts - 1].as_py() if n_counts else np.iinfo(np.int64).max
+    top = word_counts.where(F.col("count") >= least).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    n_own = int(sizes[sizes <= training.symbol_words].max())
     return Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), n_own)
 
 
