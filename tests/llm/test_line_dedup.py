@@ -19,7 +19,7 @@ def normal(line):
 
 def blocks_of(lines, rule):
     sketches = sketch_lines(pa.array(lines), rule).to_pylist()
-    return {line: set(enumerate(sketch["blocks"])) for line, (sketch,) in zip(lines, sketches)}
+    return {line: set(sketch["blocks"]) for line, (sketch,) in zip(lines, sketches)}
 
 
 def comparing_all_pairs(records, rule):
@@ -57,15 +57,71 @@ def test_case_and_punctuation_do_not_hide_a_repeat(spark):
     ]
 
 
-def test_most_lines_with_a_typo_share_a_block_and_unrelated_ones_none():
+def misspelled(line, generator, n_words):
+    words = line.split()
+    for at in generator.sample(range(len(words)), n_words):
+        words[at] = mistyped(words[at], generator, 1)
+    return " ".join(words)
+
+
+def reworded(line, generator, n_words):
+    words = line.split()
+    for at in generator.sample(range(len(words)), n_words):
+        words[at] = "other"
+    return " ".join(words)
+
+
+def lengthened(line, generator, n_words):
+    words = line.split()
+    for _ in range(n_words):
+        words.insert(generator.randrange(len(words)), "more")
+    return " ".join(words)
+
+
+@pytest.mark.parametrize(
+    ("edit", "n_edits", "n_words", "least_share"),
+    [
+        (misspelled, 1, 8, 0.9),
+        (misspelled, 1, 12, 0.85),
+        # One typo in seven hits a space and joins two words, which short lines mostly miss.
+        (mistyped, 1, 12, 0.75),
+        (mistyped, 1, 50, 0.85),
+        (reworded, 1, 8, 0.9),
+        (reworded, 1, 25, 0.98),
+        (reworded, 3, 150, 0.85),
+        (lengthened, 1, 60, 0.9),
+    ],
+)
+def test_edited_lines_share_a_block_and_unrelated_ones_none(edit, n_edits, n_words, least_share):
     generator = random.Random(0)
-    lines = [prose(n, 50) for n in range(300)]
-    variants = [mistyped(line, generator, 1) for line in lines]
+    lines = [prose(n, n_words) for n in range(300)]
+    variants = [edit(line, generator, n_edits) for line in lines]
     blocks = blocks_of(lines + variants, LineRule())
-    assert sum(bool(blocks[a] & blocks[b]) for a, b in zip(lines, variants)) > 150
+    assert sum(bool(blocks[a] & blocks[b]) for a, b in zip(lines, variants)) >= 300 * least_share
     assert not any(blocks[a] & blocks[b] for a, b in combinations(lines, 2))
 
 
+def test_a_shared_template_or_passage_does_not_bring_unlike_lines_together():
+    generator = random.Random(0)
+    # Made-up order numbers, each longer than the words before it.
+    filled = ["your order is " + "".join(generator.choices("abcdefgh", k=30)) for _ in range(300)]
+    quoting = [f"{prose(n, 30)} {prose('passage', 60)} {prose(-n, 30)}" for n in range(1, 300)]
+    blocks = blocks_of(filled + quoting, LineRule())
+    assert not any(one & other for one, other in combinations(blocks.values(), 2))
+
+
+def test_a_line_has_the_same_blocks_whatever_stands_beside_it():
+    lines = ["a", "字", "字字 b 字字字字字字字", "7", *(prose(n, n) for n in (2, 9, 30, 400))]
+    alone = {line: blocks_of([line], LineRule())[line] for line in lines}
+    assert blocks_of(lines, LineRule()) == alone
+
+
+def test_a_short_line_goes_although_one_of_its_words_differs(spark):
+    footer = "Subscribe to our {} newsletter for more stories like this one"
+    docs = documents(spark, enumerate(map(footer.format, ("weekly", "daily", "weeky"))))
+    assert rows(dedup_lines(docs).where("text != ''"), "doc_id") == [(0,)]
+
+
 def test_a_counter_leaves_the_fingerprint_alone_but_a_row_of_figures_does_not():
     lines = [f"Posted by the editors on day {day}" for day in (17, 23)] + ["10 20 30", "47 58 69"]
     first, second, figures, other_figures = blocks_of(lines, LineRule()).values()
