@@ -63,11 +63,27 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def normalised_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits, in lower case."""
+    return split_words(_folded(texts))
+
+
+def normal_forms(texts: pa.Array) -> pa.Array:
+    """Each text's :func:`normalised_words`, with one space between them."""
+    data, offsets = bytes_of(pc.ascii_trim(_folded(texts), " "))
+    is_space = data == ord(" ")
+    surplus = np.flatnonzero(is_space[1:] & is_space[:-1])
+    squeezed = _as_texts(np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets))
+    return squeezed.cast(pa.string())
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a space for whatever is no letter, mark or digit."""
     data, offsets = bytes_of(texts)
-    folded = pa.LargeStringArray.from_buffers(
-        len(texts), pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_ASCII_FOLDING))
-    )
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(folded, _OTHER_SEPARATORS, " ")))
+    folded = _as_texts(data.tobytes().translate(_ASCII_FOLDING), offsets)
+    return pc.utf8_lower(pc.replace_substring_regex(folded, _OTHER_SEPARATORS, " "))
+
+
+def _as_texts(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:

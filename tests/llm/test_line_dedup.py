@@ -2,12 +2,15 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from changewatch.llm import line_dedup, queries
 from changewatch.llm.edit_distance import levenshtein
 from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
+from changewatch.llm.line_fingerprints import simhashes
+from changewatch.llm.words import majority_bits, normal_forms
 from tests.builders import rows
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, extras_are_intact, least_reachable, odd_records, prose
@@ -110,6 +113,20 @@ def test_a_shared_template_or_passage_does_not_bring_unlike_lines_together():
     assert not any(one & other for one, other in combinations(blocks.values(), 2))
 
 
+def test_normal_forms_keep_only_words_and_single_spaces():
+    lines = ["", "  ", " A,  b -- É\N{NO-BREAK SPACE}«c» ", "...", "x", "1.5\t字。字 "]
+    assert normal_forms(pa.array(lines)).to_pylist() == list(map(normal, lines))
+    assert normal_forms(pa.array(lines)[3:4]).to_pylist() == [""]
+
+
+@pytest.mark.parametrize("most_voters", [255, 256, 70_000])
+def test_running_totals_give_the_majority_of_each_bit(most_voters):
+    offsets = np.cumsum([0, 1, 2, 0, 3, 16, 254, most_voters])
+    hashes = np.random.default_rng(0).integers(0, 2**64, offsets[-1], np.uint64)
+    expected = majority_bits(hashes, offsets) & np.uint64(0x3F3F_3F3F_3F3F_3F3F)
+    assert simhashes(hashes, lambda totals: np.diff(totals[offsets])).tolist() == expected.tolist()
+
+
 def test_a_line_has_the_same_blocks_whatever_stands_beside_it():
     lines = ["a", "字", "字字 b 字字字字字字字", "7", *(prose(n, n) for n in (2, 9, 30, 400))]
     alone = {line: blocks_of([line], LineRule())[line] for line in lines}
