@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +113,13 @@ def test_a_shared_template_or_passage_does_not_bring_unlike_lines_together():
     assert not any(one & other for one, other in combinations(blocks.values(), 2))
 
 
+def test_rows_of_a_table_do_not_meet_through_repeated_or_reordered_cells():
+    sparse = [f"0 0 0 0 0 {n} {n + 300} {n + 600}" for n in range(100, 300)]
+    reordered = [" ".join(cells) for cells in permutations(["red", "tan", "ash", "sky"])]
+    blocks = blocks_of(sparse + reordered, LineRule())
+    assert not any(one & other for one, other in combinations(blocks.values(), 2))
+
+
 def test_normal_forms_keep_only_words_and_single_spaces():
     lines = ["", "  ", " A,  b -- É\N{NO-BREAK SPACE}«c» ", "...", "x", "1.5\t字。字 "]
     assert normal_forms(pa.array(lines)).to_pylist() == list(map(normal, lines))
