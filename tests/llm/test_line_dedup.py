@@ -1,12 +1,14 @@
 import random
 import re
+from collections import Counter
+from functools import cache
 from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from changewatch.llm import line_dedup, queries
+from changewatch.llm import line_dedup, line_search, queries
 from changewatch.llm.edit_distance import levenshtein
 from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
 from changewatch.llm.line_fingerprints import simhashes
@@ -25,13 +27,27 @@ def blocks_of(lines, rule):
     return {line: set(sketch["blocks"]) for line, (sketch,) in zip(lines, sketches)}
 
 
+@cache
+def trigrams(line):
+    counts = Counter(line[at : at + 3] for at in range(len(line) - 2))
+    return {f"{gram}{n}" for gram, count in counts.items() for n in range(count)}
+
+
+def could_be_similar(a, b, rule):
+    """An edit changes the length by at most one, and spoils at most three trigrams."""
+    longer = max(len(a), len(b))
+    edits = (1 - rule.min_similarity) * longer + 1e-6
+    if abs(len(a) - len(b)) > edits:
+        return False
+    return len(trigrams(a) & trigrams(b)) >= longer - 2 - 3 * edits
+
+
 def comparing_all_pairs(records, rule):
     forms = sorted({normal(line) for _, text in records for line in text.split("\n")} - {""})
-    blocks = blocks_of(forms, rule)
     links = [
         (a, b)
         for a, b in combinations(forms, 2)
-        if not blocks[a].isdisjoint(blocks[b])
+        if could_be_similar(a, b, rule)
         and 1 - levenshtein(a, b) / max(len(a), len(b)) >= rule.min_similarity - 1e-12
     ]
     group, seen, result = least_reachable(forms, links), set(), []
@@ -165,6 +181,53 @@ def test_groups_match_comparing_all_pairs(spark, without_broadcasts, monkeypatch
     assert rows(found, "doc_id", "text", "n") == expected
 
 
+def garbled(line, generator, n_edits):
+    """Made-up damage: characters are added, dropped and replaced anywhere."""
+    for _ in range(n_edits):
+        at = generator.randrange(len(line) + 1)
+        added, n_dropped = generator.choice([("x", 0), ("", 1), ("字", 1)])
+        line = line[:at] + added + line[at + n_dropped :]
+    return line
+
+
+@pytest.mark.parametrize("tile_chars", [4000, line_search.TILE_CHARS])
+def test_similar_lines_go_although_they_share_no_block(spark, monkeypatch, tile_chars):
+    monkeypatch.setattr(line_search, "TILE_CHARS", tile_chars)
+    generator, lines = random.Random(2), []
+    for n, n_words in enumerate([1, 2, 4, 8, 12, 20, 40, 170] * 4):
+        line = prose(n, n_words)
+        # Made-up variants. In the last one, no five characters in a row are left.
+        lines += [line, lengthened(line, generator, 1), garbled(line, generator, len(line) // 5)]
+        lines += [reworded(line, generator, min(n_words, 2)), re.sub("(....).", r"\1q", line)]
+    records = list(enumerate(lines))
+    expected, n_links = comparing_all_pairs(records, LineRule())
+    assert n_links > 100
+    found = dedup_lines(documents(spark, records), count_as="n")
+    assert rows(found, "doc_id", "text", "n") == expected
+
+
+@pytest.mark.parametrize("n_words", [1, 3, 10, 40, 200])
+def test_the_bound_never_exceeds_the_edit_distance(n_words):
+    generator = random.Random(n_words)
+    lines = [prose(n, n_words) for n in range(70)]
+    others = [garbled(line, generator, generator.randrange(len(line) // 4 + 1)) for line in lines]
+    shift = min(map(len, lines)) // 6
+    ahead = ["x" * shift + line[: len(line) - shift] for line in lines]
+    behind = [line[shift:] + "x" * shift for line in lines]
+    for variants in (others, ahead, behind, [line[shift + 1 :] for line in lines]):
+        distances = np.array(list(map(levenshtein, lines, variants)))
+        possible = line_search.possible_pairs(lines, variants, distances, np.ones((70, 70), bool))
+        assert possible.diagonal().all()
+
+
+@pytest.mark.parametrize("n_chars", [30, 300, 1500])
+def test_the_bound_spares_unrelated_lines_the_exact_test(n_chars):
+    generator = random.Random(0)
+    lines = ["".join(generator.choices("abcdefghijkl ", k=n_chars)) for _ in range(400)]
+    allowed, wanted = np.full(200, n_chars // 5), np.ones((200, 200), bool)
+    assert line_search.possible_pairs(lines[:200], lines[200:], allowed, wanted).mean() < 0.01
+
+
 def test_many_variants_of_a_line_take_few_comparisons(spark, monkeypatch):
     compared, similar = [], line_dedup._similar
 
