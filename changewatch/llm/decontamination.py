@@ -2,13 +2,14 @@
 
 A seed is the hash of the words that a fixed mask selects at some position. It ignores the others,
 so it survives their substitution. Seeds of documents are joined with those of the benchmark. Each
-hit aligns a document with an item, and the words around it are then compared one by one.
+hit aligns a document with an item, and the words around it are then compared one by one. An
+item that is too short to allow for substitutions has the hash of all its words as a seed.
 
 A filter of bounded size over the benchmark's seeds keeps nearly all seeds of clean documents out of
 the join. It never hides a hit: a very large benchmark only lets more seeds through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -32,7 +33,7 @@ from changewatch.llm.frames import (
     keyed_texts,
     long_array,
 )
-from changewatch.llm.words import normalised_words
+from changewatch.llm.words import segmented_words
 from changewatch.operators.scaling import evaluate_once
 from changewatch.sources.scratch import materialize, temporarily
 
@@ -50,7 +51,7 @@ class OverlapRule:
 
     That is so if, in some ``window`` of the item's words, at most ``max_substitutions`` differ from
     the document's. A shorter item is one window, with as many substitutions as the masks are sure
-    to see past. Items under ``min_words`` would match by chance and are not searched. The default
+    to see past. Items under ``min_words`` must be quoted whole and word for word. The default
     masks miss no overlap of 13 words in 16, 11 in 13 or 9 in 10.
     """
 
@@ -66,10 +67,10 @@ class OverlapRule:
             raise ValueError("no mask fits into min_words")
 
     def matches_needed(self, n_words: int) -> int:
-        """How many words of a window of this length must agree; never fewer than ``min_words``."""
+        """How many words of a window of this length must agree; under ``min_words``, all."""
         most = min(self.max_substitutions, n_words - self.min_words)
         seen_past = [count for count in range(most + 1) if self._sees_past(n_words, count)]
-        return n_words - max(seen_past) if seen_past else self.min_words
+        return n_words - max(seen_past) if seen_past else n_words
 
     def _sees_past(self, n_words: int, substitutions: int) -> bool:
         placements = [
@@ -86,17 +87,20 @@ def find_overlaps(
 
     It has the document's key, ``item_id``, ``doc_start`` and ``item_start`` in words from 0, the
     ``length`` in words and how many of them are ``matches``. Words are runs of letters and digits,
-    compared without case; punctuation and spacing do not matter. Texts are searched whole.
+    compared without case; punctuation and spacing do not matter. In scripts without spaces, each
+    character is a word. Texts are searched whole.
 
     Null and empty texts overlap nothing. Null ids are reported as null. Repeated rows of either
     table give one row, and an empty table gives none. Other columns are left out.
     """
-    item_seeds = _seeded(F.col("text"), rule, None).alias("seeded")
+    item_seeds = _seeded(F.col("text"), rule, range(1, rule.min_words), None).alias("seeded")
     items = benchmark.select("item_id", "text").distinct().select("item_id", item_seeds)
     items = items.select(F.monotonically_increasing_id().alias("item_no"), "item_id", "seeded.*")
-    with temporarily(items.where(F.size("words") >= rule.min_words), "benchmark") as items:
+    with temporarily(items.where(F.size("words") > 0), "benchmark") as items:
         tests = items.select("item_no", F.inline("seeds").alias("seed", "item_position"))
-        seeded = _seeded(F.col("text"), rule, _seed_filter(tests))
+        short = items.select(F.size("words").alias("size")).where(F.col("size") < rule.min_words)
+        short_sizes = [size for (size,) in short.distinct().collect()]
+        seeded = _seeded(F.col("text"), rule, short_sizes, _seed_filter(tests))
         suspects = (
             evaluate_once(keyed_texts(docs), seeded=seeded)
             .where(F.size("seeded.seeds") > 0)
@@ -141,18 +145,29 @@ def drop_contaminated(
     return flagged.where(F.isnull(finding)).drop(finding)
 
 
-def _seeded(text: Column, rule: OverlapRule, seed_filter: np.ndarray | None) -> Column:
-    return map_texts(partial(_seeds, masks=rule.masks, seed_filter=seed_filter), text, _SEEDED)
+def _seeded(
+    text: Column, rule: OverlapRule, short_sizes: Iterable[int], seed_filter: np.ndarray | None
+) -> Column:
+    whole = tuple("1" * size for size in short_sizes if "1" * size not in rule.masks)
+    seeds = partial(_seeds, masks=rule.masks, whole=whole, seed_filter=seed_filter)
+    return map_texts(seeds, text, _SEEDED)
 
 
-def _seeds(texts: pa.Array, masks: tuple[str, ...], seed_filter: np.ndarray | None) -> pa.Array:
-    """Each text's seeds that pass the filter, and its hashed words if there are any such seeds."""
-    words = normalised_words(texts)
+def _seeds(
+    texts: pa.Array, masks: tuple[str, ...], whole: tuple[str, ...], seed_filter: np.ndarray | None
+) -> pa.Array:
+    """Each text's seeds that pass the filter, and its hashed words if there are any such seeds.
+
+    Items come without a filter, and take a mask of ``whole`` only if it covers all their words.
+    """
+    words = segmented_words(texts)
     hashes, text_of = words.hashes(), row_numbers(words.offsets)
     found = []
-    for mask, seeds in _masked_hashes(hashes, masks):
+    for mask, seeds in _masked_hashes(hashes, (*masks, *whole)):
         at = np.arange(len(seeds)) if seed_filter is None else _passing(seeds, seed_filter)
         at = at[text_of[at] == text_of[at + len(mask) - 1]]
+        if seed_filter is None and mask in whole:
+            at = at[np.diff(words.offsets)[text_of[at]] == len(mask)]
         found.append((at, seeds[at].view(np.int64)))
     at, seeds = map(np.concatenate, zip(*found))
     order = np.argsort(at, kind="stable")
@@ -171,8 +186,8 @@ def _seeds(texts: pa.Array, masks: tuple[str, ...], seed_filter: np.ndarray | No
 
 
 def _masked_hashes(hashes: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[str, np.ndarray]]:
-    for number, mask in enumerate(masks):
-        seeds = np.full(max(len(hashes) - len(mask) + 1, 0), number, np.uint64)
+    for mask in masks:
+        seeds = np.full(max(len(hashes) - len(mask) + 1, 0), int(mask, 2) % 2**64, np.uint64)
         for offset, selected in enumerate(mask):
             if selected == "1":
                 seeds += hashes[offset : offset + len(seeds)]

@@ -18,6 +18,10 @@ _ASCII_FOLDING = bytes(
     for code in range(256)
 )
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED_CHARACTER = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\pM*)"
+)
 
 
 class Words(NamedTuple):
@@ -66,6 +70,15 @@ def normalised_words(texts: pa.Array) -> Words:
     return split_words(_folded(texts))
 
 
+def segmented_words(texts: pa.Array) -> Words:
+    """As :func:`normalised_words`, but in scripts without spaces each character is a word."""
+    folded = _folded(texts)
+    # All these scripts take at least three bytes a character.
+    if bytes_of(folded)[0].max(initial=0) >= 0xE0:
+        folded = pc.replace_substring_regex(folded, _UNSPACED_CHARACTER, r" \1 ")
+    return split_words(folded)
+
+
 def normal_forms(texts: pa.Array) -> pa.Array:
     """Each text's :func:`normalised_words`, with one space between them."""
     data, offsets = bytes_of(pc.ascii_trim(_folded(texts), " "))
