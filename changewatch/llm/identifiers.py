@@ -25,6 +25,9 @@ _CANDIDATE = re.compile(r"(?<![^\s=:])[^\s=:0-9@]*+[0-9@][^\s=]*+(?:(?<=[0-9)])
 _ENCLOSING = string.punctuation.replace("+", "")
 _MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 80
+_TOKEN = re.compile(r"[^\s=:]++")
+# Only beside a run this long can a pattern hold a word that the end of its context has cut.
+_LONG_RUN = re.compile(rf"[^\W_]{{{_CONTEXT_CHARS // 4}}}|[\W_]{{{_CONTEXT_CHARS // 4}}}")
 _ZEROS = str.maketrans(string.digits, "0" * 10)
 
 
@@ -39,7 +42,7 @@ class Mention(NamedTuple):
 
 
 def mentions(text: str) -> Iterator[Mention]:
-    """All identifiers of a known form, and all other words that could be identifiers."""
+    """All identifiers of a known form, and the other words whose shape suggests one."""
     for offset, line in _lines_of_interest(text):
         seeds = sorted(seed_spans(line), key=lambda span: span[1])
         for kind, start, end in (*seeds, *_candidate_spans(line, seeds)):
@@ -47,6 +50,41 @@ def mentions(text: str) -> Iterator[Mention]:
             yield Mention(kind, offset + start, offset + end, line[start:end], patterns)
 
 
+class PatternSearch:
+    """Finds the words in given patterns that :func:`mentions` passes over. None is all patterns."""
+
+    def __init__(self, patterns: frozenset[str] | None):
+        self.patterns = patterns
+        self.by_cue: dict[str, list[set[str]]] = {}
+        for pattern in patterns or ():
+            words = set(pattern.split()) - {"_"}
+            self.by_cue.setdefault(max(words, key=len), []).append(words)
+
+    def __call__(self, text: str) -> Iterator[Mention]:
+        offset = 0
+        for line in text.split("\n"):
+            if self._may_hold_a_pattern(line):
+                taken = sorted((mention[:3] for mention in mentions(line)), key=lambda s: s[1])
+                for _, start, end in _candidate_spans(line, taken, _TOKEN, 1):
+                    value, patterns = line[start:end], _patterns(line, start, end)
+                    if self.patterns is not None:
+                        patterns = [pattern for pattern in patterns if pattern in self.patterns]
+                    if patterns and _context(value):
+                        yield Mention(None, offset + start, offset + end, value, patterns)
+            offset += len(line) + 1
+
+    def _may_hold_a_pattern(self, line: str) -> bool:
+        if self.patterns is None:
+            return True
+        present = set(_context(line))
+        cues = self.by_cue.keys() & present
+        if _LONG_RUN.search(line):
+            present = " ".join(present)
+            cues = [cue for cue in self.by_cue if cue in present]
+        needs = (words for cue in cues for words in self.by_cue[cue])
+        return any(all(word in present for word in words) for words in needs)
+
+
 def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of the leftmost, non-overlapping matches of each kind that are valid."""
     earliest = 0
@@ -90,15 +128,18 @@ def _lines_of_interest(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _candidate_spans(
-    line: str, seeds: list[tuple[str, int, int]]
+    line: str,
+    seeds: list[tuple[str, int, int]],
+    form: re.Pattern = _CANDIDATE,
+    min_chars: int = _MIN_CANDIDATE_CHARS,
 ) -> Iterator[tuple[None, int, int]]:
     seed_starts = [start for _, start, _ in seeds]
     covered_until = [0, *accumulate((end for _, _, end in seeds), max)]
-    for match in _CANDIDATE.finditer(line):
+    for match in form.finditer(line):
         start = match.end() - len(match[0].lstrip(_ENCLOSING))
         end = match.start() + len(match[0].rstrip(_ENCLOSING))
         is_free = covered_until[bisect_right(seed_starts, end - 1)] <= start
-        if is_free and end - start >= _MIN_CANDIDATE_CHARS:
+        if is_free and end - start >= min_chars:
             yield None, start, end
 
 

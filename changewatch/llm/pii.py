@@ -6,10 +6,13 @@ strings form a graph, which Spark scores in turns, as in Agichtein and Gravano,
 pattern is trusted if most of its different strings are known to be of one kind, and a string is
 believed if trusted patterns point at it. Believed strings then vouch for further patterns.
 
-Texts are read once and never shuffled. The graph holds each pair of a pattern and a hashed string
-once, so copies of a page neither add evidence nor make a large group.
+If any pattern is trusted, a second pass over the texts applies it to words of any shape and length.
+
+Texts are never shuffled. The graph holds each pair of a pattern and a hashed string once, so
+copies of a page neither add evidence nor make a large group.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.batches import map_texts
-from changewatch.llm.identifiers import KINDS, mentions
+from changewatch.llm.identifiers import KINDS, Mention, PatternSearch, mentions
 from changewatch.sources.scratch import materialize, temporarily
 
+# Up to so many trusted patterns go to the tasks, to skip lines early. More are only joined.
+MAX_SHIPPED_PATTERNS = 100_000
+
 _MENTIONS = (
     "array<struct<kind: string, start: long, end: long, value: string, patterns: array<string>>>"
 )
@@ -66,6 +72,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     of different kinds may overlap. A discovered string is marked wherever it stands; if it is as
     likely of two kinds, the last by name wins.
 
+    Words under 6 characters, or with neither a digit nor an at sign, may be ordinary ones. They are
+    marked where they stand in a pattern that is still trusted when they count among its strings.
+
     Every row gives one row, also if its id is null or repeated. Null and empty texts have no spans.
     Other columns are left out, and no rows give no rows.
     """
@@ -83,21 +92,54 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
         lambda mention: _span(mention, F.lit(1.0), True),
     )
-    spans = F.sort_array(F.concat(seeds, F.coalesce("discovered", F.array())))
+    others = [F.coalesce(name, F.array()) for name in ("discovered", "words")]
+    spans = F.sort_array(F.concat(seeds, *others))
     spans = F.transform(spans, lambda span: span.dropFields("kind_no")).alias("spans")
-    return Findings(scanned.join(discovered, "row_id", "left").select("doc_id", spans), patterns)
+    words = _words_in_patterns(docs, patterns, settings)
+    marked = scanned.join(discovered, "row_id", "left").join(words, "doc_key", "left")
+    return Findings(marked.select("doc_id", spans), patterns.drop("support"))
+
+
+def _words_in_patterns(docs: DataFrame, patterns: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """For each ``doc_key``, the spans of ``words`` that only their context gives away."""
+    names = patterns.select("pattern").distinct().limit(MAX_SHIPPED_PATTERNS + 1).collect()
+    shipped = frozenset(name for (name,) in names) if len(names) <= MAX_SHIPPED_PATTERNS else None
+    found = (
+        _scan(docs if names else docs.limit(0), PatternSearch(shipped))
+        .select("doc_key", F.inline("mentions"))
+        .select("doc_key", "start", "end", "instance", F.explode("patterns").alias("pattern"))
+    )
+    sizes = found.groupBy("pattern").agg(F.count_distinct("instance").alias("n_words"))
+    confidence = _lower_bound(F.col("support"), F.col("n_instances") + F.col("n_words"), settings.z)
+    trusted = (
+        patterns.join(sizes, "pattern")
+        .select("pattern", "kind", F.round(confidence, 6).alias("confidence"))
+        .where(F.col("confidence") >= settings.min_confidence)
+    )
+    return (
+        found.join(materialize(trusted, "word-patterns"), "pattern")
+        .groupBy("doc_key", "start", "end")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .select("doc_key", "start", "end", "best.*")
+        .groupBy("doc_key")
+        .agg(F.collect_list(_span(F.struct("*"), F.col("confidence"), False)).alias("words"))
+    )
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _scan(docs: DataFrame, search: Callable[[str], Iterator[Mention]] = mentions) -> DataFrame:
     """Every row's mentions. Their strings are replaced by digests before anything is stored."""
 
     def of_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([list(mentions(text)) for text in texts.to_pylist()], _ARROW_MENTIONS)
+        return pa.array([list(search(text)) for text in texts.to_pylist()], _ARROW_MENTIONS)
 
     def hashed(mention: Column) -> Column:
         return mention.withField("instance", F.unhex(F.md5(mention.value))).dropFields("value")
 
-    found = docs.select("doc_id", map_texts(of_chunk, F.col("text"), _MENTIONS).alias("mentions"))
+    found = docs.select(
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("doc_key"),
+        map_texts(of_chunk, F.col("text"), _MENTIONS).alias("mentions"),
+    )
     found = found.withColumn("mentions", F.transform("mentions", hashed))
     return materialize(found.withColumn("row_id", F.monotonically_increasing_id()), "mentions")
 
@@ -128,7 +170,11 @@ def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrappin
     return (
         graph.join(known, "instance")
         .groupBy("pattern", "kind")
-        .agg(F.max("n_instances").alias("n_instances"), F.round(confidence, 6).alias("confidence"))
+        .agg(
+            F.max("n_instances").alias("n_instances"),
+            F.sum("confidence").alias("support"),
+            F.round(confidence, 6).alias("confidence"),
+        )
         .where(F.col("confidence") >= settings.min_confidence)
     )
 

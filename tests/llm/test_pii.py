@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from changewatch.llm import queries
+from changewatch.llm import pii, queries
 from changewatch.llm.identifiers import KINDS, mentions
 from changewatch.llm.pii import Bootstrapping, find_personal_data
 from tests.builders import rows
@@ -84,6 +84,17 @@ def test_trusted_patterns_discover_strings_that_vouch_for_further_patterns(spark
     assert findings.spans.where("size(spans) = 0").count() == 31
 
 
+@pytest.mark.parametrize("max_shipped", [0, 1000])
+def test_trusted_patterns_discover_words_of_any_shape(spark, monkeypatch, max_shipped):
+    monkeypatch.setattr(pii, "MAX_SHIPPED_PATTERNS", max_shipped)
+    texts = [f"write to user{n}@example.org" for n in range(40)]
+    texts += ["Hello\nWrite to jane(at)example.com.", "write to j@x"]
+    # On its own, "to" stands before too many ordinary words to tell anything about them.
+    texts += [f"went to {prose(n, 1)}" for n in range(100)]
+    found, _ = discovered(spark, texts)
+    assert found == {("email", "jane(at)example.com"), ("email", "j@x")}
+
+
 def test_the_sample_has_the_spans_of_the_plain_expressions(spark):
     folder = sample_folder("sf0.01")
     texts = rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
