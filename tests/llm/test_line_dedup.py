@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from changewatch.llm import line_dedup, line_search, queries
-from changewatch.llm.edit_distance import levenshtein
+from changewatch.llm.edit_distance import are_similar, levenshtein
 from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
 from changewatch.llm.line_fingerprints import simhashes
+from changewatch.llm.line_segments import SegmentedLines, sharing_enough
 from changewatch.llm.words import majority_bits, normal_forms
 from tests.builders import rows
 from tests.comparison import sample_folder
@@ -228,6 +229,77 @@ def test_the_bound_spares_unrelated_lines_the_exact_test(n_chars):
     assert line_search.possible_pairs(lines[:200], lines[200:], allowed, wanted).mean() < 0.01
 
 
+@pytest.mark.parametrize("n_chars", [1, 3, 9, 40, 90, 200, 701])
+def test_segments_and_counts_never_rule_out_a_pair_within_its_edits(n_chars):
+    generator, letters = random.Random(n_chars), [chr(0x4E00 + n) for n in range(5000)]
+    for _ in range(40):
+        # Made-up lines in which no n-gram repeats, so that no segment is found by chance.
+        line = "".join(generator.choices(letters, k=n_chars))
+        n, at = generator.randrange(n_chars // 5 + 1), generator.randrange(n_chars)
+        variants = ["x" * n + line, line[n:], line[n:] + "x" * n, "x" * n + line[: n_chars - n]]
+        variants += [line[:at] + "x" * n + line[at:], garbled(line, generator, n)]
+        for edit in (r"\1x\2\3", r"\1\3"):
+            variants += [re.sub("(..)(.)(.)", edit, line, count=n)]
+            variants += [re.sub("(..)(.)(.)", edit, line[::-1], count=n)[::-1]]
+        for variant in variants:
+            distance = np.array([levenshtein(line, variant)])
+            for one, other in permutations([[line], [variant]]):
+                assert SegmentedLines(one, distance).near(other)[1].tolist() == [[True]]
+                assert sharing_enough(one, other, distance, np.ones((1, 1), bool)).all()
+
+
+def groups_in_one_tile(lines, min_similarity):
+    forms, roots = np.array(lines, object), np.arange(len(lines))
+    links = line_search._links(forms, roots, forms, roots, True, min_similarity)
+    return least_reachable(range(len(lines)), links)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 0.95])
+def test_screened_lines_form_the_groups_of_comparing_all_pairs(monkeypatch, min_similarity):
+    sizes = {"_SCREENED_FROM": 0, "_FEW_PAIRS": 0, "_COLUMNS": 7, "_GATHERED_COLUMNS": 20}
+    for name, size in (sizes | {"_COUNTED_GRAMS_FROM": 250}).items():
+        monkeypatch.setattr(line_search, name, size)
+    generator, rule = random.Random(3), LineRule(min_similarity)
+    lines = [prose(n, n_words) for n, n_words in enumerate([1, 2, 5, 12, 30, 50] * 10)]
+    for line in lines * 3:
+        n_edits = generator.uniform(0.8, 1.4) * (1 - min_similarity) * len(line)
+        lines.append(garbled(line, generator, round(n_edits)))
+    lines = sorted(set(lines) - {""}, key=lambda line: (len(line), line))
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(lines), 2)
+        if could_be_similar(a, b, rule) and 1 - levenshtein(a, b) / len(b) >= min_similarity - 1e-12
+    ]
+    assert len(links) > 20
+    assert groups_in_one_tile(lines, min_similarity) == least_reachable(range(len(lines)), links)
+
+
+@pytest.mark.parametrize(("n_lines", "n_words", "n_chars"), [(1500, 80, 300), (100, 20, 3000)])
+def test_few_unrelated_pairs_are_bounded_place_by_place(monkeypatch, n_lines, n_words, n_chars):
+    bounded, possible_pairs = [], line_search.possible_pairs
+
+    def counting(forms, others, allowed, wanted):
+        bounded.append(np.count_nonzero(wanted))
+        return possible_pairs(forms, others, allowed, wanted)
+
+    monkeypatch.setattr(line_search, "possible_pairs", counting)
+    lines = [(f"{prose(n, n_words)} " * 50)[:n_chars] for n in range(n_lines)]
+    lines.append(mistyped(lines[0], random.Random(0), n_chars // 5))
+    assert groups_in_one_tile(lines, 0.8) == {n: n % n_lines for n in range(n_lines + 1)}
+    assert sum(bounded) < n_lines**2 / 20
+
+
+def test_the_exact_test_agrees_with_the_distance_wherever_the_edits_lie():
+    generator = random.Random(0)
+    for n in range(1000):
+        line = prose(n, generator.randrange(1, 30))
+        cut = generator.randrange(len(line) + 1)
+        other = garbled(line[:cut], generator, generator.randrange(len(line) // 2 + 1)) + line[cut:]
+        similarity = 1 - levenshtein(line, other) / max(len(line), len(other))
+        for least in (0.3, 0.8, 0.9, 1):
+            assert are_similar(line, other, least) == (similarity >= least - 1e-12)
+
+
 def test_many_variants_of_a_line_take_few_comparisons(spark, monkeypatch):
     compared, similar = [], line_dedup._similar
 
