@@ -5,11 +5,17 @@ Every search takes linear time, even on megabytes of letters or digits without a
 
 import re
 import string
+import sys
 from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
+import numpy as np
+
+from changewatch.llm.words import scramble
+
 KINDS = ("email", "ip", "card", "phone")
 
 # What an address, an IPv4 address, a card number and an international phone number look like.
@@ -26,10 +32,15 @@ _ENCLOSING = string.punctuation.replace("+", "")
 _MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 80
 _TOKEN = re.compile(r"[^\s=:]++")
-# Only beside a run this long can a pattern hold a word that the end of its context has cut.
-_LONG_RUN = re.compile(rf"[^\W_]{{{_CONTEXT_CHARS // 4}}}|[\W_]{{{_CONTEXT_CHARS // 4}}}")
 _ZEROS = str.maketrans(string.digits, "0" * 10)
 
+_ENDS_TOKEN, _ENDS_LINE = 1, 2
+# In lower case this letter is followed by a mark, which ends its word.
+_DOTTED_I = ord("İ")
+# Tells the words after a token from the same words before it.
+_AFTER = np.uint32(0x9E3779B1)
+_SIEVE_BITS = 20
+
 
 class Mention(NamedTuple):
     """A stretch of a text in code points, its ``kind`` if its form tells, and its contexts."""
@@ -45,44 +56,75 @@ def mentions(text: str) -> Iterator[Mention]:
     """All identifiers of a known form, and the other words whose shape suggests one."""
     for offset, line in _lines_of_interest(text):
         seeds = sorted(seed_spans(line), key=lambda span: span[1])
-        for kind, start, end in (*seeds, *_candidate_spans(line, seeds)):
+        for kind, start, end in (*seeds, *_candidate_spans(_CANDIDATE.finditer(line), seeds)):
             patterns = _patterns(line, start, end)
             yield Mention(kind, offset + start, offset + end, line[start:end], patterns)
 
 
 class PatternSearch:
-    """Finds the words in given patterns that :func:`mentions` passes over. None is all patterns."""
+    """Finds the words in given patterns that :func:`mentions` passes over. None is all patterns.
+
+    The contexts of all tokens are first reduced to checksums, at a cost that does not depend on the
+    number of patterns. Only tokens with the checksum of a pattern are then read one by one.
+    """
 
     def __init__(self, patterns: frozenset[str] | None):
         self.patterns = patterns
-        self.by_cue: dict[str, list[set[str]]] = {}
-        for pattern in patterns or ():
-            words = set(pattern.split()) - {"_"}
-            self.by_cue.setdefault(max(words, key=len), []).append(words)
-
-    def __call__(self, text: str) -> Iterator[Mention]:
-        offset = 0
-        for line in text.split("\n"):
-            if self._may_hold_a_pattern(line):
-                taken = sorted((mention[:3] for mention in mentions(line)), key=lambda s: s[1])
-                for _, start, end in _candidate_spans(line, taken, _TOKEN, 1):
-                    value, patterns = line[start:end], _patterns(line, start, end)
-                    if self.patterns is not None:
-                        patterns = [pattern for pattern in patterns if pattern in self.patterns]
-                    if patterns and _context(value):
-                        yield Mention(None, offset + start, offset + end, value, patterns)
-            offset += len(line) + 1
-
-    def _may_hold_a_pattern(self, line: str) -> bool:
-        if self.patterns is None:
-            return True
-        present = set(_context(line))
-        cues = self.by_cue.keys() & present
-        if _LONG_RUN.search(line):
-            present = " ".join(present)
-            cues = [cue for cue in self.by_cue if cue in present]
-        needs = (words for cue in cues for words in self.by_cue[cue])
-        return any(all(word in present for word in words) for words in needs)
+        sides = [side for pattern in patterns or () for side in pattern.split("_")]
+        sums = np.array([_classified(side)[1].sum(dtype=np.uint32) for side in sides], np.uint32)
+        self.checksums = np.unique(sums[::2] + sums[1::2] * _AFTER)
+
+    def __call__(self, texts: list[str]) -> list[list[Mention]]:
+        """The words of each text."""
+        whole = "\n".join([*texts, ""])
+        offsets = [0, *accumulate(len(text) + 1 for text in texts)]
+        found: list[list[Mention]] = [[] for _ in texts]
+        for (begin, stop), tokens in groupby(self._likely_tokens(whole), lambda token: token[:2]):
+            line, row = whole[begin:stop], bisect_right(offsets, begin) - 1
+            matches = (_TOKEN.match(line, start - begin) for _, _, start in tokens)
+            found[row] += self._confirmed(line, matches, begin - offsets[row])
+        return found
+
+    def _likely_tokens(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """For each token that may stand in a pattern, its line's start and end, and its start."""
+        codes, weights, breaks = _classified(text)
+        begins = weights != 0
+        begins[1:] &= ~begins[:-1] | (codes[:-1] == _DOTTED_I)
+        starts = np.flatnonzero(begins)
+        ended_by = np.maximum.reduceat(breaks, starts)
+        # A token may hold several words. Its contexts lie before the first and after the last.
+        last = np.flatnonzero(ended_by != 0)
+        first = np.append(0, last + 1)[:-1]
+        if self.patterns is not None:
+            # A word that the end of the context cuts has another checksum, so it is always read.
+            padded = np.concatenate([[0, 0], starts, [len(text)] * 3])
+            reach = np.maximum(starts[first] - padded[first], padded[5:][last] - starts[last])
+            likely = reach > _CONTEXT_CHARS
+            sums = np.add.reduceat(weights, starts, dtype=np.uint32)
+            for checksums in _checksums(sums, ended_by != _ENDS_LINE, first, last):
+                likely[self._known(checksums)] = True
+            first = first[likely]
+        tokens = np.append(-1, np.flatnonzero(breaks != 0))
+        lines = np.append(-1, np.flatnonzero(breaks == _ENDS_LINE))
+        token, line = (np.searchsorted(ends, starts[first]) for ends in (tokens, lines))
+        return zip(*np.array([lines[line - 1] + 1, lines[line], tokens[token - 1] + 1]).tolist())
+
+    def _known(self, checksums: np.ndarray) -> np.ndarray:
+        """The places of the checksums that a pattern has too."""
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[self.checksums >> 32 - _SIEVE_BITS] = True
+        passed = np.flatnonzero(sieve.take(checksums >> 32 - _SIEVE_BITS))
+        places = np.searchsorted(self.checksums, checksums[passed])
+        return passed[self.checksums.take(places, mode="clip") == checksums[passed]]
+
+    def _confirmed(self, line: str, tokens: Iterable[re.Match], offset: int) -> Iterator[Mention]:
+        taken = sorted((mention[:3] for mention in mentions(line)), key=lambda span: span[1])
+        for _, start, end in _candidate_spans(tokens, taken, 1):
+            value, patterns = line[start:end], _patterns(line, start, end)
+            if self.patterns is not None:
+                patterns = [pattern for pattern in patterns if pattern in self.patterns]
+            if patterns:
+                yield Mention(None, offset + start, offset + end, value, patterns)
 
 
 def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -128,14 +170,13 @@ def _lines_of_interest(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _candidate_spans(
-    line: str,
+    matches: Iterable[re.Match],
     seeds: list[tuple[str, int, int]],
-    form: re.Pattern = _CANDIDATE,
     min_chars: int = _MIN_CANDIDATE_CHARS,
 ) -> Iterator[tuple[None, int, int]]:
     seed_starts = [start for _, start, _ in seeds]
     covered_until = [0, *accumulate((end for _, _, end in seeds), max)]
-    for match in form.finditer(line):
+    for match in matches:
         start = match.end() - len(match[0].lstrip(_ENCLOSING))
         end = match.start() + len(match[0].rstrip(_ENCLOSING))
         is_free = covered_until[bisect_right(seed_starts, end - 1)] <= start
@@ -153,3 +194,32 @@ def _patterns(line: str, start: int, end: int) -> list[str]:
 
 def _context(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower().translate(_ZEROS))
+
+
+def _checksums(
+    sums: np.ndarray, line_goes_on: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> list[np.ndarray]:
+    """The four :func:`_patterns` of tokens with these first and last words, as sums of weights."""
+    goes_back = np.roll(line_goes_on, 1)
+    before, after = np.roll(sums, 1) * goes_back, np.roll(sums, -1) * line_goes_on * _AFTER
+    two_before = before + np.roll(before, 1) * goes_back
+    two_after = after + np.roll(after, -1) * line_goes_on
+    return [two_before[first], before[first], before[first] + after[last], two_after[last]]
+
+
+def _classified(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each character's code, its weight in a context (0 outside words), and what it ends."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    weights, breaks = _character_tables(int(codes.max(initial=127)).bit_length())
+    return codes, weights[codes], breaks[codes]
+
+
+@cache
+def _character_tables(n_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    codes = range(min(2**n_bits, sys.maxunicode + 1))
+    # Which of its two lower cases a sigma takes depends on its neighbours, so both weigh the same.
+    forms = ("".join(_context(chr(code))).replace("ς", "σ") for code in codes)
+    folded = np.fromiter((ord(form or "\0") for form in forms), np.uint64)
+    breaks = np.array([0 if _TOKEN.match(chr(code)) else _ENDS_TOKEN for code in codes], np.uint8)
+    breaks[ord("\n")] = _ENDS_LINE
+    return (scramble(folded).astype(np.uint32) | 1) * (folded != 0), breaks

@@ -12,7 +12,6 @@ Texts are never shuffled. The graph holds each pair of a pattern and a hashed st
 copies of a page neither add evidence nor make a large group.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.batches import map_texts
-from changewatch.llm.identifiers import KINDS, Mention, PatternSearch, mentions
+from changewatch.llm.identifiers import KINDS, PatternSearch, mentions
 from changewatch.sources.scratch import materialize, temporarily
 
 # Up to so many trusted patterns go to the tasks, to skip lines early. More are only joined.
@@ -126,11 +125,13 @@ def _words_in_patterns(docs: DataFrame, patterns: DataFrame, settings: Bootstrap
     )
 
 
-def _scan(docs: DataFrame, search: Callable[[str], Iterator[Mention]] = mentions) -> DataFrame:
-    """Every row's mentions. Their strings are replaced by digests before anything is stored."""
+def _scan(docs: DataFrame, search: PatternSearch | None = None) -> DataFrame:
+    """Every row's mentions, or those of a search. Only digests of their strings are stored."""
 
-    def of_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([list(search(text)) for text in texts.to_pylist()], _ARROW_MENTIONS)
+    def of_chunk(chunk: pa.Array) -> pa.Array:
+        texts = chunk.to_pylist()
+        each = search(texts) if search else [list(mentions(text)) for text in texts]
+        return pa.array(each, _ARROW_MENTIONS)
 
     def hashed(mention: Column) -> Column:
         return mention.withField("instance", F.unhex(F.md5(mention.value))).dropFields("value")

@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from changewatch.llm import pii, queries
-from changewatch.llm.identifiers import KINDS, mentions
+from changewatch.llm import identifiers, pii, queries
+from changewatch.llm.identifiers import KINDS, PatternSearch, mentions
 from changewatch.llm.pii import Bootstrapping, find_personal_data
 from tests.builders import rows
 from tests.comparison import sample_folder
@@ -95,6 +95,53 @@ def test_trusted_patterns_discover_words_of_any_shape(spark, monkeypatch, max_sh
     assert found == {("email", "jane(at)example.com"), ("email", "j@x")}
 
 
+def reading_every_token(text):
+    found, offset = [], 0
+    for line in text.split("\n"):
+        taken = sorted((mention[:3] for mention in mentions(line)), key=lambda span: span[1])
+        for _, start, end in identifiers._candidate_spans(re.finditer(r"[^\s=:]+", line), taken, 1):
+            value, patterns = line[start:end], identifiers._patterns(line, start, end)
+            if patterns and identifiers._context(value):
+                found.append((None, offset + start, offset + end, value, patterns))
+        offset += len(line) + 1
+    return found
+
+
+def test_checksums_lose_no_word_that_stands_in_a_pattern():
+    generator, n_found = random.Random(0), 0
+    # Made-up scraps: odd cases, marks and spaces, and runs that the end of a context cuts.
+    bits = [*"    \n\t\r\0=:.-_+(@«aB7ΣσςİıéK字😀𐐀٣\u0307\u00a0\u2028", " to ", " At ", "1.2.3.4"]
+    bits += ["x" * 39, "Σ" * 77, "-" * 40, " " * 78]
+    for _ in range(400):
+        texts = ["".join(generator.choices(bits, k=generator.randrange(40))) for _ in range(5)]
+        every = list(map(reading_every_token, texts))
+        assert PatternSearch(None)(texts) == every
+        known = sorted({pattern for words in every for word in words for pattern in word[-1]})
+        some = frozenset(generator.sample(known, len(known) // 5))
+        expected = [
+            [(*word, sorted(some & set(its))) for *word, its in words if some & set(its)]
+            for words in every
+        ]
+        assert PatternSearch(some)(texts) == expected
+        n_found += sum(map(len, expected))
+    assert n_found > 2000
+
+
+@pytest.mark.parametrize("patterns", [None, frozenset(), frozenset({"to _"})])
+@pytest.mark.parametrize("texts", [[], [""], ["", " -\n"], ["to", "jane"], ["to\njane"]])
+def test_no_pattern_reaches_across_lines_or_texts(patterns, texts):
+    assert PatternSearch(patterns)(texts) == [[] for _ in texts]
+
+
+def test_only_the_words_beside_a_pattern_are_read_one_by_one(monkeypatch):
+    search = PatternSearch(frozenset({"write to _", *(f"{prose(n, 1)} x _" for n in range(2000))}))
+    texts = [f"{prose(n, 200)} write to jane {prose(-n, 200)}\n{prose(n)}" for n in range(1, 51)]
+    read, context = [], identifiers._context
+    monkeypatch.setattr(identifiers, "_context", lambda text: read.append(text) or context(text))
+    assert [[word.value for word in words] for words in search(texts)] == [["jane"]] * 50
+    assert sum(map(len, read)) < sum(map(len, texts)) / 10
+
+
 def test_the_sample_has_the_spans_of_the_plain_expressions(spark):
     folder = sample_folder("sf0.01")
     texts = rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
