@@ -229,6 +229,13 @@ def test_the_bound_spares_unrelated_lines_the_exact_test(n_chars):
     assert line_search.possible_pairs(lines[:200], lines[200:], allowed, wanted).mean() < 0.01
 
 
+def test_the_bound_takes_a_matrix_that_is_laid_out_by_columns():
+    lines = [prose(n) for n in range(100)]
+    wanted = np.ones((100, 100), bool, order="F")
+    possible = line_search.possible_pairs(lines, lines, np.full(100, 20), wanted)
+    assert np.array_equal(possible, np.eye(100, dtype=bool))
+
+
 @pytest.mark.parametrize("n_chars", [1, 3, 9, 40, 90, 200, 701])
 def test_segments_and_counts_never_rule_out_a_pair_within_its_edits(n_chars):
     generator, letters = random.Random(n_chars), [chr(0x4E00 + n) for n in range(5000)]
@@ -289,6 +296,16 @@ def test_few_unrelated_pairs_are_bounded_place_by_place(monkeypatch, n_lines, n_
     assert sum(bounded) < n_lines**2 / 20
 
 
+def test_long_lines_are_linked_up_to_the_last_edit_that_is_allowed(monkeypatch):
+    monkeypatch.setattr(line_search, "_FEW_PAIRS", 0)
+    lines = [prose(n, 300)[:1000] for n in range(70)]
+    # Made-up variants, with every fifth character replaced, and with one more.
+    within = [re.sub("(....).", r"\1q", line) for line in lines]
+    beyond = ["z" + re.sub("(..).(..)", r"\1z\2", line)[1:] for line in lines]
+    groups = groups_in_one_tile(lines + within + beyond, 0.8)
+    assert groups == {n: n % 70 if n < 140 else n for n in range(210)}
+
+
 def test_the_exact_test_agrees_with_the_distance_wherever_the_edits_lie():
     generator = random.Random(0)
     for n in range(1000):
