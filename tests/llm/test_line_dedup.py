@@ -14,6 +14,7 @@ from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
 from changewatch.llm.line_fingerprints import simhashes
 from changewatch.llm.line_segments import SegmentedLines, sharing_enough
 from changewatch.llm.words import majority_bits, normal_forms
+from changewatch.sources import scratch
 from tests.builders import rows
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, extras_are_intact, least_reachable, odd_records, prose
@@ -330,6 +331,29 @@ def test_many_variants_of_a_line_take_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 20 * 1500
 
 
+def test_the_search_stores_the_text_of_each_line_once(spark, monkeypatch):
+    stored, through = [], scratch._through
+
+    def recording(table, folder):
+        table = through(table, folder)
+        if {"form", "forms"} & set(table.columns):
+            for row in table.collect():
+                stored.extend(row.forms if "forms" in row else [row.form])
+        return table
+
+    monkeypatch.setattr(scratch, "_through", recording)
+    lines = [prose(n, 5 + n, "de") for n in range(40)]
+    docs = documents(spark, [(n, f"{lines[n % 40]}\n{lines[0]}!") for n in range(600)])
+    assert rows(dedup_lines(docs).where("text != ''"), "doc_id", "text") == list(enumerate(lines))
+    assert sorted(stored) == sorted(lines)
+
+
+def test_a_task_shuffles_a_common_line_once():
+    batches = [pa.record_batch({"text": [f"Home!\npage {n}\n--", None, "home"]}) for n in range(3)]
+    given = pa.Table.from_batches(line_dedup._new_forms(batches, LineRule()))
+    assert given["form"].to_pylist() == ["home", "page 0", "page 1", "page 2"]
+
+
 def test_the_sample_matches_comparing_all_pairs(spark):
     folder = sample_folder("sf0.001")
     records = rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
