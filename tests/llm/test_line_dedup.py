@@ -348,6 +348,38 @@ def test_the_search_stores_the_text_of_each_line_once(spark, monkeypatch):
     assert sorted(stored) == sorted(lines)
 
 
+def test_tiles_are_read_singly_and_reach_python_in_slices(spark, monkeypatch):
+    seen, tile_pairs = {}, line_search._tile_pairs
+
+    def recording(tiles, min_similarity):
+        pairs = tile_pairs(tiles, min_similarity)
+        seen["tiles"] = tiles.select("tile", "shortest", "longest", "_metadata.file_name").collect()
+        seen["slices"] = pairs.collect()
+        return pairs
+
+    monkeypatch.setattr(line_search, "_tile_pairs", recording)
+    monkeypatch.setattr(line_search, "TILE_CHARS", 8000)
+    monkeypatch.setattr(line_search, "_MAX_STRIPES", 4)
+    records = [(n, prose(n, 6 + n % 20)) for n in range(600)]
+    assert rows(dedup_lines(documents(spark, records)), "doc_id", "text") == records
+    tiles, slices = sorted(seen["tiles"]), seen["slices"]
+    assert len({tile.file_name for tile in tiles}) == len(tiles) > 10
+    n_in_reach = sum(a.longest + 1 >= b.shortest * 0.8 for a, b in combinations(tiles, 2))
+    assert sum(row.is_last for row in slices) == len(tiles) + n_in_reach
+    assert sum(len(row.forms) for row in slices if row.is_same) == len(records)
+    assert max(len("".join(row.forms + row.other_forms)) for row in slices) < 2000
+
+
+def test_open_pairs_are_not_merged_into_a_large_matrix():
+    def part(n):
+        wanted = np.eye(256, dtype=bool).repeat(8, axis=0)
+        return line_search._Pairs(np.arange(2048) + 2048 * n, np.arange(256) + 256 * n, wanted)
+
+    merged = [pairs.wanted for pairs in line_search._gathered(map(part, range(9)))]
+    assert sum(map(np.count_nonzero, merged)) == 9 * 2048
+    assert max(wanted.nbytes for wanted in merged) <= 4 * 2**20
+
+
 def test_a_task_shuffles_a_common_line_once():
     batches = [pa.record_batch({"text": [f"Home!\npage {n}\n--", None, "home"]}) for n in range(3)]
     given = pa.Table.from_batches(line_dedup._new_forms(batches, LineRule()))
