@@ -12,6 +12,7 @@ from changewatch.llm import line_dedup, line_search, queries
 from changewatch.llm.edit_distance import are_similar, levenshtein
 from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
 from changewatch.llm.line_fingerprints import simhashes
+from changewatch.llm.line_kinds import kindred_lines
 from changewatch.llm.line_segments import SegmentedLines, sharing_enough
 from changewatch.llm.words import majority_bits, normal_forms
 from changewatch.sources import scratch
@@ -256,6 +257,56 @@ def test_segments_and_counts_never_rule_out_a_pair_within_its_edits(n_chars):
                 assert sharing_enough(one, other, distance, np.ones((1, 1), bool)).all()
 
 
+@pytest.mark.parametrize("n_chars", [1, 9, 41, 90, 203, 702])
+def test_segments_that_are_tried_again_never_rule_out_a_pair_within_its_edits(n_chars):
+    generator, letters = random.Random(n_chars), [chr(0x4E00 + n) for n in range(5000)]
+    for tries in (2, 4) * 8:
+        # Made-up lines in which no n-gram repeats, so that no segment is found by chance.
+        line, n = "".join(generator.choices(letters, k=n_chars)), generator.randint(0, n_chars // 5)
+        variants = ["x" * n + line, line[n:] + "x" * n, garbled(line, generator, n)]
+        for edit in (r"\1x\2", r"\1x", r"\1"):
+            pattern = f"(.{{{generator.randrange(2, 6)}}})(.)"
+            variants += [re.sub(pattern, edit, line[::way], count=n)[::way] for way in (1, -1)]
+        for variant in variants:
+            distance = np.array([levenshtein(line, variant)])
+            for one, other in permutations([[line], [variant]]):
+                assert SegmentedLines(one, distance, tries).near(other)[1].tolist() == [[True]]
+
+
+def test_segments_rule_out_long_lines_of_one_language(monkeypatch):
+    left, narrowed = [], line_search._narrowed
+
+    def counting(pairs, *arguments):
+        left.append(np.count_nonzero(pairs.wanted))
+        return narrowed(pairs, *arguments)
+
+    monkeypatch.setattr(line_search, "_narrowed", counting)
+    generator = random.Random(0)
+    lines = ["".join(generator.choices("abcde", k=1200)) for _ in range(200)]
+    assert groups_in_one_tile(lines, 0.8) == {n: n for n in range(200)}
+    assert sum(left) < 200
+
+
+def test_kinds_keep_languages_apart_but_no_line_from_its_variants():
+    generator = random.Random(0)
+    lines = [prose(n, 30, lang) for n, lang in enumerate(["en", "de", "es", "ru"] * 100)]
+    # Made-up variants, some with so many letters of another language that they are of its kind.
+    others = [
+        "".join(pair[generator.randrange(10) < n % 10] for pair in zip(line, 2 * lines[n - 1]))
+        for n, line in enumerate(lines)
+    ]
+
+    def meetings(others, allowed):
+        met = np.zeros((400, 400), int)
+        for is_akin, members in kindred_lines(*np.array([lines, others], object), allowed):
+            met[np.ix_(is_akin, members)] += 1
+        return met
+
+    assert (meetings(others, np.array(list(map(levenshtein, lines, others)))).diagonal() == 1).all()
+    met = meetings(lines, np.array(list(map(len, lines))) // 5)
+    assert (met.diagonal() == 1).all() and met.mean() < 0.35
+
+
 def groups_in_one_tile(lines, min_similarity):
     forms, roots = np.array(lines, object), np.arange(len(lines))
     links = line_search._links(forms, roots, forms, roots, True, min_similarity)
@@ -282,6 +333,27 @@ def test_screened_lines_form_the_groups_of_comparing_all_pairs(monkeypatch, min_
     assert groups_in_one_tile(lines, min_similarity) == least_reachable(range(len(lines)), links)
 
 
+@pytest.mark.parametrize("min_similarity", [0.7, 0.8, 0.95])
+def test_lines_sorted_into_kinds_keep_all_their_links(monkeypatch, min_similarity):
+    sizes = {"_KINDS_FROM": 0, "_SCREENED_FROM": 1, "_FEW_PAIRS": 0, "_COLUMNS": 7}
+    for name, size in (sizes | {"_TRIES_DOUBLE_AT": (80, 160), "_GATHERED_CELLS": 50}).items():
+        monkeypatch.setattr(line_search, name, size)
+    generator, rule = random.Random(4), LineRule(min_similarity)
+    shapes = zip([1, 2, 5, 12, 30] * 12, ["en", "de", "es", "ru"] * 15)
+    lines = [prose(n, *shape) for n, shape in enumerate(shapes)]
+    for line in lines * 3:
+        n_edits = generator.uniform(0.8, 1.4) * (1 - min_similarity) * len(line)
+        lines.append(garbled(line, generator, round(n_edits)))
+    lines = sorted(set(lines) - {""}, key=lambda line: (len(line), line))
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(lines), 2)
+        if could_be_similar(a, b, rule) and 1 - levenshtein(a, b) / len(b) >= min_similarity - 1e-12
+    ]
+    assert len(links) > 20
+    assert groups_in_one_tile(lines, min_similarity) == least_reachable(range(len(lines)), links)
+
+
 @pytest.mark.parametrize(("n_lines", "n_words", "n_chars"), [(1500, 80, 300), (100, 20, 3000)])
 def test_few_unrelated_pairs_are_bounded_place_by_place(monkeypatch, n_lines, n_words, n_chars):
     bounded, possible_pairs = [], line_search.possible_pairs
