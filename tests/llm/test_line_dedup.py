@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from changewatch.llm import line_dedup, line_search, queries
+from changewatch.llm import line_dedup, line_search, line_segments, queries
 from changewatch.llm.edit_distance import are_similar, levenshtein
 from changewatch.llm.line_dedup import LineRule, dedup_lines, sketch_lines
 from changewatch.llm.line_fingerprints import simhashes
@@ -287,6 +287,63 @@ def test_segments_rule_out_long_lines_of_one_language(monkeypatch):
     assert sum(left) < 200
 
 
+def test_unrelated_lines_are_ruled_out_several_at_a_time(monkeypatch):
+    sizes, bit_sums = [], line_segments._bit_sums
+
+    def counting(planes, *arguments):
+        return bit_sums((sizes.append(plane.nbytes) or plane for plane in planes), *arguments)
+
+    monkeypatch.setattr(line_segments, "_bit_sums", counting)
+    generator = random.Random(0)
+    lines = ["".join(generator.choices("abcdefghi", k=200)) for _ in range(8000)]
+    assert groups_in_one_tile(lines, 0.8) == {n: n for n in range(8000)}
+    n_pairs, n_segments = 8000 * 7999 // 2, 200 // 4
+    # Unless lines share their bits, each pair takes at least one for each segment.
+    assert 8 * sum(sizes) < 0.75 * n_pairs * n_segments
+    assert max(sizes) <= 2**17
+
+
+@pytest.mark.parametrize("tries", [1, 2, 4])
+@pytest.mark.parametrize("n_chars", [9, 41, 90, 203, 702])
+def test_lines_that_share_a_bit_keep_every_pair_within_its_edits(monkeypatch, n_chars, tries):
+    monkeypatch.setattr(line_segments, "_PLANE_WORDS", 700)
+    monkeypatch.setattr(line_segments, "_RETRIED_AT_ONCE", 250)
+    generator, letters = random.Random(n_chars), [chr(0x4E00 + n) for n in range(5000)]
+    lines, others = [], []
+    for _ in range(601):
+        # Made-up lines in which no n-gram repeats, and variants with their edits spread thinly.
+        line = "".join(generator.choices(letters, k=n_chars + generator.randrange(6)))
+        n, way = generator.randint(1, n_chars // 5), generator.choice([1, -1])
+        variants = ["x" * n + line, line[n:], line[n:] + "x" * n, garbled(line, generator, n)]
+        for edit in (r"\1x\2\3", r"\1x\3", r"\1\3"):
+            variants.append(re.sub("(..)(.)(.)", edit, line[::way], count=n)[::way])
+        lines.append(line)
+        others.append(generator.choice(variants))
+    distances = np.array(list(map(levenshtein, lines, others)))
+    found, near, _ = SegmentedLines(lines, distances, tries).near(others)
+    assert found.tolist() == list(range(601))
+    assert near[found, found % line_segments.N_BITS].all()
+
+
+@pytest.mark.parametrize("n_chars", [30, 100, 250])
+def test_a_crowded_tile_is_linked_up_to_the_last_edit_that_is_allowed(n_chars):
+    generator = random.Random(n_chars)
+    lines = ["".join(generator.choices("abcdefghijkl", k=n_chars)) for _ in range(900)]
+    # Made-up variants, with every fifth character replaced, and with one more.
+    within = [re.sub("(....).", r"\1q", line) for line in lines]
+    beyond = ["z" + re.sub("(..).(..)", r"\1z\2", line)[1:] for line in lines]
+    groups = groups_in_one_tile(lines + within + beyond, 0.8)
+    assert groups == {n: n % 900 if n < 1800 else n for n in range(2700)}
+
+
+def test_fewer_lines_share_a_bit_once_too_many_pairs_stay_open():
+    sharing, n_lines = line_search._Sharing(200), []
+    for n_open in (0, 1000, 0, 1000, 1000, 1000):
+        sharing.adjust(1000, n_open, n_open)
+        n_lines.append(sharing.n_lines)
+    assert n_lines == [4, 3, 3, 2, 1, 1]
+
+
 def test_kinds_keep_languages_apart_but_no_line_from_its_variants():
     generator = random.Random(0)
     lines = [prose(n, 30, lang) for n, lang in enumerate(["en", "de", "es", "ru"] * 100)]
