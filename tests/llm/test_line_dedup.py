@@ -364,6 +364,15 @@ def test_kinds_keep_languages_apart_but_no_line_from_its_variants():
     assert (met.diagonal() == 1).all() and met.mean() < 0.35
 
 
+def test_the_lines_of_one_language_are_screened_as_one_kind():
+    lines = [prose(n, 60, lang)[:250] for n, lang in enumerate(["en", "ru"] * 600)]
+    lines = np.array(lines, object)
+    kinds = line_search._kinds(lines, lines, np.full(1200, 50))
+    assert sorted(np.concatenate([members for _, members in kinds])) == list(range(1200))
+    assert all(is_akin[members].all() for is_akin, members in kinds)
+    assert sorted(np.count_nonzero(is_akin) for is_akin, _ in kinds) == [600, 600, 1200]
+
+
 def groups_in_one_tile(lines, min_similarity):
     forms, roots = np.array(lines, object), np.arange(len(lines))
     links = line_search._links(forms, roots, forms, roots, True, min_similarity)
