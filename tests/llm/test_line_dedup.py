@@ -15,7 +15,7 @@ from changewatch.llm.line_fingerprints import simhashes
 from changewatch.llm.line_kinds import kindred_lines
 from changewatch.llm.line_segments import SegmentedLines, sharing_enough
 from changewatch.llm.words import majority_bits, normal_forms
-from changewatch.sources import scratch
+from changewatch.sources import files, scratch
 from tests.builders import rows
 from tests.comparison import sample_folder
 from tests.llm.corpus import documents, extras_are_intact, least_reachable, odd_records, prose
@@ -373,6 +373,29 @@ def test_the_lines_of_one_language_are_screened_as_one_kind():
     assert sorted(np.count_nonzero(is_akin) for is_akin, _ in kinds) == [600, 600, 1200]
 
 
+def test_hardly_any_line_meets_a_language_that_is_spelt_quite_differently():
+    lines = [prose(n, 120, lang)[:500] for n, lang in enumerate(["en", "de", "es", "ru"] * 500)]
+    lines, n_foreign = np.array(lines, object), 0
+    for is_akin, members in kindred_lines(lines, lines, np.full(2000, 100)):
+        assert is_akin[members].all()
+        n_foreign += np.count_nonzero(np.flatnonzero(is_akin)[:, None] % 4 != members % 4)
+    assert n_foreign < 2000 * 1500 / 500
+
+
+@pytest.mark.parametrize("widest", [1, 8, 60])
+def test_each_table_holds_exactly_the_grams_of_its_window(widest):
+    generator = np.random.default_rng(widest)
+    lines = [prose(n, 40)[:100] for n in range(304)]
+    starts = np.sort(generator.integers(0, 98, 30))
+    stops = np.sort(starts + generator.integers(0, widest + 1, 30)).clip(max=97)
+    grams, bits = line_segments._hashes(lines, 4, 1), np.arange(304) % line_segments.N_BITS
+    for table, start, stop in zip(line_segments._tables(lines, 4, starts, stops), starts, stops):
+        held = np.unpackbits(table.view(np.uint8), axis=1, bitorder="little")
+        expected = np.zeros_like(held)
+        expected[grams[:, start:stop], bits[:, None]] = expected[-1] = 1
+        assert np.array_equal(held, expected)
+
+
 def groups_in_one_tile(lines, min_similarity):
     forms, roots = np.array(lines, object), np.arange(len(lines))
     links = line_search._links(forms, roots, forms, roots, True, min_similarity)
@@ -486,6 +509,25 @@ def test_the_search_stores_the_text_of_each_line_once(spark, monkeypatch):
     assert sorted(stored) == sorted(lines)
 
 
+def test_no_blocks_are_left_on_disk_when_the_search_begins(spark, monkeypatch):
+    folders, left, through, search = [], [], scratch._through, line_dedup.links_between_groups
+
+    def recording(table, folder):
+        if "blocks" in table.columns:
+            folders.append(files.locate(spark, folder))
+        return through(table, folder)
+
+    def looking(*arguments):
+        left.extend(file_system.exists(location) for file_system, location in folders)
+        return search(*arguments)
+
+    monkeypatch.setattr(scratch, "_through", recording)
+    monkeypatch.setattr(line_dedup, "links_between_groups", looking)
+    docs = documents(spark, enumerate([prose(0), f"{prose(0)} more", prose(0), prose(1)]))
+    assert rows(dedup_lines(docs).where("text != ''"), "doc_id") == [(0,), (3,)]
+    assert left and not any(left)
+
+
 def test_tiles_are_read_singly_and_reach_python_in_slices(spark, monkeypatch):
     seen, tile_pairs = {}, line_search._tile_pairs
 
