response_ingest: find repeated and invalid pages once for both tables

Symptom: Loading a delivery read twelve rows for every row delivered.
Evidence: On 0.09 GB (904,995 rows) the archive and the quarantine each built both id filters and scanned all pages twice, and a table of all ids was scanned six times.
Fix: Keep only the counts of repeated ids and of runs, set repeated and invalid pages aside in one pass that serves both tables, and build the filter of unstored ids only if the runs have stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 392 s, shuffle 0.27 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 812 -> 812 MB; at 6 GB of input CPU 1344 -> 1125 s, shuffle 1.24 -> 0.61 GB, spill 11.55 -> 9.95 GB, read 32.57 -> 21.01 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 894 -> 894 MB; with hot keys, at 1 GB of input CPU 466 -> 398 s, shuffle 0.27 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.47 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 812 -> 812 MB.

@@ -14,7 +14,7 @@ from changewatch.operators.scaling import with_filter_hit
 from changewatch.operators.snapshots import number_lines, rejected_lines, valid_lines
 from changewatch.plans.concurrency import together
 from changewatch.sources.hand_kept import read_lines
-from changewatch.sources.scratch import materialize
+from changewatch.sources.scratch import materialize, temporarily
 from changewatch.sources.store import Store
 
 
@@ -25,25 +25,51 @@ def _rejection_reason(rules: Rules) -> Column:
     )
 
 
-def _new_responses(responses: DataFrame, deliveries: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Each response that is not stored yet, once.
+def _count_rows(responses: DataFrame) -> DataFrame:
+    """The ``count`` of rows of each repeated id, and of each whole run, which ``is_total``."""
+    keys = ["run_seq", "response_id"]
+    counts = responses.groupingSets([keys, ["run_seq"]], *keys).agg(
+        F.count("*").alias("count"), (F.grouping("response_id") == 1).alias("is_total")
+    )
+    return counts.where(F.col("is_total") | (F.col("count") > 1))
+
+
+def _flag_doubtful(
+    responses: DataFrame, repeated: DataFrame, stored_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Flag responses that may be repeated or stored. Returns all, and those that may yet be new."""
+    if stored_ids.isEmpty():
+        flagged = with_filter_hit(responses, repeated, "doubtful")
+        return flagged, flagged
+    marks = stored_ids.withColumn("is_stored", F.lit(True))
+    ids = responses.select("response_id").distinct().join(marks, "response_id", "left")
+    ids = materialize(ids, "response-ids")
+    known = repeated.union(ids.where("is_stored").select("response_id"))
+    unstored = ids.where(F.isnull("is_stored")).select("response_id")
+    flagged = with_filter_hit(responses, known, "doubtful")
+    return flagged, with_filter_hit(flagged, unstored, "may_be_new").where("may_be_new")
+
 
-    The ids alone tell which are repeated or stored. Only pages that may be among those, and may yet
-    be new, are shuffled for an exact comparison. All others stay in the task that read them.
+def _new_responses(
+    responses: DataFrame, repeated: DataFrame, stored_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each response that is not stored yet, once: the clear cases, and the exceptions.
+
+    The ids alone tell which are repeated or stored. Pages that may be among those, and invalid
+    ones, are exceptions, and are shuffled if they may be new. All others stay in the task that
+    read them.
     """
-    ids = deliveries.select("response_id")
-    repeated = deliveries.where(F.col("count") > 1).select("response_id")
-    known = repeated.union(ids.join(stored_ids, "response_id", "left_semi"))
-    flagged = with_filter_hit(responses, known, "doubtful")
-    unstored = ids.join(stored_ids, "response_id", "left_anti")
-    compared = (
-        with_filter_hit(flagged.where("doubtful"), unstored, "may_be_new")
-        .where("may_be_new")
-        .select(responses.columns)
-        .dropDuplicates(["response_id"])
+    flagged, candidates = _flag_doubtful(responses, repeated, stored_ids)
+    doubtful = F.col("doubtful")
+    is_clear = ~doubtful & F.isnull("reason")
+    exceptions = (
+        candidates.where(~is_clear)
+        # A row that is an exception only for being invalid must not pass for another run's copy.
+        .select(*responses.columns, F.when(~doubtful, F.col("run_seq")).alias("own_run"))
+        .dropDuplicates(["response_id", "own_run"])
         .join(stored_ids, "response_id", "left_anti")
     )
-    return flagged.where("NOT doubtful").drop("doubtful").unionByName(compared)
+    return flagged.where(is_clear).drop("doubtful"), exceptions.drop("own_run")
 
 
 def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,21 +78,25 @@ def ingest_responses(store: Store, responses: DataFrame, rules: Rules = DEFAULT_
     Returns, for each run in the delivery, its numbers of rows and of repeats, and what the two
     tables now hold of that run.
     """
-    deliveries = materialize(responses.groupBy("run_seq", "response_id").count(), "response-ids")
-    runs = run_numbers(deliveries)
+    counts = materialize(_count_rows(responses), "response-counts")
+    runs = run_numbers(counts)
+    repeated = counts.where("NOT is_total").select("response_id")
     judged = responses.withColumn("reason", _rejection_reason(rules))
     stored = store.responses.read(runs).union(store.rejected_responses.read(runs).drop("reason"))
-    new = _new_responses(judged, deliveries, stored.select("response_id"))
-    together(
-        store.spark,
-        lambda: store.responses.add(new.where(F.isnull("reason"))),
-        lambda: store.rejected_responses.add(new.where(F.isnotnull("reason"))),
-    )
-
-    n_rows, n_read = F.count("*"), F.sum("count")
+    clear, exceptions = _new_responses(judged, repeated, stored.select("response_id"))
+    # Both tables take some of the exceptions, and finding them is a pass over all pages.
+    with temporarily(exceptions, "exceptions") as found:
+        together(
+            store.spark,
+            lambda: store.responses.add(clear.unionByName(found.where(F.isnull("reason")))),
+            lambda: store.rejected_responses.add(found.where(F.isnotnull("reason"))),
+        )
+
+    n_rows, is_total, count = F.count("*"), F.col("is_total"), F.col("count")
     figures = [
-        deliveries.groupBy("run_seq").agg(
-            n_read.alias("n_read"), (n_read - n_rows).alias("n_repeated")
+        counts.groupBy("run_seq").agg(
+            F.sum(F.when(is_total, count)).alias("n_read"),
+            F.sum(F.when(~is_total, count - 1)).alias("n_repeated"),
         ),
         store.rejected_responses.read(runs).groupBy("run_seq").agg(n_rows.alias("n_rejected")),
         store.responses.read(runs)

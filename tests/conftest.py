@@ -1,3 +1,5 @@
+from itertools import takewhile
+
 import pytest
 
 from changewatch.session import build_session
@@ -45,3 +47,24 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Carry out an action, and tell how many rows its tasks read from files."""
+    context, converters = spark.sparkContext._jsc.sc(), spark._jvm.scala.jdk.javaapi
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        status = context.statusStore()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = status.stageList(None, False, False, no_quantiles, None)
+        return converters.CollectionConverters.asJava(stages)
+
+    def measure(action):
+        last = next((stage.stageId() for stage in newest_stages()), -1)
+        action()
+        new = takewhile(lambda stage: stage.stageId() > last, newest_stages())
+        return sum(stage.inputRecords() for stage in new)
+
+    return measure

@@ -1,6 +1,8 @@
 import datetime as dt
 
-from changewatch.operators import fetch_reports
+import pytest
+
+from changewatch.operators import fetch_reports, scaling
 from changewatch.plans.ingest import ingest_responses
 from tests.builders import NOON, response, responses, rows
 
@@ -21,6 +23,39 @@ def test_loading_accounts_for_every_row_and_loading_again_adds_nothing(spark, st
     assert reasons == [("attempt_out_of_range",), ("no_status_or_error",)]
 
 
+def test_loading_passes_over_the_delivery_only_three_times(spark, tmp_path, store, rows_read):
+    records = [response(str(n), "x", run=n % 2, response_id=n) for n in range(2000)]
+    records += [records[0], response("1", attempt=7, response_id=-1)]
+    responses(spark, *records).write.parquet(path := str(tmp_path / "delivery"))
+    delivery = spark.read.parquet(path)
+    assert 3 <= rows_read(lambda: ingest_responses(store, delivery)) / len(records) < 3.1
+
+
+@pytest.mark.parametrize("filter_bits", [1, scaling.FILTER_BITS])
+def test_an_overlapping_delivery_adds_only_what_is_new(spark, store, monkeypatch, filter_bits):
+    monkeypatch.setattr(scaling, "FILTER_BITS", filter_bits)
+    valid = [response(str(n), "x", response_id=n) for n in range(4)]
+    invalid = [response(str(n), attempt=0, response_id=n) for n in range(4, 8)]
+    ingest_responses(store, responses(spark, *valid[:2], *invalid[:2]))
+    again = responses(spark, *valid, *invalid, *valid[1:3], *invalid[1:3])
+    assert rows(ingest_responses(store, again)) == [(1, 12, 4, 4, 4, 4, 4)]
+    assert rows(store.responses.read(), "response_id") == [(0,), (1,), (2,), (3,)]
+    assert rows(store.rejected_responses.read(), "response_id") == [(4,), (5,), (6,), (7,)]
+
+
+def test_loading_copes_with_no_rows_and_with_missing_or_reused_ids(spark, store):
+    assert rows(ingest_responses(store, responses(spark))) == []
+    table = responses(
+        spark,
+        *[response("1", response_id=None)] * 2,
+        response("2", attempt=None, response_id=5),
+        response("2", run=2, attempt=None, response_id=5),
+        response("3", "x", response_id=6),
+        response("3", "x", run=2, response_id=6),
+    )
+    assert rows(ingest_responses(store, table)) == [(1, 4, 1, 1, 2, 1, 1), (2, 2, 0, 1, 1, 1, 1)]
+
+
 def test_timeouts_cause_longer_pauses_and_the_fallback_none(spark):
     table = responses(
         spark,
