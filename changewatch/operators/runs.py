@@ -18,6 +18,11 @@ def run_numbers(rows: DataFrame) -> list[int]:
     return sorted(row.run_seq for row in rows.select("run_seq").distinct().collect())
 
 
+def scheduled_runs(calendar: DataFrame) -> list[Run]:
+    """All runs of the calendar, in any order."""
+    return list({Run(*row) for row in calendar.select("run_seq", "run_date").collect()})
+
+
 def captured_runs(responses: DataFrame, calendar: DataFrame) -> list[Run]:
     """The runs of the calendar that have responses, in order."""
     captured = calendar.join(responses.select("run_seq").distinct(), "run_seq", "left_semi")

@@ -20,19 +20,24 @@ from changewatch.config import DEFAULT_RULES, Rules
 from changewatch.functions.pages import first_document_link
 from changewatch.operators.checks import as_checks, attach_outcomes, dedupe_observations
 from changewatch.operators.outcomes import merge_outcomes, resolve_attempts
-from changewatch.operators.runs import captured_runs, observed_runs, run_numbers
+from changewatch.operators.runs import (
+    captured_runs,
+    in_runs,
+    observed_runs,
+    run_numbers,
+    scheduled_runs,
+)
 from changewatch.operators.watchlist import clean_codes, with_page_code
 from changewatch.plans.monitor import apply_checks
-from changewatch.sources.scratch import temporarily
 from changewatch.sources.store import Store
-from changewatch.sources.tables import Table
+from changewatch.sources.tables import Draft, Table
 
 _log = logging.getLogger(__name__)
 
 
 def apply_observations(store: Store, observations: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Take in a delivery of finished checks."""
-    checks = _keep(
+    checks, _ = _keep(
         store,
         dedupe_observations(observations),
         run_numbers(clean_codes(observations)),
@@ -52,15 +57,17 @@ def apply_pages(
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Take in a delivery of responses. Runs off the calendar are ignored."""
-    resolved = resolve_attempts(responses, rules, document_link=first_document_link(F.col("body")))
+    scheduled, link = scheduled_runs(calendar), first_document_link(F.col("body"))
+    resolved = resolve_attempts(in_runs(responses, scheduled), rules, document_link=link)
+    received = store.received_outcomes
     # Every use of a micro-batch reads all its columns, so the bodies are reduced once, up front.
-    with temporarily(resolved, "outcomes") as delivered:
-        numbers = [run.run_seq for run in captured_runs(delivered, calendar)]
-        outcomes = _keep(
-            store, delivered, numbers, store.received_outcomes, store.late_outcomes, merge_outcomes
+    with received.draft(resolved) as draft:
+        numbers = [run.run_seq for run in captured_runs(draft.rows, calendar)]
+        outcomes, pending = _keep(
+            store, draft.rows, numbers, received, store.late_outcomes, merge_outcomes, draft
         )
     if outcomes is not None:
-        runs = captured_runs(outcomes, calendar)
+        runs = sorted(run for run in scheduled if run.run_seq in pending)
         attached = attach_outcomes(watchlist, with_page_code(outcomes, rules), runs)
         apply_checks(store, as_checks(attached, rules, ["document_link"]), runs, rules)
 
@@ -72,15 +79,23 @@ def _keep(
     received: Table,
     quarantine: Table,
     merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame | None:
-    """Store a delivery's rows of these runs, and return all rows that must now be applied."""
+    draft: Draft | None = None,
+) -> tuple[DataFrame | None, set[int]]:
+    """Store a delivery's rows of these runs. Returns all rows and runs that must now be applied.
+
+    A ``draft`` that holds just these rows is kept as it is, unless some of them are late.
+    """
     known = received.runs()
     closed = max(store.applied_history.runs() - known, default=-math.inf)
     if late := [run for run in runs if run <= closed]:
         _log.warning("runs %s go to %s, as another job applied %s", late, quarantine.path, closed)
         quarantine.add(reduced.where(F.col("run_seq").isin(late)), late)
     if not (runs := [run for run in runs if run > closed]):
-        return None
-    received.add(reduced.where(F.col("run_seq").isin(runs)), runs)
-    pending = received.read_since(min(runs))
-    return pending if known.isdisjoint(runs) else merge(pending)
+        return None, set()
+    if draft and not late:
+        received.add_draft(draft, runs)
+    else:
+        received.add(reduced.where(F.col("run_seq").isin(runs)), runs)
+    first = min(runs)
+    pending, pending_runs = received.read_since(first), {r for r in known.union(runs) if r >= first}
+    return (pending if known.isdisjoint(runs) else merge(pending)), pending_runs

@@ -12,7 +12,8 @@ import datetime as dt
 import json
 import math
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,6 +46,14 @@ class Commit:
     partitions: frozenset[str]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that lie in a table's folder, but do not count yet."""
+
+    folder: str
+    rows: DataFrame
+
+
 class _Commits:
     """A folder of numbered writes. Subclasses say how the writes add up to a table."""
 
@@ -127,19 +136,30 @@ class _Commits:
     ) -> None:
         """Make a commit. With ``if_any``, one that gets no rows is taken back before it counts."""
         parent = f"{self.path}/{_FOLDED}" if manifest.get("n_folds") else self.path
-        own_folder = f"{parent}/{_COMMIT}={max(self._folders(), default=0) + 1:08d}"
-        manifest |= {"runs": sorted(runs), "schema": rows.schema.jsonValue()}
-        files.create_text(self.spark, f"{own_folder}/{_MANIFEST}", json.dumps(manifest))
-        output = writer(rows, self.file_format).mode("append")
-        if self.partition_by:
-            output = output.partitionBy(self.partition_by)
-        output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(own_folder)
+        own_folder = self._next_folder(parent)
+        self._describe(own_folder, rows, runs, **manifest)
+        self._save(own_folder, rows, "append")
         if if_any and not self._has_rows(own_folder):
             file_system, location = files.locate(self.spark, own_folder)
             file_system.delete(location, True)
         else:
             files.create_text(self.spark, f"{own_folder}/_SUCCESS", "")
 
+    def _next_folder(self, parent: str) -> str:
+        return f"{parent}/{_COMMIT}={max(self._folders(), default=0) + 1:08d}"
+
+    def _describe(
+        self, folder: str, rows: DataFrame, runs: Iterable[int], **manifest: object
+    ) -> None:
+        manifest |= {"runs": sorted(runs), "schema": rows.schema.jsonValue()}
+        files.create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+
+    def _save(self, folder: str, rows: DataFrame, mode: str) -> None:
+        output = writer(rows, self.file_format).mode(mode)
+        if self.partition_by:
+            output = output.partitionBy(self.partition_by)
+        output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder)
+
     def _has_rows(self, folder: str) -> bool:
         if self.partition_by:
             return any("=" in name for name in files.list_names(self.spark, folder))
@@ -188,14 +208,29 @@ class Table(_Commits):
     def add(self, rows: DataFrame, runs: Iterable[int] = (), note: dict | None = None) -> None:
         """Append rows, if there are any. Without a new ``note`` the last one stays."""
         self._write(rows.to(self.schema), runs, if_any=True, note=note or self.note())
-        while peers := self._ready_to_fold():
-            self._write(
-                self._scan(peers).drop(_COMMIT),
-                {run for commit in peers for run in commit.runs},
-                note=peers[0].note,
-                covers=peers[-1].covers,
-                n_folds=peers[0].n_folds + 1,
-            )
+        self._fold()
+
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+        """Write rows where they would be added, so that they can be looked at first.
+
+        Unless :meth:`add_draft` takes them, the folder made here is removed when the block ends.
+        """
+        own_folder = self._next_folder(self.path)
+        self._save(own_folder, rows.to(self.schema), "errorifexists")
+        try:
+            source = reader(self.spark, self.file_format).schema(self.schema)
+            yield Draft(own_folder, source.load(own_folder))
+        finally:
+            if not files.exists(self.spark, f"{own_folder}/_SUCCESS"):
+                file_system, location = files.locate(self.spark, own_folder)
+                file_system.delete(location, True)
+
+    def add_draft(self, draft: Draft, runs: Iterable[int]) -> None:
+        """Append a draft's rows without copying them. No other write may have come between."""
+        self._describe(draft.folder, draft.rows, runs, note=self.note())
+        files.create_text(self.spark, f"{draft.folder}/_SUCCESS", "")
+        self._fold()
 
     def add_new(
         self,
@@ -209,6 +244,16 @@ class Table(_Commits):
         """
         self.add(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
 
+    def _fold(self) -> None:
+        while peers := self._ready_to_fold():
+            self._write(
+                self._scan(peers).drop(_COMMIT),
+                {run for commit in peers for run in commit.runs},
+                note=peers[0].note,
+                covers=peers[-1].covers,
+                n_folds=peers[0].n_folds + 1,
+            )
+
     def _ready_to_fold(self) -> list[Commit]:
         newest = self.commits()[: self.fold_every]
         alike = len({commit.n_folds for commit in newest}) == 1

@@ -154,6 +154,20 @@ def test_additions_are_folded_and_an_empty_one_leaves_no_trace(spark, tmp_path,
     assert rows(spark.read.parquet(str(tmp_path)), "run_seq", "code") == sorted(added)
 
 
+def test_a_draft_counts_once_it_is_added_and_else_leaves_no_trace(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS, fold_every=2)
+    table.add(pairs(spark, (1, "a")), [1], {"count": 1})
+    with pytest.raises(OSError), table.draft(pairs(spark, (2, "b"))) as draft:
+        assert (rows(draft.rows), rows(table.read())) == ([(2, "b")], [(1, "a")])
+        raise OSError("made-up failure")
+    assert not files.exists(spark, draft.folder)
+
+    with table.draft(pairs(spark, (3, "c"))) as draft:
+        table.add_draft(draft, [3])
+    assert rows(table.read()) == [(1, "a"), (3, "c")]
+    assert (table.runs(), table.note(), len(table.commits())) == ({1, 3}, {"count": 1}, 1)
+
+
 def test_temporary_rows_take_only_their_own_folder_with_them(spark):
     lasting = scratch.materialize(pairs(spark, (1, "a")), "test")
     with scratch.temporarily(lasting, "test") as stored:

@@ -23,6 +23,8 @@ from tests.builders import (
     A,
     B,
     C,
+    calendar,
+    calendar_entry,
     change_log,
     line,
     lines,
@@ -34,6 +36,7 @@ from tests.builders import (
     response,
     responses,
     rows,
+    watchlist,
 )
 from tests.comparison import assert_matches_sql
 from tests.messy_tables import write_messy_tables
@@ -145,6 +148,34 @@ def test_a_straggler_does_not_stand_for_a_run_that_another_job_applied(spark, st
     assert rows(store.late_checks.read(), "run_seq", "drug_code") == [(1, "2")]
 
 
+def test_the_outcomes_of_a_delivery_are_read_only_twice(spark, tmp_path, store, rows_read):
+    records = [response(str(n), page(A)) for n in range(2000)]
+    responses(spark, *records).write.parquet(path := str(tmp_path / "delivery"))
+    inputs = spark.read.parquet(path), watchlist(spark, "1"), calendar(spark, calendar_entry(1))
+    # Once the pages, then their outcomes for the list of runs and for the comparison.
+    assert 3 <= rows_read(lambda: runs.apply_pages(store, *inputs)) / len(records) < 3.1
+
+
+def test_late_and_unscheduled_pages_are_kept_out_of_a_mixed_delivery(spark, store):
+    def take_in(*records):
+        schedule = calendar(spark, *map(calendar_entry, (1, 2, 3, 4)), {"run_date": A})
+        runs.apply_pages(store, responses(spark, *records), watchlist(spark, "1", None), schedule)
+
+    backfill_history(store, observations(spark, observation("1", A, run=1)))
+    take_in()
+    take_in(response("1", page(A), run=9))
+    assert not store.received_outcomes.exists()
+
+    unscheduled = response("1", page(C), run=9), response("1", page(C), run_seq=None)
+    take_in(response("1", page(B), run=4), response("2", None, run=4), *unscheduled)
+    take_in(*[response("1", page(B), run=run, response_id=run) for run in (1, 2, 2, 9)])
+    assert rows(store.late_outcomes.read(), "run_seq") == [(1,)]
+    assert rows(store.received_outcomes.read(), "run_seq") == [(2,), (4,), (4,)]
+    assert rows(store.summaries.read(), "run_seq", "changed") == [(2, 1), (4, 0)]
+    assert rows(store.applied_history.read(), "run_seq", "pm_update_date") == [(1, A), (2, B)]
+    assert store.received_outcomes.outdated_folders() == []
+
+
 def test_keyed_state_survives_restarts_and_failures(store, data, deliver, deliver_and_fail):
     def start(stream):
         return keyed_changes.follow_changes(store, stream)
