@@ -161,8 +161,12 @@ class _Commits:
         output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder)
 
     def _has_rows(self, folder: str) -> bool:
+        names = files.list_names(self.spark, folder)
         if self.partition_by:
-            return any("=" in name for name in files.list_names(self.spark, folder))
+            return any("=" in name for name in names)
+        # Only a write's first task leaves a file without rows, so a second file has some.
+        if sum(name.startswith("part-") for name in names) > 1:
+            return True
         return not reader(self.spark, self.file_format).schema(self.schema).load(folder).isEmpty()
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

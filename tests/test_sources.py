@@ -200,6 +200,24 @@ def test_upserts_keep_the_last_row_of_each_key_across_a_fold(spark, tmp_path):
         assert len(table.commits()) < 3
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+@pytest.mark.parametrize("kept", [[], [0], [3]])
+def test_a_write_counts_whichever_of_its_tasks_has_rows(spark, tmp_path, file_format, kept):
+    table = Table(spark, str(tmp_path), PAIRS, file_format)
+    spread = spark.range(4, numPartitions=4).selectExpr("id AS run_seq", "string(id) AS code")
+    table.add(spread.where(F.col("run_seq").isin(-1, *kept)))
+    assert table.exists() == bool(kept)
+    assert rows(table.read()) == [(number, str(number)) for number in kept]
+
+
+def test_an_upsert_does_not_read_back_the_files_it_wrote(spark, tmp_path, rows_read):
+    spread = spark.range(400, numPartitions=4).selectExpr("id AS run_seq", "string(id) AS code")
+    spread.write.parquet(path := str(tmp_path / "input"))
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, key="code")
+    assert rows_read(lambda: table.upsert(spark.read.parquet(path).repartition(4))) == 400
+    assert table.read().count() == 400
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
